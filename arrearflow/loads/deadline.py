@@ -1,0 +1,49 @@
+"""A time limit for the Spark jobs of a block of code."""
+
+from __future__ import annotations
+
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import timedelta
+
+from pyspark.sql import SparkSession
+
+# A run has 12 hours. Its age is taken to the nearest tenth of an hour, so they are up at 11:57.
+RUN_DEADLINE = timedelta(hours=11, minutes=57)
+
+_SECONDS_BETWEEN_CANCELS = 0.5
+
+
+class DeadlineReached(TimeoutError):
+    """The block was still running when its time was up."""
+
+
+@contextmanager
+def deadline(spark: SparkSession, limit: timedelta) -> Iterator[None]:
+    """Once `limit` has passed, cancel the block's Spark jobs and raise `DeadlineReached`.
+
+    Jobs that other threads run in the same application are left alone.
+    """
+    context, tag = spark.sparkContext, f"deadline-{uuid.uuid4().hex}"
+    finished, expired = threading.Event(), threading.Event()
+
+    def watch() -> None:
+        wait = limit.total_seconds()
+        while not finished.wait(wait):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+            wait = _SECONDS_BETWEEN_CANCELS
+
+    watcher = threading.Thread(target=watch, daemon=True)
+    context.addJobTag(tag)
+    watcher.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        watcher.join()
+        context.removeJobTag(tag)
+        if expired.is_set():
+            raise DeadlineReached(f"stopped at the time limit of {limit}")

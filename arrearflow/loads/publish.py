@@ -101,5 +101,5 @@ def load_staged_files(
 
     Values go into `columns` by position. Without `columns`, the first header names them.
     """
-    rows = read_delimited(spark, path, PIPE, header=True, columns=columns)
+    rows = read_delimited(spark, path, PIPE, header=True, columns=columns, recursiveFileLookup=True)
     overwrite_table(rows, f"{database}.{table}")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -67,11 +66,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def has_entry(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether `folder` exists and holds a file or folder whose name matches a glob pattern."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, path = _resolve(spark, f"{literal_folder}/{pattern}")
-    return bool(file_system.globStatus(path))
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, hidden ones too, fetched as they are needed; none if it is absent."""
+    file_system, path = _resolve(spark, folder)
+    if file_system.exists(path):
+        entries = file_system.listStatusIterator(path)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
 
 
 def create_empty_file(spark: SparkSession, location: str) -> None:

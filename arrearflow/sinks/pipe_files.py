@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrearflow.session import create_empty_file, has_entry
+from arrearflow.session import create_empty_file, entry_names, exists
 from arrearflow.sources.delimited import PIPE, read_delimited
 
 MARKER_FILE = "_PIPE_FILES"
+_UNFINISHED_WRITE = "_temporary"
 
 _WRITE_OPTIONS = {
     "sep": PIPE,
@@ -29,9 +30,13 @@ def write_pipe_files(rows: DataFrame, folder: str, partition_by: str | None = No
     A folder that holds anything else is refused, so that a mistyped path cannot destroy data.
     """
     spark = rows.sparkSession
-    if has_entry(spark, folder, "[^_]*") and not has_entry(spark, folder, MARKER_FILE):
+    is_ours = exists(spark, f"{folder}/{MARKER_FILE}")
+    if not is_ours and any(name != _UNFINISHED_WRITE for name in entry_names(spark, folder)):
         raise FileExistsError(f"{folder} holds files that are not an earlier set of pipe files")
     writer = rows.write.format("csv").options(header=True, **_WRITE_OPTIONS)
+    if len(set(rows.columns) - {partition_by}) == 1:
+        # A lone null would otherwise be a blank line, which readers skip.
+        writer = writer.option("nullValue", '""')
     writer.save(folder, mode="overwrite", partitionBy=partition_by)
     create_empty_file(spark, f"{folder}/{MARKER_FILE}")
 

@@ -178,15 +178,15 @@ def with_delivery(scan: DataFrame) -> DataFrame:
 
 def _delivery_columns(stored_name: Column) -> dict[str, Column]:
     """What a stored name says. Spark reports it the way it stands in a URI."""
-    is_tagged = stored_name.rlike(_TAG)
     tag = F.substring_index(stored_name, "@", 1)
-    tagged_id = F.substring_index(tag, ".", 1).cast("bigint")
-    part = F.substring_index(tag, ".", -1).cast("bigint")
+    tagged_id = F.when(stored_name.rlike(_TAG), F.substring_index(tag, ".", 1).try_cast("bigint"))
+    is_tagged = tagged_id.isNotNull()
+    part = F.substring_index(tag, ".", -1).try_cast("bigint")
     behind_tag = F.substr(stored_name, F.instr(stored_name, "@") + 1)
     name = F.when(is_tagged, behind_tag).otherwise(stored_name)
     decoded = F.when(is_tagged, _unescaped(_unescaped(name))).otherwise(_unescaped(name))
     return {
-        "file_id": F.when(is_tagged, tagged_id).otherwise(F.xxhash64(stored_name)),
+        "file_id": F.coalesce(tagged_id, F.xxhash64(stored_name)),
         "part": F.when(is_tagged & tag.contains("."), part).otherwise(0),
         "file_name": F.when(stored_name.contains("%"), decoded).otherwise(name),
     }

@@ -13,6 +13,7 @@ from arrearflow.session import settings
 from arrearflow.sinks.tables import append_by_position, ensure_table, swap_contents
 
 BATCH_ID = "batch_id"
+_BEFORE_ANY_BATCH = -1
 
 # State that never expires belongs on disk, not on the executors' heap. A session's choice wins.
 _STATE_DEFAULTS = {
@@ -53,20 +54,21 @@ class LiveTable:
     ) -> StreamingQuery:
         """Start or resume upserting `changes_of` each batch; a key's greatest `version` counts."""
         spark = stream.sparkSession
-
-        def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-            return changes_of(batch).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            append_by_position(changes(batch, batch_id), self.changes_table)
-
-        self._create(changes(spark.createDataFrame([], stream.schema), 0), keys, version)
+        self._create(changes_of(spark.createDataFrame([], stream.schema)), keys, version)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(upsert).trigger(**trigger)
+        writer = (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: self.upsert(changes_of(batch), batch_id))
+            .trigger(**trigger)
+        )
         state = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
         with settings(spark, state):
             return writer.start(checkpointLocation=self.checkpoint_folder)
 
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Insert the rows of new keys, and let the others take the place of their keys' rows."""
+        append_by_position(_stamped(changes, batch_id), self.changes_table)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows, with everything that streams have written so far."""
         spark.catalog.refreshTable(self.changes_table)
@@ -74,12 +76,11 @@ class LiveTable:
 
     def compact(self, spark: SparkSession) -> None:
         """Drop outdated versions, which speeds up reading. Call it while the stream is stopped."""
-        current = self.read(spark).withColumn(BATCH_ID, F.lit(-1).cast("bigint"))
-        swap_contents(current, self.changes_table)
+        swap_contents(_stamped(self.read(spark), _BEFORE_ANY_BATCH), self.changes_table)
 
     def _create(self, like: DataFrame, keys: Sequence[str], version: str) -> None:
-        ensure_table(like, self.changes_table)
-        columns = ", ".join(f"`{name}`" for name in like.columns if name != BATCH_ID)
+        ensure_table(_stamped(like, _BEFORE_ANY_BATCH), self.changes_table)
+        columns = ", ".join(f"`{name}`" for name in like.columns)
         per_key = f"PARTITION BY {', '.join(keys)} ORDER BY {version} DESC"
         like.sparkSession.sql(
             f"""CREATE VIEW IF NOT EXISTS {self.name} AS
@@ -87,3 +88,7 @@ class LiveTable:
                 FROM (SELECT *, row_number() OVER ({per_key}) AS _age FROM {self.changes_table})
                 WHERE _age = 1"""
         )
+
+
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))

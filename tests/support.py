@@ -6,9 +6,11 @@ import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -60,6 +62,21 @@ def arrow_table(rows: Sequence[dict | tuple], schema: str) -> pa.Table:
     return pa.Table.from_pylist(named, fields)
 
 
+def write_tables(folder: Path, tables: dict[str, Sequence[dict | tuple]]) -> str:
+    """Store rows as the tables of a data folder, and return its path."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, name), table_path(str(folder), name), row_group_size=200)
+    return str(folder)
+
+
+def write_files(folder: Path, files: dict[str, Sequence[str]]) -> str:
+    """Write text files from `{name: lines}` into a folder, and return its path."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
 def frame(spark: SparkSession, rows: Sequence[dict | tuple], schema: str) -> DataFrame:
     """`arrow_table` as a DataFrame."""
     return spark.createDataFrame(arrow_table(rows, schema), SCHEMAS.get(schema, schema))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from arrearflow.functions.text import trimmed
+from arrearflow.functions.text import matches, trimmed
 
-# The naming convention of the landing area.
-RECORD_FILE_PREFIX = "EACEMEX_"
-LOADABLE_ENDINGS = (".txt", ".TXT")
+# The naming convention of the landing area, as patterns for a whole name.
+RECORD_FILE = r"(?s:EACEMEX_.*\.(?:txt|TXT))"
+CONTROL_FILE = r"(?s:(?!EACEMEX_).*\.(?:txt|TXT))"
+ANY_FILE = "(?s:.*)"
 ENDING_LENGTH = 4
 
 # The routes that a file can take.
@@ -20,12 +21,12 @@ IGNORED = "ignored"
 
 def is_record_file(name: Column) -> Column:
     """Whether the file holds fixed-width records."""
-    return name.startswith(RECORD_FILE_PREFIX) & _is_loadable(name)
+    return matches(name, RECORD_FILE)
 
 
 def is_control_file(name: Column) -> Column:
     """Whether the file declares a record total. Every other text file is taken to."""
-    return ~name.startswith(RECORD_FILE_PREFIX) & _is_loadable(name)
+    return matches(name, CONTROL_FILE)
 
 
 def route(name: Column) -> Column:
@@ -37,9 +38,13 @@ def route(name: Column) -> Column:
     )
 
 
-def cutoff_columns(name: Column) -> dict[str, Column]:
-    """The cut-off year and month at the start of a name's second piece, digits or not."""
-    piece = F.split_part(name, F.lit("_"), F.lit(2))
+def cutoff_piece(record_file_name: Column) -> Column:
+    """The second `_`-separated piece of a record file's name, which starts with its cut-off."""
+    return F.substring_index(F.substring_index(record_file_name, "_", 2), "_", -1)
+
+
+def cutoff_columns(piece: Column) -> dict[str, Column]:
+    """The year and the month at the start of a `cutoff_piece`, digits or not."""
     return {
         "anio_corte": trimmed(F.substring(piece, 1, 4)),
         "mes_corte": trimmed(F.substring(piece, 5, 2)),
@@ -51,8 +56,3 @@ def stem(name: Column) -> Column:
     underscore = F.instr(name, "_")
     length = F.length(name) - underscore - ENDING_LENGTH
     return F.when(underscore > 0, F.substring(name, underscore + 1, length))
-
-
-def _is_loadable(name: Column) -> Column:
-    lower, upper = LOADABLE_ENDINGS
-    return name.endswith(lower) | name.endswith(upper)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from arrearflow.audit.trail import EXPORT_ERROR, PROCESSING_ERROR, AuditTrail
 from arrearflow.functions.dates import load_time_text
-from arrearflow.functions.file_names import is_control_file
+from arrearflow.functions.file_names import CONTROL_FILE, is_control_file
 from arrearflow.functions.lines import TOTAL_LINE_NO, total_text
 from arrearflow.loads.unreadable import audit_unreadable, over_readable_files
 from arrearflow.operators.ranking import top_per_group
@@ -46,7 +46,7 @@ def load_control_files(
 def _read_totals(folder: LandingFolder) -> DataFrame:
     """Files are read line by line, not whole: a misnamed record file may be of any size."""
     position = [F.col(name) for name in POSITION]
-    lines = folder.lines(is_control_file).drop("file_name")
+    lines = folder.lines(CONTROL_FILE)
     heads = top_per_group(lines, ["file_id"], position, TOTAL_LINE_NO, "line_no")
     total = F.when(F.col("line_no") == TOTAL_LINE_NO, total_text(F.col("line")))
     found = heads.groupBy("file_id").agg(

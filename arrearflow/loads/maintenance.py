@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrearflow.functions.dates import load_time_text
@@ -15,7 +16,7 @@ from arrearflow.loads.movements import (
     movement_rows,
     with_cutoff_partition,
 )
-from arrearflow.operators.joins import join_lookup, null_safe_key
+from arrearflow.operators.joins import join_lookup
 from arrearflow.operators.ranking import keep_first, keep_last
 from arrearflow.session import checkpoint
 from arrearflow.sinks.tables import ensure_table, overwrite_partitions, swap_contents
@@ -61,45 +62,57 @@ def upsert_records(landing: Landing, final_table: str, load_time: datetime) -> D
 
     Returns the rows written, each with its `action`: updated, inserted or unchanged.
     """
-    key = null_safe_key(MOVEMENT.key_names)
-    stored = landing.lines.sparkSession.table(final_table).withColumn(_KEY, key)
-    source = checkpoint(movement_rows(_newest_per_key(landing), load_time)).withColumn(_KEY, key)
+    stored = landing.lines.sparkSession.table(final_table)
+    stored = stored.withColumn(_KEY, F.struct(*MOVEMENT.key_names))
+    landed = checkpoint(_newest_per_key(landing, stored))
+    new = movement_rows(landed.where(~F.col("is_known")), load_time)
+    details = landed.where("is_known").select(
+        _published(MOVEMENT.key_names).alias(_KEY), _published(MOVEMENT.detail_names).alias("landed")
+    )
     if CUTOFF_PARTITION in stored.columns:
-        source = with_cutoff_partition(source)
-        stored = _months_reached(stored, source)
+        new = with_cutoff_partition(new)
+        stored = _months_reached(stored, details, new)
 
-    details = source.select(_KEY, F.struct(*MOVEMENT.detail_names).alias("landed"))
-    is_known = F.col("landed").isNotNull()
+    is_updated = F.col("landed").isNotNull()
     updates = {
         **{name: F.col("landed")[name] for name in MOVEMENT.detail_names},
         **dict.fromkeys(LOAD_TIME_COLUMNS, load_time_text(load_time)),
     }
     existing = join_lookup(stored, details, _KEY, "left").withColumns(
         {
-            **{name: F.when(is_known, new).otherwise(F.col(name)) for name, new in updates.items()},
-            "action": F.when(is_known, "updated").otherwise("unchanged"),
+            **{name: F.when(is_updated, to).otherwise(F.col(name)) for name, to in updates.items()},
+            "action": F.when(is_updated, "updated").otherwise("unchanged"),
         }
     )
-    new = source.join(stored.select(_KEY).distinct(), _KEY, "left_anti")
-    merged = existing.drop("landed").unionByName(new.withColumn("action", F.lit("inserted")))
-    return swap_contents(merged.drop(_KEY), final_table)
+    inserted = new.withColumn("action", F.lit("inserted"))
+    return swap_contents(existing.drop(_KEY, "landed").unionByName(inserted), final_table)
+
+
+def _published(names: Sequence[str]) -> Column:
+    """Trimmed fields of `record` as one struct. In a struct, null equals null."""
+    return F.struct(*[MOVEMENT.value(name).alias(name) for name in names])
 
 
-def _newest_per_key(landing: Landing) -> DataFrame:
-    """Across all files, the newest record of each key as it is published, without padding."""
+def _newest_per_key(landing: Landing, stored: DataFrame) -> DataFrame:
+    """Across all files, the newest `record` of each published key, and whether it `is_known`.
+
+    The stored keys ride along through the same aggregation, which saves a join.
+    """
+    order = [*ARRIVAL_ORDER, "line_no"]
     records = landing.records("arrived_at", *CUTOFF_COLUMNS).select(
-        *[MOVEMENT.value(name).alias(name) for name in MOVEMENT.key_names],
-        *ARRIVAL_ORDER,
-        "line_no",
+        _published(MOVEMENT.key_names).alias(_KEY),
+        *order,
         *CUTOFF_COLUMNS,
         MOVEMENT.content().alias("record"),
     )
-    return keep_last(records, MOVEMENT.key_names, [*ARRIVAL_ORDER, "line_no"])
+    with_stored = records.unionByName(stored.select(_KEY), allowMissingColumns=True)
+    newest = keep_last(with_stored, [_KEY], order, F.some(F.isnull("record")).alias("is_known"))
+    return newest.where(F.isnotnull("record")).select(*CUTOFF_COLUMNS, "record", "is_known")
 
 
-def _months_reached(stored: DataFrame, source: DataFrame) -> DataFrame:
-    """The stored months that a source row belongs to or has a key in. Collects one row each."""
+def _months_reached(stored: DataFrame, details: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored months that get an update or a new row. Collects one row per month."""
     month = F.col(CUTOFF_PARTITION)
-    matched = stored.select(_KEY, month).distinct().join(source.select(_KEY), _KEY, "left_semi")
-    months = matched.select(month).union(source.select(month)).distinct()
+    updated = join_lookup(stored.select(_KEY, month), details.select(_KEY), _KEY, "left_semi")
+    months = updated.select(month).union(new.select(month)).distinct()
     return stored.where(month.isin([row[0] for row in months.collect()]))

@@ -9,6 +9,7 @@ from arrearflow.functions.dates import capture_date, is_clock_time, movement_dat
 from arrearflow.functions.text import is_digits
 from arrearflow.layout import MOVEMENT, OWNER_OFFICE
 from arrearflow.operators.joins import join_lookup
+from arrearflow.session import checkpoint
 from arrearflow.sinks.tables import overwrite_table
 from arrearflow.sources.landing import Landing
 
@@ -39,9 +40,10 @@ def quarantine_records(
 ) -> None:
     """Put every record into exactly one of the two tables, replacing what they held.
 
-    The accepted table has the columns of landing lines, so any load can run on it.
+    Each record is checked once. The accepted table has the columns of landing lines, so any load
+    can run on it.
     """
-    checked = checked_records(landing, offices)
+    checked = checkpoint(checked_records(landing, offices))
     is_sound = F.col("reasons") == ""
     overwrite_table(checked.where(~is_sound), quarantine_table)
     overwrite_table(checked.where(is_sound).drop("reasons"), accepted_table)

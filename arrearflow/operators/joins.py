@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from arrearflow.session import checkpoint
 
@@ -31,7 +32,8 @@ def join_lookup(
     of the rows calls for. Spark's own skew handling is not enough here: it stands back when a
     side comes straight from an aggregation, or when the next step reuses the partitioning.
 
-    Measuring reads the lookup, so checkpoint one that is costly to compute.
+    Measuring reads the lookup, so checkpoint one that is costly to compute. Keys must have the
+    same type on both sides, except that whole numbers may differ in width.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup join is one of {_JOIN_TYPES}, not {how!r}")
@@ -41,20 +43,17 @@ def join_lookup(
 
     # Rows differ in content or, if they are copies, in partition. Both survive a task's retry.
     spread = F.xxhash64(*rows.columns, F.spark_partition_id())
+    rows, lookup = (_with_key_hash(side, keys) for side in (rows, lookup))
     if rows.isStreaming or lookup.isStreaming:
         rows, lookup = (side.withColumn(_SALTS, F.lit(STREAM_SALTS)) for side in (rows, lookup))
     else:
-        hot_keys = F.broadcast(_hot_keys(rows, keys))
-        rows, lookup = (_with_salt_counts(side, keys, hot_keys) for side in (rows, lookup))
-    salted = rows.withColumn(_SALT, F.pmod(spread, F.col(_SALTS)).cast("int")).drop(_SALTS)
-    every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
-    replicated = lookup.withColumn(_SALT, every_salt).drop(_SALTS)
-    return salted.join(replicated, [*keys, _SALT], how).drop(_SALT)
-
-
-def null_safe_key(columns: Sequence[str]) -> Column:
-    """The columns as one join key in which null matches null."""
-    return F.struct(*columns)
+        hot_keys = F.broadcast(_hot_keys(rows))
+        rows, lookup = (side.join(hot_keys, _KEY_HASH, "left") for side in (rows, lookup))
+    salts = F.coalesce(_SALTS, F.lit(1))
+    salted = rows.withColumn(_SALT, F.pmod(spread, salts).cast("int"))
+    replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = salted.drop(_SALTS).join(replicated.drop(_SALTS), [_KEY_HASH, _SALT, *keys], how)
+    return joined.drop(_KEY_HASH, _SALT)
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -74,25 +73,21 @@ def _bytes(size: str) -> int:
     return int(number) * 1024 ** ("", *"kmgtp").index(unit)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame) -> DataFrame:
     """The hashes of the keys that would fill more than half a shuffle partition, with salt counts.
 
     Fewer than two keys per shuffle partition can be that frequent, which bounds the result.
     It is checkpointed because both sides of the join must see the very same counts.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probed = rows.select(*keys).sample(_PROBED_SHARE, seed=0)
-    counts = probed.groupBy(_key_hash(keys).alias(_KEY_HASH)).count()
+    counts = rows.select(_KEY_HASH).sample(_PROBED_SHARE, seed=0).groupBy(_KEY_HASH).count()
     total = counts.agg(F.sum("count")).scalar()
     salts = F.ceil(2 * partitions * F.col("count") / total).cast("int")
     return checkpoint(counts.select(_KEY_HASH, salts.alias(_SALTS)).where(F.col(_SALTS) > 1))
 
 
-def _with_salt_counts(side: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
-    hashed = side.withColumn(_KEY_HASH, _key_hash(keys))
-    return hashed.join(hot_keys, _KEY_HASH, "left").drop(_KEY_HASH).fillna({_SALTS: 1})
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    """Keys are hashed as text, so that an int on one side agrees with a bigint on the other."""
-    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
+def _with_key_hash(side: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Whole numbers are widened first, so that an int hashes like the bigint that it equals."""
+    is_whole = {key: isinstance(side.schema[key].dataType, IntegralType) for key in keys}
+    widened = [F.col(key).cast("bigint") if is_whole[key] else F.col(key) for key in keys]
+    return side.withColumn(_KEY_HASH, F.xxhash64(*widened))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PICKED, _PARTITION = "_picked", "_partition"
+_KEY_HASH, _PICKED, _PARTITION = "_key_hash", "_picked", "_partition"
 
 
 def keep_last(
@@ -61,5 +61,9 @@ def _keep(
     aggregates: Sequence[Column],
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order_by)]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*order_by, *others)).alias(_PICKED), *aggregates)
-    return picked.select(*keys, f"{_PICKED}.*", *picked.columns[len(keys) + 1 :])
+    # Spark sorts to aggregate whole rows. Led by a hash of the keys, that sort mostly compares
+    # one number instead of strings, which nearly halves its cost.
+    groups = rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH), *keys)
+    picked = groups.agg(pick(F.struct(*order_by, *others)).alias(_PICKED), *aggregates)
+    aggregate_names = picked.columns[picked.columns.index(_PICKED) + 1 :]
+    return picked.select(*keys, f"{_PICKED}.*", *aggregate_names)

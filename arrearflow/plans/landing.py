@@ -19,6 +19,11 @@ def slug_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.slug_names(read_table(spark, data_dir, "landing_files"))
 
 
+def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How promptly the record files of each cut-off arrived, and when the last correction did."""
+    return deliveries.timeliness(Landing.read(spark, data_dir))
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record files whose content was delivered before, under any name."""
     return deliveries.repeated_content(Landing.read(spark, data_dir))

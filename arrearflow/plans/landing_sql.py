@@ -29,6 +29,19 @@ SLUG_FILE_NAMES = r"""
     FROM landing_files
 """
 
+DELIVERY_TIMELINESS = f"""
+    WITH {LANDING},
+    timed AS (
+        SELECT {CUTOFF_DATE} AS cutoff, CAST(arrived_at AS DATE) - last_day(cutoff) AS waited,
+            row_number() OVER (PARTITION BY file_name ORDER BY arrived_at) = 1 AS is_first
+        FROM record_files)
+    SELECT cutoff, count(*) FILTER (is_first) AS files,
+        count(*) FILTER (is_first AND waited > 15) AS late_files,
+        count(*) FILTER (NOT is_first) AS corrections, avg(waited) FILTER (is_first) AS mean_days,
+        CAST(max(waited) AS INTEGER) AS settled_after_days
+    FROM timed GROUP BY cutoff
+"""
+
 DUPLICATE_DELIVERIES = f"""
     WITH {LANDING},
     contents AS (

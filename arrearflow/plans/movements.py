@@ -34,6 +34,11 @@ def office_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return offices.unknown_offices(movements, read_table(spark, data_dir, "offices"))
 
 
+def stale_previous_offices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored previous-office codes that differ from what a load derives today."""
+    return offices.stale_previous_codes(read_table(spark, data_dir, "movements"))
+
+
 def previous_office_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movements, credits and employers by the offices from before the reorganisation."""
     return offices.rollup_by_previous_office(read_table(spark, data_dir, "movements"))

@@ -8,6 +8,8 @@ from arrearflow.plans.common_sql import (
     KEY_FIELDS,
     MOVEMENT_DATE,
     digits,
+    previous_district,
+    previous_office,
 )
 
 _DATED = f"""
@@ -70,6 +72,21 @@ OFFICE_CODE_CHECK = """
     GROUP BY ALL
 """
 
+STALE_PREVIOUS_OFFICES = "UNION ALL".join(
+    f"""
+    SELECT cve_delegacion, cve_subdelegacion, '{name}' AS field, {name} AS stored,
+        {rule("cve_delegacion", "cve_subdelegacion")} AS expected,
+        count(*) AS movement_rows, max(fec_carga) AS last_loaded
+    FROM movements WHERE {name} IS DISTINCT FROM expected GROUP BY ALL
+    """
+    for name, rule in {
+        "cve_delegacion_ant": previous_district,
+        "cve_subdelegacion_ant": previous_office,
+        "cve_deleg_usuario_ant": previous_district,
+        "cve_subdel_usuario_ant": previous_office,
+    }.items()
+)
+
 PREVIOUS_OFFICE_ROLLUP = """
     SELECT
         CAST(3 - bit_count(grouping(cve_delegacion_ant, cve_subdelegacion_ant, anio_periodo))

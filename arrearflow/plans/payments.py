@@ -108,6 +108,11 @@ def payments_against_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.against_credits(payment_rows, read_table(spark, data_dir, "movements"))
 
 
+def resent_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that were sent more than once, each under the least of its ids."""
+    return payments.sent_again(read_table(spark, data_dir, "payment_rows"))
+
+
 def _with_rules(spark: SparkSession, data_dir: str, column_rules: ColumnRules) -> DataFrame:
     payment_rows = read_table(spark, data_dir, "payment_rows")
     return standardise(payment_rows, {"row_id": "keep", **column_rules})

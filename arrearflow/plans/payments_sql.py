@@ -126,14 +126,26 @@ RULE_IMPACT_REPORT = "UNION ALL".join(
     for name, (condition, _) in _DEFAULTS.items()
 )
 
-PAYMENTS_AGAINST_CREDITS = rf"""
+_AMOUNT = r"""try_cast(
+    regexp_extract(replace(importe, ',', ''), '^ *(-?[0-9]{1,12}(\.[0-9][0-9]?)?) *$', 1)
+    AS DECIMAL(14, 2))"""
+
+RESENT_PAYMENTS = f"""
+    SELECT row_id, cve_patron, periodo, cve_nss, copies, first_received_at, last_received_at,
+        CAST({_AMOUNT} * (copies - 1) AS DECIMAL(38, 2)) AS overstated_by
+    FROM (
+        SELECT * EXCLUDE (row_id, received_at, source_name), min(row_id) AS row_id,
+            count(*) AS copies, min(received_at) AS first_received_at,
+            max(received_at) AS last_received_at
+        FROM payment_rows GROUP BY ALL)
+    WHERE copies > 1
+"""
+
+PAYMENTS_AGAINST_CREDITS = f"""
     WITH both_tables AS (
         SELECT cve_patron, periodo, credito, NULL AS amount, false AS is_payment FROM movements
         UNION ALL
-        SELECT cve_patron, periodo, NULL, try_cast(regexp_extract(
-            replace(importe, ',', ''), '^ *(-?[0-9]{{1,12}}(\.[0-9][0-9]?)?) *$', 1
-        ) AS DECIMAL(14, 2)), true
-        FROM payment_rows),
+        SELECT cve_patron, periodo, NULL, {_AMOUNT}, true FROM payment_rows),
     keyed AS (
         SELECT * REPLACE ({trimmed("cve_patron")} AS cve_patron, {trimmed("periodo")} AS periodo)
         FROM both_tables)

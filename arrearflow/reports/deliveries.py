@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrearflow.functions.dates import cutoff_start
-from arrearflow.functions.file_names import cutoff_columns, is_record_file, route
+from arrearflow.functions.file_names import cutoff_columns, cutoff_piece, is_record_file, route
 from arrearflow.functions.text import slug
 from arrearflow.operators.joins import join_lookup
 from arrearflow.operators.ordered import number_in_group, with_previous
@@ -22,7 +22,7 @@ _FINGERPRINT_WORDS = 4
 def plan_routes(files: DataFrame) -> DataFrame:
     """Each file's route, a record file's cut-off, and which delivery of its name the file is."""
     name = F.col("file_name")
-    cutoff = cutoff_columns(name)
+    cutoff = cutoff_columns(cutoff_piece(name))
     of_record_files = {**cutoff, "cutoff_ok": cutoff_start(*cutoff.values()).isNotNull()}
     return number_in_group(files, ["file_name"], ARRIVAL_ORDER, "delivery_no").select(
         "file_id",
@@ -38,6 +38,30 @@ def slug_names(files: DataFrame) -> DataFrame:
     return files.select("file_id", "file_name", slug(F.col("file_name")).alias("slug"))
 
 
+def timeliness(landing: Landing, due_days: int = 15) -> DataFrame:
+    """Per cut-off, how many days after the month's end its record files came, and how many late.
+
+    A name counts with its first delivery; later ones are corrections. Names with a malformed
+    cut-off form one group without any figures in days.
+    """
+    cutoff = cutoff_start(F.col("anio_corte"), F.col("mes_corte")).alias("cutoff")
+    days = F.datediff("arrived_at", F.last_day("cutoff"))
+    return (
+        landing.record_files()
+        .select("file_name", "arrived_at", cutoff)
+        .groupBy("cutoff", "file_name")
+        .agg(F.count("*").alias("times"), F.min(days).alias("first"), F.max(days).alias("last"))
+        .groupBy("cutoff")
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(F.col("first") > due_days).alias("late_files"),
+            F.sum(F.col("times") - 1).alias("corrections"),
+            F.avg("first").alias("mean_days"),
+            F.max("last").alias("settled_after_days"),
+        )
+    )
+
+
 def repeated_content(landing: Landing) -> DataFrame:
     """The record files whose lines, in order, are those of an earlier file, with that original.
 

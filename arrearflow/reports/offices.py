@@ -1,10 +1,11 @@
-"""The final table by office: unknown codes, subtotals, captures across offices and mergers."""
+"""The final table by office: faulty codes, subtotals, captures across offices and mergers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrearflow.functions.offices import previous_office_columns
 from arrearflow.layout import MOVEMENT, OWNER_OFFICE, USER_OFFICE
 from arrearflow.operators.graphs import follow_chains
 from arrearflow.operators.joins import join_lookup
@@ -30,6 +31,24 @@ def unknown_offices(movements: DataFrame, offices: DataFrame) -> DataFrame:
     )
 
 
+def stale_previous_codes(movements: DataFrame) -> DataFrame:
+    """Per office and `*_ant` column, the stored values that a load would not derive today.
+
+    Reports by previous office read these columns, so each such row is counted in a wrong group.
+    """
+    expected = previous_office_columns(*map(F.col, OWNER_OFFICE))
+    checks = [
+        F.struct(F.lit(name).alias("field"), F.col(name).alias("stored"), value.alias("expected"))
+        for name, value in expected.items()
+    ]
+    return (
+        movements.select(*OWNER_OFFICE, "fec_carga", F.inline(F.array(*checks)))
+        .where(~F.col("stored").eqNullSafe(F.col("expected")))
+        .groupBy(*OWNER_OFFICE, "field", "stored", "expected")
+        .agg(F.count("*").alias("movement_rows"), F.max("fec_carga").alias("last_loaded"))
+    )
+
+
 def rollup_by_previous_office(movements: DataFrame) -> DataFrame:
     """Rows, credits and employers by previous office and period year, with subtotals.
 

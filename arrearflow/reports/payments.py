@@ -69,6 +69,35 @@ def against_credits(payment_rows: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
+def sent_again(payment_rows: DataFrame) -> DataFrame:
+    """The payments that came more than once under different ids, and by how much they overstate.
+
+    Rows are the same payment if all their raw fields agree, whichever file brought them.
+    """
+    envelope = ("row_id", "received_at", "source_name")
+    fields = [name for name in payment_rows.columns if name not in envelope]
+    surplus = money(F.col("importe")) * (F.col("copies") - 1).cast("decimal(19,0)")
+    return (
+        payment_rows.groupBy(*fields)
+        .agg(
+            F.min("row_id").alias("row_id"),
+            F.count("*").alias("copies"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .where(F.col("copies") > 1)
+        .select(
+            "row_id",
+            *_ACCOUNT,
+            "cve_nss",
+            "copies",
+            "first_received_at",
+            "last_received_at",
+            surplus.alias("overstated_by"),
+        )
+    )
+
+
 def _by_account(rows: DataFrame) -> DataFrame:
     """The rows that name an employer and a period, with both trimmed."""
     return rows.withColumns({key: trimmed(F.col(key)) for key in _ACCOUNT}).dropna(subset=_ACCOUNT)

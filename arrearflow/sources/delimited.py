@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from arrearflow.functions.lines import is_blank, split_values
 from arrearflow.operators.joins import join_lookup
 from arrearflow.session import checkpoint
-from arrearflow.sources.folder import with_delivery
+from arrearflow.sources.stored_names import StoredName
 
 PIPE = "|"
 
@@ -45,7 +45,7 @@ def read_extracts(
 ) -> DataFrame:
     """The rows of the `.csv` extracts in a landing folder, each with its `file_id`."""
     rows = read_delimited(spark, landing_folder, delimiter, header, columns, pathGlobFilter="*.csv")
-    return with_delivery(rows).select("file_id", *columns)
+    return rows.select(StoredName.of_scan().file_id().alias("file_id"), *columns)
 
 
 def staged_rows(staged_lines: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,19 +1,12 @@
-"""Deliveries that lie in a landing folder as text files.
+"""Deliveries that lie in a landing folder as text files, under the names of `stored_names`.
 
-A file is normally stored under the name that it was delivered with. An intake that has to keep
-deliveries of the same name apart, or that receives a huge one in pieces, puts a tag in front:
-
-    <file_id>@<name>            one delivery
-    <file_id>.<part>@<name>     one piece of a delivery; pieces are read in order of their numbers
-
-The name behind a tag is percent-encoded. A file without a tag gets a hash of its name as its id.
 As everywhere in Spark, sub-folders and names that start with `_` or `.` are not seen.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
@@ -23,13 +16,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arrearflow.functions.file_names import cutoff_columns, is_record_file
+from arrearflow.functions.file_names import ANY_FILE, RECORD_FILE, cutoff_columns
 from arrearflow.functions.lines import is_blank, record_of
 from arrearflow.layout import CUTOFF_COLUMNS
 from arrearflow.operators.joins import join_lookup
 from arrearflow.operators.records import last_per_key
 from arrearflow.session import checkpoint, modified_at
 from arrearflow.sources.landing import Landing
+from arrearflow.sources.stored_names import StoredName
 
 # These columns order the lines of a delivery: its piece, the split of it, the row of the split.
 POSITION = ("part", "split", "row")
@@ -37,7 +31,6 @@ POSITION = ("part", "split", "row")
 # What a Spark job raises in Python when it fails.
 JOB_ERRORS = (PySparkException, Py4JJavaError)
 
-_TAG = r"\A-?[0-9]{1,19}(?:\.[0-9]{1,18})?@"
 _BYTE_ORDER_MARK_SIZE = 3
 
 
@@ -64,22 +57,26 @@ class LandingFolder:
 
     def files(self) -> DataFrame:
         """`file_id` and `file_name` of each delivery, empty ones included."""
-        return _listing(self.scan).where(self._is_wanted()).drop("stored_name").distinct()
+        return self._listing().drop("stored_name").distinct()
 
-    def lines(self, of_files: Callable[[Column], Column] = F.isnotnull) -> DataFrame:
-        """The lines of the files whose name passes `of_files`, each with its `POSITION`.
+    def lines(self, name_pattern: str = ANY_FILE) -> DataFrame:
+        """The lines of the files whose name matches, each with its `file_id` and `POSITION`.
 
         Other files are not opened. A line may hold bytes that are not UTF-8.
         """
-        return _positioned(self._raw_lines(of_files))
+        return self._scan_of(name_pattern).select(*_origin(), F.col("value").alias("line"))
 
     def records(self) -> DataFrame:
         """Each `record` of the record files, with its file's id and cut-off and its `POSITION`."""
-        lines = self._raw_lines(is_record_file).where(~is_blank(F.col("line")))
         # A stray byte must count as one character, or it would shift all later fields.
-        record = record_of(F.make_valid_utf8("line"))
-        with_cutoff = _positioned(lines).withColumns(cutoff_columns(F.col("file_name")))
-        return with_cutoff.select("file_id", *CUTOFF_COLUMNS, *POSITION, record.alias("record"))
+        line = F.make_valid_utf8("value").alias("line")
+        return (
+            self._scan_of(RECORD_FILE)
+            .where(~is_blank(F.col("value")))
+            .select(*_origin(), StoredName.of_scan().cutoff_piece().alias("piece"), line)
+            .withColumns({**cutoff_columns(F.col("piece")), "record": record_of(F.col("line"))})
+            .select("file_id", *CUTOFF_COLUMNS, *POSITION, "record")
+        )
 
     def numbered_records(self) -> DataFrame:
         """`records()` with `record_no`, the place in the file, instead of the position."""
@@ -94,7 +91,7 @@ class LandingFolder:
 
     def as_tables(self) -> Landing:
         """The folder as landing tables. A file has arrived when its last piece was written."""
-        lines = self.lines().drop("file_name").withColumn("line", F.make_valid_utf8("line"))
+        lines = self.lines().withColumn("line", F.make_valid_utf8("line"))
         numbered = _numbered(lines, "line_no").select("file_id", "line_no", "line")
         return Landing(self._arrivals(), numbered)
 
@@ -116,21 +113,23 @@ class LandingFolder:
         blamed = re.search(r"FAILED_READ_FILE.*? file \S*/(\S+)\.\s", str(error))
         if not blamed:
             return None
-        listed = _listing(self.scan).where(F.col("stored_name") == blamed[1]).first()
+        listed = self._listing().where(F.col("stored_name") == blamed[1]).first()
         return listed.file_id if listed else None
 
-    def _is_wanted(self) -> Column:
-        return ~F.col("file_id").isin(*self.skipped_ids)
-
-    def _raw_lines(self, of_files: Callable[[Column], Column]) -> DataFrame:
-        lines = with_delivery(self.scan).select(
-            "file_id",
-            "file_name",
-            "part",
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("value").alias("line"),
+    def _listing(self) -> DataFrame:
+        """One row per stored file, from the listing that Spark has already made for the scan."""
+        names = pa.array([uri.rpartition("/")[2] for uri in self.scan.inputFiles()], pa.string())
+        name = StoredName(F.col("stored_name"))
+        return (
+            self.scan.sparkSession.createDataFrame(pa.table({"stored_name": names}))
+            .withColumns({"file_id": name.file_id(), "file_name": name.file_name()})
+            .where(~F.col("file_id").isin(*self.skipped_ids))
         )
-        return lines.where(of_files(F.col("file_name")) & self._is_wanted())
+
+    def _scan_of(self, name_pattern: str) -> DataFrame:
+        """Filters on the name alone are applied to the listing, before any file is opened."""
+        name = StoredName.of_scan()
+        return self.scan.where(name.matches(name_pattern) & ~name.file_id().isin(*self.skipped_ids))
 
     def _file_details(self) -> DataFrame:
         """Size and time of the files that are not empty, without reading them."""
@@ -138,12 +137,13 @@ class LandingFolder:
         return files.select(_stored_name(), "length", F.col("modificationTime").alias("written_at"))
 
     def _incomplete_ids(self) -> set[int]:
-        tolerant = self.scan.sparkSession.read.options(
+        """Read past any faults, and compare the bytes that each file gave with its size."""
+        reader = self.scan.sparkSession.read.options(
             lineSep="\n", ignoreCorruptFiles=True, ignoreMissingFiles=True
-        ).text(self.path)
+        )
+        tolerant = replace(self, scan=reader.text(self.path))
         bytes_read = (
-            with_delivery(tolerant)
-            .where(self._is_wanted())
+            tolerant._scan_of(ANY_FILE)
             .groupBy(_stored_name())
             .agg(F.sum(F.octet_length("value") + 1).alias("bytes_read"))
         )
@@ -152,13 +152,12 @@ class LandingFolder:
             .join(bytes_read, "stored_name", "left")
             .where(F.zeroifnull("bytes_read") + _BYTE_ORDER_MARK_SIZE < F.col("length"))
         )
-        intact = _listing(tolerant).join(cut_short, "stored_name", "left_anti")
-        faulty = _listing(self.scan).where(self._is_wanted()).join(intact, "stored_name", "anti")
+        intact = tolerant._listing().join(cut_short, "stored_name", "left_anti")
+        faulty = self._listing().join(intact, "stored_name", "left_anti")
         return {row.file_id for row in faulty.collect()}
 
     def _arrivals(self) -> DataFrame:
-        spark = self.scan.sparkSession
-        listing, details = _listing(self.scan).where(self._is_wanted()), self._file_details()
+        spark, listing, details = self.scan.sparkSession, self._listing(), self._file_details()
         # Scans pass over empty files, so the file system is asked about those one by one.
         empty = [row.stored_name for row in listing.join(details, "stored_name", "anti").collect()]
         times = [modified_at(spark, f"{self.path}/{unquote(name)}") for name in empty]
@@ -171,45 +170,20 @@ class LandingFolder:
         )
 
 
-def with_delivery(scan: DataFrame) -> DataFrame:
-    """Add `file_id`, `part` and `file_name` to the rows of a scan of a landing folder."""
-    return scan.withColumns(_delivery_columns(F.col("_metadata.file_name")))
-
-
-def _delivery_columns(stored_name: Column) -> dict[str, Column]:
-    """What a stored name says. Spark reports it the way it stands in a URI."""
-    tag = F.substring_index(stored_name, "@", 1)
-    tagged_id = F.when(stored_name.rlike(_TAG), F.substring_index(tag, ".", 1).try_cast("bigint"))
-    is_tagged = tagged_id.isNotNull()
-    part = F.substring_index(tag, ".", -1).try_cast("bigint")
-    behind_tag = F.substr(stored_name, F.instr(stored_name, "@") + 1)
-    name = F.when(is_tagged, behind_tag).otherwise(stored_name)
-    decoded = F.when(is_tagged, _unescaped(_unescaped(name))).otherwise(_unescaped(name))
-    return {
-        "file_id": F.coalesce(tagged_id, F.xxhash64(stored_name)),
-        "part": F.when(is_tagged & tag.contains("."), part).otherwise(0),
-        "file_name": F.when(stored_name.contains("%"), decoded).otherwise(name),
-    }
-
-
-def _unescaped(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-
 def _stored_name() -> Column:
-    return F.col("_metadata.file_name").alias("stored_name")
-
-
-def _listing(scan: DataFrame) -> DataFrame:
-    """One row per stored file, from the listing that Spark has already made for the scan."""
-    names = pa.array([uri.rpartition("/")[2] for uri in scan.inputFiles()], pa.string())
-    stored = scan.sparkSession.createDataFrame(pa.table({"stored_name": names}))
-    return stored.withColumns(_delivery_columns(F.col("stored_name"))).drop("part")
-
-
-def _positioned(lines: DataFrame) -> DataFrame:
-    """Within a split these ids rise by one per row, and a retried task hands out the same."""
-    return lines.withColumn("row", F.monotonically_increasing_id())
+    return StoredName.of_scan().text.alias("stored_name")
+
+
+def _origin() -> list[Column]:
+    """A scanned line's `file_id` and `POSITION`."""
+    name = StoredName.of_scan()
+    return [
+        name.file_id().alias("file_id"),
+        name.part().alias("part"),
+        F.col("_metadata.file_block_start").alias("split"),
+        # Within a split these ids rise by one per row, and a retried task hands out the same.
+        F.monotonically_increasing_id().alias("row"),
+    ]
 
 
 def _numbered(lines: DataFrame, name: str) -> DataFrame:

@@ -7,7 +7,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrearflow.functions.file_names import cutoff_columns, is_control_file, is_record_file
+from arrearflow.functions.file_names import (
+    cutoff_columns,
+    cutoff_piece,
+    is_control_file,
+    is_record_file,
+)
 from arrearflow.functions.lines import is_blank, record_of
 from arrearflow.operators.joins import join_lookup
 from arrearflow.operators.ordered import number_in_group
@@ -50,7 +55,8 @@ class Landing:
     def record_files(self) -> DataFrame:
         """The record files, with the cut-off that each name gives."""
         name = F.col("file_name")
-        return self.files.where(is_record_file(name)).withColumns(cutoff_columns(name))
+        cutoff = cutoff_columns(cutoff_piece(name))
+        return self.files.where(is_record_file(name)).withColumns(cutoff)
 
     def control_files(self) -> DataFrame:
         """The files that declare a record total."""

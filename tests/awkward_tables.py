@@ -69,7 +69,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         "landing_lines": lines,
         "movements": _movements(random),
         "staged_lines": _staged_lines(random),
-        "payment_rows": [_payment(random, row_id) for row_id in range(-3, 400)],
+        "payment_rows": _payments(random),
         "step_results": _step_results(random),
         "audit_log": [_audit_row(random, row_id) for row_id in random.sample(range(5000), 500)],
         "offices": [(code, "Office", _or_odd(random, ["N"]), to) for code, to in OFFICES.items()],
@@ -157,6 +157,12 @@ def _staged_lines(random: Random) -> list[tuple]:
     return lines
 
 
+def _payments(random: Random) -> list[dict]:
+    rows = [_payment(random, row_id) for row_id in range(-3, 400)]
+    sent_again = enumerate(rows[:30] + rows[:10], 1000)
+    return rows + [row | {"row_id": row_id, "source_name": "b.csv"} for row_id, row in sent_again]
+
+
 def _payment(random: Random, row_id: int) -> dict:
     numbers = ["0015", "-2.5", ".5", "5.", "+1e3", "1E-2", "1e999", "NaN", "1d", "0x1", ".", " 7\n"]
     dates = ["20240229", "20230229", "19000229", "00010101", "00000101", "00000000", "15821010"]

@@ -70,7 +70,7 @@ def test_the_main_load_has_one_scan_one_shuffle_and_no_python(spark, tmp_path):
 
 
 def test_names_come_back_as_they_were_delivered(spark, tmp_path):
-    plain = ["a b+c%20[1].txt", "100%.txt", "me@office.txt", "empty.txt", "9" * 19 + "@x.txt"]
+    plain = ["a b+c%20[1].txt", "100%.txt", "me@office.txt", "empty.txt"]
     tagged = {"1@%C3%91%3A%25+.txt": "Ñ:%+.txt", "-2.0@_x.txt": "_x.txt", "3@50%.txt": "50%.txt"}
     folder = open_folder(spark, tmp_path, dict.fromkeys([*plain, *tagged], []))
     files = dict(rows_of(folder.files(), "file_id", "file_name"))
@@ -78,6 +78,12 @@ def test_names_come_back_as_they_were_delivered(spark, tmp_path):
     assert [files[1], files[-2], files[3]] == list(tagged.values())
 
 
+def test_a_tag_too_large_for_an_id_still_holds_its_pieces_together(spark, tmp_path):
+    folder = open_folder(spark, tmp_path, {f"{'9' * 19}.{part}@x.txt": ["a"] for part in (0, 1)})
+    assert rows_of(folder.files(), "file_name") == [("x.txt",)]
+    assert folder.lines().join(folder.files(), "file_id").count() == 2
+
+
 def test_a_folder_becomes_landing_tables(spark, tmp_path):
     write_files(tmp_path, {"1.0@a.txt": ["x", ""], "1.1@a.txt": ["y"], "2@b%20c.dat": []})
     for day, path in enumerate(sorted(tmp_path.iterdir()), 1):

@@ -19,6 +19,7 @@ from arrearflow.loads.landing_run import LandingRun
 from arrearflow.loads.publish import load_staged_files, publish
 from arrearflow.operators.standardise import standardise
 from arrearflow.plans.catalog import all_plans
+from arrearflow.session import START_SETTINGS
 from arrearflow.sinks.tables import overwrite_table
 from arrearflow.sources.folder import LandingFolder
 
@@ -28,7 +29,7 @@ Command = Callable[[SparkSession, Namespace], None]
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failure is raised, and so ends the process with an error status."""
     options = _parser().parse_args(arguments)
-    options.command(SparkSession.builder.getOrCreate(), options)
+    options.command(SparkSession.builder.config(map=START_SETTINGS).getOrCreate(), options)
 
 
 def _land(spark: SparkSession, options: Namespace) -> None:

@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# By today's (district, office): the district that the office belonged to before.
+# Each former district, with the offices that were part of it as today's district/office.
 PREVIOUS_DISTRICTS = {
-    ("39", "11"): "35",
-    ("39", "16"): "35",
-    ("39", "54"): "35",
-    ("39", "56"): "36",
-    ("39", "57"): "36",
-    ("40", "01"): "37",
-    ("40", "06"): "37",
-    ("40", "58"): "37",
-    ("40", "11"): "38",
-    ("40", "54"): "38",
+    "35": ("39/11", "39/16", "39/54"),
+    "36": ("39/56", "39/57"),
+    "37": ("40/01", "40/06", "40/58"),
+    "38": ("40/11", "40/54"),
 }
 
-# By today's (district, office): the code that the office had before.
-PREVIOUS_OFFICES = {("40", "58"): "54"}
+# Each former office code that has changed, with that office as today's district/office.
+PREVIOUS_OFFICES = {"54": ("40/58",)}
 
 
 def previous_office_columns(district: Column, office: Column) -> dict[str, Column]:
@@ -31,8 +25,9 @@ def previous_office_columns(district: Column, office: Column) -> dict[str, Colum
     The two columns named after the user also describe the owning office. The rows that are
     already published were filled that way, and new rows have to stay comparable with them.
     """
-    previous_district = _recoded(district, office, PREVIOUS_DISTRICTS, unchanged=district)
-    previous_office = _recoded(district, office, PREVIOUS_OFFICES, unchanged=office)
+    today = F.concat(district, F.lit("/"), office)
+    previous_district = _recoded(today, PREVIOUS_DISTRICTS, unchanged=district)
+    previous_office = _recoded(today, PREVIOUS_OFFICES, unchanged=office)
     return {
         "cve_delegacion_ant": previous_district,
         "cve_subdelegacion_ant": previous_office,
@@ -41,11 +36,6 @@ def previous_office_columns(district: Column, office: Column) -> dict[str, Colum
     }
 
 
-def _recoded(
-    district: Column, office: Column, codes: Mapping[tuple[str, str], str], unchanged: Column
-) -> Column:
-    changes = [
-        F.when((district == today[0]) & (office == today[1]), before)
-        for today, before in codes.items()
-    ]
+def _recoded(today: Column, former: Mapping[str, Sequence[str]], unchanged: Column) -> Column:
+    changes = [F.when(today.isin(*offices), code) for code, offices in former.items()]
     return F.coalesce(*changes, unchanged)

@@ -121,7 +121,7 @@ def changes_between_deliveries(landing: Landing) -> DataFrame:
 
 def _sharing_a_checksum(landing: Landing) -> DataFrame:
     """The record files that may have the same lines as another one."""
-    checksum = F.sum(F.hash("line").cast("decimal(10,0)")).alias("checksum")
+    checksum = F.bit_xor(F.xxhash64("line")).alias("checksum")
     checksums = landing.lines.groupBy("file_id").agg(F.count("*").alias("size"), checksum)
     files = checkpoint(landing.record_files().join(checksums, "file_id"))
     shared = files.groupBy("size", "checksum").count().where(F.col("count") > 1)

@@ -91,19 +91,20 @@ def padding_collisions(landing: Landing) -> DataFrame:
 def review_sample(landing: Landing, per_district: int = 20, seed: int = 0) -> DataFrame:
     """A simple random sample of the kept records of each district, for checking by hand.
 
-    A record's lot is a hash of the seed, its file and its line, so the draw does not depend on
-    row order or partitioning.
+    A kept record stands for one file and key, and its lot is a hash of those and the seed, so the
+    draw does not depend on row order. Only keys are shuffled; the drawn lines are fetched after.
     """
-    lines = landing.records().select(
+    records = landing.records().select(
         "file_id", MOVEMENT.key().alias("record_key"), "line_no", "line"
     )
     district = MOVEMENT.value("cve_delegacion", "record_key")
-    kept = keep_last(lines, _FILE_AND_KEY, ["line_no"]).withColumn("cve_delegacion", district)
-    by_lot = [F.xxhash64(F.lit(seed), "file_id", "line_no"), F.col("file_id"), F.col("line_no")]
-    drawn = top_per_group(kept.drop("record_key"), ["cve_delegacion"], by_lot, per_district, "draw")
-    strata = kept.groupBy(F.col("cve_delegacion").alias("stratum")).agg(
-        F.count("*").alias("stratum_size")
+    keys = records.select(*_FILE_AND_KEY).distinct().withColumn("cve_delegacion", district)
+    by_lot = [F.xxhash64(F.lit(seed), *_FILE_AND_KEY), *map(F.col, _FILE_AND_KEY)]
+    sizes = keys.groupBy("cve_delegacion").count().toDF("stratum", "stratum_size")
+    drawn = top_per_group(keys, ["cve_delegacion"], by_lot, per_district, "draw").join(
+        sizes, F.col("cve_delegacion").eqNullSafe(F.col("stratum"))
     )
-    return drawn.join(strata, F.col("cve_delegacion").eqNullSafe(F.col("stratum"))).select(
+    versions = join_lookup(records, checkpoint(drawn.drop("draw", "stratum")), _FILE_AND_KEY)
+    return keep_last(versions, _FILE_AND_KEY, ["line_no"]).select(
         "file_id", "line_no", "cve_delegacion", "line", "stratum_size"
     )

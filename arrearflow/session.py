@@ -6,12 +6,19 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Settings that suit these jobs and can only be made before a session starts. None is required.
+START_SETTINGS = {
+    # Spark removes a checkpoint once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The URI of this application's folder under `spark.checkpoint.dir`.
@@ -38,18 +45,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a folder in shared storage, and remove that same folder when the block ends."""
-    folder = new_folder(spark, purpose)
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-    try:
-        yield folder
-    finally:
-        file_system.delete(path, True)
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -64,37 +59,3 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at `location`."""
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
-
-
-def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder, hidden ones too, fetched as they are needed; none if it is absent."""
-    file_system, path = _resolve(spark, folder)
-    if file_system.exists(path):
-        entries = file_system.listStatusIterator(path)
-        while entries.hasNext():
-            yield entries.next().getPath().getName()
-
-
-def create_empty_file(spark: SparkSession, location: str) -> None:
-    """Create a file without content, unless one exists."""
-    file_system, path = _resolve(spark, location)
-    file_system.createNewFile(path)
-
-
-def modified_at(spark: SparkSession, location: str) -> datetime:
-    """When a file was last written."""
-    file_system, path = _resolve(spark, location)
-    milliseconds = file_system.getFileStatus(path).getModificationTime()
-    return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
-
-
-def _resolve(spark: SparkSession, location: str):
-    """The Hadoop file system and path of a location, with the session's own credentials."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

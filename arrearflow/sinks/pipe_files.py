@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrearflow.session import create_empty_file, entry_names, exists
+from arrearflow.file_system import create_empty_file, entry_names, exists
 from arrearflow.sources.delimited import PIPE, read_delimited
 
 MARKER_FILE = "_PIPE_FILES"

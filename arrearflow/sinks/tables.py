@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from arrearflow.file_system import entry_names
 from arrearflow.session import settings
 
 _log = logging.getLogger(__name__)
@@ -91,9 +91,8 @@ def swap_contents(rows: DataFrame, table: str) -> DataFrame:
     folder = _VERSION_SUFFIX.sub(f"__{uuid.uuid4().hex[:12]}", details["location"], count=1)
     column = partition_column(spark, table)
     (rows.hint("rebalance", column) if column else rows).write.parquet(folder, partitionBy=column)
-    written = spark.read.schema(rows.schema).parquet(folder)
     if column:
-        _adopt_partitions(written, table, column)
+        _adopt_partitions(spark, table, column, folder)
     else:
         spark.sql(
             "ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder",
@@ -101,7 +100,7 @@ def swap_contents(rows: DataFrame, table: str) -> DataFrame:
         )
     spark.catalog.refreshTable(table)
     _log.info("%s now reads from %s; its earlier files were left in place", table, folder)
-    return written
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def partition_column(spark: SparkSession, table: str) -> str | None:
@@ -117,11 +116,12 @@ def _details(spark: SparkSession, table: str) -> dict:
     return json.loads(described.collect()[0][0])
 
 
-def _adopt_partitions(written: DataFrame, table: str, column: str) -> None:
-    """Point the table's partitions at their new folders. Collects one row per partition."""
-    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+def _adopt_partitions(spark: SparkSession, table: str, column: str, folder: str) -> None:
+    """Point the table's partitions at their sub-folders of `folder`."""
     alter, partition = "ALTER TABLE IDENTIFIER(:table)", f"PARTITION (`{column}` = :value)"
-    for value, uri in written.select(column, folder).distinct().collect():
-        arguments = {"table": table, "value": value, "folder": unquote(uri)}
-        for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
-            written.sparkSession.sql(f"{alter} {change} LOCATION :folder", arguments)
+    for name in entry_names(spark, folder):
+        if name.startswith(f"{column}="):
+            value = unquote(name.partition("=")[2])
+            arguments = {"table": table, "value": value, "folder": f"{folder}/{name}"}
+            spark.sql(f"{alter} ADD IF NOT EXISTS {partition} LOCATION :folder", arguments)
+            spark.sql(f"{alter} {partition} SET LOCATION :folder", arguments)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from functools import cached_property
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -16,12 +17,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arrearflow.file_system import modified_at, scanned_names
 from arrearflow.functions.file_names import ANY_FILE, RECORD_FILE, cutoff_columns
 from arrearflow.functions.lines import is_blank, record_of
 from arrearflow.layout import CUTOFF_COLUMNS
 from arrearflow.operators.joins import join_lookup
 from arrearflow.operators.records import last_per_key
-from arrearflow.session import checkpoint, modified_at
+from arrearflow.session import checkpoint
 from arrearflow.sources.landing import Landing
 from arrearflow.sources.stored_names import StoredName
 
@@ -57,7 +59,7 @@ class LandingFolder:
 
     def files(self) -> DataFrame:
         """`file_id` and `file_name` of each delivery, empty ones included."""
-        return self._listing().drop("stored_name").distinct()
+        return self._listing.drop("stored_name").distinct()
 
     def lines(self, name_pattern: str = ANY_FILE) -> DataFrame:
         """The lines of the files whose name matches, each with its `file_id` and `POSITION`.
@@ -113,12 +115,13 @@ class LandingFolder:
         blamed = re.search(r"FAILED_READ_FILE.*? file \S*/(\S+)\.\s", str(error))
         if not blamed:
             return None
-        listed = self._listing().where(F.col("stored_name") == blamed[1]).first()
+        listed = self._listing.where(F.col("stored_name") == blamed[1]).first()
         return listed.file_id if listed else None
 
+    @cached_property
     def _listing(self) -> DataFrame:
         """One row per stored file, from the listing that Spark has already made for the scan."""
-        names = pa.array([uri.rpartition("/")[2] for uri in self.scan.inputFiles()], pa.string())
+        names = pa.array(scanned_names(self.scan), pa.string())
         name = StoredName(F.col("stored_name"))
         return (
             self.scan.sparkSession.createDataFrame(pa.table({"stored_name": names}))
@@ -152,12 +155,12 @@ class LandingFolder:
             .join(bytes_read, "stored_name", "left")
             .where(F.zeroifnull("bytes_read") + _BYTE_ORDER_MARK_SIZE < F.col("length"))
         )
-        intact = tolerant._listing().join(cut_short, "stored_name", "left_anti")
-        faulty = self._listing().join(intact, "stored_name", "left_anti")
+        intact = tolerant._listing.join(cut_short, "stored_name", "left_anti")
+        faulty = self._listing.join(intact, "stored_name", "left_anti")
         return {row.file_id for row in faulty.collect()}
 
     def _arrivals(self) -> DataFrame:
-        spark, listing, details = self.scan.sparkSession, self._listing(), self._file_details()
+        spark, listing, details = self.scan.sparkSession, self._listing, self._file_details()
         # Scans pass over empty files, so the file system is asked about those one by one.
         empty = [row.stored_name for row in listing.join(details, "stored_name", "anti").collect()]
         times = [modified_at(spark, f"{self.path}/{unquote(name)}") for name in empty]

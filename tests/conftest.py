@@ -9,11 +9,20 @@ import pytest
 from pyspark.sql import SparkSession
 
 from arrearflow.plans.workspace import Workspace
-from arrearflow.session import settings
+from arrearflow.session import START_SETTINGS, settings
 from arrearflow.sources.tables import SCHEMAS
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
+# The tests run thousands of tiny jobs, whose time goes into compiling and loading classes.
+FOR_SHORT_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 # Settings that send small inputs down the paths that large ones take: nothing is broadcast
 # unasked, files are split, and shuffles keep all their partitions. The time zone skips an hour
 # in spring, which no result may notice.
@@ -30,6 +39,8 @@ AS_IF_LARGE = {
 def spark(tmp_path_factory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=START_SETTINGS)
+        .config(map=FOR_SHORT_JOBS)
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -5,7 +5,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from arrearflow.session import CHECKPOINT_SETTING, scratch_folder, settings, shared_folder
+from arrearflow.file_system import scratch_folder
+from arrearflow.session import CHECKPOINT_SETTING, settings, shared_folder
 
 
 def session_stub(master, configured):

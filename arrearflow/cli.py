@@ -15,13 +15,21 @@ from arrearflow.audit.trail import AuditTrail
 from arrearflow.layout import FINAL_COLUMNS
 from arrearflow.loads import maintenance
 from arrearflow.loads.copies import export_movements
+from arrearflow.loads.gated import publish_verified_files
 from arrearflow.loads.landing_run import LandingRun
 from arrearflow.loads.publish import load_staged_files, publish
+from arrearflow.loads.quarantine import quarantine_records
+from arrearflow.loads.redelivery import ReplacingLoad
+from arrearflow.loads.resume import ResumableLoad
 from arrearflow.operators.standardise import standardise
 from arrearflow.plans.catalog import all_plans
+from arrearflow.plans.workspace import discarding_workspaces
 from arrearflow.session import START_SETTINGS
 from arrearflow.sinks.tables import overwrite_table
 from arrearflow.sources.folder import LandingFolder
+from arrearflow.sources.landing import Landing
+from arrearflow.streaming.jobs import JOBS, start_job
+from arrearflow.streaming.live_table import LiveTable
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -59,17 +67,40 @@ def _standardise(spark: SparkSession, options: Namespace) -> None:
     overwrite_table(standardise(spark.table(options.source_table), rules), options.target_table)
 
 
+def _resume(spark: SparkSession, options: Namespace) -> None:
+    """Load the record files of a folder that earlier attempts have not finished."""
+    load = ResumableLoad(options.final_table, options.progress_table)
+    load.run(_landed(spark, options), datetime.now())
+
+
+def _replace(spark: SparkSession, options: Namespace) -> None:
+    """Load the record files of a folder in place of earlier deliveries of their names."""
+    load = ReplacingLoad(options.final_table, options.deliveries_table)
+    load.run(_landed(spark, options), datetime.now())
+
+
+def _gate(spark: SparkSession, options: Namespace) -> None:
+    """Load only the record files of a folder that agree with their control file."""
+    landing = _landed(spark, options)
+    publish_verified_files(landing, options.final_table, options.held_table, datetime.now())
+
+
+def _quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Sort the records of a folder into an accepted and a quarantine table."""
+    landing, offices = _landed(spark, options), spark.table(options.offices_table)
+    quarantine_records(landing, offices, options.accepted_table, options.quarantine_table)
+
+
 def _upsert(spark: SparkSession, options: Namespace) -> None:
     """Merge the records of a landing folder into a final table by key."""
-    landing = LandingFolder.open(spark, options.folder).as_tables()
+    landing = _landed(spark, options)
     merged = maintenance.upsert_records(landing, options.final_table, datetime.now())
     merged.groupBy("action").count().show()
 
 
 def _reload(spark: SparkSession, options: Namespace) -> None:
     """Replace the cut-off months that a landing folder has records for."""
-    landing = LandingFolder.open(spark, options.folder).as_tables()
-    maintenance.reload_cutoffs(landing, options.final_table, datetime.now())
+    maintenance.reload_cutoffs(_landed(spark, options), options.final_table, datetime.now())
 
 
 def _deduplicate(spark: SparkSession, options: Namespace) -> None:
@@ -83,13 +114,29 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     export_movements(spark.table(options.final_table), options.folder)
 
 
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table up to date from a data folder, resuming where the last run stopped."""
+    table = LiveTable(options.table, options.checkpoint_folder, options.interval)
+    start_job(spark, options.job, options.data_dir, table).awaitTermination()
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Drop the outdated row versions of a table whose stream is stopped."""
+    LiveTable(options.table, options.checkpoint_folder).compact(spark)
+
+
 def _plan(spark: SparkSession, options: Namespace) -> None:
     """Run a plan on a data folder, and show the start of its result or store all of it."""
-    result = all_plans()[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    with discarding_workspaces():
+        result = all_plans()[options.name](spark, options.data_dir)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show()
+
+
+def _landed(spark: SparkSession, options: Namespace) -> Landing:
+    return LandingFolder.open(spark, options.folder).as_tables()
 
 
 def _parser() -> ArgumentParser:
@@ -120,11 +167,22 @@ def _parser() -> ArgumentParser:
         audited.add_argument("--process-name", default=AuditTrail.process_name)
 
     add("standardise", _standardise, "source_table", "rules_file", "target_table")
+    add("resume", _resume, "folder", "final_table", "progress_table")
+    add("replace", _replace, "folder", "final_table", "deliveries_table")
+    add("gate", _gate, "folder", "final_table", "held_table")
+    add("quarantine", _quarantine, "folder", "offices_table", "accepted_table", "quarantine_table")
     add("upsert", _upsert, "folder", "final_table")
     add("reload", _reload, "folder", "final_table")
     add("deduplicate", _deduplicate, "final_table")
     add("export", _export, "final_table", "folder")
 
+    stream = add("stream", _stream)
+    stream.add_argument("job", choices=JOBS)
+    for operand in ("data_dir", "table", "checkpoint_folder"):
+        stream.add_argument(operand)
+    stream.add_argument("--interval", help="keep running, with a batch every e.g. '5 minutes'")
+    add("compact", _compact, "table", "checkpoint_folder")
+
     plan = add("plan", _plan)
     plan.add_argument("name", choices=all_plans(), metavar="name", help="one of: %(choices)s")
     plan.add_argument("data_dir")

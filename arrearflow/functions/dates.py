@@ -14,6 +14,7 @@ from arrearflow.functions.text import matches
 BUSINESS_YEARS = "(?:19|20)[0-9]{2}"
 ALL_YEARS = "(?!0000)[0-9]{4}"
 
+_CAPTURE_FORMAT = "dd/MM/yyyy"
 _FORMAT_PARTS = re.compile("(yyyy|MM|dd)")
 _CLOCK_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
@@ -24,20 +25,7 @@ def exact_date(text: Column, date_format: str, years: str = BUSINESS_YEARS) -> C
     A format consists of `yyyy`, `MM`, optionally `dd`, and separators. Without `dd` the result
     is the first day of the month. Padding, missing zeros and impossible days give null.
     """
-    pieces = _FORMAT_PARTS.split(date_format)
-    parts, separators = sorted(pieces[1::2]), "".join(pieces[::2])
-    if parts not in (["MM", "yyyy"], ["MM", "dd", "yyyy"]) or any(map(str.isalpha, separators)):
-        raise ValueError(f"a date format takes yyyy, MM, dd and separators, not {date_format!r}")
-
-    def part(name: str) -> Column:
-        if name not in parts:
-            return F.lit("01")
-        return F.substring(text, date_format.index(name) + 1, len(name))
-
-    shapes = {"yyyy": years, "MM": "(?:0[1-9]|1[0-2])", "dd": "(?:0[1-9]|[12][0-9]|3[01])"}
-    shape = "".join(shapes.get(piece, re.escape(piece)) for piece in pieces)
-    iso = text if date_format == "yyyy-MM-dd" else F.concat_ws("-", *map(part, shapes))
-    return F.when(matches(text, shape), iso.try_cast("date"))
+    return _iso_text(text, date_format, years).try_cast("date")
 
 
 def period_start(periodo: Column) -> Column:
@@ -57,7 +45,7 @@ def movement_date(fec_movto: Column) -> Column:
 
 def capture_date(fec_captura: Column) -> Column:
     """The day on which a user keyed a movement in."""
-    return exact_date(fec_captura, "dd/MM/yyyy")
+    return exact_date(fec_captura, _CAPTURE_FORMAT)
 
 
 def capture_delay(fec_movto: Column, fec_captura: Column) -> Column:
@@ -72,9 +60,9 @@ def is_clock_time(text: Column) -> Column:
 
 def capture_time(fec_captura: Column, hora_captura: Column) -> Column:
     """The moment of a capture, or null unless both its date and its time are valid."""
-    since_midnight = hora_captura.try_cast("interval hour to second")
-    midnight = capture_date(fec_captura).cast("timestamp_ntz")
-    return F.when(is_clock_time(hora_captura), midnight + since_midnight)
+    day = _iso_text(fec_captura, _CAPTURE_FORMAT, BUSINESS_YEARS)
+    moment = F.concat(day, F.lit(" "), hora_captura).try_cast("timestamp_ntz")
+    return F.when(is_clock_time(hora_captura), moment)
 
 
 def load_time_text(load_time: datetime) -> Column:
@@ -85,3 +73,21 @@ def load_time_text(load_time: datetime) -> Column:
 def wall_clock(moment: datetime) -> Column:
     """`moment` as a literal timestamp without a zone."""
     return load_time_text(moment).cast("timestamp_ntz")
+
+
+def _iso_text(text: Column, date_format: str, years: str) -> Column:
+    """`text` rearranged as yyyy-MM-dd, which Spark reads fastest; null if it has another shape."""
+    pieces = _FORMAT_PARTS.split(date_format)
+    parts, separators = sorted(pieces[1::2]), "".join(pieces[::2])
+    if parts not in (["MM", "yyyy"], ["MM", "dd", "yyyy"]) or any(map(str.isalpha, separators)):
+        raise ValueError(f"a date format takes yyyy, MM, dd and separators, not {date_format!r}")
+
+    def part(name: str) -> Column:
+        if name not in parts:
+            return F.lit("01")
+        return F.substring(text, date_format.index(name) + 1, len(name))
+
+    shapes = {"yyyy": years, "MM": "(?:0[1-9]|1[0-2])", "dd": "(?:0[1-9]|[12][0-9]|3[01])"}
+    shape = "".join(shapes.get(piece, re.escape(piece)) for piece in pieces)
+    iso = text if date_format == "yyyy-MM-dd" else F.concat_ws("-", *map(part, shapes))
+    return F.when(matches(text, shape), iso)

@@ -17,14 +17,16 @@ TOTAL_LABEL = "REG. ESC EN ARCH   :"
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
-    return F.ltrim(line, F.lit(" \t")) == ""
+    # The comparison settles nearly every line by its first character.
+    return (line < "!") & matches(line, "[ \t]*")
 
 
 def record_of(line: Column) -> Column:
     """The record on a line: what stands between enclosing quotes, else before the first comma."""
     is_quoted = line.startswith('"') & matches(line, r'"[^"\\]*"')
     unquoted = F.substring(line, 2, F.length(line) - 2)
-    return F.when(is_quoted, unquoted).otherwise(F.substring_index(line, ",", 1))
+    before_comma = F.substring_index(line, ",", 1)
+    return F.when(is_quoted, unquoted).when(line.contains(","), before_comma).otherwise(line)
 
 
 def total_text(line: Column) -> Column:

@@ -33,7 +33,8 @@ def reload_cutoffs(landing: Landing, final_table: str, load_time: datetime) -> N
 
     The other months are neither read nor written.
     """
-    rows = clustered_by_cutoff(movement_rows(landing.kept_records(*CUTOFF_COLUMNS), load_time))
+    records = clustered_by_cutoff(landing.kept_records(*CUTOFF_COLUMNS))
+    rows = movement_rows(records, load_time, keep=[CUTOFF_PARTITION])
     ensure_table(rows, final_table, CUTOFF_PARTITION)
     overwrite_partitions(rows, final_table)
 
@@ -67,7 +68,8 @@ def upsert_records(landing: Landing, final_table: str, load_time: datetime) -> D
     landed = checkpoint(_newest_per_key(landing, stored))
     new = movement_rows(landed.where(~F.col("is_known")), load_time)
     details = landed.where("is_known").select(
-        _published(MOVEMENT.key_names).alias(_KEY), _published(MOVEMENT.detail_names).alias("landed")
+        _published(MOVEMENT.key_names).alias(_KEY),
+        _published(MOVEMENT.detail_names).alias("landed"),
     )
     if CUTOFF_PARTITION in stored.columns:
         new = with_cutoff_partition(new)

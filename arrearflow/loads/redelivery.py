@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from arrearflow.layout import CUTOFF_COLUMNS
 from arrearflow.loads.movements import (
     CUTOFF_PARTITION,
-    append_movements,
+    clustered_by_cutoff,
     movement_rows,
     with_cutoff_partition,
 )
@@ -19,6 +19,7 @@ from arrearflow.operators.joins import join_lookup
 from arrearflow.operators.ranking import keep_last
 from arrearflow.session import checkpoint
 from arrearflow.sinks.tables import (
+    append_by_name,
     append_by_position,
     empty_partition,
     ensure_table,
@@ -27,6 +28,7 @@ from arrearflow.sinks.tables import (
 from arrearflow.sources.landing import ARRIVAL_ORDER, Landing
 
 _DELIVERY = ["file_name", *ARRIVAL_ORDER]
+_ORIGIN = ["file_name", "file_id", "line_no"]
 
 
 @dataclass(frozen=True)
@@ -46,11 +48,12 @@ class ReplacingLoad:
         """Load each record file that is newer than every other known delivery of its name."""
         newest = self._newest_unloaded(landing.record_files().select(*_DELIVERY))
         loaded = landing.restricted_to(newest)
-        records = loaded.kept_records("file_name", *CUTOFF_COLUMNS)
-        rows = movement_rows(records, load_time, keep=["file_name", "file_id", "line_no"])
-        ensure_table(with_cutoff_partition(rows), self.final_table, CUTOFF_PARTITION)
-        self._withdraw(with_cutoff_partition(loaded.record_files()))
-        append_movements(rows, self.final_table)
+        records = clustered_by_cutoff(loaded.kept_records("file_name", *CUTOFF_COLUMNS))
+        rows = movement_rows(records, load_time, keep=[*_ORIGIN, CUTOFF_PARTITION])
+        if rows.sparkSession.catalog.tableExists(self.final_table):
+            self._withdraw(with_cutoff_partition(loaded.record_files()))
+        ensure_table(rows, self.final_table, CUTOFF_PARTITION)
+        append_by_name(rows, self.final_table)
         append_by_position(newest, self.deliveries_table)
 
     def _newest_unloaded(self, offered: DataFrame) -> DataFrame:
@@ -68,9 +71,8 @@ class ReplacingLoad:
         stored = spark.table(self.final_table).where(month.isin(months))
         marked = join_lookup(stored, names, "file_name", "left")
         stays = F.col("withdrawn").isNull()
-        touched = marked.groupBy(month).agg(F.some(stays).alias("some"), F.every(stays).alias("all"))
-        keeps_rows = {row[0]: row["some"] for row in touched.where(~F.col("all")).collect()}
-        if shrunk := [name for name, keeps in keeps_rows.items() if keeps]:
+        tallies = marked.groupBy(month).agg(F.count("withdrawn"), F.count_if(stays)).collect()
+        if shrunk := [name for name, leaving, staying in tallies if leaving and staying]:
             overwrite_partitions(marked.where(stays & month.isin(shrunk)), self.final_table)
-        for name in keeps_rows.keys() - shrunk:
-            empty_partition(spark, self.final_table, name)
+        for emptied in [name for name, _, staying in tallies if not staying]:
+            empty_partition(spark, self.final_table, emptied)

@@ -30,7 +30,8 @@ def predict_error_codes(
     failure every prediction is null.
     """
     failures = step_results.where(has_failed(F.col("error_text")))
-    is_example = (F.col("error_label") != "") & (F.col("step_started_at") < wall_clock(train_before))
+    is_labelled = F.col("error_label") != ""
+    is_example = is_labelled & (F.col("step_started_at") < wall_clock(train_before))
     steps = checkpoint(
         labelled_steps(failures, error_types, "step_started_at", "error_text")
         .withColumn("words", _words(F.col("error_text")))

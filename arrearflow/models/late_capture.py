@@ -61,7 +61,7 @@ def late_capture_risks(movements: DataFrame, train_before: date, late_days: int
 
 
 def _shrunk(late: Column, seen: Column, prior: Column, prior_rows: int) -> Column:
-    """An observed rate, drawn towards `prior` as if that had been seen in `prior_rows` more rows."""
+    """An observed rate, drawn towards `prior` as if `prior_rows` more rows had shown that."""
     return (late + prior * prior_rows) / (seen + prior_rows)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrearflow.functions.dates import cutoff_start
-from arrearflow.layout import MOVEMENT, OWNER_OFFICE
+from arrearflow.functions.evaluation import computed_once
+from arrearflow.layout import CUTOFF_COLUMNS, MOVEMENT, OWNER_OFFICE
 from arrearflow.session import checkpoint
 
 _NEGLIGIBLE = 1e-9
@@ -20,7 +21,7 @@ def volume_trends(movements: DataFrame) -> DataFrame:
     """
     cutoff = F.col("cutoff")
     volumes = checkpoint(
-        movements.withColumn("cutoff", cutoff_start(F.col("anio_corte"), F.col("mes_corte")))
+        movements.withColumn("cutoff", computed_once(cutoff_start(*map(F.col, CUTOFF_COLUMNS))))
         .dropna(subset=["cutoff", *OWNER_OFFICE])
         .select(cutoff, *MOVEMENT.key_names)
         .distinct()

@@ -152,7 +152,8 @@ LINKED_EMPLOYER_GROUPS = f"""
     reach AS (
         SELECT * FROM links
         UNION
-        SELECT reach.cve_patron, links.other FROM reach JOIN links ON links.cve_patron = reach.other),
+        SELECT reach.cve_patron, links.other
+        FROM reach JOIN links ON links.cve_patron = reach.other),
     members AS (SELECT cve_patron, min(other) AS group_id FROM reach GROUP BY cve_patron),
     sizes AS (
         SELECT group_id, count(DISTINCT cve_patron) AS group_employers,

@@ -2,55 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from arrearflow.layout import CUTOFF_COLUMNS, MOVEMENT
-from arrearflow.plans.workspace import LOAD_TIME, Workspace
-from arrearflow.sources.landing import Landing
-from arrearflow.sources.tables import stream_table
-from arrearflow.streaming import records
-from arrearflow.streaming.alerts import alert_on_failures
-from arrearflow.streaming.live_table import LiveTable
-from arrearflow.streaming.payments import total_daily_fees
+from arrearflow.plans.workspace import Workspace
+from arrearflow.streaming.jobs import start_job
 
 
 def stream_record_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last record of each file and key."""
-    job = partial(records.load_records, Landing.stream(spark, data_dir), load_time=LOAD_TIME)
-    return _drained(spark, job).select("file_id", "line_no", *CUTOFF_COLUMNS, *MOVEMENT.names)
+    final = _drained(spark, "records", data_dir)
+    return final.select("file_id", "line_no", *CUTOFF_COLUMNS, *MOVEMENT.names)
 
 
 def stream_credit_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently captured movement of each credit."""
-    return _drained(spark, partial(records.track_credits, Landing.stream(spark, data_dir)))
+    return _drained(spark, "credits", data_dir)
 
 
 def stream_control_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each record file has reached its declared total."""
-    return _drained(spark, partial(records.reconcile_totals, Landing.stream(spark, data_dir)))
+    return _drained(spark, "control-totals", data_dir)
 
 
 def stream_hourly_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captures per hour and district."""
-    return _drained(spark, partial(records.count_hourly_captures, Landing.stream(spark, data_dir)))
+    return _drained(spark, "hourly-captures", data_dir)
 
 
 def stream_step_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-hour windows in which a process failed three steps or more."""
-    step_results = stream_table(spark, data_dir, "step_results")
-    return _drained(spark, partial(alert_on_failures, step_results))
+    return _drained(spark, "step-alerts", data_dir)
 
 
 def stream_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fees per day and district."""
-    return _drained(spark, partial(total_daily_fees, stream_table(spark, data_dir, "payment_rows")))
+    return _drained(spark, "daily-fees", data_dir)
 
 
-def _drained(spark: SparkSession, job: Callable[[LiveTable], StreamingQuery]) -> DataFrame:
+def _drained(spark: SparkSession, job: str, data_dir: str) -> DataFrame:
     table = Workspace.create(spark).live_table("result")
-    job(table).awaitTermination()
+    start_job(spark, job, data_dir, table).awaitTermination()
     return table.read(spark)

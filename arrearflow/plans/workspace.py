@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrearflow.audit.entries import FINAL_LAYER, STAGING_LAYER
 from arrearflow.audit.trail import AuditTrail
+from arrearflow.file_system import scratch_folder
 from arrearflow.session import new_folder
 from arrearflow.sinks.tables import overwrite_table
 from arrearflow.streaming.live_table import LiveTable
@@ -17,6 +21,19 @@ from arrearflow.streaming.live_table import LiveTable
 # Plans stamp rows with a fixed load time, so that two runs of one can be compared.
 LOAD_TIME = datetime(2024, 8, 1)
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
+
+@contextmanager
+def discarding_workspaces() -> Iterator[None]:
+    """Remove the workspaces that plans make inside this block when it ends.
+
+    Outside such a block a workspace stays, because a plan's result may still read from it.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -29,13 +46,17 @@ class Workspace:
     @classmethod
     def create(cls, spark: SparkSession) -> Workspace:
         """Make an empty workspace."""
-        workspace = cls(spark, new_folder(spark, "workspace"), uuid.uuid4().hex[:12])
+        suffix, cleanup = uuid.uuid4().hex[:12], _cleanup.get()
+        if cleanup:
+            folder = cleanup.enter_context(scratch_folder(spark, "workspace"))
+        else:
+            folder = new_folder(spark, "workspace")
         for layer in (STAGING_LAYER, FINAL_LAYER):
-            spark.sql(
-                f"CREATE DATABASE {layer}_{workspace.suffix} LOCATION :folder",
-                {"folder": workspace.path(layer)},
-            )
-        return workspace
+            database = f"{layer}_{suffix}"
+            spark.sql(f"CREATE DATABASE {database} LOCATION :at", {"at": f"{folder}/{layer}"})
+            if cleanup:
+                cleanup.callback(spark.sql, f"DROP DATABASE {database} CASCADE")
+        return cls(spark, folder, suffix)
 
     def path(self, name: str) -> str:
         """A location for files."""

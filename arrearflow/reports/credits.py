@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrearflow.functions.dates import cutoff_start, movement_date
+from arrearflow.functions.evaluation import computed_once
 from arrearflow.functions.text import is_digits
-from arrearflow.layout import OWNER_OFFICE
+from arrearflow.layout import CUTOFF_COLUMNS, OWNER_OFFICE
 from arrearflow.operators.ranking import keep_last
 
 
@@ -58,7 +59,7 @@ def changes_by_cutoff(movements: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("credito").orderBy(cutoff)
     presence = (
         movements.where(is_digits(F.col("credito")))
-        .select("credito", cutoff_start(F.col("anio_corte"), F.col("mes_corte")).alias("cutoff"))
+        .select("credito", computed_once(cutoff_start(*map(F.col, CUTOFF_COLUMNS))).alias("cutoff"))
         .where(cutoff.isNotNull())
         .distinct()
         .select(cutoff, F.lag(cutoff).over(by_month).alias("seen_before"))
@@ -88,6 +89,6 @@ def _dated(movements: DataFrame, *columns: str) -> DataFrame:
     """The movements that have a well-formed credit number and a valid `day`."""
     return (
         movements.where(is_digits(F.col("credito")))
-        .select("credito", movement_date(F.col("fec_movto")).alias("day"), *columns)
+        .select("credito", computed_once(movement_date(F.col("fec_movto"))).alias("day"), *columns)
         .where(F.col("day").isNotNull())
     )

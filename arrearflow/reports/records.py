@@ -16,7 +16,7 @@ _FILE_AND_KEY = ["file_id", "record_key"]
 
 
 def line_balance(landing: Landing) -> DataFrame:
-    """Per record file, where its lines went: blank, superseded or kept, and how many are misfits."""
+    """Per record file, how many lines are blank, superseded, kept, too short or too long."""
     line, width = F.col("line"), F.length("record")
     is_key = F.col("record_key").isNotNull()
     # Blank lines have no record, and so form one group per file under the null key.

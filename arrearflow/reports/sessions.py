@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrearflow.functions.dates import capture_time
+from arrearflow.functions.evaluation import computed_once
 from arrearflow.layout import MOVEMENT
 from arrearflow.operators.joins import join_lookup
 from arrearflow.session import checkpoint
@@ -26,7 +27,7 @@ def work_sessions(movements: DataFrame, pause: timedelta = timedelta(minutes=30)
         movements.where(F.col("usuario").isNotNull())
         .select(*MOVEMENT.names)
         .distinct()
-        .withColumn("captured_at", captured_at)
+        .withColumn("captured_at", computed_once(captured_at))
         .select("usuario", slot.start.alias("slot"), "credito", "captured_at")
         .groupBy("usuario", "slot", "credito")
         .agg(

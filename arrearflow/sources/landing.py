@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrearflow.functions.evaluation import computed_once
 from arrearflow.functions.file_names import (
     cutoff_columns,
     cutoff_piece,
@@ -70,7 +71,7 @@ class Landing:
     def records(self, *file_columns: str) -> DataFrame:
         """The lines of the record files that are not blank, each with its `record`."""
         lines = self.record_file_lines(*file_columns).where(~is_blank(F.col("line")))
-        return lines.withColumn("record", record_of(F.col("line")))
+        return lines.withColumn("record", computed_once(record_of(F.col("line"))))
 
     def kept_records(self, *file_columns: str) -> DataFrame:
         """The last `record` of each file and key, with its `line_no`."""

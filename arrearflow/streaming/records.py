@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arrearflow.functions.dates import capture_time
+from arrearflow.functions.evaluation import computed_once
 from arrearflow.functions.file_names import stem
 from arrearflow.functions.lines import TOTAL_LINE_NO, declared_total
 from arrearflow.functions.text import is_digits
@@ -24,17 +25,18 @@ from arrearflow.streaming.dedup import first_arrivals
 from arrearflow.streaming.live_table import LiveTable
 
 
-def load_records(landing: Landing, table: LiveTable, load_time: datetime) -> StreamingQuery:
+def load_records(landing: Landing, table: LiveTable) -> StreamingQuery:
     """Keep `table` at the published form of the last record of each file and key.
 
     The line number is a row's version, so a line that arrives late never replaces a later line.
-    The table itself is all the memory that this needs; there is no state to grow with it.
+    The table itself is all the memory that this needs; there is no state to grow with it. A row's
+    load time is that of its batch.
     """
 
     def last_of_batch(lines: DataFrame) -> DataFrame:
         kept = replace(landing, lines=lines).kept_records(*CUTOFF_COLUMNS)
         keyed = kept.withColumn("record_key", MOVEMENT.key())
-        return movement_rows(keyed, load_time, keep=["file_id", "line_no", "record_key"])
+        return movement_rows(keyed, datetime.now(), keep=["file_id", "line_no", "record_key"])
 
     return table.start(landing.lines, ["file_id", "record_key"], "line_no", last_of_batch)
 
@@ -101,4 +103,5 @@ def count_hourly_captures(landing: Landing, table: LiveTable) -> StreamingQuery:
 
 
 def _captured_at() -> Column:
-    return capture_time(MOVEMENT.field("fec_captura"), MOVEMENT.field("hora_captura"))
+    day, time = MOVEMENT.field("fec_captura"), MOVEMENT.field("hora_captura")
+    return computed_once(capture_time(day, time))

@@ -26,7 +26,8 @@ from tests.support import assert_same_table, duck, frame, rows_of
 )
 def test_entries_match_their_sql_and_have_unique_ids(spark, data_dir, plan, sql):
     entries, expected = plan(spark, data_dir), duck(data_dir, sql)
-    assert set(entries.columns) - {"nom_grupo", "nom_usuario", "fec_fin"} == {*expected.column_names}
+    fixed_columns = set(entries.columns) - {"nom_grupo", "nom_usuario", "fec_fin"}
+    assert fixed_columns == set(expected.column_names)
     assert_same_table(entries.select(*expected.column_names), expected)
     ids = {row.nom_grupo for row in entries.collect()}
     assert len(ids) == expected.num_rows

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from arrearflow.cli import main
+from arrearflow.sources.tables import read_table
 from tests.support import control_lines, frame, record, rows_of, write_files
 
 FILES = {"EACEMEX_202301.txt": [record(), record(credito="2")], "C_202301.txt": control_lines(2)}
@@ -29,12 +30,33 @@ def test_land_twice_repair_merge_export_and_load_back(spark, workspace, tmp_path
     assert rows_of(spark.table(copy)) == rows_of(spark.table(final))
 
 
-def test_reload_is_repeatable(spark, workspace, tmp_path):
+@pytest.mark.parametrize("command", ["reload", "resume", "replace"])
+def test_loads_that_are_safe_to_repeat(spark, workspace, tmp_path, command):
+    bookkeeping = [] if command == "reload" else [workspace.final("files")]
+    folder = write_files(tmp_path, FILES)
     for _ in range(2):
-        main(["reload", write_files(tmp_path, FILES), workspace.final("moves")])
+        main([command, folder, workspace.final("moves"), *bookkeeping])
     assert spark.table(workspace.final("moves")).count() == 2
 
 
+def test_gate_and_quarantine(spark, workspace, tmp_path):
+    folder = write_files(tmp_path, FILES | {"EACEMEX_202302.txt": ["short"]})
+    offices = workspace.final_copy(frame(spark, [("3911", "Office")], "offices"), "offices")
+    tables = [workspace.final(name) for name in ("moves", "held", "accepted", "faulty")]
+    main(["gate", folder, *tables[:2]])
+    main(["quarantine", folder, offices, *tables[2:]])
+    assert [spark.table(table).count() for table in tables] == [2, 1, 2, 1]
+
+
+def test_a_stream_that_is_run_again_counts_nothing_twice(spark, workspace, sample_dir):
+    target = [workspace.final("fees"), workspace.path("offsets")]
+    for _ in range(2):
+        main(["stream", "daily-fees", sample_dir, *target])
+        main(["compact", *target])
+    payments = spark.table(target[0]).groupBy().sum("payments")
+    assert rows_of(payments) == [(read_table(spark, sample_dir, "payment_rows").count(),)]
+
+
 def test_standardise_and_publish(spark, workspace, tmp_path):
     raw = workspace.final_copy(frame(spark, [("1,250",)], "amount string"), "raw")
     rules = tmp_path / "rules.json"
@@ -44,8 +66,11 @@ def test_standardise_and_publish(spark, workspace, tmp_path):
     assert rows_of(spark.table(workspace.final("amounts"))) == [("12.5",)]
 
 
-def test_a_plan_is_run_by_name(spark, sample_dir, tmp_path):
-    main(["plan", "newest_audit_rows", sample_dir, "--output", f"{tmp_path}/out"])
-    assert spark.read.parquet(f"{tmp_path}/out").count() == 100
+def test_a_plan_is_run_by_name_and_leaves_only_its_output(spark, sample_dir, tmp_path):
+    databases = spark.sql("SHOW DATABASES").count()
+    main(["plan", "typed_movements_table", sample_dir, "--output", f"{tmp_path}/out"])
+    stored = spark.read.parquet(f"{tmp_path}/out")
+    assert stored.count() == read_table(spark, sample_dir, "movements").count()
+    assert spark.sql("SHOW DATABASES").count() == databases
     with pytest.raises(SystemExit):
         main(["plan", "no_such_plan", sample_dir])

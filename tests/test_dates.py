@@ -32,8 +32,8 @@ def parses(text):
 
 def test_strict_dates_follow_the_calendar(spark):
     expected = {
-        f"{day:02}/{month:02}/{year}": existing_date(year, month, day) if 1900 <= year < 2100 else None
-        for year, month, day in CANDIDATES
+        f"{d:02}/{m:02}/{y}": existing_date(y, m, d) if 1900 <= y < 2100 else None
+        for y, m, d in CANDIDATES
     }
     expected |= dict.fromkeys(["1/1/2023", " 01/01/2023", "01/01/2023\n", "01-01-2023", "", None])
     assert evaluate(spark, capture_date, list(expected)) == expected
@@ -60,8 +60,9 @@ def test_written_dates_agree_with_a_lenient_parser(spark):
         *["2022-03-03", "2022/3/3", "31/08/2023", "08/31/2023", "3.3.22", "3 Mar 22", "220303"],
         *["20210205 ", " 2022-03-03T10:15:30Z", "2022-03-03 10:15:30.25+02:00", "20220303101530"],
         *["Thursday, March 3rd, 2022 at 4:05 pm", "Thu Mar 3 10:15:30 2022", "3rd of March 2022"],
-        *["March 2022", "2022-03", "03/2022", "March 3", "29 Feb 2024", "29 Feb 2023", "13/13/2022"],
-        *["31/04/2022", "2022-03-03 25:00", "2022011", "00000000", "yyyymmdd", "", "   ", "N/D"],
+        *["March 2022", "2022-03", "03/2022", "March 3", "29 Feb 2024", "29 Feb 2023"],
+        *["13/13/2022", "31/04/2022", "2022-03-03 25:00", "2022011", "00000000", "yyyymmdd"],
+        *["", "   ", "N/D"],
     ]
     assert evaluate(spark, is_written_date, texts) == {text: parses(text) for text in texts}
 

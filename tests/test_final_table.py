@@ -19,6 +19,7 @@ from arrearflow.sources.tables import read_table
 from tests.support import control_lines, frame, landing_of, movement, record, rows_of
 
 JANUARY, FEBRUARY = "EACEMEX_202301.txt", "EACEMEX_202302.txt"
+ALSO_JANUARY = "EACEMEX_202301_b.txt"
 
 either_storage = pytest.mark.parametrize("store", [overwrite_table, store_by_cutoff])
 
@@ -54,7 +55,7 @@ def test_finished_files_are_skipped(spark, workspace):
 
 
 DELIVERIES = [
-    {1: (JANUARY, credits(1, 2)), 2: (FEBRUARY, credits(3)), 3: ("EACEMEX_202301_b.txt", credits(4))},
+    {1: (JANUARY, credits(1, 2)), 2: (FEBRUARY, credits(3)), 3: (ALSO_JANUARY, credits(4))},
     {4: (JANUARY, credits(5)), 5: (FEBRUARY, [])},
 ]
 

@@ -27,7 +27,8 @@ FILES = {
 
 @pytest.fixture
 def run(workspace):
-    return LandingRun(workspace.staging("moves"), workspace.final("totals"), workspace.audit_trail())
+    audit = workspace.audit_trail()
+    return LandingRun(workspace.staging("moves"), workspace.final("totals"), audit)
 
 
 def audited(run, *columns):

@@ -110,9 +110,9 @@ def test_top_per_group(spark, n):
     assert "Partial" in physical_plan(top) or "SPARK_PARTITION_ID" in physical_plan(top)
 
 
-@pytest.mark.parametrize(("n", "ids"), [(2, [3, 4]), (9, range(5)), (0, range(5)), (None, range(5))])
-def test_newest_rows(spark, n, ids):
-    assert rows_of(newest_rows(spark.range(5), n)) == [(at,) for at in ids]
+@pytest.mark.parametrize(("n", "oldest"), [(2, 3), (9, 0), (0, 0), (None, 0)])
+def test_newest_rows(spark, n, oldest):
+    assert rows_of(newest_rows(spark.range(5), n)) == [(at,) for at in range(oldest, 5)]
 
 
 def test_a_declared_table_is_empty_and_casts_what_is_appended(spark):

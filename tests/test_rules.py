@@ -115,7 +115,7 @@ def test_exception_texts(spark):
 
 
 def test_standardise_chains_named_and_own_rules_in_order(spark):
-    rows = frame(spark, [(1, "N?one", "x"), (2, " a_b ", "y")], "id int, folio string, other string")
+    rows = frame(spark, [(1, "N?one", "x"), (2, " a_b ", "y")], "id int, folio string, z string")
     chain = ["clean_text", "default_folio", F.reverse]
     result = standardise(rows, {"folio": chain, "id": "keep"})
     assert result.columns == ["folio", "id"]

@@ -1,13 +1,11 @@
 """Neither batch boundaries nor restarts change what the streaming jobs keep."""
 
-from functools import partial
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from arrearflow.plans import streams_sql
-from arrearflow.plans.workspace import LOAD_TIME
 from arrearflow.sources.landing import Landing
 from arrearflow.sources.tables import read_table, stream_table, table_path
 from arrearflow.streaming import records
@@ -17,7 +15,7 @@ from arrearflow.streaming.payments import total_daily_fees
 from tests.support import assert_same_table, duck
 
 JOBS = {
-    "STREAM_RECORD_LOAD": ("landing_lines", partial(records.load_records, load_time=LOAD_TIME)),
+    "STREAM_RECORD_LOAD": ("landing_lines", records.load_records),
     "STREAM_CREDIT_STATE": ("landing_lines", records.track_credits),
     "STREAM_CONTROL_RECONCILIATION": ("landing_lines", records.reconcile_totals),
     "STREAM_HOURLY_CAPTURES": ("landing_lines", records.count_hourly_captures),
@@ -35,7 +33,7 @@ class StoppingTable(LiveTable):
 
 
 @pytest.mark.parametrize("statement", JOBS)
-def test_shuffled_batches_a_stop_and_a_compaction(spark, workspace, awkward_dir, tmp_path, statement):
+def test_shuffled_stopped_and_compacted(spark, workspace, awkward_dir, tmp_path, statement):
     name, job = JOBS[statement]
     rows = pq.read_table(table_path(awkward_dir, name))
     shuffled = Random(0).sample(range(len(rows)), len(rows))

@@ -8,11 +8,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from arrearflow.plans.workspace import Workspace
+from arrearflow.plans.workspace import Workspace, discarding_workspaces
 from arrearflow.session import START_SETTINGS, settings
 from arrearflow.sources.tables import SCHEMAS
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 # The tests run thousands of tiny jobs, whose time goes into compiling and loading classes.
 FOR_SHORT_JOBS = {
@@ -23,17 +23,6 @@ FOR_SHORT_JOBS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
-# Settings that send small inputs down the paths that large ones take: nothing is broadcast
-# unasked, files are split, and shuffles keep all their partitions. The time zone skips an hour
-# in spring, which no result may notice.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.files.maxPartitionBytes": "16384",
-    "spark.sql.files.openCostInBytes": "512",
-    "spark.sql.session.timeZone": "America/Los_Angeles",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -59,8 +48,9 @@ def as_if_large(spark) -> Iterator[None]:
 
 
 @pytest.fixture
-def workspace(spark) -> Workspace:
-    return Workspace.create(spark)
+def workspace(spark) -> Iterator[Workspace]:
+    with discarding_workspaces():
+        yield Workspace.create(spark)
 
 
 @pytest.fixture(scope="session")

@@ -1,11 +1,14 @@
 """Every plan with a fixed result returns what its SQL statement says."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from arrearflow.plans.catalog import all_plans
-from tests.support import assert_same_table, duck
+from arrearflow.plans.workspace import discarding_workspaces
+from arrearflow.session import settings
+from tests.support import AS_IF_LARGE, assert_same_table, duck
 
 PLANS = all_plans()
 
@@ -24,9 +27,26 @@ WITHOUT_FIXED_RESULT = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, started side by side, each in a session of its own."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(name, tables):
+        statements = importlib.import_module(f"{PLANS[name].__module__}_sql")
+        expected = duck(folders[tables], getattr(statements, name.upper()))
+        assert expected.num_rows or tables == "empty"
+        session = spark.newSession()
+        with settings(session, AS_IF_LARGE if tables == "awkward" else {}), discarding_workspaces():
+            assert_same_table(PLANS[name](session, folders[tables]), expected)
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - WITHOUT_FIXED_RESULT))
-def test_plan_matches_its_sql(spark, data_dir, empty_dir, name):
-    statements = importlib.import_module(f"{PLANS[name].__module__}_sql")
-    expected = duck(data_dir, getattr(statements, name.upper()))
-    assert expected.num_rows or data_dir == empty_dir
-    assert_same_table(PLANS[name](spark, data_dir), expected)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_plan_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -18,6 +18,7 @@ from arrearflow.audit.entries import (
     landing_entries,
     table_entries,
 )
+from arrearflow.deadline import exempt_from_deadlines
 from arrearflow.functions.dates import wall_clock
 from arrearflow.sinks.tables import append_by_name
 
@@ -56,7 +57,8 @@ class AuditTrail:
     def append(self, entries: DataFrame) -> None:
         """Append the 18 audit fields of `entries` by name."""
         if self.table:
-            append_by_name(entries.select(*AUDIT_COLUMNS), self.table)
+            with exempt_from_deadlines(self.spark):
+                append_by_name(entries.select(*AUDIT_COLUMNS), self.table)
 
     @contextmanager
     def table_step(self, target: str, error_code: str = PROCESSING_ERROR) -> Iterator[None]:
@@ -114,8 +116,11 @@ class AuditTrail:
         )
 
     def _row_count(self, table: str) -> DataFrame:
-        exists = self.spark.catalog.tableExists(table)
-        rows = self.spark.table(table) if exists else self.spark.range(0)
+        rows = self.spark.range(0)
+        if self.spark.catalog.tableExists(table):
+            # After a failed write, Spark still remembers the files that the table had before.
+            self.spark.catalog.refreshTable(table)
+            rows = self.spark.table(table)
         return rows.agg(F.count("*").alias("row_count"))
 
 

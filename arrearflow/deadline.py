@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 # A run has 12 hours. Its age is taken to the nearest tenth of an hour, so they are up at 11:57.
 RUN_DEADLINE = timedelta(hours=11, minutes=57)
 
+_TAG_PREFIX = "deadline-"
 _SECONDS_BETWEEN_CANCELS = 0.5
 
 
@@ -26,7 +27,7 @@ def deadline(spark: SparkSession, limit: timedelta) -> Iterator[None]:
 
     Jobs that other threads run in the same application are left alone.
     """
-    context, tag = spark.sparkContext, f"deadline-{uuid.uuid4().hex}"
+    context, tag = spark.sparkContext, _TAG_PREFIX + uuid.uuid4().hex
     finished, expired = threading.Event(), threading.Event()
 
     def watch() -> None:
@@ -47,3 +48,17 @@ def deadline(spark: SparkSession, limit: timedelta) -> Iterator[None]:
         context.removeJobTag(tag)
         if expired.is_set():
             raise DeadlineReached(f"stopped at the time limit of {limit}")
+
+
+@contextmanager
+def exempt_from_deadlines(spark: SparkSession) -> Iterator[None]:
+    """Let the block's Spark jobs finish even if a surrounding deadline has passed."""
+    context = spark.sparkContext
+    tags = [tag for tag in context.getJobTags() if tag.startswith(_TAG_PREFIX)]
+    for tag in tags:
+        context.removeJobTag(tag)
+    try:
+        yield
+    finally:
+        for tag in tags:
+            context.addJobTag(tag)

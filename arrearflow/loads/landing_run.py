@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrearflow.audit.trail import INGEST_ERROR, PROCESSING_ERROR, AuditTrail
+from arrearflow.deadline import RUN_DEADLINE, DeadlineReached, deadline
 from arrearflow.functions.file_names import CONTROL, RECORDS, route
 from arrearflow.loads.controls import load_control_files
-from arrearflow.loads.deadline import RUN_DEADLINE, DeadlineReached, deadline
 from arrearflow.loads.records import load_record_files
 from arrearflow.session import checkpoint
 from arrearflow.sources.folder import JOB_ERRORS, LandingFolder

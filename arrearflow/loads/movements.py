@@ -70,7 +70,7 @@ def clustered_by_cutoff(rows: DataFrame) -> DataFrame:
 
 def store_by_cutoff(movements: DataFrame, table: str) -> None:
     """Write `movements` as a new final table that is stored by cut-off."""
-    overwrite_table(clustered_by_cutoff(movements), table, [CUTOFF_PARTITION])
+    overwrite_table(clustered_by_cutoff(movements), table, CUTOFF_PARTITION)
 
 
 def append_movements(movements: DataFrame, table: str) -> None:

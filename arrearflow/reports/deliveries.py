@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,6 @@ from arrearflow.operators.records import split_key
 from arrearflow.session import checkpoint
 from arrearflow.sources.landing import ARRIVAL_ORDER, Landing, line_block
 
-_HEX_DIGITS_PER_WORD = 15
-_FINGERPRINT_WORDS = 4
-
 
 def plan_routes(files: DataFrame) -> DataFrame:
     """Each file's route, a record file's cut-off, and which delivery of its name the file is."""
@@ -65,22 +64,20 @@ def timeliness(landing: Landing, due_days: int = 15) -> DataFrame:
 def repeated_content(landing: Landing) -> DataFrame:
     """The record files whose lines, in order, are those of an earlier file, with that original.
 
-    No file is ever gathered in one place. A cheap checksum that ignores order first narrows the
-    field without shuffling any line; only files that share it are numbered and fingerprinted.
+    No file is ever gathered in one place. A checksum narrows the field without shuffling any line,
+    and only files that share one are compared, line by line, with the oldest of them. Those that
+    differ from it may still equal each other, and go through the same steps again.
     """
-    suspects = landing.restricted_to(checkpoint(_sharing_a_checksum(landing)))
-    files = checkpoint(suspects.files.join(_fingerprints(suspects), "file_id"))
-    content = ["lines", "fingerprint"]
-    originals = keep_first(files, content, ARRIVAL_ORDER).select(
-        *content,
-        F.col("file_id").alias("original_file_id"),
-        F.col("file_name").alias("original_name"),
-    )
+    checksums = landing.lines.groupBy("file_id").agg(F.count("*").alias("lines"), _checksum("line"))
+    undecided = checkpoint(landing.record_files().join(checksums, "file_id"))
+    copies = []
+    while not copies or not undecided.isEmpty():
+        compared = checkpoint(_compared_with_oldest(landing, undecided))
+        copies.append(compared.where("is_copy"))
+        undecided = compared.where(~F.col("is_copy"))
     same_name = F.col("file_name") == F.col("original_name")
-    return (
-        join_lookup(files, originals, content)
-        .where(F.col("file_id") != F.col("original_file_id"))
-        .select("file_id", "file_name", "original_file_id", "lines", same_name.alias("same_name"))
+    return reduce(DataFrame.union, copies).select(
+        "file_id", "file_name", "original_file_id", "lines", same_name.alias("same_name")
     )
 
 
@@ -119,26 +116,33 @@ def changes_between_deliveries(landing: Landing) -> DataFrame:
     )
 
 
-def _sharing_a_checksum(landing: Landing) -> DataFrame:
-    """The record files that may have the same lines as another one."""
-    checksum = F.bit_xor(F.xxhash64("line")).alias("checksum")
-    checksums = landing.lines.groupBy("file_id").agg(F.count("*").alias("size"), checksum)
-    files = checkpoint(landing.record_files().join(checksums, "file_id"))
-    shared = files.groupBy("size", "checksum").count().where(F.col("count") > 1)
-    suspects = join_lookup(files, shared, ["size", "checksum"], "left_semi")
-    return suspects.select("file_name", *ARRIVAL_ORDER)
-
-
-def _fingerprints(landing: Landing) -> DataFrame:
-    """Per file, 240 bits combined from the SHA-256 of each line together with its place."""
-    lines = landing.record_file_lines()
-    numbered = number_in_group(lines, ["file_id"], ["line_no"], "place", line_block())
-    digests = numbered.withColumn("digest", F.sha2(F.concat_ws(":", "place", "line"), 256))
-    words = [
-        F.conv(F.substring("digest", 1 + word * _HEX_DIGITS_PER_WORD, _HEX_DIGITS_PER_WORD), 16, 10)
-        for word in range(_FINGERPRINT_WORDS)
-    ]
-    fingerprint = F.array(*[F.bit_xor(word.cast("bigint")) for word in words])
-    return digests.groupBy("file_id").agg(
-        F.count("*").alias("lines"), fingerprint.alias("fingerprint")
+def _checksum(*columns: str) -> Column:
+    return F.bit_xor(F.xxhash64(*columns)).alias("checksum")
+
+
+def _compared_with_oldest(landing: Landing, files: DataFrame) -> DataFrame:
+    """The files that have the `lines` and `checksum` of an older one, and if each `is_copy` of it.
+
+    Each also gets a sharper `checksum`, which takes the order of its lines into account.
+    """
+    alike, of_original = ["lines", "checksum"], ["original_file_id", "place"]
+    files = files.select(*alike, *ARRIVAL_ORDER, "file_name")
+    oldest = keep_first(files, alike, ARRIVAL_ORDER, F.count("*").alias("files"))
+    originals = oldest.where(F.col("files") > 1).select(
+        *alike,
+        F.col("file_id").alias("original_file_id"),
+        F.col("file_name").alias("original_name"),
+    )
+    suspects = checkpoint(join_lookup(files, originals, alike))
+
+    lines = landing.restricted_to(suspects).record_file_lines("original_file_id")
+    placed = checkpoint(number_in_group(lines, ["file_id"], ["line_no"], "place", line_block()))
+    is_original = F.col("file_id") == F.col("original_file_id")
+    expected = placed.where(is_original).select(*of_original, F.col("line").alias("expected"))
+    agrees = F.col("line") == F.col("expected")
+    verdicts = (
+        join_lookup(placed.where(~is_original), expected, of_original)
+        .groupBy("file_id")
+        .agg(_checksum("place", "line"), F.every(agrees).alias("is_copy"))
     )
+    return suspects.drop("checksum").join(verdicts, "file_id")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from arrearflow.audit.entries import ERROR, FINAL_LAYER, OK, STAGING_LAYER
 from arrearflow.audit.step_reports import labelled_steps
+from arrearflow.deadline import RUN_DEADLINE
 from arrearflow.functions.errors import has_failed
-from arrearflow.loads.deadline import RUN_DEADLINE
 from arrearflow.operators.ordered import running_total, with_next, with_previous
 from arrearflow.operators.ranking import keep_first
 

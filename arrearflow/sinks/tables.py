@@ -8,8 +8,9 @@ from __future__ import annotations
 import json
 import logging
 import re
+import secrets
 import uuid
-from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,22 +35,38 @@ def ensure_table(like: DataFrame, table: str, partition_by: str | None = None) -
         )
 
 
-def overwrite_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table, columns and all, with `rows`."""
-    rows.write.saveAsTable(table, "parquet", "overwrite", list(partition_by) or None)
+def overwrite_table(rows: DataFrame, table: str, partition_by: str | None = None) -> None:
+    """Replace a table's rows with `rows`, and its definition too if their columns differ.
+
+    The table is defined before the long write starts. Spark would otherwise refuse to create it
+    again over the files of a write that was killed.
+    """
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table):
+        definition = spark.table(table).dtypes, partition_column(spark, table)
+        if definition != (rows.dtypes, partition_by):
+            rows.limit(0).write.saveAsTable(table, "parquet", "overwrite", partition_by)
+    else:
+        ensure_table(rows, table, partition_by)
+    if partition_by:
+        rows = rows.select(*spark.table(table).columns)
+    with settings(spark, {_OVERWRITE_MODE: "static"}):
+        rows.write.insertInto(table, overwrite=True)
 
 
 def append_by_position(rows: DataFrame, table: str) -> None:
     """Append `rows` column by column, whatever the columns are called."""
     ensure_table(rows, table)
-    rows.write.insertInto(table)
+    with _as_new_attempt(rows.sparkSession):
+        rows.write.insertInto(table)
 
 
 def append_by_name(rows: DataFrame, table: str) -> None:
     """Append `rows` to the columns of the same names. Other columns get their defaults."""
     ensure_table(rows, table)
     statement = "INSERT INTO IDENTIFIER(:table) BY NAME SELECT * FROM {rows}"
-    rows.sparkSession.sql(statement, {"table": table}, rows=rows)
+    with _as_new_attempt(rows.sparkSession):
+        rows.sparkSession.sql(statement, {"table": table}, rows=rows)
 
 
 def overwrite_partitions(rows: DataFrame, table: str) -> None:
@@ -111,6 +128,15 @@ def partition_column(spark: SparkSession, table: str) -> str | None:
     return columns[0] if columns else None
 
 
+def _as_new_attempt(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give a write a pending folder of its own.
+
+    By default all writes to a table share one, so the next append would also commit whatever the
+    finished tasks of a killed append had left there, and those rows would be doubled.
+    """
+    return settings(spark, {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))})
+
+
 def _details(spark: SparkSession, table: str) -> dict:
     described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
     return json.loads(described.collect()[0][0])

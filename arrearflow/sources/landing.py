@@ -45,7 +45,10 @@ class Landing:
 
     @classmethod
     def stream(cls, spark: SparkSession, data_dir: str) -> Landing:
-        """The landing tables of a data folder, with the lines as a stream."""
+        """The landing tables of a data folder, with the lines as a stream.
+
+        The files are a fixed lookup: a file must be listed by now for its lines to count.
+        """
         files = read_table(spark, data_dir, "landing_files")
         return cls(files, stream_table(spark, data_dir, "landing_lines"))
 

@@ -13,7 +13,7 @@ from arrearflow.loads.quarantine import quarantine_records
 from arrearflow.loads.redelivery import ReplacingLoad
 from arrearflow.loads.resume import STARTED, ResumableLoad
 from arrearflow.plans.workspace import LOAD_TIME
-from arrearflow.sinks.tables import overwrite_table, swap_contents
+from arrearflow.sinks.tables import ensure_table, overwrite_table, swap_contents
 from arrearflow.sources.landing import Landing
 from arrearflow.sources.tables import read_table
 from tests.support import control_lines, frame, landing_of, movement, record, rows_of
@@ -32,6 +32,36 @@ def data_files(spark, table, cutoff=""):
     return {path for path in spark.table(table).inputFiles() if f"cutoff={cutoff}" in path}
 
 
+def leave_task_output(rows, table_folder):
+    """What a task leaves behind that finished just before its application was killed."""
+    partitions = [name for name in rows.columns if name == "cutoff"] or None
+    rows.write.parquet(f"{table_folder}/_temporary/0/task_1_0001_m_000000", partitionBy=partitions)
+
+
+def test_a_killed_append_leaves_no_doubled_rows_after_resuming(spark, workspace):
+    landing = landing_of(spark, {1: (JANUARY, credits(1, 2))})
+    load = ResumableLoad(workspace.final("moves"), workspace.final("progress"))
+    rows = movement_rows(landing.kept_records(*CUTOFF_COLUMNS), LOAD_TIME, ["file_id", "line_no"])
+    ensure_table(rows, load.final_table)
+    load.mark(landing.files, STARTED)
+    leave_task_output(rows.where("line_no = 1"), workspace.path("te/moves"))
+
+    load.run(landing, LOAD_TIME)
+    assert rows_of(spark.table(load.final_table), "line_no") == [(1,), (2,)]
+
+
+def test_a_killed_append_leaves_no_doubled_rows_after_replacing(spark, workspace):
+    landing = landing_of(spark, {1: (JANUARY, credits(1, 2))})
+    ReplacingLoad(workspace.final("whole"), workspace.final("noted")).run(landing, LOAD_TIME)
+    rows = spark.table(workspace.final("whole"))
+    load = ReplacingLoad(workspace.final("moves"), workspace.final("deliveries"))
+    ensure_table(rows, load.final_table, "cutoff")
+    leave_task_output(rows.where("line_no = 1"), workspace.path("te/moves"))
+
+    load.run(landing, LOAD_TIME)
+    assert rows_of(spark.table(load.final_table), "line_no") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("stored_before_the_stop", ["false", "line_no = 2", "true"])
 def test_a_resumed_load_has_each_row_once(spark, workspace, stored_before_the_stop):
     landing = landing_of(spark, {1: (JANUARY, credits(1, 2, 1)), 2: (JANUARY, credits(1))})

@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from arrearflow.audit.entries import AUDIT_COLUMNS
+from arrearflow.deadline import DeadlineReached, deadline
 from arrearflow.loads.controls import load_control_files
-from arrearflow.loads.deadline import DeadlineReached, deadline
 from arrearflow.loads.landing_run import LandingRun
 from arrearflow.loads.movements import store_by_cutoff
 from arrearflow.sources.folder import LandingFolder
@@ -157,6 +157,7 @@ def test_a_run_that_reaches_its_time_limit_is_audited_and_raised(run, tmp_path):
     (overdue,) = run.audit.spark.table(run.audit.table).where("des_capa = 'la'").collect()
     assert overdue.num_error == 1
     assert "time limit" in overdue.des_error
+    assert {("lt", "moves"), ("te", "totals")} <= set(audited(run, "des_capa", "nom_tabla"))
 
 
 def test_the_deadline_cancels_a_running_job_and_no_later_one(spark):

@@ -1,6 +1,7 @@
 """Every plan with a fixed result returns what its SQL statement says."""
 
 import importlib
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,10 +9,13 @@ import pytest
 from arrearflow.plans.catalog import all_plans
 from arrearflow.plans.workspace import discarding_workspaces
 from arrearflow.session import settings
-from tests.support import AS_IF_LARGE, assert_same_table, duck
+from tests.support import AS_IF_LARGE, assert_same_table, duck, physical_plan
 
 PLANS = all_plans()
 
+# Joins of all pairs, Python called row by row, and a sort of everything in one task.
+UNSCALABLE = re.compile(r"Cartesian|NestedLoop|BatchEvalPython|Sort \[.*\n.*SinglePartition")
+
 # These draw, estimate or learn, and are tested by their properties in the other files.
 WITHOUT_FIXED_RESULT = {
     "approx_capture_delay",
@@ -38,7 +42,9 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
         assert expected.num_rows or tables == "empty"
         session = spark.newSession()
         with settings(session, AS_IF_LARGE if tables == "awkward" else {}), discarding_workspaces():
-            assert_same_table(PLANS[name](session, folders[tables]), expected)
+            result = PLANS[name](session, folders[tables])
+            assert not UNSCALABLE.search(physical_plan(result))
+            assert_same_table(result, expected)
 
     cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
     with ThreadPoolExecutor(4) as pool:

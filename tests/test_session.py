@@ -9,18 +9,23 @@ from arrearflow.file_system import scratch_folder
 from arrearflow.session import CHECKPOINT_SETTING, settings, shared_folder
 
 
-def session_stub(master, configured):
-    """A session whose context has no checkpoint folder yet."""
-    context = Mock(master=master, **{"getCheckpointDir.return_value": None})
+def session_stub(master, configured, current=None):
+    """A session whose context checkpoints to `current`."""
+    context = Mock(master=master, **{"getCheckpointDir.return_value": current})
     return Mock(sparkContext=context, conf=configured)
 
 
-def test_the_clusters_folder_is_used():
-    spark = session_stub("yarn", {CHECKPOINT_SETTING: "hdfs:///shared"})
+@pytest.mark.parametrize("current", [None, "file:/elsewhere/1"])
+def test_the_clusters_folder_is_used(current):
+    spark = session_stub("yarn", {CHECKPOINT_SETTING: "hdfs:///shared"}, current)
     shared_folder(spark)
     spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+def test_an_application_keeps_to_one_folder(spark):
+    assert shared_folder(spark) == shared_folder(spark.newSession())
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session_stub("yarn", {}))

@@ -116,7 +116,9 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table up to date from a data folder, resuming where the last run stopped."""
-    table = LiveTable(options.table, options.checkpoint_folder, options.interval)
+    table = LiveTable(
+        options.table, options.checkpoint_folder, options.interval, options.compact_every
+    )
     start_job(spark, options.job, options.data_dir, table).awaitTermination()
 
 
@@ -181,6 +183,7 @@ def _parser() -> ArgumentParser:
     for operand in ("data_dir", "table", "checkpoint_folder"):
         stream.add_argument(operand)
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '5 minutes'")
+    stream.add_argument("--compact-every", type=int, help="compact after every so many batches")
     add("compact", _compact, "table", "checkpoint_folder")
 
     plan = add("plan", _plan)

@@ -29,7 +29,7 @@ def load_control_files(
     Returns the `file_id` of each file that was loaded.
     """
     with audit.table_step(totals_table, EXPORT_ERROR):
-        totals = over_readable_files(_read_totals, folder, is_control_file, audit, PROCESSING_ERROR)
+        totals = over_readable_files(_read_totals, folder, CONTROL_FILE, audit, PROCESSING_ERROR)
         loaded, garbled = totals.where("is_text"), totals.where(~F.col("is_text"))
         if not garbled.isEmpty():
             audit_unreadable(garbled, audit, PROCESSING_ERROR)

@@ -14,7 +14,8 @@ from arrearflow.functions.file_names import CONTROL, RECORDS, route
 from arrearflow.loads.controls import load_control_files
 from arrearflow.loads.records import load_record_files
 from arrearflow.session import checkpoint
-from arrearflow.sources.folder import JOB_ERRORS, LandingFolder
+from arrearflow.sources.faults import JOB_ERRORS
+from arrearflow.sources.folder import LandingFolder
 
 _LISTING_STEP = "list the landing folder"
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrearflow.audit.trail import LOAD_ERROR, AuditTrail
-from arrearflow.functions.file_names import is_record_file
+from arrearflow.functions.file_names import RECORD_FILE
 from arrearflow.layout import FINAL_COLUMNS, MOVEMENT, Layout
 from arrearflow.loads.movements import append_movements, movement_rows
 from arrearflow.loads.publish import final_table_of
@@ -41,7 +41,7 @@ def load_record_files(
         overwrite_table(rows, staging_table)
 
     with audit.table_step(staging_table):
-        over_readable_files(stage, folder, is_record_file, audit, LOAD_ERROR)
+        over_readable_files(stage, folder, RECORD_FILE, audit, LOAD_ERROR)
     staged = audit.spark.table(staging_table)
     with audit.table_step(final_table):
         append_movements(staged.select(*FINAL_COLUMNS), final_table)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrearflow.audit.trail import AuditTrail
-from arrearflow.sources.folder import JOB_ERRORS, LandingFolder
+from arrearflow.sources.faults import JOB_ERRORS, blamed_id, unreadable_ids
+from arrearflow.sources.folder import LandingFolder
 
 Result = TypeVar("Result")
 
@@ -17,24 +18,24 @@ Result = TypeVar("Result")
 def over_readable_files(
     job: Callable[[LandingFolder], Result],
     folder: LandingFolder,
-    of_files: Callable[[Column], Column],
+    name_pattern: str,
     audit: AuditTrail,
     error_code: str,
 ) -> Result:
-    """Run a repeatable `job` on the folder; if a file fails it, run it again without such files.
+    """Run a repeatable `job` that reads the files matching `name_pattern`.
 
-    A healthy folder is read once. The job itself never tolerates a fault, so a file is loaded
-    whole or not at all. Each file left out that passes `of_files` is audited with `error_code`.
+    If a file makes it fail, all unreadable files are found and audited with `error_code`, and the
+    job is run again without them. A healthy folder is read once. The job itself never tolerates a
+    fault, so a file is loaded whole or not at all.
     """
     try:
         return job(folder)
     except JOB_ERRORS as error:
-        if folder.blamed_id(error) is None:
+        if blamed_id(folder, error) is None:
             raise
-    unreadable_ids = folder.unreadable_ids()
-    left_out = F.col("file_id").isin(*unreadable_ids) & of_files(F.col("file_name"))
-    audit_unreadable(folder.files().where(left_out), audit, error_code)
-    return job(folder.skipping(unreadable_ids))
+    left_out = unreadable_ids(folder, name_pattern)
+    audit_unreadable(folder.files().where(F.col("file_id").isin(*left_out)), audit, error_code)
+    return job(folder.skipping(left_out))
 
 
 def audit_unreadable(files: DataFrame, audit: AuditTrail, error_code: str) -> None:

@@ -5,15 +5,12 @@ As everywhere in Spark, sub-folders and names that start with `_` or `.` are not
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from functools import cached_property
 from urllib.parse import unquote
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,11 +27,6 @@ from arrearflow.sources.stored_names import StoredName
 # These columns order the lines of a delivery: its piece, the split of it, the row of the split.
 POSITION = ("part", "split", "row")
 
-# What a Spark job raises in Python when it fails.
-JOB_ERRORS = (PySparkException, Py4JJavaError)
-
-_BYTE_ORDER_MARK_SIZE = 3
-
 
 @dataclass(frozen=True)
 class LandingFolder:
@@ -59,21 +51,21 @@ class LandingFolder:
 
     def files(self) -> DataFrame:
         """`file_id` and `file_name` of each delivery, empty ones included."""
-        return self._listing.drop("stored_name").distinct()
+        return self.listing.drop("stored_name").distinct()
 
     def lines(self, name_pattern: str = ANY_FILE) -> DataFrame:
         """The lines of the files whose name matches, each with its `file_id` and `POSITION`.
 
         Other files are not opened. A line may hold bytes that are not UTF-8.
         """
-        return self._scan_of(name_pattern).select(*_origin(), F.col("value").alias("line"))
+        return self.scan_of(name_pattern).select(*_origin(), F.col("value").alias("line"))
 
     def records(self) -> DataFrame:
         """Each `record` of the record files, with its file's id and cut-off and its `POSITION`."""
         # A stray byte must count as one character, or it would shift all later fields.
         line = F.make_valid_utf8("value").alias("line")
         return (
-            self._scan_of(RECORD_FILE)
+            self.scan_of(RECORD_FILE)
             .where(~is_blank(F.col("value")))
             .select(*_origin(), StoredName.of_scan().cutoff_piece().alias("piece"), line)
             .withColumns({**cutoff_columns(F.col("piece")), "record": record_of(F.col("line"))})
@@ -97,29 +89,8 @@ class LandingFolder:
         numbered = _numbered(lines, "line_no").select("file_id", "line_no", "line")
         return Landing(self._arrivals(), numbered)
 
-    def unreadable_ids(self) -> set[int]:
-        """The deliveries that are gone or cannot be read to their end. Reads the whole folder."""
-        found: set[int] = set()
-        while True:
-            try:
-                return found | self.skipping(found)._incomplete_ids()
-            except JOB_ERRORS as error:
-                # Spark will not read past some faults, such as denied access, but names the file.
-                file_id = self.blamed_id(error)
-                if file_id is None or file_id in found:
-                    raise
-                found.add(file_id)
-
-    def blamed_id(self, error: Exception) -> int | None:
-        """The delivery whose reading made a job fail; None if the job failed for another reason."""
-        blamed = re.search(r"FAILED_READ_FILE.*? file \S*/(\S+)\.\s", str(error))
-        if not blamed:
-            return None
-        listed = self._listing.where(F.col("stored_name") == blamed[1]).first()
-        return listed.file_id if listed else None
-
     @cached_property
-    def _listing(self) -> DataFrame:
+    def listing(self) -> DataFrame:
         """One row per stored file, from the listing that Spark has already made for the scan."""
         names = pa.array(scanned_names(self.scan), pa.string())
         name = StoredName(F.col("stored_name"))
@@ -129,38 +100,19 @@ class LandingFolder:
             .where(~F.col("file_id").isin(*self.skipped_ids))
         )
 
-    def _scan_of(self, name_pattern: str) -> DataFrame:
-        """Filters on the name alone are applied to the listing, before any file is opened."""
+    def scan_of(self, name_pattern: str) -> DataFrame:
+        """The scan of the files whose name matches. Spark drops the others before opening any."""
         name = StoredName.of_scan()
         return self.scan.where(name.matches(name_pattern) & ~name.file_id().isin(*self.skipped_ids))
 
-    def _file_details(self) -> DataFrame:
+    def file_details(self) -> DataFrame:
         """Size and time of the files that are not empty, without reading them."""
         files = self.scan.sparkSession.read.format("binaryFile").load(self.path)
-        return files.select(_stored_name(), "length", F.col("modificationTime").alias("written_at"))
-
-    def _incomplete_ids(self) -> set[int]:
-        """Read past any faults, and compare the bytes that each file gave with its size."""
-        reader = self.scan.sparkSession.read.options(
-            lineSep="\n", ignoreCorruptFiles=True, ignoreMissingFiles=True
-        )
-        tolerant = replace(self, scan=reader.text(self.path))
-        bytes_read = (
-            tolerant._scan_of(ANY_FILE)
-            .groupBy(_stored_name())
-            .agg(F.sum(F.octet_length("value") + 1).alias("bytes_read"))
-        )
-        cut_short = (
-            self._file_details()
-            .join(bytes_read, "stored_name", "left")
-            .where(F.zeroifnull("bytes_read") + _BYTE_ORDER_MARK_SIZE < F.col("length"))
-        )
-        intact = tolerant._listing.join(cut_short, "stored_name", "left_anti")
-        faulty = self._listing.join(intact, "stored_name", "left_anti")
-        return {row.file_id for row in faulty.collect()}
+        stored_name = StoredName.of_scan().text.alias("stored_name")
+        return files.select(stored_name, "length", F.col("modificationTime").alias("written_at"))
 
     def _arrivals(self) -> DataFrame:
-        spark, listing, details = self.scan.sparkSession, self._listing, self._file_details()
+        spark, listing, details = self.scan.sparkSession, self.listing, self.file_details()
         # Scans pass over empty files, so the file system is asked about those one by one.
         empty = [row.stored_name for row in listing.join(details, "stored_name", "anti").collect()]
         times = [modified_at(spark, f"{self.path}/{unquote(name)}") for name in empty]
@@ -173,10 +125,6 @@ class LandingFolder:
         )
 
 
-def _stored_name() -> Column:
-    return StoredName.of_scan().text.alias("stored_name")
-
-
 def _origin() -> list[Column]:
     """A scanned line's `file_id` and `POSITION`."""
     name = StoredName.of_scan()

@@ -34,12 +34,13 @@ class LiveTable:
 
     `checkpoint_folder` holds the stream's offsets and state, and belongs with the table. Without
     an `interval` a stream takes in what has arrived and stops; with one, such as `5 minutes`, it
-    keeps running.
+    keeps running. With `compact_every`, it compacts the table after every so many batches.
     """
 
     name: str
     checkpoint_folder: str
     interval: str | None = None
+    compact_every: int | None = None
 
     @property
     def changes_table(self) -> str:
@@ -68,6 +69,8 @@ class LiveTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert the rows of new keys, and let the others take the place of their keys' rows."""
         append_by_position(_stamped(changes, batch_id), self.changes_table)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(changes.sparkSession)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows, with everything that streams have written so far."""
@@ -75,7 +78,7 @@ class LiveTable:
         return spark.table(self.name)
 
     def compact(self, spark: SparkSession) -> None:
-        """Drop outdated versions, which speeds up reading. Call it while the stream is stopped."""
+        """Drop outdated versions, which speeds up reading. No batch may be written meanwhile."""
         swap_contents(_stamped(self.read(spark), _BEFORE_ANY_BATCH), self.changes_table)
 
     def _create(self, like: DataFrame, keys: Sequence[str], version: str) -> None:

@@ -1,5 +1,6 @@
 """Neither batch boundaries nor restarts change what the streaming jobs keep."""
 
+from dataclasses import replace
 from random import Random
 
 import pyarrow.parquet as pq
@@ -59,7 +60,8 @@ def test_shuffled_stopped_and_compacted(spark, workspace, awkward_dir, tmp_path,
     table.compact(spark)
     assert spark.table(table.changes_table).count() == table.read(spark).count()
     deliver(2, 3)
-    drain(table)
+    drain(replace(table, compact_every=3))
 
     expected = duck(awkward_dir, getattr(streams_sql, statement))
     assert_same_table(table.read(spark).select(*expected.column_names), expected)
+    assert spark.table(table.changes_table).where("batch_id BETWEEN 0 AND 2").isEmpty()

@@ -73,6 +73,7 @@ class ReplacingLoad:
         stays = F.col("withdrawn").isNull()
         tallies = marked.groupBy(month).agg(F.count("withdrawn"), F.count_if(stays)).collect()
         if shrunk := [name for name, leaving, staying in tallies if leaving and staying]:
-            overwrite_partitions(marked.where(stays & month.isin(shrunk)), self.final_table)
+            survivors = marked.where(stays & month.isin(shrunk)).drop("withdrawn")
+            overwrite_partitions(survivors, self.final_table)
         for emptied in [name for name, _, staying in tallies if not staying]:
             empty_partition(spark, self.final_table, emptied)

@@ -206,3 +206,22 @@ CAPTURE_DELAYS = f"""
         captured_on - {MOVEMENT_DATE} AS delay
     FROM movements WHERE delay IS NOT NULL
 """
+
+# The traits that `operator_anomaly_scores` scores.
+USER_TRAITS = f"""
+    WITH captures AS (
+        SELECT usuario, {CAPTURE_TIME} AS moment, coalesce(tipo_registro, '') AS kind,
+            cve_delegacion || cve_subdelegacion <> cve_deleg_usuario || cve_subdel_usuario AS away
+        FROM (SELECT DISTINCT {FIELDS} FROM movements) WHERE usuario IS NOT NULL),
+    shares AS (
+        SELECT *, count(*) OVER (PARTITION BY kind) / count(*) OVER () AS overall,
+            count(*) OVER (PARTITION BY usuario, kind) / count(*) OVER (PARTITION BY usuario) AS own
+        FROM captures)
+    SELECT usuario, count(*) AS captures,
+        count(moment) / nullif(count(DISTINCT CAST(moment AS DATE)), 0) AS captures_per_day,
+        avg(CAST(hour(moment) NOT BETWEEN 7 AND 19 OR isodow(moment) > 5 AS INTEGER))
+            AS off_hours_share,
+        avg(CAST(away AS INTEGER)) AS other_offices_share,
+        sqrt(greatest(1 - avg(sqrt(overall / own)), 0)) AS type_mix_distance
+    FROM shares GROUP BY usuario
+"""

@@ -10,17 +10,14 @@ import logging
 import re
 import secrets
 import uuid
-from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arrearflow.file_system import entry_names
-from arrearflow.session import settings
 
 _log = logging.getLogger(__name__)
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _VERSION_SUFFIX = re.compile(r"(__[0-9a-f]{12})?/?$")
 
 
@@ -48,45 +45,34 @@ def overwrite_table(rows: DataFrame, table: str, partition_by: str | None = None
             rows.limit(0).write.saveAsTable(table, "parquet", "overwrite", partition_by)
     else:
         ensure_table(rows, table, partition_by)
-    if partition_by:
-        rows = rows.select(*spark.table(table).columns)
-    with settings(spark, {_OVERWRITE_MODE: "static"}):
-        rows.write.insertInto(table, overwrite=True)
+    _insert(rows, table, "BY NAME", overwrite="static")
 
 
 def append_by_position(rows: DataFrame, table: str) -> None:
     """Append `rows` column by column, whatever the columns are called."""
     ensure_table(rows, table)
-    with _as_new_attempt(rows.sparkSession):
-        rows.write.insertInto(table)
+    _insert(rows, table)
 
 
 def append_by_name(rows: DataFrame, table: str) -> None:
     """Append `rows` to the columns of the same names. Other columns get their defaults."""
     ensure_table(rows, table)
-    statement = "INSERT INTO IDENTIFIER(:table) BY NAME SELECT * FROM {rows}"
-    with _as_new_attempt(rows.sparkSession):
-        rows.sparkSession.sql(statement, {"table": table}, rows=rows)
+    _insert(rows, table, "BY NAME")
 
 
 def overwrite_partitions(rows: DataFrame, table: str) -> None:
     """Replace the partitions that `rows` has rows for, and leave all others untouched."""
+    _require_parquet(rows.sparkSession, table)
     if partition_column(rows.sparkSession, table) is None:
         raise ValueError(f"{table} has no partitions, so this would replace all of it")
-    with settings(rows.sparkSession, {_OVERWRITE_MODE: "dynamic"}):
-        rows.select(*rows.sparkSession.table(table).columns).write.insertInto(table, overwrite=True)
+    _insert(rows, table, "BY NAME", overwrite="dynamic")
 
 
 def empty_partition(spark: SparkSession, table: str, value: str) -> None:
     """Overwrite one partition with no rows."""
     column = partition_column(spark, table)
     no_rows = spark.createDataFrame([], spark.table(table).drop(column).schema).limit(0)
-    with settings(spark, {_OVERWRITE_MODE: "static"}):
-        spark.sql(
-            f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION (`{column}` = :value) TABLE {{rows}}",
-            {"table": table, "value": value},
-            rows=no_rows,
-        )
+    _insert(no_rows, table, f"PARTITION (`{column}` = :value)", overwrite="static", value=value)
 
 
 def swap_contents(rows: DataFrame, table: str) -> DataFrame:
@@ -100,12 +86,11 @@ def swap_contents(rows: DataFrame, table: str) -> DataFrame:
     Returns the rows as written. Columns that the table lacks stay hidden from its readers.
     """
     spark = rows.sparkSession
-    details = _details(spark, table)
-    if details.get("provider", "").lower() != "parquet":
-        raise ValueError(f"{table} is not a Parquet table")
+    _require_parquet(spark, table)
     if missing := set(spark.table(table).columns) - set(rows.columns):
         raise ValueError(f"the new rows of {table} lack the columns {sorted(missing)}")
-    folder = _VERSION_SUFFIX.sub(f"__{uuid.uuid4().hex[:12]}", details["location"], count=1)
+    location = _details(spark, table)["location"]
+    folder = _VERSION_SUFFIX.sub(f"__{uuid.uuid4().hex[:12]}", location, count=1)
     column = partition_column(spark, table)
     (rows.hint("rebalance", column) if column else rows).write.parquet(folder, partitionBy=column)
     if column:
@@ -128,13 +113,24 @@ def partition_column(spark: SparkSession, table: str) -> str | None:
     return columns[0] if columns else None
 
 
-def _as_new_attempt(spark: SparkSession) -> AbstractContextManager[None]:
-    """Give a write a pending folder of its own.
-
-    By default all writes to a table share one, so the next append would also commit whatever the
-    finished tasks of a killed append had left there, and those rows would be doubled.
-    """
-    return settings(spark, {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))})
+def _insert(
+    rows: DataFrame, table: str, clause: str = "", overwrite: str | None = None, **arguments: str
+) -> None:
+    """Append, or `overwrite` in a partition mode. The options hold for this statement alone."""
+    # By default all writes to a table share one pending folder, so an append would also commit,
+    # and thus double, whatever the finished tasks of a killed append had left there.
+    options = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+    if overwrite:
+        options["partitionOverwriteMode"] = overwrite
+    listed = ", ".join(f"'{key}' = '{value}'" for key, value in options.items())
+    action = "OVERWRITE" if overwrite else "INTO"
+    statement = f"INSERT {action} IDENTIFIER(:table) WITH ({listed}) {clause} TABLE {{rows}}"
+    rows.sparkSession.sql(statement, {"table": table, **arguments}, rows=rows)
+
+
+def _require_parquet(spark: SparkSession, table: str) -> None:
+    if _details(spark, table).get("provider", "").lower() != "parquet":
+        raise ValueError(f"{table} was not created USING parquet")
 
 
 def _details(spark: SparkSession, table: str) -> dict:

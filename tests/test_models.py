@@ -15,7 +15,7 @@ from arrearflow.models.user_anomalies import anomaly_scores
 from arrearflow.models.volume_trend import volume_trends
 from arrearflow.plans import audit, audit_sql, movements, movements_sql
 from arrearflow.sources.tables import read_table
-from tests.support import duck, frame, movement, rows_of
+from tests.support import assert_same_table, duck, frame, movement, rows_of
 
 CELL = ("cve_delegacion", "cve_subdelegacion", "tipo_registro")
 OCTOBER = date(2022, 10, 1)
@@ -108,11 +108,11 @@ def test_the_trend_of_a_single_month_is_flat(spark):
     assert rows_of(volume_trends(rows)) == [("39", "11", 1, 0.0, 2.0, 2.0)]
 
 
-def test_every_user_has_a_score(spark, data_dir):
-    users = duck(data_dir, "SELECT DISTINCT usuario FROM movements WHERE usuario IS NOT NULL")
-    scores = movements.operator_anomaly_scores(spark, data_dir).collect()
-    assert sorted(row.usuario for row in scores) == sorted(users["usuario"].to_pylist())
-    assert all(0 <= row.score < float("inf") for row in scores)
+def test_every_user_has_the_right_traits_and_a_score(spark, data_dir):
+    traits = duck(data_dir, movements_sql.USER_TRAITS)
+    scores = movements.operator_anomaly_scores(spark, data_dir)
+    assert_same_table(scores.select(*traits.column_names), traits)
+    assert all(0 <= row.score < float("inf") for row in scores.collect())
 
 
 def test_planted_anomalies_are_the_only_leads(spark):

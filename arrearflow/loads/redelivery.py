@@ -23,7 +23,7 @@ from arrearflow.sinks.tables import (
     append_by_position,
     empty_partition,
     ensure_table,
-    overwrite_partitions,
+    swap_contents,
 )
 from arrearflow.sources.landing import ARRIVAL_ORDER, Landing
 
@@ -74,6 +74,6 @@ class ReplacingLoad:
         tallies = marked.groupBy(month).agg(F.count("withdrawn"), F.count_if(stays)).collect()
         if shrunk := [name for name, leaving, staying in tallies if leaving and staying]:
             survivors = marked.where(stays & month.isin(shrunk)).drop("withdrawn")
-            overwrite_partitions(survivors, self.final_table)
+            swap_contents(survivors, self.final_table)
         for emptied in [name for name, _, staying in tallies if not staying]:
             empty_partition(spark, self.final_table, emptied)

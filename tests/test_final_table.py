@@ -110,6 +110,11 @@ def test_a_stopped_replacement_is_made_whole_and_spares_other_months(spark, work
     assert rows_of(spark.table(load.final_table), "credito") == [("3",), ("4",), ("9",)]
     assert data_files(spark, load.final_table, "2023-02") == february
 
+    load.run(landing_of(spark, {10: (JANUARY, []), 11: (ALSO_JANUARY, [])}), LOAD_TIME)
+    assert rows_of(spark.table(load.final_table), "credito") == [("3",)]
+    load.run(landing_of(spark, {12: (JANUARY, credits(12))}), LOAD_TIME)
+    assert rows_of(spark.table(load.final_table), "credito") == [("12",), ("3",)]
+
 
 def test_a_reload_writes_only_the_months_that_landed(spark, workspace):
     table = workspace.final("moves")

@@ -9,9 +9,11 @@ from pyspark.errors import AnalysisException
 
 from arrearflow.audit.entries import AUDIT_COLUMNS
 from arrearflow.deadline import DeadlineReached, deadline
+from arrearflow.functions.file_names import CONTROL_FILE
 from arrearflow.loads.controls import load_control_files
 from arrearflow.loads.landing_run import LandingRun
 from arrearflow.loads.movements import store_by_cutoff
+from arrearflow.sources import faults
 from arrearflow.sources.folder import LandingFolder
 from tests.support import control_lines, frame, movement, record, rows_of, write_files
 
@@ -125,6 +127,19 @@ def test_a_file_that_vanishes_after_listing_is_audited(spark, run, tmp_path):
     assert audited(run, "des_capa", "num_error") == [("la", 1), ("te", 0)]
 
 
+def test_faults_that_spark_will_not_read_past_are_found_one_by_one(spark, tmp_path, monkeypatch):
+    def strict_probe(folder, name_pattern):
+        """Stands in for a file system that denies access, which fails even a tolerant scan."""
+        folder.lines(name_pattern).collect()
+        return set()
+
+    write_files(tmp_path, {f"{file_id}@C_x.txt": ["text"] for file_id in (1, 2, 3)})
+    spoil(tmp_path / "1@C_x.txt")
+    spoil(tmp_path / "3@C_x.txt")
+    monkeypatch.setattr(faults, "_incomplete_ids", strict_probe)
+    assert faults.unreadable_ids(LandingFolder.open(spark, str(tmp_path)), CONTROL_FILE) == {1, 3}
+
+
 def test_control_files_are_loaded_even_if_the_record_load_fails(spark, workspace, run, tmp_path):
     workspace.final_copy(spark.range(1), "moves")
     with pytest.raises(AnalysisException):

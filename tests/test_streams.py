@@ -65,3 +65,21 @@ def test_shuffled_stopped_and_compacted(spark, workspace, awkward_dir, tmp_path,
     expected = duck(awkward_dir, getattr(streams_sql, statement))
     assert_same_table(table.read(spark).select(*expected.column_names), expected)
     assert spark.table(table.changes_table).where("batch_id BETWEEN 0 AND 2").isEmpty()
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, workspace, awkward_dir, tmp_path):
+    payments = read_table(spark, awkward_dir, "payment_rows")
+    arriving = tmp_path / "payment_rows.parquet"
+    arriving.mkdir()
+    table = replace(workspace.live_table("fees"), interval="100 milliseconds")
+    query = total_daily_fees(stream_table(spark, str(tmp_path), "payment_rows"), table)
+    try:
+        for deliveries in (1, 2):
+            payments.coalesce(1).write.parquet(str(arriving), mode="append")
+            # The first wait may end on a look at the folder that began before the write.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            counted = sum(row.payments for row in table.read(spark).collect())
+            assert counted == deliveries * payments.count()
+    finally:
+        query.stop()

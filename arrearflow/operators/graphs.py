@@ -108,7 +108,10 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def _merge_within_tasks(links: DataFrame, links_per_merge: int) -> DataFrame:
-    """Replace bounded runs of each task's links by links straight to their groups' least nodes."""
+    """Replace bounded runs of each task's links by links straight to their groups' least nodes.
+
+    Small partitions are combined into full runs first: the more a task sees, the more it merges.
+    """
 
     def merge(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
@@ -134,4 +137,6 @@ def _merge_within_tasks(links: DataFrame, links_per_merge: int) -> DataFrame:
         if run:
             yield from merge(run)
 
-    return checkpoint(links.mapInArrow(merge_runs, links.schema))
+    links = checkpoint(links)
+    runs = links.count() // links_per_merge + 1
+    return checkpoint(links.coalesce(runs).mapInArrow(merge_runs, links.schema))

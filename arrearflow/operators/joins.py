@@ -4,26 +4,66 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, NumericType
 
 from arrearflow.session import checkpoint
 
-_KEY_HASH, _SALT, _SALTS = "_key_hash", "_salt", "_salts"
+_KEY_HASH, _ROWS, _SALT, _SALTS = "_key_hash", "_rows", "_salt", "_salts"
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
-# The share of rows that is read to estimate which keys are hot. The estimate only decides how
-# work is spread; every row is joined whatever it says.
+# The share of rows whose keys are shuffled to estimate which keys are hot. The estimate only
+# decides how work is spread; every row is joined whatever it says.
 _PROBED_SHARE = 0.01
 
+# What a row costs in a broadcast hash table besides its values.
+_BYTES_PER_ROW = 32
+
 # A stream cannot be probed before it runs, so each of its keys is spread over this many tasks.
 STREAM_SALTS = 32
 
 
+@dataclass(frozen=True)
+class KeyCounts:
+    """How rows are spread over `keys`: `table` has one row per key, with its rows in `column`.
+
+    Nothing is computed until a join has to shuffle, and then only once for all joins.
+    """
+
+    table: DataFrame
+    keys: Sequence[str]
+    column: str
+
+    @classmethod
+    def estimate(cls, rows: DataFrame, keys: Sequence[str]) -> KeyCounts:
+        """Count a sample of the keys. That still takes a pass over the key columns of `rows`."""
+        sample = rows.select(*keys).sample(_PROBED_SHARE, seed=0)
+        return cls(sample.groupBy(*keys).agg(F.count("*").alias(_ROWS)), keys, _ROWS)
+
+    @cached_property
+    def hot_keys(self) -> DataFrame:
+        """The hashes of the keys that would fill over half a shuffle partition, with salt counts.
+
+        Fewer than two keys per shuffle partition can be that frequent, which bounds the result.
+        It is checkpointed because both sides of a join must see the very same counts.
+        """
+        partitions = int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        total = self.table.agg(F.sum(self.column)).scalar()
+        salts = F.ceil(2 * partitions * F.try_divide(self.column, total)).cast("int")
+        salted = _with_key_hash(self.table, self.keys).select(_KEY_HASH, salts.alias(_SALTS))
+        return checkpoint(salted.where(F.col(_SALTS) > 1))
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    counts: KeyCounts | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has one row, or a few, per key.
 
@@ -32,12 +72,16 @@ def join_lookup(
     of the rows calls for. Spark's own skew handling is not enough here: it stands back when a
     side comes straight from an aggregation, or when the next step reuses the partitioning.
 
-    Measuring reads the lookup, so checkpoint one that is costly to compute. Keys must have the
-    same type on both sides, except that whole numbers may differ in width.
+    `counts` tells which keys of `rows` are hot. Without it, `rows` is computed one more time to
+    find out, so leave it out only if `rows` is a stored table or a checkpoint. Measuring reads
+    the lookup, so checkpoint one that is costly to compute. Keys must have the same type on both
+    sides, except that whole numbers may differ in width.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup join is one of {_JOIN_TYPES}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
+    if counts and list(counts.keys) != keys:
+        raise ValueError(f"the join is on {keys}, but the counts are of {counts.keys}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
@@ -47,7 +91,7 @@ def join_lookup(
     if rows.isStreaming or lookup.isStreaming:
         rows, lookup = (side.withColumn(_SALTS, F.lit(STREAM_SALTS)) for side in (rows, lookup))
     else:
-        hot_keys = F.broadcast(_hot_keys(rows))
+        hot_keys = F.broadcast((counts or KeyCounts.estimate(rows, keys)).hot_keys)
         rows, lookup = (side.join(hot_keys, _KEY_HASH, "left") for side in (rows, lookup))
     salts = F.coalesce(_SALTS, F.lit(1))
     salted = rows.withColumn(_SALT, F.pmod(spread, salts).cast("int"))
@@ -57,14 +101,21 @@ def join_lookup(
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether the measured size of `lookup` is within the session's broadcast threshold."""
+    """Whether the measured size of `lookup` is within the session's broadcast threshold.
+
+    Reading stops, partition by partition, once there are more rows than could possibly fit.
+    """
     limit = _bytes(lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     if lookup.isStreaming or limit <= 0:
         return False
-    texts = [F.col(name).cast("string") for name in lookup.columns]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(texts) + 1)
-    ((size,),) = lookup.agg(F.sum(row_bytes)).collect()
-    return (size or 0) <= limit
+    fixed_bytes = _BYTES_PER_ROW + 8 * len(lookup.columns)
+    texts = [
+        F.col(field.name).cast("string")
+        for field in lookup.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    row_bytes = lookup.select(F.octet_length(F.concat_ws("", *texts)) + fixed_bytes)
+    return sum(size for (size,) in row_bytes.take(limit // fixed_bytes + 1)) <= limit
 
 
 def _bytes(size: str) -> int:
@@ -73,19 +124,6 @@ def _bytes(size: str) -> int:
     return int(number) * 1024 ** ("", *"kmgtp").index(unit)
 
 
-def _hot_keys(rows: DataFrame) -> DataFrame:
-    """The hashes of the keys that would fill more than half a shuffle partition, with salt counts.
-
-    Fewer than two keys per shuffle partition can be that frequent, which bounds the result.
-    It is checkpointed because both sides of the join must see the very same counts.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(_KEY_HASH).sample(_PROBED_SHARE, seed=0).groupBy(_KEY_HASH).count()
-    total = counts.agg(F.sum("count")).scalar()
-    salts = F.ceil(2 * partitions * F.col("count") / total).cast("int")
-    return checkpoint(counts.select(_KEY_HASH, salts.alias(_SALTS)).where(F.col(_SALTS) > 1))
-
-
 def _with_key_hash(side: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Whole numbers are widened first, so that an int hashes like the bigint that it equals."""
     is_whole = {key: isinstance(side.schema[key].dataType, IntegralType) for key in keys}

@@ -61,6 +61,17 @@ def connected_groups(links: DataFrame, links_per_merge: int = LINKS_PER_MERGE) -
     return stars
 
 
+def merged_roots(roots: np.ndarray, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
+    """Add links between array positions to `roots`, the least position of each one's group."""
+    roots = roots.copy()
+    while (roots[one_end] != roots[other_end]).any():
+        ends = roots[one_end], roots[other_end]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _jump(chains: DataFrame) -> DataFrame:
     """Extend each open chain by the chain of the node that it has reached."""
     reached = chains.select(
@@ -117,12 +128,7 @@ def _merge_within_tasks(links: DataFrame, links_per_merge: int) -> DataFrame:
         table = pa.Table.from_batches(batches)
         nodes = pc.unique(pa.chunked_array(table["node"].chunks + table["root"].chunks)).sort()
         upper, lower = (pc.index_in(end, nodes).to_numpy() for end in table.columns)
-        roots = np.arange(len(nodes))
-        while (roots[upper] != roots[lower]).any():
-            ends = roots[upper], roots[lower]
-            np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
+        roots = merged_roots(np.arange(len(nodes)), upper, lower)
         members = np.flatnonzero(roots != np.arange(len(nodes)))
         stars = pa.table([nodes.take(members), nodes.take(roots[members])], schema=table.schema)
         return stars.to_batches()

@@ -34,18 +34,22 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     of fewer lines than a window stays whole. Null ids come first, and texts of one id are ordered
     by a hash. Rows equal in id and text count as one document and get the same result.
     """
-    if window_lines < 1:
-        raise ValueError("a window must have at least one line")
-    joined, found = attach(docs, repeated_spans(docs, window_lines), document_key())
+    cut, found = _cut(docs, window_lines)
     spans = F.coalesce(F.col(found)["spans"], F.expr(_NO_SPANS))
     n_removed = F.aggregate(spans, F.lit(0), lambda n, s: n + s.last_line - s.first_line + 1)
-    text = F.when(F.isnull(found), F.col("text")).otherwise(_without(F.col("text"), spans))
-    columns = {"text": text, "removed_spans": spans, "n_removed_lines": n_removed}
-    return joined.withColumns(columns).drop(found)
+    return cut.withColumns({"removed_spans": spans, "n_removed_lines": n_removed}).drop(found)
+
+
+def drop_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
+    """`remove_repeated_lines` as a filter: no new columns, and no rows that lost all their text."""
+    cut, found = _cut(docs, window_lines)
+    return cut.where(F.isnull(found) | F.col("text").rlike(r"\S")).drop(found)
 
 
 def repeated_spans(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
     """The `key` of each document that repeats a window, and the `spans` of lines they cover."""
+    if window_lines < 1:
+        raise ValueError("a window must have at least one line")
     with scratch_tables(docs.sparkSession, "lines") as store:
         listed = _windows(F.col("text"), window_lines)
         windows = store(docs.select(document_key().alias("key"), F.inline(listed)))
@@ -66,6 +70,14 @@ def repeated_spans(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFra
         )
 
 
+def _cut(docs: DataFrame, window_lines: int) -> tuple[DataFrame, str]:
+    """The rows with their new texts, and the name of the column that holds what was found."""
+    joined, found = attach(docs, repeated_spans(docs, window_lines), document_key())
+    shortened = _without(F.col("text"), F.col(found)["spans"])
+    text = F.when(F.isnull(found), F.col("text")).otherwise(shortened)
+    return joined.withColumn("text", text), found
+
+
 def _windows(text: Column, window_lines: int) -> Column:
     """The hash, `first_line` and `last_line` of each window of a text."""
 

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrearflow.llm.decontamination import Decontaminator
+from arrearflow.llm.jaccard_join import JaccardJoin
+from arrearflow.llm.language_id import LanguageIdentifier, document_evidence, page_evidence
+from arrearflow.llm.language_model import LanguageModel
 from arrearflow.llm.line_dedup import remove_repeated_lines
 from arrearflow.llm.packing import pack_documents
 from arrearflow.llm.sharding import assign_shards
@@ -26,6 +30,22 @@ def packing_encoder() -> Encoder:
     return Encoder.from_file("byte_bpe_50k.json", end_id=0)
 
 
+def language_identifier(spark: SparkSession, data_dir: str) -> LanguageIdentifier:
+    """An identifier for the languages that the folder's documents are labelled with."""
+    return LanguageIdentifier(LanguageModel.fit(read_corpus_table(spark, data_dir, "documents")))
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every web page; a row has a `doc_id` or a `page_id`."""
+    documents, pages = (read_corpus_table(spark, data_dir, name) for name in ("documents", "pages"))
+    absent = F.lit(None).cast("bigint")
+    evidence = document_evidence(documents, F.struct("doc_id", absent.alias("page_id"))).union(
+        page_evidence(pages, F.struct(absent.alias("doc_id"), "page_id"))
+    )
+    found = language_identifier(spark, data_dir).identify(evidence)
+    return found.select("key.*", *found.drop("key").columns)
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and list each one's place and checksum as read back."""
     folder = new_folder(spark, "tokens")
@@ -39,6 +59,13 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item as written or with other values."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    flagged = Decontaminator().flag(documents, read_corpus_table(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "n_items", "coverage", "reparameterised")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place and checksum of every piece of the documents in sequences of 2,048 tokens."""
     pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), packing_encoder())
@@ -66,3 +93,8 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "source",
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component and number of links, on 5-word shingles at a similarity of 0.75."""
+    return JaccardJoin().components(read_corpus_table(spark, data_dir, "documents"))

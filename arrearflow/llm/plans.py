@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrearflow.llm.decontamination import Decontaminator
+from arrearflow.llm.html_extraction import BlockClassifier, extract_main_text
 from arrearflow.llm.jaccard_join import JaccardJoin
 from arrearflow.llm.language_id import LanguageIdentifier, document_evidence, page_evidence
 from arrearflow.llm.language_model import LanguageModel
 from arrearflow.llm.line_dedup import remove_repeated_lines
+from arrearflow.llm.neighbours import VectorIndex
 from arrearflow.llm.packing import pack_documents
 from arrearflow.llm.sharding import assign_shards
 from arrearflow.llm.token_files import read_token_files, write_token_files
@@ -18,6 +20,7 @@ from arrearflow.session import new_folder
 from arrearflow.sources.tables import table_path
 
 N_SHARDS = 8
+N_NEIGHBOURS, QUERY_EVERY = 5, 50
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +38,19 @@ def language_identifier(spark: SparkSession, data_dir: str) -> LanguageIdentifie
     return LanguageIdentifier(LanguageModel.fit(read_corpus_table(spark, data_dir, "documents")))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without its boilerplate."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, BlockClassifier.fit(pages))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 50, the five nearest among all the others."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return VectorIndex.build(embeddings).search(queries, N_NEIGHBOURS)
+
+
 def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and every web page; a row has a `doc_id` or a `page_id`."""
     documents, pages = (read_corpus_table(spark, data_dir, name) for name in ("documents", "pages"))

@@ -34,6 +34,7 @@ UNITS = frozenset(
     ml l liter litre cup pint quart gallon sec second min minute hr hour day week month year
     mph kph degree celsius fahrenheit cent dollar euro peso rupee yen percent""".split()
 )
+UNIT_SIGNS = "$¢£¥€₹%°"
 
 # English words that often open a sentence and are no names.
 FUNCTION_WORDS = frozenset(
@@ -43,8 +44,8 @@ FUNCTION_WORDS = frozenset(
 )
 
 _TOKEN = regex.compile(
-    r"(?P<number>\d++(?:[.,:/]\d++)*+(?:(?:st|nd|rd|th)\b)?)|(?P<sign>[\p{Sc}%°])"
-    r"|\p{Han}|[[\p{L}\p{M}]--\p{Han}]++",
+    r"[[\p{L}\p{M}]--\p{Han}]++|\p{Han}|\d++(?:[.,:/]\d++)*+(?:(?:st|nd|rd|th)\b)?"
+    f"|[{UNIT_SIGNS}]",
     regex.V1,
 )
 
@@ -62,21 +63,21 @@ KIND_BITS = 3
 
 _PLACEHOLDERS = np.array([xxh3_64_intdigest(f"<{kind.name}>".encode()) for kind in Kind], np.uint64)
 
+_LISTED_KINDS = (
+    dict.fromkeys([*UNITS, *(f"{unit}s" for unit in UNITS), *UNIT_SIGNS], Kind.UNIT)
+    | dict.fromkeys(NUMBER_WORDS, Kind.NUMBER)
+    | dict.fromkeys(FUNCTION_WORDS, Kind.WORD)
+)
+_HASH = struct.Struct("Q")
+
 
 def typed_tokens(text: str) -> list[tuple[str, Kind]]:
     """The words of a text in folded case, each with its kind."""
     tokens = []
-    for found in _TOKEN.finditer(unicodedata.normalize("NFKC", text)):
-        word = found[0].casefold()
-        if found["number"] or word in NUMBER_WORDS:
-            kind = Kind.NUMBER
-        elif found["sign"] or word in UNITS or word.removesuffix("s") in UNITS:
-            kind = Kind.UNIT
-        elif found[0][0].isupper() and word not in FUNCTION_WORDS:
-            kind = Kind.NAME
-        else:
-            kind = Kind.WORD
-        tokens.append((word, kind))
+    for token in _TOKEN.findall(unicodedata.normalize("NFKC", text)):
+        word, first = token.casefold(), token[0]
+        by_shape = Kind.NAME if first.isupper() else Kind.NUMBER if first.isdigit() else Kind.WORD
+        tokens.append((word, _LISTED_KINDS.get(word, by_shape)))
     return tokens
 
 
@@ -97,7 +98,10 @@ def as_template(tokens: np.ndarray) -> np.ndarray:
 
 
 def _hash_tokens(pieces: list[bytes]) -> list[bytes]:
-    def hashed(word: str, kind: Kind) -> bytes:
-        return struct.pack("Q", xxh3_64_intdigest(word.encode()) & ~KIND_BITS | kind)
-
-    return [b"".join(hashed(*token) for token in typed_tokens(piece.decode())) for piece in pieces]
+    converted = []
+    for piece in pieces:
+        hashes = bytearray()
+        for word, kind in typed_tokens(piece.decode()):
+            hashes += _HASH.pack(xxh3_64_intdigest(word.encode()) & ~KIND_BITS | kind)
+        converted.append(bytes(hashes))
+    return converted

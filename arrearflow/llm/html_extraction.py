@@ -11,7 +11,7 @@ judged by a logistic model, fitted on the pages whose markup says where their ar
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,8 +77,10 @@ class BlockClassifier:
         return odds
 
 
-def extract_main_text(pages: DataFrame, classifier: BlockClassifier) -> DataFrame:
-    """Replace each row's `html` by its main `text` and `n_chars`, the code points of that.
+def extract_main_text(
+    pages: DataFrame, classifier: BlockClassifier, keep: Sequence[str] = ("page_id", "url")
+) -> DataFrame:
+    """For each row: the columns to `keep`, the main `text` of its `html`, and that text's `n_chars`.
 
     Character references are decoded, white space in a block becomes one space, and the blocks are
     joined in page order by an empty line. A page that is null, empty or all boilerplate gives an
@@ -91,9 +93,9 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier) -> DataFram
             texts = [main_text(html, classifier) for html in batch["html"].to_pylist()]
             yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
-    rows = pages.drop("text", "n_chars").withColumn("html", whole_text("html"))
-    schema = rows.drop("html").withColumn("text", F.lit("")).schema
-    return rows.mapInArrow(extract, schema).withColumn("n_chars", F.length("text").cast("bigint"))
+    rows = pages.select(*keep, whole_text("html"))
+    texts = rows.mapInArrow(extract, rows.withColumnRenamed("html", "text").schema)
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def main_text(html: str, classifier: BlockClassifier) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -11,9 +11,12 @@ from arrearflow.llm.html_blocks import HEADING_TAGS, Block, Cue, Element, parse_
 # Elements that are part of a running text rather than containers of one.
 _TEXT_TAGS = HEADING_TAGS | {"blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul"}
 
-# How much more a region's text counts if the region has a content cue, or the page's headline.
+# How much more a container's text counts if it has a content cue, or comes right after the headline.
 _CUE_BONUS, _HEADLINE_BONUS = 2, 4
 
+# A headline with this many paragraphs of this length beside it is an article, and not just its head.
+_ARTICLE_PARAGRAPHS, _PARAGRAPH_CHARS = 2, 80
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -38,8 +41,12 @@ class Layout:
 
         candidates = [element for element in elements if prose[element]]
         declared = _declared_region(candidates, prose, headlines)
+        if declared and declared.cue is Cue.ARTICLE:
+            region = [declared]
+        else:
+            region = _Containers(blocks, candidates, prose, headlines).region(declared)
         in_region = [False] * len(blocks)
-        for element in declared or _inferred_region(blocks, candidates, prose, headlines):
+        for element in region:
             in_region[element.start : element.stop] = [True] * (element.stop - element.start)
         return cls(blocks, in_region, set_apart, bool(declared))
 
@@ -90,42 +97,83 @@ def _elements_set_apart(blocks: list[Block], elements: list[Element]) -> set[Ele
     return extras | _within(elements, {e for e in cued(Cue.LAYOUT) if not is_exempt(e)})
 
 
-def _declared_region(candidates: list[Element], prose: _Tally, headlines: _Tally) -> list[Element]:
-    """The weightiest article, unless it is a mere card beside or within the main element."""
+def _declared_region(candidates: list[Element], prose: _Tally, headlines: _Tally) -> Element | None:
+    """The weightiest article unless it is a mere card, or else the main element."""
 
     def weightiest(cue: Cue) -> Element | None:
         marked = (element for element in candidates if element.cue is cue)
         return max(marked, key=lambda e: (headlines[e] > 0, prose[e]), default=None)
 
     article, main = weightiest(Cue.ARTICLE), weightiest(Cue.MAIN)
-    if article and (headlines[article] or 3 * prose[article] >= (prose[main] if main else prose.total)):
-        return [article]
-    return [main] if main else []
-
-
-def _inferred_region(
-    blocks: list[Block], candidates: list[Element], prose: _Tally, headlines: _Tally
-) -> list[Element]:
-    """The container with the most prose right under it, and its siblings of the same make."""
-    containers: dict[Element, Element] = {}
-    for element in candidates:
-        containers[element] = containers[element.parent] if element.tag in _TEXT_TAGS else element
-    scores: dict[Element, float] = defaultdict(float)
-    for block, chars in zip(blocks, prose.amounts):
-        if chars:
-            container = containers[block.element]
-            scores[container] += chars
-            if container.parent and container.parent.tag not in ("", "html", "body"):
-                scores[container.parent] += chars / 2
-
-    def merit(element: Element) -> float:
-        is_part = element.tag not in ("", "html", "body")
-        has_cue = element.cue in (Cue.ARTICLE, Cue.CONTENT)
-        has_headline = is_part and headlines[element] > 0
-        return scores[element] * _CUE_BONUS**has_cue * _HEADLINE_BONUS**has_headline
-
-    best = max(scores, key=merit, default=None)
-    if best is None or not (best.classes or best.tag == "section"):
-        return [best] if best else []
-    make = best.parent, best.tag, best.classes
-    return [e for e in candidates if (e.parent, e.tag, e.classes) == make]
+    around = prose[main] if main else prose.total
+    return article if article and (headlines[article] or 3 * prose[article] >= around) else main
+
+
+class _Containers:
+    """A page's prose by container: the nearest element around a block that groups several."""
+
+    def __init__(
+        self, blocks: list[Block], candidates: list[Element], prose: _Tally, headlines: _Tally
+    ):
+        container_of: dict[Element, Element] = {}
+        for element in candidates:
+            is_text = element.tag in _TEXT_TAGS
+            is_wrapper = element.stop - element.start == 1 and element.cue is Cue.NONE
+            passes_on = element.parent and (is_text or is_wrapper)
+            container_of[element] = container_of[element.parent] if passes_on else element
+
+        self._candidates, self._prose = candidates, prose
+        self._chars, self._unwrapped_chars, self._paragraphs = Counter(), Counter(), Counter()
+        self._headed = self._after_headline = None
+        for block, chars, is_headline in zip(blocks, prose.amounts, headlines.amounts):
+            if not chars:
+                continue
+            element, container = block.element, container_of[block.element]
+            if is_headline and not self._is_article(self._headed):
+                self._headed, self._after_headline = container, None
+            elif not is_headline:
+                self._chars[container] += chars
+                self._unwrapped_chars[element.parent if element.tag in _TEXT_TAGS else element] += chars
+                self._paragraphs[container] += chars >= _PARAGRAPH_CHARS
+                if self._headed and not self._after_headline and chars >= _PARAGRAPH_CHARS:
+                    self._after_headline = container
+
+    def region(self, main: Element | None) -> list[Element]:
+        """The elements that make up the article, within `main` if the page has one."""
+        headed = self._headed
+        if main:
+            is_inside = headed and main.start <= headed.start < main.stop and headed.depth > main.depth
+            if not is_inside or not self._is_article(headed):
+                return [main]
+            # Beside the article, running text continues it; a list of wrapped items does not.
+            inner = (e for e in self._candidates if main.start <= e.start < main.stop)
+            beside = (e for e in inner if main.depth < e.depth <= headed.depth)
+            return self._with_its_like(headed) + [e for e in beside if self._is_running_text(e)]
+
+        best = max(self._chars, key=self._merit, default=headed)
+        if not best:
+            return []
+        if not headed or headed.start <= best.start < headed.stop:
+            return self._with_its_like(best)
+        goes_on = not self._chars[headed] or self._is_running_text(best)
+        if self._is_article(headed) or not goes_on:
+            return self._with_its_like(headed)
+        return [headed, *self._with_its_like(best)]
+
+    def _merit(self, container: Element) -> int:
+        has_cue = container.cue in (Cue.ARTICLE, Cue.CONTENT)
+        follows = container is self._after_headline
+        return self._chars[container] * _CUE_BONUS**has_cue * _HEADLINE_BONUS**follows
+
+    def _is_article(self, container: Element | None) -> bool:
+        return self._paragraphs[container] >= _ARTICLE_PARAGRAPHS
+
+    def _is_running_text(self, element: Element) -> bool:
+        return element.tag in _TEXT_TAGS or 2 * self._unwrapped_chars[element] >= self._prose[element]
+
+    def _with_its_like(self, element: Element) -> list[Element]:
+        """An element and its siblings of the same make, as in an article of several sections."""
+        if not element.classes and element.tag != "section":
+            return [element]
+        make = element.parent, element.tag, element.classes
+        return [e for e in self._candidates if (e.parent, e.tag, e.classes) == make]

@@ -40,7 +40,7 @@ def language_identifier(spark: SparkSession, data_dir: str) -> LanguageIdentifie
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without its boilerplate."""
-    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    pages = read_corpus_table(spark, data_dir, "pages")
     return extract_main_text(pages, BlockClassifier.fit(pages))
 
 

@@ -37,6 +37,8 @@ def convert_words(texts: pa.Array, convert: Converter, dtype: np.dtype | type) -
     is_cut = np.zeros(len(data) + 1, bool)
     separators = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
     is_cut[separators[~_MAY_START_SPACE[data[separators + 1]]]] = True
+    # What follows the last byte of a text belongs to another.
+    is_cut[text_offsets - 1] = False
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
 

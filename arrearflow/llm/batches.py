@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # How much text is worked on at a time. The arrays made from it are some twenty times as large.
-TEXT_BYTES_PER_SLICE = 2 * 1024**2
+TEXT_BYTES_PER_SLICE = 4 * 1024**2
 
 
 class Ragged(NamedTuple):

@@ -66,7 +66,7 @@ class Encoder:
         ]
 
     def _word_by_word(self, texts: pa.Array) -> Ragged:
-        return convert_words(texts, self, np.uint32)
+        return convert_words(texts, self, np.uint32, cut_marks=True)
 
     def _at_once(self, texts: pa.Array) -> Ragged:
         ids = self(texts.cast(pa.large_binary()).to_pylist())
@@ -84,5 +84,6 @@ def _tokenizer(encoder: Encoder) -> Tokenizer:
 
 @lru_cache(maxsize=1)
 def _stays_within_words(encoder: Encoder) -> bool:
-    gaps = pa.array([_GAPS])
+    specials = [token.content for token in _tokenizer(encoder).get_added_tokens_decoder().values()]
+    gaps = pa.array([_GAPS, *(f"a  {special}  b{special}." for special in specials)])
     return np.array_equal(encoder._word_by_word(gaps).values, encoder._at_once(gaps).values)

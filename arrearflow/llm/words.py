@@ -23,15 +23,21 @@ CACHED_WORDS, LONGEST_CACHED_WORD = 600_000, 48
 # The bytes with which a control or white-space character can begin in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# Punctuation that is in no special token and belongs to no contraction.
+_IS_MARK = bytes(chr(byte) in '!"#$%&)*,.:;?' for byte in range(256))
+
 # An odd multiplier, 2**64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def convert_words(texts: pa.Array, convert: Converter, dtype: np.dtype | type) -> Ragged:
+def convert_words(
+    texts: pa.Array, convert: Converter, dtype: type, cut_marks: bool = False
+) -> Ragged:
     """For each text, the values that `convert` makes of its words, one after the other.
 
     A text is cut before every space or line feed that is directly followed by something other
-    than white space. So a "word" starts with that separator, and no byte is lost.
+    than white space. So a "word" starts with that separator, and no byte is lost. With `cut_marks`,
+    punctuation is also cut from a Latin letter before it, which leaves far fewer distinct words.
     """
     data, text_offsets = Ragged.from_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
@@ -40,6 +46,8 @@ def convert_words(texts: pa.Array, convert: Converter, dtype: np.dtype | type) -
     # What follows the last byte of a text belongs to another.
     is_cut[text_offsets - 1] = False
     is_cut[text_offsets] = True
+    if cut_marks:
+        is_cut[_marks_after_letters(data)] = True
     cuts = np.flatnonzero(is_cut)
 
     words = Ragged(data, cuts).to_bytes().dictionary_encode()
@@ -69,6 +77,14 @@ def remaining_in_row(rows: Ragged) -> np.ndarray:
     return np.repeat(rows.offsets[1:], rows.lengths()) - np.arange(len(rows.values))
 
 
+def _marks_after_letters(data: np.ndarray) -> np.ndarray:
+    marks = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(_IS_MARK), bool)) + 2
+    folded = data[marks - 1] | 0x20
+    # From U+00C0 to U+00FF all are letters but the signs for times and divide.
+    is_accented = (data[marks - 2] == 0xC3) & (folded != 0xB7)
+    return marks[is_accented | ((folded >= ord("a")) & (folded <= ord("z")))]
+
+
 @lru_cache(maxsize=1)
 def _cache_of(convert: Converter) -> dict[bytes, bytes]:
     return {}
@@ -79,7 +95,9 @@ def _through_cache(words: list[bytes], convert: Converter) -> list[bytes]:
     values = list(map(cache.get, words))
     missing = [place for place, value in enumerate(values) if value is None]
     if len(cache) + len(missing) > CACHED_WORDS:
-        cache.clear()
+        # The later a word first appeared, the rarer it is likely to be.
+        for _ in range(min(len(cache), max(len(missing), CACHED_WORDS // 4))):
+            cache.popitem()
     for place, value in zip(missing, convert([words[place] for place in missing])):
         values[place] = value
         if len(words[place]) <= LONGEST_CACHED_WORD:

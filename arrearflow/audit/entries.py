@@ -50,20 +50,15 @@ FINAL_LAYER = "te"
 OK = "OK"
 ERROR = "ERROR"
 
-# The batch header tables, whose steps are filed under the final layer's process name.
-FILED_AS_FINAL = ("sut_sipa_00encabezado_lote", "sut_sipa_01encabezado_ent")
-
 
 def table_entries(steps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Entries for steps that wrote to `target_table`, which then held `row_count` rows.
 
     The target must be `database.table` in the staging or the final layer.
     """
-    target, process = F.col("target_table"), F.col("process_name")
+    target = F.col("target_table")
     table = table_name(target)
-    as_final = F.replace(process, F.lit(STAGING_LAYER), F.lit(FINAL_LAYER))
-    filed_under = F.when(table.isin(*FILED_AS_FINAL), as_final).otherwise(process)
-    step_name = F.concat(filed_under, F.lit("-"), table)
+    step_name = F.concat("process_name", F.lit("-"), table)
     subject = {
         "nom_tabla": table,
         "nom_fuente": F.lit(SOURCE_NAME),

@@ -1,52 +1,101 @@
-"""The file-by-file audit trail of a landing run."""
+"""The file-by-file audit trail of a load.
+
+Files are loaded together, but audited as if they had come one by one in order of `file_id`. Each
+entry holds the size of its table after that file, which is a running total over the files: no table
+is counted more than once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrearflow.audit.entries import table_entries
-from arrearflow.audit.trail import SUCCESS, AuditTrail
-from arrearflow.functions.file_names import IGNORED, RECORDS, route
+from arrearflow.audit.trail import PROCESSING_ERROR, SUCCESS, AuditTrail, audited_name
 from arrearflow.functions.lines import is_blank, record_of
 from arrearflow.layout import MOVEMENT
-from arrearflow.operators.ordered import running_total
+from arrearflow.operators.ordered import number_rows, running_total
 from arrearflow.session import checkpoint
 from arrearflow.sources.landing import Landing
 
+_FILES_PER_BLOCK = 100_000
+
+
+@contextmanager
+def file_steps(
+    files: DataFrame,
+    target_table: str,
+    audit: AuditTrail,
+    staging_table: str | None = None,
+    error_code: str = PROCESSING_ERROR,
+) -> Iterator[None]:
+    """Audit a block that adds the `rows_appended` of each of `files` to `target_table`.
+
+    Files that came through a `staging_table` get an entry for that too. The first of these is
+    written before the block, so that a run which dies in it shows as unfinished.
+    """
+    if not audit.table:
+        yield
+        return
+    started_at = datetime.now()
+    steps = checkpoint(_steps(files, staging_table, target_table, audit.row_count(target_table)))
+    number, n_early = F.col("number"), 1 if staging_table else 0
+    if n_early:
+        audit.append_numbered(_entries(steps.where(number == 1), audit, audit.started_at), number)
+    with audit.on_failure(target_table, error_code):
+        yield
+    later = _entries(steps.where(number > n_early), audit, started_at)
+    audit.append_numbered(later, number - n_early)
+
 
 def append_run_ledger(
     landing: Landing, staging_table: str, final_table: str, totals_table: str, audit: AuditTrail
 ) -> DataFrame:
-    """Audit a run as if its files had been loaded one by one, by `file_id`, into empty tables.
+    """Audit a faultless run into empty tables without loading anything.
 
-    A record file has a staging and a final step, a control file a step on the totals table. Each
-    entry holds the size of its table after that step, which is a running total over the files:
-    no table is counted more than once. Returns the entries with their `file_id`.
+    A record file has a staging and a final step, a control file a step on the totals table.
+    Returns the entries with their `file_id`.
     """
     keys_per_file = (
         landing.lines.where(~is_blank(F.col("line")))
         .withColumn("record", record_of(F.col("line")))
         .groupBy("file_id")
-        .agg(F.count_distinct(MOVEMENT.key()).alias("keys"))
+        .agg(F.count_distinct(MOVEMENT.key()).alias("rows_appended"))
     )
-    is_records = F.col("route") == RECORDS
-    files = (
-        landing.files.select("file_id", route(F.col("file_name")).alias("route"))
-        .where(F.col("route") != IGNORED)
-        .join(keys_per_file, "file_id", "left")
-        .withColumn("added", F.when(is_records, F.zeroifnull("keys")).otherwise(1))
+    record_files = landing.record_files().join(keys_per_file, "file_id", "left").fillna(0)
+    control_files = landing.control_files().withColumn("rows_appended", F.lit(1))
+    steps = _steps(record_files, staging_table, final_table, 0).union(
+        _steps(control_files, None, totals_table, 0)
     )
-    totalled = running_total(files, ["route"], ["file_id"], F.col("added"), "total")
-    table_steps = F.when(
-        is_records, F.array(_step(staging_table, "added"), _step(final_table, "total"))
-    ).otherwise(F.array(_step(totals_table, "total")))
-    steps = totalled.select("file_id", F.inline(table_steps))
-    faultless = audit.as_steps(steps, SUCCESS, F.lit(""), audit.started_at)
-    entries = checkpoint(table_entries(faultless, ["file_id"]))
-    audit.append(entries)
+    entries = checkpoint(_entries(steps, audit, audit.started_at).drop("number"))
+    audit.append(entries, ["file_id", "des_capa"])
     return entries
 
 
-def _step(table: str, row_count: str) -> Column:
-    return F.struct(F.lit(table).alias("target_table"), F.col(row_count).alias("row_count"))
+def _steps(files: DataFrame, staging: str | None, target: str, rows_before: int) -> DataFrame:
+    """Each file's step on the staging table, if any, and then on the target, with a `number`."""
+
+    def step(table: str, row_count: Column, number: Column) -> Column:
+        name = F.lit(audited_name(table)).alias("target_table")
+        return F.struct(name, row_count.alias("row_count"), number.alias("number"))
+
+    added, place, total = F.col("rows_appended"), F.col("place"), rows_before + F.col("sum")
+    placed = number_rows(files.select("file_id", "file_name", added), ["file_id"], "place")
+    totalled = running_total(placed, [], ["place"], added, "sum", F.floor(place / _FILES_PER_BLOCK))
+    if staging:
+        steps = step(staging, added, 2 * place - 1), step(target, total, 2 * place)
+    else:
+        steps = (step(target, total, place),)
+    return totalled.select("file_id", "file_name", F.inline(F.array(*steps)))
+
+
+def _entries(steps: DataFrame, audit: AuditTrail, started_at: datetime) -> DataFrame:
+    """The entries of faultless steps, each described by the name of its file."""
+    faultless = audit.as_steps(steps, SUCCESS, F.lit(""), started_at)
+    entries = table_entries(faultless, ["number", "file_id", "file_name"])
+    described = F.concat_ws(": ", "des_proceso", "file_name")
+    return entries.withColumn("des_proceso", described).drop("file_name")

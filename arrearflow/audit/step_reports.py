@@ -42,21 +42,25 @@ def audit_reported_table_steps(
 
     Each table is counted once, however many steps name it.
     """
-    with_target = step_results.where(F.col("target_table").isNotNull())
-    steps = labelled_steps(with_target, error_types, "target_table", *_OUTCOME_COLUMNS)
-    # One row per item of `tables`, whatever their size.
-    row_counts = F.broadcast(describe(tables).select("table_name", "row_count"))
-    named = steps.withColumn("table_name", table_name(F.col("target_table")))
-    return _appended(table_entries(named.join(row_counts, "table_name"), ["step_id"]), audit)
+    return _appended(_of_table_steps(step_results, error_types, tables), audit)
 
 
 def audit_reported_early_steps(
     step_results: DataFrame, error_types: DataFrame, audit: AuditTrail
 ) -> DataFrame:
     """Append an entry for each step that ended before any table, and return them with `step_id`."""
-    early = step_results.where(F.col("target_table").isNull())
-    steps = labelled_steps(early, error_types, "step_name", "source_name", *_OUTCOME_COLUMNS)
-    return _appended(landing_entries(steps, ["step_id"]), audit)
+    return _appended(_of_early_steps(step_results, error_types), audit)
+
+
+def audit_reported_steps(
+    step_results: DataFrame,
+    error_types: DataFrame,
+    tables: Mapping[str, DataFrame],
+    audit: AuditTrail,
+) -> DataFrame:
+    """Append the entries of both kinds of steps as one batch, with ids in the order of starting."""
+    entries = _of_table_steps(step_results, error_types, tables)
+    return _appended(entries.union(_of_early_steps(step_results, error_types)), audit)
 
 
 def parsed_exceptions(step_results: DataFrame) -> DataFrame:
@@ -66,8 +70,25 @@ def parsed_exceptions(step_results: DataFrame) -> DataFrame:
     return raised.withColumns(exception_columns(text)).drop("exception_text").distinct()
 
 
+def _of_table_steps(
+    step_results: DataFrame, error_types: DataFrame, tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    with_target = step_results.where(F.col("target_table").isNotNull())
+    steps = labelled_steps(with_target, error_types, "target_table", *_OUTCOME_COLUMNS)
+    # One row per item of `tables`, whatever their size.
+    row_counts = F.broadcast(describe(tables).select("table_name", "row_count"))
+    named = steps.withColumn("table_name", table_name(F.col("target_table")))
+    return table_entries(named.join(row_counts, "table_name"), ["step_id"])
+
+
+def _of_early_steps(step_results: DataFrame, error_types: DataFrame) -> DataFrame:
+    early = step_results.where(F.col("target_table").isNull())
+    steps = labelled_steps(early, error_types, "step_name", "source_name", *_OUTCOME_COLUMNS)
+    return landing_entries(steps, ["step_id"])
+
+
 def _appended(entries: DataFrame, audit: AuditTrail) -> DataFrame:
     """The random ids are drawn once, so that the caller sees the very rows that were stored."""
     fixed = checkpoint(entries)
-    audit.append(fixed)
+    audit.append(fixed, ["fec_proceso_inicio", "step_id"])
     return fixed

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import threading
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -20,45 +21,59 @@ from arrearflow.audit.entries import (
 )
 from arrearflow.deadline import exempt_from_deadlines
 from arrearflow.functions.dates import wall_clock
-from arrearflow.sinks.tables import append_by_name
-
-# The error codes, and the wording that the audit table puts in front of an error's own text.
-ERROR_LABELS = {
-    "0": "",
-    "0.0": "",
-    "1.0": "Error in the processing of variables",
-    "2.0": "Sqoop process error",
-    "2.1": "Consolidation process error",
-    "2.2": "Load process error",
-    "2.3": "Integration process error",
-    "3.0": "Cleaning process error",
-    "3.1": "Export process error",
-    "3.2": "Ingest process error",
-    "5.0": "Connection error",
-}
+from arrearflow.operators.ordered import number_rows
+from arrearflow.sinks.tables import append_by_name, ensure_table
 
+# The codes of the error catalog that these jobs use.
 SUCCESS = "0"
 PROCESSING_ERROR = "1.0"
 LOAD_ERROR = "2.2"
 EXPORT_ERROR = "3.1"
 INGEST_ERROR = "3.2"
 
+# Ids go on from the greatest one stored, so the threads of a process must take turns.
+_APPENDING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class AuditTrail:
-    """Appends the steps of one run of a process to `table`. Without a table, auditing is off."""
+    """Appends the steps of one run of a process to `table`. Without a table, auditing is off.
+
+    `error_types` is the catalog whose `error_label` is put in front of an error's own text. Set
+    `store_assigns_ids` for a table that fills its `id` by itself, as a database can.
+    """
 
     spark: SparkSession
     table: str | None
     process_name: str = "carga"
     started_at: datetime = field(default_factory=datetime.now)
-    error_labels: Mapping[str, str] = field(default_factory=ERROR_LABELS.copy)
+    error_types: DataFrame | None = None
+    store_assigns_ids: bool = False
 
-    def append(self, entries: DataFrame) -> None:
-        """Append the 18 audit fields of `entries` by name."""
+    def append(self, entries: DataFrame, order_by: Sequence[str]) -> None:
+        """Append `entries` by name, with ids that go on from the table's greatest in this order.
+
+        Columns besides the 18 audit fields, such as `file_id`, are stored if the table has them.
+        """
         if self.table:
             with exempt_from_deadlines(self.spark):
-                append_by_name(entries.select(*AUDIT_COLUMNS), self.table)
+                self.append_numbered(number_rows(entries, order_by, "id"), F.col("id"))
+
+    def append_numbered(self, entries: DataFrame, number: Column) -> None:
+        """`append` for entries that have their `number` already, from 1 and without gaps."""
+        if not self.table:
+            return
+        with exempt_from_deadlines(self.spark), _APPENDING:
+            number = number.cast("bigint")
+            ensure_table(entries.select(number.alias("id"), *AUDIT_COLUMNS), self.table)
+            self.spark.catalog.refreshTable(self.table)
+            stored = self.spark.table(self.table)
+            extras = (set(entries.columns) & set(stored.columns)) - {"id", *AUDIT_COLUMNS}
+            columns = [*AUDIT_COLUMNS, *extras]
+            if "id" in stored.columns and not self.store_assigns_ids:
+                greatest_id = F.zeroifnull(stored.agg(F.max("id")).scalar())
+                columns.append((greatest_id + number).alias("id"))
+            append_by_name(entries.select(*columns), self.table)
 
     @contextmanager
     def table_step(self, target: str, error_code: str = PROCESSING_ERROR) -> Iterator[None]:
@@ -66,38 +81,33 @@ class AuditTrail:
 
         If the block fails, the entry gets `error_code` and the error is raised again.
         """
-        database_and_table = target.split(".")[-2:]
-        if "." not in target or not database_and_table[0].startswith((STAGING_LAYER, FINAL_LAYER)):
-            raise ValueError(
-                f"{target} is not in a database that starts with {STAGING_LAYER} or {FINAL_LAYER}"
-            )
         started_at = datetime.now()
+        with self.on_failure(target, error_code):
+            yield
+        self._record(target, SUCCESS, "", started_at)
 
-        def record(code: str, text: str) -> None:
-            if self.table:
-                step = self.as_steps(self._row_count(target), code, F.lit(text), started_at)
-                named = step.withColumn("target_table", F.lit(".".join(database_and_table)))
-                self.append(table_entries(named))
-
+    @contextmanager
+    def on_failure(self, target: str, error_code: str = PROCESSING_ERROR) -> Iterator[None]:
+        """Like `table_step`, but a block that succeeds gets no entry."""
+        audited_name(target)
+        started_at = datetime.now()
         try:
             yield
         except Exception as error:
-            record(error_code, _summary(error))
+            self._record(target, error_code, error_summary(error), started_at)
             raise
-        record(SUCCESS, "")
 
     def early_failure(self, step_name: str, error_code: str, error_text: str) -> None:
         """Audit a failure that concerns no table."""
         one_row = self.spark.range(1, numPartitions=1)
-        self.early_failures(one_row, step_name, error_code, F.lit(error_text))
+        step = self._early(one_row, step_name, error_code, F.lit(error_text))
+        self.append_numbered(landing_entries(step), F.lit(1))
 
-    def early_failures(
-        self, failures: DataFrame, step_name: str, error_code: str, error_text: Column
-    ) -> None:
-        """Audit one such failure for each row of `failures`."""
-        described = {"step_name": F.lit(step_name), "source_name": F.lit(SOURCE_NAME)}
-        steps = self.as_steps(failures, error_code, error_text, self.started_at)
-        self.append(landing_entries(steps.withColumns(described)))
+    def file_failures(self, files: DataFrame, step_name: str, error_code: str) -> None:
+        """Audit a failure for each row of `file_id`, `file_name` and `cause`."""
+        error_text = F.concat_ws(": ", "file_name", "cause")
+        steps = self._early(files, step_name, error_code, error_text)
+        self.append(landing_entries(steps, ["file_id"]), ["file_id"])
 
     def as_steps(
         self, rows: DataFrame, error_code: str, error_text: Column, started_at: datetime
@@ -110,21 +120,53 @@ class AuditTrail:
                 "step_started_at": wall_clock(started_at),
                 "step_ended_at": wall_clock(datetime.now()),
                 "error_code": F.lit(error_code),
-                "error_label": F.lit(self.error_labels[error_code]),
+                "error_label": F.lit(self._label(error_code)),
                 "error_text": error_text,
             }
         )
 
-    def _row_count(self, table: str) -> DataFrame:
-        rows = self.spark.range(0)
-        if self.spark.catalog.tableExists(table):
+    def row_count(self, table: str) -> int:
+        """The size of a table now; 0 if it does not exist."""
+        if not self.spark.catalog.tableExists(table):
+            return 0
+        with exempt_from_deadlines(self.spark):
             # After a failed write, Spark still remembers the files that the table had before.
             self.spark.catalog.refreshTable(table)
-            rows = self.spark.table(table)
-        return rows.agg(F.count("*").alias("row_count"))
+            return self.spark.table(table).count()
+
+    def _record(self, target: str, error_code: str, error_text: str, started_at: datetime) -> None:
+        if self.table:
+            sized = self.spark.range(1, numPartitions=1).select(
+                F.lit(audited_name(target)).alias("target_table"),
+                F.lit(self.row_count(target)).cast("bigint").alias("row_count"),
+            )
+            step = self.as_steps(sized, error_code, F.lit(error_text), started_at)
+            self.append_numbered(table_entries(step), F.lit(1))
+
+    def _early(self, rows: DataFrame, step_name: str, error_code: str, text: Column) -> DataFrame:
+        described = {"step_name": F.lit(step_name), "source_name": F.lit(SOURCE_NAME)}
+        return self.as_steps(rows, error_code, text, self.started_at).withColumns(described)
+
+    def _label(self, error_code: str) -> str:
+        """The catalog's wording. A failure is audited even if its code is not listed."""
+        if self.error_types is None or error_code == SUCCESS:
+            return ""
+        with exempt_from_deadlines(self.spark):
+            listed = self.error_types.where(F.col("error_code") == error_code).first()
+        return (listed and listed.error_label) or ""
+
+
+def audited_name(target: str) -> str:
+    """A table as `database.table`. It must be in the staging or the final layer."""
+    database_and_table = target.split(".")[-2:]
+    if "." not in target or not database_and_table[0].startswith((STAGING_LAYER, FINAL_LAYER)):
+        raise ValueError(
+            f"{target} is not in a database that starts with {STAGING_LAYER} or {FINAL_LAYER}"
+        )
+    return ".".join(database_and_table)
 
 
-def _summary(error: Exception) -> str:
+def error_summary(error: Exception) -> str:
     """An error's own message on one line, without the frame that Py4J puts around a JVM error."""
     cause = getattr(error, "java_exception", None)
     message = str(error) if cause is None else cause.getMessage()

@@ -5,27 +5,30 @@ from __future__ import annotations
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from arrearflow.audit.trail import AuditTrail
+from arrearflow.deadline import RUN_DEADLINE
 from arrearflow.layout import FINAL_COLUMNS
-from arrearflow.loads import maintenance
+from arrearflow.loads import maintenance, rollback
 from arrearflow.loads.copies import export_movements
+from arrearflow.loads.final_table import FinalTable
 from arrearflow.loads.gated import publish_verified_files
 from arrearflow.loads.landing_run import LandingRun
 from arrearflow.loads.publish import load_staged_files, publish
 from arrearflow.loads.quarantine import quarantine_records
-from arrearflow.loads.redelivery import ReplacingLoad
-from arrearflow.loads.resume import ResumableLoad
+from arrearflow.loads.redelivery import load_newest_deliveries
+from arrearflow.loads.resume import load_new_files
 from arrearflow.operators.standardise import standardise
 from arrearflow.plans.catalog import all_plans
 from arrearflow.plans.workspace import discarding_workspaces
+from arrearflow.reports.reconciliation import reconcile
 from arrearflow.session import START_SETTINGS
-from arrearflow.sinks.tables import overwrite_table
+from arrearflow.sinks.tables import replace_table
 from arrearflow.sources.folder import LandingFolder
 from arrearflow.sources.landing import Landing
 from arrearflow.streaming.jobs import JOBS, start_job
@@ -42,10 +45,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _land(spark: SparkSession, options: Namespace) -> None:
     """Load the record files and control files of a landing folder."""
-    audit = AuditTrail(spark, options.audit_table, options.process_name)
-    run = LandingRun(options.staging_table, options.totals_table, audit, options.record_cap)
-    by_route = run.run(options.folder).groupBy("route")
-    by_route.agg(F.count("*").alias("files"), F.sum("rows_appended").alias("rows_appended")).show()
+    run = LandingRun(
+        options.staging_table,
+        options.totals_table,
+        _audit(spark, options),
+        options.time_limit,
+        options.cancel_at_limit,
+        options.tagged,
+        options.attempts_table,
+    )
+    outcomes = run.retry(options.folder) if options.retry else run.run(options.folder)
+    outcomes.groupBy("route").agg(
+        F.count("*").alias("files"),
+        F.count("cause").alias("unreadable"),
+        F.sum("rows_appended").alias("rows_appended"),
+    ).show()
 
 
 def _load_staged(spark: SparkSession, options: Namespace) -> None:
@@ -56,33 +70,35 @@ def _load_staged(spark: SparkSession, options: Namespace) -> None:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish a table as text, by way of a staging table."""
-    audit = AuditTrail(spark, options.audit_table, options.process_name)
-    rows = spark.table(options.source_table)
+    rows, audit = spark.table(options.source_table), _audit(spark, options)
     publish(rows, options.staging_table, audit, options.pipe_folder, options.statement)
 
 
 def _standardise(spark: SparkSession, options: Namespace) -> None:
     """Write a table with field rules applied, as a JSON file lists them per column."""
     rules = json.loads(Path(options.rules_file).read_text(encoding="utf-8"))
-    overwrite_table(standardise(spark.table(options.source_table), rules), options.target_table)
+    replace_table(standardise(spark.table(options.source_table), rules), options.target_table)
+
+
+def _adopt(spark: SparkSession, options: Namespace) -> None:
+    """Convert a plain final table to the shape that all loads share."""
+    FinalTable.adopt(spark, options.final_table)
 
 
 def _resume(spark: SparkSession, options: Namespace) -> None:
-    """Load the record files of a folder that earlier attempts have not finished."""
-    load = ResumableLoad(options.final_table, options.progress_table)
-    load.run(_landed(spark, options), datetime.now())
+    """Load the record files of a folder that no earlier load has finished."""
+    load_new_files(_landed(spark, options), _final(spark, options), datetime.now())
 
 
 def _replace(spark: SparkSession, options: Namespace) -> None:
     """Load the record files of a folder in place of earlier deliveries of their names."""
-    load = ReplacingLoad(options.final_table, options.deliveries_table)
-    load.run(_landed(spark, options), datetime.now())
+    load_newest_deliveries(_landed(spark, options), _final(spark, options), datetime.now())
 
 
 def _gate(spark: SparkSession, options: Namespace) -> None:
     """Load only the record files of a folder that agree with their control file."""
-    landing = _landed(spark, options)
-    publish_verified_files(landing, options.final_table, options.held_table, datetime.now())
+    table = _final(spark, options)
+    publish_verified_files(_landed(spark, options), table, options.held_table, datetime.now())
 
 
 def _quarantine(spark: SparkSession, options: Namespace) -> None:
@@ -94,21 +110,34 @@ def _quarantine(spark: SparkSession, options: Namespace) -> None:
 def _upsert(spark: SparkSession, options: Namespace) -> None:
     """Merge the records of a landing folder into a final table by key."""
     landing = _landed(spark, options)
-    merged = maintenance.upsert_records(landing, options.final_table, datetime.now())
+    merged = maintenance.upsert_records(landing, _final(spark, options), datetime.now())
     merged.groupBy("action").count().show()
 
 
 def _reload(spark: SparkSession, options: Namespace) -> None:
     """Replace the cut-off months that a landing folder has records for."""
-    maintenance.reload_cutoffs(_landed(spark, options), options.final_table, datetime.now())
+    maintenance.reload_cutoffs(_landed(spark, options), _final(spark, options), datetime.now())
 
 
 def _deduplicate(spark: SparkSession, options: Namespace) -> None:
     """Keep one copy of each row that was loaded into a final table more than once."""
-    kept = maintenance.deduplicate(spark, options.final_table)
+    kept = maintenance.deduplicate(_final(spark, options))
     kept.agg(F.count("*").alias("kept"), F.sum(F.col("copies") - 1).alias("removed")).show()
 
 
+def _roll_back(spark: SparkSession, options: Namespace) -> None:
+    """Move the loads of a range of load times to a table of withdrawn rows, or back from it."""
+    move = rollback.restore if options.restore else rollback.roll_back
+    table, audit = _final(spark, options), _audit(spark, options)
+    move(table, options.withdrawn_table, options.since, options.before, audit)
+
+
+def _reconcile(spark: SparkSession, options: Namespace) -> None:
+    """Compare a final table with the record files of a folder, and store the keys that differ."""
+    movements = spark.table(options.final_table)
+    reconcile(_landed(spark, options), movements, options.differences_table).show()
+
+
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Export a final table as pipe-delimited files, one folder per cut-off."""
     export_movements(spark.table(options.final_table), options.folder)
@@ -138,7 +167,26 @@ def _plan(spark: SparkSession, options: Namespace) -> None:
 
 
 def _landed(spark: SparkSession, options: Namespace) -> Landing:
-    return LandingFolder.open(spark, options.folder).as_tables()
+    return LandingFolder.open(spark, options.folder, options.tagged).as_tables()
+
+
+def _final(spark: SparkSession, options: Namespace) -> FinalTable:
+    return FinalTable.open(spark, options.final_table)
+
+
+def _audit(spark: SparkSession, options: Namespace) -> AuditTrail:
+    error_types = spark.table(options.error_types) if options.error_types else None
+    return AuditTrail(
+        spark,
+        options.audit_table,
+        options.process_name,
+        error_types=error_types,
+        store_assigns_ids=options.store_assigns_ids,
+    )
+
+
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
 
 
 def _parser() -> ArgumentParser:
@@ -152,8 +200,21 @@ def _parser() -> ArgumentParser:
             added.add_argument(operand)
         return added
 
-    land = add("land", _land, "folder", "staging_table", "totals_table")
-    land.add_argument("--record-cap", type=int, help="load only the first records of each file")
+    def add_load(name: str, command: Command, *tables: str) -> ArgumentParser:
+        added = add(name, command, "folder", *tables)
+        added.add_argument("--tagged", action="store_true", help="names start with <file_id>@")
+        return added
+
+    land = add_load("land", _land, "staging_table", "totals_table")
+    land.add_argument(
+        "--time-limit", type=_hours, default=RUN_DEADLINE, help="hours until a run is overdue"
+    )
+    land.add_argument("--cancel-at-limit", action="store_true", help="also stop the run then")
+    land.add_argument("--attempts-table", help="where to keep the fate of every file")
+    land.add_argument("--retry", action="store_true", help="load only the files that failed before")
+
+    undo = add("roll-back", _roll_back, "final_table", "withdrawn_table", "since", "before")
+    undo.add_argument("--restore", action="store_true", help="put the withdrawn loads back")
 
     staged = add("load-staged", _load_staged, "path", "database", "table")
     staged.add_argument(
@@ -164,17 +225,23 @@ def _parser() -> ArgumentParser:
     publishing.add_argument("--pipe-folder", help="stage through pipe-delimited files here")
     publishing.add_argument("--statement", help="SQL to run in place of the plain append")
 
-    for audited in (land, publishing):
+    for audited in (land, publishing, undo):
         audited.add_argument("--audit-table", help="where to audit; without it nothing is audited")
         audited.add_argument("--process-name", default=AuditTrail.process_name)
+        audited.add_argument("--error-types", help="the table of error codes and their labels")
+        audited.add_argument(
+            "--store-assigns-ids", action="store_true", help="the audit table fills its own id"
+        )
 
     add("standardise", _standardise, "source_table", "rules_file", "target_table")
-    add("resume", _resume, "folder", "final_table", "progress_table")
-    add("replace", _replace, "folder", "final_table", "deliveries_table")
-    add("gate", _gate, "folder", "final_table", "held_table")
-    add("quarantine", _quarantine, "folder", "offices_table", "accepted_table", "quarantine_table")
-    add("upsert", _upsert, "folder", "final_table")
-    add("reload", _reload, "folder", "final_table")
+    add("adopt", _adopt, "final_table")
+    add_load("resume", _resume, "final_table")
+    add_load("replace", _replace, "final_table")
+    add_load("gate", _gate, "final_table", "held_table")
+    add_load("quarantine", _quarantine, "offices_table", "accepted_table", "quarantine_table")
+    add_load("upsert", _upsert, "final_table")
+    add_load("reload", _reload, "final_table")
+    add_load("reconcile", _reconcile, "final_table", "differences_table")
     add("deduplicate", _deduplicate, "final_table")
     add("export", _export, "final_table", "folder")
 
@@ -183,7 +250,9 @@ def _parser() -> ArgumentParser:
     for operand in ("data_dir", "table", "checkpoint_folder"):
         stream.add_argument(operand)
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '5 minutes'")
-    stream.add_argument("--compact-every", type=int, help="compact after every so many batches")
+    stream.add_argument(
+        "--compact-every", type=int, default=LiveTable.compact_every, help="batches; 0 for never"
+    )
     add("compact", _compact, "table", "checkpoint_folder")
 
     plan = add("plan", _plan)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -22,32 +23,38 @@ class DeadlineReached(TimeoutError):
 
 
 @contextmanager
-def deadline(spark: SparkSession, limit: timedelta) -> Iterator[None]:
-    """Once `limit` has passed, cancel the block's Spark jobs and raise `DeadlineReached`.
+def deadline(
+    spark: SparkSession, limit: timedelta, on_reached: Callable[[], None], cancel: bool = False
+) -> Iterator[None]:
+    """Call `on_reached`, from another thread, if the block is still running after `limit`.
 
-    Jobs that other threads run in the same application are left alone.
+    The block goes on. Only with `cancel` are its Spark jobs cancelled and `DeadlineReached` raised;
+    jobs that other threads run in the same application are left alone.
     """
     context, tag = spark.sparkContext, _TAG_PREFIX + uuid.uuid4().hex
-    finished, expired = threading.Event(), threading.Event()
+    finished = threading.Event()
 
-    def watch() -> None:
-        wait = limit.total_seconds()
-        while not finished.wait(wait):
-            expired.set()
-            context.cancelJobsWithTag(tag)
-            wait = _SECONDS_BETWEEN_CANCELS
+    def watch() -> bool:
+        if finished.wait(limit.total_seconds()):
+            return False
+        try:
+            on_reached()
+        finally:
+            while cancel and not finished.is_set():
+                context.cancelJobsWithTag(tag)
+                finished.wait(_SECONDS_BETWEEN_CANCELS)
+        return True
 
-    watcher = threading.Thread(target=watch, daemon=True)
-    context.addJobTag(tag)
-    watcher.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        watcher.join()
-        context.removeJobTag(tag)
-        if expired.is_set():
-            raise DeadlineReached(f"stopped at the time limit of {limit}")
+    with ThreadPoolExecutor(1) as watcher:
+        context.addJobTag(tag)
+        reached = watcher.submit(watch)
+        try:
+            yield
+        finally:
+            finished.set()
+            context.removeJobTag(tag)
+            if reached.result() and cancel:
+                raise DeadlineReached(f"stopped at the time limit of {limit}")
 
 
 @contextmanager

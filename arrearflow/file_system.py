@@ -1,15 +1,20 @@
-"""The few file operations that PySpark has no API for, done through the session's Hadoop client."""
+"""The few file operations that PySpark has no API for: by Hadoop's client, or Arrow's in a task."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from urllib.parse import quote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+from pyspark.sql import SparkSession
 
 from arrearflow.session import new_folder
 
+FILES_PER_PAGE = 100_000
+
 
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
@@ -38,25 +43,62 @@ def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
-def scanned_names(scan: DataFrame) -> list[str]:
-    """The names, as they stand in URIs, of the files that Spark has listed for a scan."""
-    # `DataFrame.inputFiles` would cross into the JVM twice for every file.
-    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    uris = strings.join(" ", scan._jdf.inputFiles())
-    return [uri.rpartition("/")[2] for uri in uris.split(" ") if uri]
+def file_pages(spark: SparkSession, folder: str) -> Iterator[pa.Table]:
+    """The files of a folder, hidden and empty ones too, in one or more pages of bounded size.
 
+    A file has its `stored_name` as it stands in a URI, its `length` and the time `written_at`.
+    """
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        raise FileNotFoundError(folder)
+    commons = spark._jvm.org.apache.commons.collections4
+    statuses = commons.IteratorUtils.getIterator(file_system.listStatus(path))
+    entries = commons.IteratorUtils.toList(statuses)
+
+    def column(page, *getters: str) -> pa.Array:
+        """One property of a whole page. Asking file by file would cross into the JVM for each."""
+        for getter in getters:
+            get = commons.TransformerUtils.invokerTransformer(getter)
+            page = commons.CollectionUtils.collect(page, get)
+        joined = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", page)
+        return pc.split_pattern(pa.array([joined] if joined else [], pa.string()), " ").flatten()
+
+    for start in range(0, max(entries.size(), 1), FILES_PER_PAGE):
+        page = entries.subList(start, min(start + FILES_PER_PAGE, entries.size()))
+        milliseconds = column(page, "getModificationTime").cast(pa.int64())
+        columns = {
+            "stored_name": pc.replace_substring_regex(column(page, "getPath", "toUri"), ".*/", ""),
+            "length": column(page, "getLen").cast(pa.int64()),
+            "written_at": milliseconds.cast(pa.timestamp("ms", "UTC")),
+        }
+        yield pa.table(columns).filter(column(page, "isFile").cast(pa.bool_()))
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and its whole path, so that it means the same in a task."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
 
-def create_empty_file(spark: SparkSession, location: str) -> None:
-    """Create a file without content, unless one exists."""
+
+def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a location as Spark writes it."""
+    scheme = urlsplit(location).scheme
+    if scheme in ("", "file"):
+        path = "/" + location.removeprefix("file:").lstrip("/") if scheme else location
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder, unless one exists."""
     file_system, path = _resolve(spark, location)
-    file_system.createNewFile(path)
+    file_system.mkdirs(path)
 
 
-def modified_at(spark: SparkSession, location: str) -> datetime:
-    """When a file was last written."""
+def create_empty_file(spark: SparkSession, location: str) -> None:
+    """Create a file without content, unless one exists."""
     file_system, path = _resolve(spark, location)
-    milliseconds = file_system.getFileStatus(path).getModificationTime()
-    return datetime.fromtimestamp(milliseconds / 1000, UTC)
+    file_system.createNewFile(path)
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -14,6 +14,11 @@ from arrearflow.functions.text import matches, without
 TOTAL_LINE_NO = 4
 TOTAL_LABEL = "REG. ESC EN ARCH   :"
 
+_QUOTED_VALUE = r'"(?:[^"\\]++|\\.)*+"'
+
+# Spark's CSV parser fails on a line with more values than this.
+_MOST_PARSED_VALUES = 20_480
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
@@ -42,13 +47,17 @@ def declared_total(line: Column) -> Column:
 
 def split_values(line: Column, columns: Sequence[str], delimiter: str) -> Column:
     """A delimited line as a struct of texts, by position; extra values are dropped."""
-    schema = ", ".join(f"`{name}` string" for name in columns)
-    return F.from_csv(line, schema, {"sep": delimiter})
+    schema = ", ".join("`" + name.replace("`", "``") + "` string" for name in columns)
+    separator = re.escape(delimiter)
+    value = rf"(?>{_QUOTED_VALUE}(?:{separator}|\z)|.*?(?:{separator}|\z))"
+    wanted_part = F.regexp_extract(line, rf"(?s)\A{value}{{{len(columns)}}}", 0)
+    parsed = F.when(F.octet_length(line) < _MOST_PARSED_VALUES, line).otherwise(wanted_part)
+    return F.from_csv(parsed, schema, {"sep": delimiter})
 
 
 def value_count(line: Column, delimiter: str) -> Column:
     """The number of values on a delimited line. A delimiter inside quotes does not split."""
     separator = re.escape(delimiter)
-    quoted_value = rf'(?s)(?<=\A|{separator})"(?:[^"\\]++|\\.)*+"(?={separator}|\z)'
+    quoted_value = rf"(?s)(?<=\A|{separator}){_QUOTED_VALUE}(?={separator}|\z)"
     bare = F.when(line.contains('"'), F.regexp_replace(line, quoted_value, "")).otherwise(line)
     return F.regexp_count(bare, F.lit(separator)) + 1

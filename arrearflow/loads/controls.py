@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrearflow.audit.ledger import file_steps
 from arrearflow.audit.trail import EXPORT_ERROR, PROCESSING_ERROR, AuditTrail
 from arrearflow.functions.dates import load_time_text
 from arrearflow.functions.file_names import CONTROL_FILE, is_control_file
@@ -26,21 +27,29 @@ def load_control_files(
     A file that is too short to have a total gets an empty one. A file that cannot be read, or is
     not UTF-8 text up to its total, gets an audit entry instead of a row.
 
-    Returns the `file_id` of each file that was loaded.
+    Returns each control file with its `rows_appended`, and the `cause` if it could not be read.
     """
-    with audit.table_step(totals_table, EXPORT_ERROR):
-        totals = over_readable_files(_read_totals, folder, CONTROL_FILE, audit, PROCESSING_ERROR)
-        loaded, garbled = totals.where("is_text"), totals.where(~F.col("is_text"))
-        if not garbled.isEmpty():
-            audit_unreadable(garbled, audit, PROCESSING_ERROR)
-        rows = loaded.select(
-            "file_name",
-            "registros",
-            *[F.lit("").alias(f"reserva_{number}") for number in (1, 2, 3)],
-            *[load_time_text(load_time).alias(name) for name in ("fecha_carga", "fecha_proceso")],
+    with audit.on_failure(totals_table, EXPORT_ERROR):
+        totals, left_out = over_readable_files(_read_totals, folder, CONTROL_FILE)
+        cause = F.coalesce("cause", F.when(~F.col("is_text"), "not UTF-8 text"))
+        outcomes = checkpoint(
+            folder.files()
+            .where(is_control_file(F.col("file_name")))
+            .join(totals, "file_id", "left")
+            .join(left_out, "file_id", "left")
+            .withColumns({"cause": cause, "rows_appended": cause.isNull().cast("bigint")})
         )
+    audit_unreadable(outcomes, audit, PROCESSING_ERROR)
+    loaded = outcomes.where("cause IS NULL")
+    rows = loaded.select(
+        "file_name",
+        F.coalesce("registros", F.lit("")).alias("registros"),
+        *[F.lit("").alias(f"reserva_{number}") for number in (1, 2, 3)],
+        *[load_time_text(load_time).alias(name) for name in ("fecha_carga", "fecha_proceso")],
+    )
+    with file_steps(loaded, totals_table, audit, error_code=EXPORT_ERROR):
         append_by_position(rows, totals_table)
-    return loaded.select("file_id")
+    return outcomes.drop("registros", "is_text")
 
 
 def _read_totals(folder: LandingFolder) -> DataFrame:
@@ -49,9 +58,8 @@ def _read_totals(folder: LandingFolder) -> DataFrame:
     lines = folder.lines(CONTROL_FILE)
     heads = top_per_group(lines, ["file_id"], position, TOTAL_LINE_NO, "line_no")
     total = F.when(F.col("line_no") == TOTAL_LINE_NO, total_text(F.col("line")))
-    found = heads.groupBy("file_id").agg(
-        F.max(total).alias("registros"), F.every(F.is_valid_utf8("line")).alias("is_text")
+    return checkpoint(
+        heads.groupBy("file_id").agg(
+            F.max(total).alias("registros"), F.every(F.is_valid_utf8("line")).alias("is_text")
+        )
     )
-    files = folder.files().where(is_control_file(F.col("file_name")))
-    totals = files.join(found, "file_id", "left").fillna({"registros": "", "is_text": True})
-    return checkpoint(totals)

@@ -6,8 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from arrearflow.layout import CUTOFF_COLUMNS
-from arrearflow.loads.movements import append_movements, movement_rows
+from arrearflow.loads.final_table import FinalTable
+from arrearflow.loads.movements import landed_movements
 from arrearflow.reports.controls import MATCH, check_record_files
 from arrearflow.session import checkpoint
 from arrearflow.sinks.tables import overwrite_table
@@ -15,7 +15,7 @@ from arrearflow.sources.landing import Landing
 
 
 def publish_verified_files(
-    landing: Landing, final_table: str, held_table: str, load_time: datetime
+    landing: Landing, table: FinalTable, held_table: str, load_time: datetime
 ) -> None:
     """Append the record files whose count is the declared one, and list the others as held.
 
@@ -26,6 +26,5 @@ def publish_verified_files(
     passed = F.col("status") == MATCH
     overwrite_table(verdicts.where(~passed).withColumnRenamed("status", "reason"), held_table)
     verified = landing.restricted_to(verdicts.where(passed))
-    records = verified.kept_records("control_file_id", *CUTOFF_COLUMNS)
-    rows = movement_rows(records, load_time, keep=["file_id", "line_no", "control_file_id"])
-    append_movements(rows, final_table)
+    table.append(landed_movements(verified, load_time, "control_file_id"))
+    table.note(verified.files)

@@ -8,13 +8,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrearflow.audit.trail import INGEST_ERROR, PROCESSING_ERROR, AuditTrail
-from arrearflow.deadline import RUN_DEADLINE, DeadlineReached, deadline
-from arrearflow.functions.file_names import CONTROL, RECORDS, route
+from arrearflow.audit.trail import INGEST_ERROR, PROCESSING_ERROR, AuditTrail, error_summary
+from arrearflow.deadline import RUN_DEADLINE, deadline
+from arrearflow.functions.dates import wall_clock
+from arrearflow.functions.file_names import CONTROL, IGNORED, RECORDS, route
 from arrearflow.loads.controls import load_control_files
 from arrearflow.loads.records import load_record_files
-from arrearflow.session import checkpoint
-from arrearflow.sources.faults import JOB_ERRORS
+from arrearflow.operators.ranking import keep_last
+from arrearflow.sinks.tables import append_by_name
+from arrearflow.sources.faults import JOB_ERRORS, MOST_FAULTY_FILES
 from arrearflow.sources.folder import LandingFolder
 
 _LISTING_STEP = "list the landing folder"
@@ -24,56 +26,79 @@ _LISTING_STEP = "list the landing folder"
 class LandingRun:
     """Loads record files through `staging_table`, and control files into `totals_table`.
 
-    Loads append, so a folder that is run twice is loaded twice. `ResumableLoad` is the variant
-    that remembers its files.
+    Loads append, so a folder that is run twice is loaded twice; `load_new_files` is the way to
+    finish a run that stopped. A run that reaches `time_limit` is audited at that moment and goes
+    on, unless `cancel_at_limit` is set. `tagged` tells that stored names may carry tags.
+    `attempts_table` keeps the fate of every file, which `retry` needs.
     """
 
     staging_table: str
     totals_table: str
     audit: AuditTrail
-    record_cap: int | None = None
     time_limit: timedelta = RUN_DEADLINE
+    cancel_at_limit: bool = False
+    tagged: bool = False
+    attempts_table: str | None = None
 
     def run(self, path: str, load_time: datetime | None = None) -> DataFrame:
-        """Load a landing folder, and report each file's `route` and `rows_appended`.
+        """`load` the folder at `path`. One that cannot be listed is audited and raised."""
+        return self.load(self._open(path), load_time)
+
+    def retry(self, path: str, load_time: datetime | None = None) -> DataFrame:
+        """Load only those files of the folder that could not be read when they were last tried."""
+        if self.attempts_table is None:
+            raise ValueError("a retry needs the table of earlier attempts")
+        folder, attempts = self._open(path), self.audit.spark.table(self.attempts_table)
+        failed = keep_last(attempts, ["stored_name"], ["tried_at"]).where("cause IS NOT NULL")
+        due = folder.listing.join(failed, "stored_name", "left_semi").select("file_id").distinct()
+        file_ids = [file_id for (file_id,) in due.take(MOST_FAULTY_FILES + 1)]
+        if len(file_ids) > MOST_FAULTY_FILES:
+            raise ValueError("too many files to retry; load them as a folder of their own")
+        return self._load_routes(folder.only(file_ids), load_time)
+
+    def load(self, folder: LandingFolder, load_time: datetime | None = None) -> DataFrame:
+        """Report each file's `route`, its `rows_appended`, and the `cause` if it was unreadable.
 
         An unreadable file is audited and passed over, and so is a folder without usable files.
-        A missing folder, a failed table step and the time limit are audited and raised.
+        A failed table step is audited and raised.
         """
-        folder = self._open(path)
-        files = checkpoint(folder.files().withColumn("route", route(F.col("file_name"))))
-        routes = {row.route for row in files.select("route").distinct().collect()}
-        if not routes & {RECORDS, CONTROL}:
-            self.audit.early_failure(_LISTING_STEP, INGEST_ERROR, f"no usable file in {path}")
-            return files.withColumn("rows_appended", F.lit(0).cast("bigint"))
-        try:
-            with deadline(self.audit.spark, self.time_limit):
-                appended = self._load(folder, routes, load_time or self.audit.started_at)
-        except DeadlineReached as error:
-            self.audit.early_failure("wait for the loads", PROCESSING_ERROR, str(error))
-            raise
-        counts = appended.groupBy("file_id").agg(F.count("*").alias("rows_appended"))
-        # The counts come from the staging table, which the next run overwrites.
-        return checkpoint(files.join(counts, "file_id", "left").fillna({"rows_appended": 0}))
+        if folder.listing.where(route(F.col("file_name")) != IGNORED).isEmpty():
+            text = f"no usable file in {folder.path}"
+            self.audit.early_failure(_LISTING_STEP, INGEST_ERROR, text)
+        return self._load_routes(folder, load_time)
 
     def _open(self, path: str) -> LandingFolder:
         try:
-            return LandingFolder.open(self.audit.spark, path)
-        except JOB_ERRORS:
-            self.audit.early_failure(_LISTING_STEP, INGEST_ERROR, f"cannot list {path}")
+            return LandingFolder.open(self.audit.spark, path, self.tagged)
+        except (*JOB_ERRORS, FileNotFoundError, ValueError) as error:
+            text = f"{type(error).__name__}: {error_summary(error)}"
+            self.audit.early_failure(_LISTING_STEP, INGEST_ERROR, text)
             raise
 
-    def _load(self, folder: LandingFolder, routes: set[str], load_time: datetime) -> DataFrame:
-        """The `file_id` of every row appended. Control files are loaded even if records fail."""
-        appended = self.audit.spark.range(0).toDF("file_id")
-        try:
-            if RECORDS in routes:
-                staged = load_record_files(
-                    folder, self.staging_table, self.audit, load_time, self.record_cap
-                )
-                appended = staged.select("file_id")
-        finally:
-            if CONTROL in routes:
-                totals = load_control_files(folder, self.totals_table, self.audit, load_time)
-                appended = appended.union(totals)
-        return appended
+    def _load_routes(self, folder: LandingFolder, load_time: datetime | None) -> DataFrame:
+        """Control files are loaded even if the record load fails."""
+        load_time, file_route = load_time or self.audit.started_at, route(F.col("file_name"))
+        routes = {name for (name,) in folder.listing.select(file_route).distinct().collect()}
+        untried = {"rows_appended": F.lit(0).cast("bigint"), "cause": F.lit(None).cast("string")}
+        outcomes = folder.files().where(file_route == IGNORED).withColumns(untried)
+        with deadline(self.audit.spark, self.time_limit, self._audit_overdue, self.cancel_at_limit):
+            try:
+                if RECORDS in routes:
+                    loaded = load_record_files(folder, self.staging_table, self.audit, load_time)
+                    outcomes = outcomes.unionByName(self._noted(loaded, folder))
+            finally:
+                if CONTROL in routes:
+                    loaded = load_control_files(folder, self.totals_table, self.audit, load_time)
+                    outcomes = outcomes.unionByName(self._noted(loaded, folder))
+        return outcomes.select("file_id", "file_name", file_route.alias("route"), *untried)
+
+    def _noted(self, tried: DataFrame, folder: LandingFolder) -> DataFrame:
+        if self.attempts_table:
+            stored = folder.listing.select("file_id", "stored_name").join(tried, "file_id")
+            tried_at = wall_clock(datetime.now())
+            append_by_name(stored.withColumn("tried_at", tried_at), self.attempts_table)
+        return tried
+
+    def _audit_overdue(self) -> None:
+        text = f"still running at the time limit of {self.time_limit}"
+        self.audit.early_failure("wait for the loads", PROCESSING_ERROR, text)

@@ -5,89 +5,78 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrearflow.functions.dates import load_time_text
 from arrearflow.layout import CUTOFF_COLUMNS, LOAD_TIME_COLUMNS, MOVEMENT
+from arrearflow.loads.final_table import FinalTable, months_of
 from arrearflow.loads.movements import (
     CUTOFF_PARTITION,
-    clustered_by_cutoff,
+    landed_movements,
     movement_rows,
     with_cutoff_partition,
 )
 from arrearflow.operators.joins import join_lookup
 from arrearflow.operators.ranking import keep_first, keep_last
 from arrearflow.session import checkpoint
-from arrearflow.sinks.tables import ensure_table, overwrite_partitions, swap_contents
 from arrearflow.sources.landing import ARRIVAL_ORDER, Landing
 
 # Rows that agree in these columns are the same record, loaded more than once.
 COPY_KEY = (*MOVEMENT.names, *CUTOFF_COLUMNS)
 
-_KEY = "_key"
+_KEY, _KEY_DIGEST = "_key", "_key_digest"
+_ORIGIN = ["file_name", "file_id", "line_no"]
 
 
-def reload_cutoffs(landing: Landing, final_table: str, load_time: datetime) -> None:
-    """Replace each month that has landed records in a final table that is stored by cut-off.
-
-    The other months are neither read nor written.
-    """
-    records = clustered_by_cutoff(landing.kept_records(*CUTOFF_COLUMNS))
-    rows = movement_rows(records, load_time, keep=[CUTOFF_PARTITION])
-    ensure_table(rows, final_table, CUTOFF_PARTITION)
-    overwrite_partitions(rows, final_table)
+def reload_cutoffs(landing: Landing, table: FinalTable, load_time: datetime) -> None:
+    """Replace each month that has landed records. The other months are neither read nor written."""
+    table.rewrite(landed_movements(landing, load_time))
+    table.note(landing.record_files())
 
 
-def deduplicate(spark: SparkSession, final_table: str) -> DataFrame:
+def deduplicate(table: FinalTable) -> DataFrame:
     """Keep only the earliest loaded of each set of copies in the final table.
 
     Returns the rows that stay, with how many `copies` each had and from how many `loads`.
     """
-    survivors = keep_first(
-        spark.table(final_table),
-        COPY_KEY,
-        ["fec_carga"],
-        F.count("*").alias("copies"),
-        F.count_distinct("fec_carga").alias("loads"),
-    )
-    return swap_contents(survivors, final_table)
+    tallies = F.count("*").alias("copies"), F.count_distinct("fec_carga").alias("loads")
+    return table.rewrite(keep_first(table.rows(), COPY_KEY, ["fec_carga"], *tallies))
 
 
-def upsert_records(landing: Landing, final_table: str, load_time: datetime) -> DataFrame:
+def upsert_records(landing: Landing, table: FinalTable, load_time: datetime) -> DataFrame:
     """Merge the newest landed record of each published key into the final table.
 
-    Rows of a known key take its capture details and the load time; a new key is inserted. In a
-    table that is stored by cut-off, only the months that change are rewritten. The table is
-    switched over once its new rows are complete, so a merge that stops can simply be run again.
+    Rows of a known key take its capture details and the load time; a new key is inserted. The
+    table's keys are scanned against the batch's, and only the months that change are rewritten.
+    A month is switched over once its new rows are complete, so a merge that stops can be run again.
 
-    Returns the rows written, each with its `action`: updated, inserted or unchanged.
+    Returns every row of the table, each with its `action`: updated, inserted or unchanged.
     """
-    stored = landing.lines.sparkSession.table(final_table)
-    stored = stored.withColumn(_KEY, F.struct(*MOVEMENT.key_names))
-    landed = checkpoint(_newest_per_key(landing, stored))
-    new = movement_rows(landed.where(~F.col("is_known")), load_time)
-    details = landed.where("is_known").select(
-        _published(MOVEMENT.key_names).alias(_KEY),
-        _published(MOVEMENT.detail_names).alias("landed"),
-    )
-    if CUTOFF_PARTITION in stored.columns:
-        new = with_cutoff_partition(new)
-        stored = _months_reached(stored, details, new)
-
+    landed = checkpoint(_newest_per_key(landing))
+    known = checkpoint(_stored_keys_among(table, landed))
+    new = movement_rows(landed.join(known, _KEY, "left_anti"), load_time, _ORIGIN)
+    inserted = with_cutoff_partition(new).withColumn("action", F.lit("inserted"))
+    months = months_of(known.select(CUTOFF_PARTITION).union(inserted.select(CUTOFF_PARTITION)))
+
+    details = landed.select(_KEY, _published(MOVEMENT.detail_names).alias("landed"))
+    details = checkpoint(details.join(known, _KEY, "left_semi"))
     is_updated = F.col("landed").isNotNull()
     updates = {
         **{name: F.col("landed")[name] for name in MOVEMENT.detail_names},
         **dict.fromkeys(LOAD_TIME_COLUMNS, load_time_text(load_time)),
     }
-    existing = join_lookup(stored, details, _KEY, "left").withColumns(
+    existing = join_lookup(_keyed(table.rows(months)), details, _KEY, "left").withColumns(
         {
             **{name: F.when(is_updated, to).otherwise(F.col(name)) for name, to in updates.items()},
             "action": F.when(is_updated, "updated").otherwise("unchanged"),
         }
     )
-    inserted = new.withColumn("action", F.lit("inserted"))
-    return swap_contents(existing.drop(_KEY, "landed").unionByName(inserted), final_table)
+    merged = existing.drop(_KEY, "landed").unionByName(inserted, allowMissingColumns=True)
+    rewritten = table.rewrite(merged)
+    table.note(landing.record_files())
+    untouched = table.rows().where(~F.col(CUTOFF_PARTITION).isin(months))
+    return rewritten.unionByName(untouched.withColumn("action", F.lit("unchanged")))
 
 
 def _published(names: Sequence[str]) -> Column:
@@ -95,26 +84,28 @@ def _published(names: Sequence[str]) -> Column:
     return F.struct(*[MOVEMENT.value(name).alias(name) for name in names])
 
 
-def _newest_per_key(landing: Landing, stored: DataFrame) -> DataFrame:
-    """Across all files, the newest `record` of each published key, and whether it `is_known`.
+def _keyed(movements: DataFrame) -> DataFrame:
+    return movements.withColumn(_KEY, F.struct(*MOVEMENT.key_names))
 
-    The stored keys ride along through the same aggregation, which saves a join.
-    """
-    order = [*ARRIVAL_ORDER, "line_no"]
-    records = landing.records("arrived_at", *CUTOFF_COLUMNS).select(
+
+def _newest_per_key(landing: Landing) -> DataFrame:
+    """Across all files, the newest `record` of each published key."""
+    records = landing.records("file_name", "arrived_at", *CUTOFF_COLUMNS).select(
         _published(MOVEMENT.key_names).alias(_KEY),
-        *order,
+        *_ORIGIN,
+        "arrived_at",
         *CUTOFF_COLUMNS,
         MOVEMENT.content().alias("record"),
     )
-    with_stored = records.unionByName(stored.select(_KEY), allowMissingColumns=True)
-    newest = keep_last(with_stored, [_KEY], order, F.some(F.isnull("record")).alias("is_known"))
-    return newest.where(F.isnotnull("record")).select(*CUTOFF_COLUMNS, "record", "is_known")
+    return keep_last(records, [_KEY], [*ARRIVAL_ORDER, "line_no"])
 
 
-def _months_reached(stored: DataFrame, details: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored months that get an update or a new row. Collects one row per month."""
-    month = F.col(CUTOFF_PARTITION)
-    updated = join_lookup(stored.select(_KEY, month), details.select(_KEY), _KEY, "left_semi")
-    months = updated.select(month).union(new.select(month)).distinct()
-    return stored.where(month.isin([row[0] for row in months.collect()]))
+def _stored_keys_among(table: FinalTable, landed: DataFrame) -> DataFrame:
+    """The stored keys, with their months, that have the digest of a landed key.
+
+    Digests are so small that even a sizeable batch is sent to the scan, and the table stays put.
+    """
+    digest = F.xxhash64(_KEY).alias(_KEY_DIGEST)
+    stored = _keyed(table.rows()).select(_KEY, CUTOFF_PARTITION, digest)
+    matching = join_lookup(stored, landed.select(digest), _KEY_DIGEST, "left_semi")
+    return matching.drop(_KEY_DIGEST).distinct()

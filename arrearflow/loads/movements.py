@@ -1,8 +1,4 @@
-"""The rows of the final table, and the two ways in which it can be stored.
-
-A plain final table has the 24 published columns. One that is stored by cut-off has a 25th,
-`cutoff`, as its partition, which lets jobs rewrite a month without touching the others.
-"""
+"""The rows of the final table, and the partition by which a month can be rewritten on its own."""
 
 from __future__ import annotations
 
@@ -22,7 +18,7 @@ from arrearflow.layout import (
     MOVEMENT,
     OWNER_OFFICE,
 )
-from arrearflow.sinks.tables import append_by_position, ensure_table, overwrite_table
+from arrearflow.sources.landing import Landing
 
 CUTOFF_PARTITION = "cutoff"
 
@@ -44,6 +40,12 @@ def movement_rows(records: DataFrame, load_time: datetime, keep: Sequence[str] =
     return fields.withColumns(derived).select(*FINAL_COLUMNS, *keep)
 
 
+def landed_movements(landing: Landing, load_time: datetime, *file_columns: str) -> DataFrame:
+    """The published form of the last record of each file and key, with its origin."""
+    records = landing.kept_records("file_name", *file_columns, *CUTOFF_COLUMNS)
+    return movement_rows(records, load_time, ["file_name", "file_id", "line_no", *file_columns])
+
+
 def with_cutoff_partition(rows: DataFrame) -> DataFrame:
     """Add `cutoff`, a folder name for the row's cut-off such as `2023-01`.
 
@@ -66,15 +68,3 @@ def with_cutoff_partition(rows: DataFrame) -> DataFrame:
 def clustered_by_cutoff(rows: DataFrame) -> DataFrame:
     """Rows ready to be written by cut-off: few files per month, and a large month in many tasks."""
     return with_cutoff_partition(rows).hint("rebalance", CUTOFF_PARTITION)
-
-
-def store_by_cutoff(movements: DataFrame, table: str) -> None:
-    """Write `movements` as a new final table that is stored by cut-off."""
-    overwrite_table(clustered_by_cutoff(movements), table, CUTOFF_PARTITION)
-
-
-def append_movements(movements: DataFrame, table: str) -> None:
-    """Append to a final table by position, whichever way it is stored. A new one is plain."""
-    ensure_table(movements, table)
-    by_cutoff = CUTOFF_PARTITION in movements.sparkSession.table(table).columns
-    append_by_position(clustered_by_cutoff(movements) if by_cutoff else movements, table)

@@ -14,7 +14,7 @@ from arrearflow.audit.entries import FINAL_LAYER, STAGING_LAYER
 from arrearflow.audit.trail import AuditTrail
 from arrearflow.operators.tables import as_published_text
 from arrearflow.sinks.pipe_files import read_pipe_files, write_pipe_files
-from arrearflow.sinks.tables import append_by_position, overwrite_table
+from arrearflow.sinks.tables import append_by_position, overwrite_table, replace_table
 from arrearflow.sources.delimited import PIPE, read_delimited
 
 
@@ -100,6 +100,7 @@ def load_staged_files(
     """Replace `database.table` with the pipe-delimited files at `path`, which each have a header.
 
     Values go into `columns` by position. Without `columns`, the first header names them.
+    If a file cannot be read, the table stays as it was.
     """
     rows = read_delimited(spark, path, PIPE, header=True, columns=columns, recursiveFileLookup=True)
-    overwrite_table(rows, f"{database}.{table}")
+    replace_table(rows, f"{database}.{table}")

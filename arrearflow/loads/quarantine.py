@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arrearflow.functions.dates import capture_date, is_clock_time, movement_date, period_start
 from arrearflow.functions.text import is_digits
 from arrearflow.layout import MOVEMENT, OWNER_OFFICE
-from arrearflow.operators.joins import join_lookup
+from arrearflow.operators.joins import KeyCounts, join_lookup
 from arrearflow.session import checkpoint
 from arrearflow.sinks.tables import overwrite_table
 from arrearflow.sources.landing import Landing
@@ -17,7 +17,11 @@ from arrearflow.sources.landing import Landing
 def checked_records(landing: Landing, offices: DataFrame) -> DataFrame:
     """Every record's line with `reasons`: its faults joined by commas, or empty if it has none."""
     field = MOVEMENT.field
-    records = landing.records().withColumn("office_code", F.concat(*map(field, OWNER_OFFICE)))
+    office_code = F.concat(*map(field, OWNER_OFFICE)).alias("office_code")
+    records = landing.records().select("*", office_code)
+    # The raw lines tell well enough which offices are large, without joining them to their files.
+    roughly = landing.lines.withColumnRenamed("line", "record").select(office_code)
+    sizes = KeyCounts.estimate(roughly, ["office_code"])
     catalog = offices.select("office_code", F.lit(True).alias("is_listed"))
     passes = {
         "length": F.length("record") == MOVEMENT.width,
@@ -30,7 +34,7 @@ def checked_records(landing: Landing, offices: DataFrame) -> DataFrame:
         "office": F.col("is_listed"),
     }
     faults = [F.when(passed, None).otherwise(reason) for reason, passed in passes.items()]
-    return join_lookup(records, catalog, "office_code", "left").select(
+    return join_lookup(records, catalog, "office_code", "left", sizes).select(
         "file_id", "line_no", "line", F.concat_ws(",", *faults).alias("reasons")
     )
 

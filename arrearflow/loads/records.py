@@ -7,45 +7,54 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrearflow.audit.ledger import file_steps
 from arrearflow.audit.trail import LOAD_ERROR, AuditTrail
-from arrearflow.functions.file_names import RECORD_FILE
+from arrearflow.functions.file_names import RECORD_FILE, is_record_file
 from arrearflow.layout import FINAL_COLUMNS, MOVEMENT, Layout
-from arrearflow.loads.movements import append_movements, movement_rows
+from arrearflow.loads.final_table import FinalTable, is_plain_table
+from arrearflow.loads.movements import movement_rows
 from arrearflow.loads.publish import final_table_of
-from arrearflow.loads.unreadable import over_readable_files
+from arrearflow.loads.unreadable import audit_unreadable, over_readable_files
+from arrearflow.operators.joins import KeyCounts, join_lookup
 from arrearflow.operators.records import last_per_key
-from arrearflow.sinks.tables import overwrite_table
+from arrearflow.session import checkpoint
+from arrearflow.sinks.tables import append_by_position, overwrite_table
 from arrearflow.sources.folder import LandingFolder
 from arrearflow.sources.landing import Landing
 
 
 def load_record_files(
-    folder: LandingFolder,
-    staging_table: str,
-    audit: AuditTrail,
-    load_time: datetime,
-    record_cap: int | None = None,
+    folder: LandingFolder, staging_table: str, audit: AuditTrail, load_time: datetime
 ) -> DataFrame:
     """Publish the last record of each file and key by way of the staging table.
 
-    All files go through one scan and one shuffle. The staging table gets the 24 published columns
-    and the `file_id` that each row came from; the final table gets the 24. `record_cap` is for
-    trial loads and limits every file to its first records.
+    All files are staged in one scan and one shuffle, as the 24 published columns and the `file_id`
+    that each row came from. Every file is audited by itself.
 
-    Returns the staging table.
+    Returns each record file with its `rows_appended`, and the `cause` if it could not be read.
     """
     final_table = final_table_of(staging_table)
 
-    def stage(readable: LandingFolder) -> None:
-        rows = movement_rows(readable.kept_records(record_cap), load_time, keep=["file_id"])
+    def stage(readable: LandingFolder) -> DataFrame:
+        rows = movement_rows(readable.kept_records(), load_time, keep=["file_id"])
         overwrite_table(rows, staging_table)
+        return audit.spark.table(staging_table)
 
-    with audit.table_step(staging_table):
-        over_readable_files(stage, folder, RECORD_FILE, audit, LOAD_ERROR)
-    staged = audit.spark.table(staging_table)
-    with audit.table_step(final_table):
-        append_movements(staged.select(*FINAL_COLUMNS), final_table)
-    return staged
+    with audit.on_failure(staging_table):
+        staged, left_out = over_readable_files(stage, folder, RECORD_FILE)
+        sizes = staged.groupBy("file_id").agg(F.count("*").alias("rows_appended"))
+        outcomes = checkpoint(
+            folder.files()
+            .where(is_record_file(F.col("file_name")))
+            .join(sizes, "file_id", "left")
+            .join(left_out, "file_id", "left")
+            .fillna({"rows_appended": 0})
+        )
+    audit_unreadable(outcomes, audit, LOAD_ERROR)
+    loaded = outcomes.where("cause IS NULL")
+    with file_steps(loaded, final_table, audit, staging_table):
+        _publish(staged, loaded, final_table)
+    return outcomes
 
 
 def parse_records(deliveries: LandingFolder | Landing, layout: Layout = MOVEMENT) -> DataFrame:
@@ -56,7 +65,18 @@ def parse_records(deliveries: LandingFolder | Landing, layout: Layout = MOVEMENT
 
 def trial_load(deliveries: LandingFolder | Landing, record_cap: int | None) -> DataFrame:
     """What a load would keep of each file's first `record_cap` records; None lifts the cap."""
-    records = deliveries.numbered_records().select("file_id", "record_no", "record")
-    if record_cap is not None:
-        records = records.where(F.col("record_no") <= record_cap)
+    capped = record_cap is not None
+    records = deliveries.first_records(record_cap) if capped else deliveries.numbered_records()
+    records = records.select("file_id", F.col("record_no").cast("bigint"), "record")
     return last_per_key(records, ["record_no"]).select("file_id", "record_no", *MOVEMENT.values())
+
+
+def _publish(staged: DataFrame, files: DataFrame, final_table: str) -> None:
+    """A plain final table that has not been adopted gets the 24 columns by position."""
+    if is_plain_table(staged.sparkSession, final_table):
+        append_by_position(staged.select(*FINAL_COLUMNS), final_table)
+        return
+    table = FinalTable.open(staged.sparkSession, final_table)
+    sizes = KeyCounts(files, ["file_id"], "rows_appended")
+    table.append(join_lookup(staged, files.select("file_id", "file_name"), "file_id", counts=sizes))
+    table.note(files)

@@ -2,78 +2,47 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrearflow.layout import CUTOFF_COLUMNS
-from arrearflow.loads.movements import (
-    CUTOFF_PARTITION,
-    clustered_by_cutoff,
-    movement_rows,
-    with_cutoff_partition,
-)
-from arrearflow.operators.joins import join_lookup
+from arrearflow.loads.final_table import FinalTable
+from arrearflow.loads.movements import landed_movements
 from arrearflow.operators.ranking import keep_last
 from arrearflow.session import checkpoint
-from arrearflow.sinks.tables import (
-    append_by_name,
-    append_by_position,
-    empty_partition,
-    ensure_table,
-    swap_contents,
-)
 from arrearflow.sources.landing import ARRIVAL_ORDER, Landing
 
 _DELIVERY = ["file_name", *ARRIVAL_ORDER]
-_ORIGIN = ["file_name", "file_id", "line_no"]
 
 
-@dataclass(frozen=True)
-class ReplacingLoad:
-    """Keeps `final_table` at the newest delivery of each file name, in whatever order they come.
+def load_newest_deliveries(landing: Landing, table: FinalTable, load_time: datetime) -> None:
+    """Keep the final table at the newest delivery of each file name, in whatever order they come.
 
-    The final table is stored by cut-off and names the file and line of each row. A name fixes its
-    cut-off, so a replacement rewrites that month only. `deliveries_table` remembers what has been
-    loaded, which the rows alone cannot: a delivery may have none. It is written last, so a run
-    that stops is made whole by running it again.
+    The old rows go and the new ones come in one switch per month, once all have been read and
+    written. The deliveries are noted last, so a run that stops is made whole by running it again.
     """
-
-    final_table: str
-    deliveries_table: str
-
-    def run(self, landing: Landing, load_time: datetime) -> None:
-        """Load each record file that is newer than every other known delivery of its name."""
-        newest = self._newest_unloaded(landing.record_files().select(*_DELIVERY))
-        loaded = landing.restricted_to(newest)
-        records = clustered_by_cutoff(loaded.kept_records("file_name", *CUTOFF_COLUMNS))
-        rows = movement_rows(records, load_time, keep=[*_ORIGIN, CUTOFF_PARTITION])
-        if rows.sparkSession.catalog.tableExists(self.final_table):
-            self._withdraw(with_cutoff_partition(loaded.record_files()))
-        ensure_table(rows, self.final_table, CUTOFF_PARTITION)
-        append_by_name(rows, self.final_table)
-        append_by_position(newest, self.deliveries_table)
-
-    def _newest_unloaded(self, offered: DataFrame) -> DataFrame:
-        ensure_table(offered, self.deliveries_table)
-        known = offered.sparkSession.table(self.deliveries_table).withColumn("loaded", F.lit(True))
-        deliveries = known.union(offered.withColumn("loaded", F.lit(False)))
-        newest = keep_last(deliveries, ["file_name"], [*ARRIVAL_ORDER, "loaded"])
-        return checkpoint(newest.where(~F.col("loaded")).select(*_DELIVERY))
-
-    def _withdraw(self, files: DataFrame) -> None:
-        """Rewrite the months that hold rows of these names. Collects one row per month."""
-        spark, month = files.sparkSession, F.col(CUTOFF_PARTITION)
-        months = [row[0] for row in files.select(month).distinct().collect()]
-        names = files.select("file_name", F.lit(True).alias("withdrawn"))
-        stored = spark.table(self.final_table).where(month.isin(months))
-        marked = join_lookup(stored, names, "file_name", "left")
-        stays = F.col("withdrawn").isNull()
-        tallies = marked.groupBy(month).agg(F.count("withdrawn"), F.count_if(stays)).collect()
-        if shrunk := [name for name, leaving, staying in tallies if leaving and staying]:
-            survivors = marked.where(stays & month.isin(shrunk)).drop("withdrawn")
-            swap_contents(survivors, self.final_table)
-        for emptied in [name for name, _, staying in tallies if not staying]:
-            empty_partition(spark, self.final_table, emptied)
+    due = landing.restricted_to(checkpoint(_due(landing.record_files(), table.deliveries())))
+    if not due.files.isEmpty():
+        table.replace(due.record_files(), "file_name", landed_movements(due, load_time))
+        table.note(due.files, replaced_earlier=True)
+
+
+def _due(offered: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The offered files that are the newest of their names and not yet alone in the table."""
+    is_offer = F.isnull("noted_at")
+    deliveries = (
+        loaded.unionByName(offered.select(*_DELIVERY), allowMissingColumns=True)
+        .groupBy(*_DELIVERY)
+        .agg(
+            F.some(is_offer).alias("is_offered"),
+            F.count("noted_at").alias("loads"),
+            F.max("noted_at").alias("loaded_at"),
+            F.max(F.when(F.col("replaced_earlier"), F.col("noted_at"))).alias("replaced_at"),
+        )
+    )
+    of_name = F.sum("loads").alias("all_loads"), F.max("loaded_at").alias("last_loaded_at")
+    newest = keep_last(deliveries, ["file_name"], ARRIVAL_ORDER, *of_name)
+    is_only_load = (F.col("loads") == 1) & (F.col("all_loads") == 1)
+    replaced_all = F.coalesce(F.col("replaced_at") == F.col("last_loaded_at"), F.lit(False))
+    return newest.where(F.col("is_offered") & ~is_only_load & ~replaced_all).select(*_DELIVERY)

@@ -2,79 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from arrearflow.functions.dates import wall_clock
-from arrearflow.layout import CUTOFF_COLUMNS
-from arrearflow.loads.movements import append_movements, movement_rows
-from arrearflow.operators.joins import join_lookup
+from arrearflow.loads.final_table import FinalTable
+from arrearflow.loads.movements import landed_movements
 from arrearflow.session import checkpoint
-from arrearflow.sinks.tables import append_by_position, ensure_table
 from arrearflow.sources.landing import Landing
 
-STARTED = "started"
-FINISHED = "finished"
-
-_ORIGIN = ["file_id", "line_no"]
-
 
-@dataclass(frozen=True)
-class ResumableLoad:
-    """Puts each record file into `final_table` exactly once, however often the load is run.
+def load_new_files(landing: Landing, table: FinalTable, load_time: datetime) -> None:
+    """Put each record file into the final table exactly once, however often this is run.
 
-    The final table holds the published columns and the `file_id` and `line_no` of each row.
-    `progress_table` notes each file before its rows are appended and again afterwards.
+    Files that any load has noted as finished are skipped. Of the others, a load that stopped may
+    have stored all rows, some or none; whatever it left is replaced.
     """
-
-    final_table: str
-    progress_table: str
-
-    def run(self, landing: Landing, load_time: datetime) -> None:
-        """Load the record files that are not finished yet."""
-        pending = self.pending_files(landing)
-        if not pending.isEmpty():
-            self.append_rows(landing.restricted_to(pending), load_time)
-            self.mark(pending, FINISHED)
-
-    def pending_files(self, landing: Landing) -> DataFrame:
-        """The record files that are not finished; `interrupted` tells if one was started."""
-        files = landing.record_files()
-        ensure_table(_notes(files, STARTED), self.progress_table)
-        progress = (
-            files.sparkSession.table(self.progress_table)
-            .groupBy("file_id")
-            .agg(F.every(F.col("state") != FINISHED).alias("interrupted"))
-        )
-        noted = files.join(progress, "file_id", "left")
-        pending = noted.where(F.col("interrupted").isNull() | F.col("interrupted"))
-        return checkpoint(pending.fillna({"interrupted": False}))
-
-    def append_rows(self, pending: Landing, load_time: datetime) -> None:
-        """Append the rows of the pending files that the final table does not have yet.
-
-        An interrupted append may have stored all of a file's rows, some or none. Only after one
-        is the final table read, and then only two of its columns.
-        """
-        rows = movement_rows(pending.kept_records(*CUTOFF_COLUMNS), load_time, keep=_ORIGIN)
-        ensure_table(rows, self.final_table)
-        interrupted = pending.files.where("interrupted").select("file_id")
-        if not interrupted.isEmpty():
-            rows.sparkSession.catalog.refreshTable(self.final_table)
-            stored = rows.sparkSession.table(self.final_table).select(*_ORIGIN)
-            leftovers = join_lookup(stored, interrupted, "file_id", "left_semi")
-            rows = rows.join(leftovers, _ORIGIN, "left_anti").select(*rows.columns)
-        self.mark(pending.files, STARTED)
-        append_movements(rows, self.final_table)
-
-    def mark(self, files: DataFrame, state: str) -> None:
-        """Note in the progress table that `files` have reached `state`."""
-        append_by_position(_notes(files, state), self.progress_table)
-
-
-def _notes(files: DataFrame, state: str) -> DataFrame:
-    noted_at = wall_clock(datetime.now()).alias("noted_at")
-    return files.select("file_id", "file_name", F.lit(state).alias("state"), noted_at)
+    pending = checkpoint(landing.record_files().join(table.deliveries(), "file_id", "left_anti"))
+    if not pending.isEmpty():
+        rows = landed_movements(landing.restricted_to(pending), load_time)
+        table.replace(pending, "file_id", rows)
+        table.note(pending)

@@ -5,40 +5,45 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from arrearflow.audit.trail import AuditTrail
-from arrearflow.sources.faults import JOB_ERRORS, blamed_id, unreadable_ids
+from arrearflow.sources import faults
 from arrearflow.sources.folder import LandingFolder
 
 Result = TypeVar("Result")
 
 
 def over_readable_files(
-    job: Callable[[LandingFolder], Result],
-    folder: LandingFolder,
-    name_pattern: str,
-    audit: AuditTrail,
-    error_code: str,
-) -> Result:
-    """Run a repeatable `job` that reads the files matching `name_pattern`.
-
-    If a file makes it fail, all unreadable files are found and audited with `error_code`, and the
-    job is run again without them. A healthy folder is read once. The job itself never tolerates a
-    fault, so a file is loaded whole or not at all.
+    job: Callable[[LandingFolder], Result], folder: LandingFolder, name_pattern: str
+) -> tuple[Result, DataFrame]:
+    """Run a repeatable `job` that reads the files matching `name_pattern`, less the faulty ones.
+
+    Files that do not open are left out from the start, so most folders are read once. If one breaks
+    off midway, a single further scan finds all others that do, and the job is run again. The job
+    itself never tolerates a fault, so a file is loaded whole or not at all.
+
+    Returns the job's result, and the `file_id` and `cause` of each file that was left out.
     """
-    try:
-        return job(folder)
-    except JOB_ERRORS as error:
-        if blamed_id(folder, error) is None:
-            raise
-    left_out = unreadable_ids(folder, name_pattern)
-    audit_unreadable(folder.files().where(F.col("file_id").isin(*left_out)), audit, error_code)
-    return job(folder.skipping(left_out))
-
-
-def audit_unreadable(files: DataFrame, audit: AuditTrail, error_code: str) -> None:
-    """Give each of `files` an audit entry that names it."""
-    error_text = F.concat(F.lit("cannot read "), "file_name")
-    audit.early_failures(files, "read a landing file", error_code, error_text)
+    found, must_search = faults.unopenable(folder, name_pattern), False
+    while True:
+        try:
+            if must_search:
+                found |= faults.broken_off(folder, name_pattern, found)
+            result = job(folder.skipping(found))
+        except faults.JOB_ERRORS as error:
+            if not (culprit := faults.blamed(folder.skipping(found), error)):
+                raise
+            found, must_search = found | culprit, True
+        else:
+            schema = pa.schema({"file_id": pa.int64(), "cause": pa.string()})
+            left_out = pa.table([list(found), list(found.values())], schema=schema)
+            return result, folder.scan.sparkSession.createDataFrame(left_out)
+
+
+def audit_unreadable(outcomes: DataFrame, audit: AuditTrail, error_code: str) -> None:
+    """Give each file that has a `cause` an audit entry with its name and that cause."""
+    failed = outcomes.where("cause IS NOT NULL")
+    if audit.table and failed.count():
+        audit.file_failures(failed, "read a landing file", error_code)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrearflow.audit import step_reports
 from arrearflow.audit.ledger import append_run_ledger
+from arrearflow.functions.dates import wall_clock
 from arrearflow.models.error_codes import predict_error_codes
 from arrearflow.operators.ranking import newest_rows
 from arrearflow.plans.workspace import Workspace
@@ -31,6 +33,30 @@ def audit_early_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return step_reports.audit_reported_early_steps(*_reports(spark, data_dir), audit)
 
 
+def audit_table_append(
+    spark: SparkSession, data_dir: str, second_batch_from: datetime = datetime(2023, 7, 1)
+) -> DataFrame:
+    """Add the reported steps, in two batches, to a copy of the audit table; returns that table."""
+    workspace = Workspace.create(spark)
+    audit_log = workspace.final_copy(read_table(spark, data_dir, "audit_log"), "audit_log")
+    tables = {name: read_table(spark, data_dir, name) for name in AUDITED_TABLES}
+    (steps, error_types), audit = _reports(spark, data_dir), workspace.audit_trail()
+    is_early = F.col("step_started_at") < wall_clock(second_batch_from)
+    for in_batch in (is_early, ~is_early):
+        step_reports.audit_reported_steps(steps.where(in_batch), error_types, tables, audit)
+    return spark.table(audit_log).select(
+        "id",
+        "nom_tabla",
+        "des_capa",
+        "fec_inicio",
+        "fec_proceso_inicio",
+        "num_registros",
+        "num_error",
+        "des_error",
+        "des_estatus",
+    )
+
+
 def landing_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit a run over all landing files, file by file; returns the main fields of its entries."""
     workspace = Workspace.create(spark)

@@ -131,3 +131,25 @@ CLASSIFIED_FAILURES = f"""
         labelled AND step_started_at < '2024-01-01' AS trained_on
     FROM {_STEPS} WHERE failed
 """
+
+AUDIT_TABLE_APPEND = f"""
+    SELECT id, nom_tabla, des_capa, fec_inicio, fec_proceso_inicio, num_registros, num_error,
+        des_error, des_estatus
+    FROM audit_log
+    UNION ALL
+    SELECT (SELECT coalesce(max(id), 0) FROM audit_log)
+            + row_number() OVER (ORDER BY step_started_at, step_id),
+        coalesce(string_split(target_table, '.')[2], process_name),
+        coalesce(left(target_table, 2), 'la'), run_started_at, step_started_at,
+        CASE string_split(target_table, '.')[2]
+            WHEN 'movements' THEN (SELECT count(*) FROM movements)
+            WHEN 'payment_rows' THEN (SELECT count(*) FROM payment_rows)
+            WHEN 'staged_lines' THEN (SELECT count(*) FROM staged_lines) ELSE 0 END,
+        try_cast(left(error_code, 1) AS INTEGER),
+        CASE WHEN failed THEN substr(error_label || '-' || error_text, 1, 149) ELSE '' END,
+        CASE WHEN failed THEN 'ERROR' ELSE 'OK' END
+    FROM {_STEPS}
+    WHERE regexp_matches(error_code, '^[0-9]') AND (error_label IS NOT NULL OR NOT failed)
+        AND (target_table IS NULL OR regexp_full_match(
+            target_table, '(lt|te)[^.]*[.](movements|payment_rows|staged_lines)'))
+"""

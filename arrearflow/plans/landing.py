@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrearflow.reports import controls, deliveries, employers, estimates, records
+from arrearflow.plans.workspace import Workspace
+from arrearflow.reports import controls, deliveries, employers, estimates, reconciliation, records
 from arrearflow.sources.landing import Landing
 from arrearflow.sources.tables import read_table
 
@@ -39,6 +40,13 @@ def control_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return controls.reconcile_totals(Landing.read(spark, data_dir))
 
 
+def landing_final_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cut-off, the keys on which the final table and the landed files agree and differ."""
+    landing, movements = Landing.read(spark, data_dir), read_table(spark, data_dir, "movements")
+    differences = Workspace.create(spark).final("differences")
+    return reconciliation.reconcile(landing, movements, differences)
+
+
 def file_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every line of each record file."""
     return records.line_balance(Landing.read(spark, data_dir))

@@ -3,6 +3,8 @@
 from arrearflow.plans.common_sql import (
     BLANK,
     CUTOFF_DATE,
+    FIELDS,
+    KEY_FIELDS,
     KEY_NAMES,
     LANDING,
     field,
@@ -151,3 +153,24 @@ REVIEW_POPULATION = f"""
         count(*) OVER (PARTITION BY cve_delegacion) AS stratum_size
     FROM kept ORDER BY file_id, line_no
 """
+
+LANDING_FINAL_RECONCILIATION = f"""
+    WITH {LANDING},
+    sides AS (
+        SELECT *, [cve_deleg_usuario, cve_subdel_usuario, usuario, hora_captura] AS detail
+        FROM (
+            SELECT true AS is_landed, anio_corte, mes_corte, {values()} FROM kept
+            UNION ALL SELECT false, anio_corte, mes_corte, {FIELDS} FROM movements)),
+    keys AS (
+        SELECT anio_corte, mes_corte,
+            coalesce(list(detail ORDER BY detail) FILTER (is_landed), []) AS landed,
+            coalesce(list(detail ORDER BY detail) FILTER (NOT is_landed), []) AS stored
+        FROM sides GROUP BY anio_corte, mes_corte, {KEY_FIELDS})
+    SELECT anio_corte, mes_corte,
+        CASE WHEN stored = [] THEN 'missing' WHEN landed = [] THEN 'extra'
+             WHEN NOT (list_has_all(landed, stored) AND list_has_all(stored, landed)) THEN 'changed'
+             WHEN landed IS DISTINCT FROM stored THEN 'count_differs' ELSE 'equal' END AS status,
+        count(*) AS record_keys, CAST(sum(len(landed)) AS BIGINT) AS landed_rows,
+        CAST(sum(len(stored)) AS BIGINT) AS final_rows
+    FROM keys GROUP BY ALL
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,18 @@ from arrearflow.functions.dates import wall_clock
 from arrearflow.layout import CUTOFF_COLUMNS, MOVEMENT
 from arrearflow.loads import maintenance
 from arrearflow.loads.copies import export_movements, write_typed_movements
+from arrearflow.loads.final_table import FinalTable
 from arrearflow.loads.gated import publish_verified_files
-from arrearflow.loads.movements import store_by_cutoff
+from arrearflow.loads.movements import landed_movements
 from arrearflow.loads.quarantine import quarantine_records
 from arrearflow.loads.records import trial_load
-from arrearflow.loads.redelivery import ReplacingLoad
-from arrearflow.loads.resume import ResumableLoad
+from arrearflow.loads.redelivery import load_newest_deliveries
+from arrearflow.loads.resume import load_new_files
+from arrearflow.loads.rollback import roll_back
 from arrearflow.operators.ranking import keep_first
 from arrearflow.plans.workspace import LOAD_TIME, Workspace
+from arrearflow.reports.reconciliation import control_figures
+from arrearflow.session import checkpoint
 from arrearflow.sources.landing import ARRIVAL_ORDER, Landing
 from arrearflow.sources.tables import read_table
 
@@ -38,33 +43,55 @@ def record_load_resume(
     The files that arrived before `stopped_at` are appended but not marked as finished, which is
     the worst moment for a load to stop. Then the whole load is run twice.
     """
-    workspace, landing = Workspace.create(spark), Landing.read(spark, data_dir)
-    load = ResumableLoad(workspace.final("movimientos"), workspace.final("load_progress"))
+    table, landing = Workspace.create(spark).final_table(), Landing.read(spark, data_dir)
     early = landing.restricted_to(landing.files.where(F.col("arrived_at") < wall_clock(stopped_at)))
-    load.append_rows(landing.restricted_to(load.pending_files(early)), LOAD_TIME)
-    load.run(landing, LOAD_TIME)
-    load.run(landing, LOAD_TIME)
-    final = spark.table(load.final_table)
-    return final.select("file_id", "line_no", *CUTOFF_COLUMNS, *MOVEMENT.names)
+    table.append(landed_movements(early, LOAD_TIME))
+    load_new_files(landing, table, LOAD_TIME)
+    load_new_files(landing, table, LOAD_TIME)
+    return table.rows().select("file_id", "line_no", *CUTOFF_COLUMNS, *MOVEMENT.names)
 
 
 def redelivered_file_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first delivery of each name, then all later ones; returns the final table."""
-    workspace, landing = Workspace.create(spark), Landing.read(spark, data_dir)
-    load = ReplacingLoad(workspace.final("movimientos"), workspace.final("deliveries"))
-    first = keep_first(landing.files, ["file_name"], ARRIVAL_ORDER)
-    later = landing.files.join(first.select("file_id"), "file_id", "left_anti")
-    for files in (first, later):
-        load.run(landing.restricted_to(files), LOAD_TIME)
-    return spark.table(load.final_table).select("file_name", "file_id", "line_no", *MOVEMENT.names)
+    table = Workspace.create(spark).final_table()
+    for deliveries in _first_and_later(Landing.read(spark, data_dir)):
+        load_newest_deliveries(deliveries, table, LOAD_TIME)
+    return table.rows().select("file_name", "file_id", "line_no", *MOVEMENT.names)
+
+
+def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take one final table through a month's whole cycle; returns its figures after each stage.
+
+    A plain copy of the movements is adopted, the first deliveries are loaded, that load is
+    restarted, corrections replace them, doubles are removed, and the closed table is exported.
+    """
+    workspace = Workspace.create(spark)
+    name = workspace.final_copy(read_table(spark, data_dir, "movements"), "movimientos")
+    table, audit = FinalTable(spark, name), workspace.audit_trail()
+    first, later = _first_and_later(Landing.read(spark, data_dir))
+    stages = {
+        "adopted": lambda: FinalTable.adopt(spark, name),
+        "landed": lambda: load_new_files(first, table, LOAD_TIME),
+        "resumed": lambda: load_new_files(first, table, LOAD_TIME),
+        "replaced": lambda: load_newest_deliveries(later, table, LOAD_TIME),
+        "deduplicated": lambda: maintenance.deduplicate(table),
+    }
+    figures = []
+    for stage, run in stages.items():
+        with audit.table_step(name):
+            run()
+        measured = control_figures(spark.table(name))
+        figures.append(checkpoint(measured.select(F.lit(stage).alias("stage"), "*")))
+    export_movements(spark.table(name), workspace.path("export"))
+    return reduce(DataFrame.union, figures)
 
 
 def control_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the record files that agree with their control file; returns the final table."""
     workspace = Workspace.create(spark)
-    final, held = workspace.final("movimientos"), workspace.final("held_files")
-    publish_verified_files(Landing.read(spark, data_dir), final, held, LOAD_TIME)
-    return spark.table(final).select("file_id", "line_no", "control_file_id", *MOVEMENT.names)
+    table, held = workspace.final_table(), workspace.final("held_files")
+    publish_verified_files(Landing.read(spark, data_dir), table, held, LOAD_TIME)
+    return table.rows().select("file_id", "line_no", "control_file_id", *MOVEMENT.names)
 
 
 def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,28 +104,38 @@ def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cutoff_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the landed months into a copy of the final table; returns that table."""
-    final = Workspace.create(spark).final("movimientos")
-    store_by_cutoff(read_table(spark, data_dir, "movements"), final)
-    maintenance.reload_cutoffs(Landing.read(spark, data_dir), final, LOAD_TIME)
-    return spark.table(final).select(*CUTOFF_COLUMNS, *MOVEMENT.names, "fec_carga")
+    table = Workspace.create(spark).final_table(read_table(spark, data_dir, "movements"))
+    maintenance.reload_cutoffs(Landing.read(spark, data_dir), table, LOAD_TIME)
+    return table.rows().select(*CUTOFF_COLUMNS, *MOVEMENT.names, "fec_carga")
 
 
 def movements_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed records into a copy of the final table; returns its rows and their fate."""
-    movements = read_table(spark, data_dir, "movements")
-    final = Workspace.create(spark).final_copy(movements, "movimientos")
-    merged = maintenance.upsert_records(Landing.read(spark, data_dir), final, LOAD_TIME)
+    table = Workspace.create(spark).final_table(read_table(spark, data_dir, "movements"))
+    merged = maintenance.upsert_records(Landing.read(spark, data_dir), table, LOAD_TIME)
     return merged.select(*MOVEMENT.names, "fec_carga", "action")
 
 
 def movements_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove repeated loads from a copy of the final table; returns the rows that stay."""
-    movements = read_table(spark, data_dir, "movements")
-    final = Workspace.create(spark).final_copy(movements, "movimientos")
-    survivors = maintenance.deduplicate(spark, final)
+    table = Workspace.create(spark).final_table(read_table(spark, data_dir, "movements"))
+    survivors = maintenance.deduplicate(table)
     return survivors.select(*maintenance.COPY_KEY, "fec_carga", "copies", "loads")
 
 
+def load_rollback(
+    spark: SparkSession, data_dir: str, since: str = "2022-07-06", before: str = "2022-09-06"
+) -> DataFrame:
+    """Withdraw some loads from a copy of the final table; returns all rows with their `place`."""
+    workspace = Workspace.create(spark)
+    table = workspace.final_table(read_table(spark, data_dir, "movements"))
+    withdrawn = workspace.final("withdrawn")
+    roll_back(table, withdrawn, since, before, workspace.audit_trail())
+    columns = ["fec_carga", *CUTOFF_COLUMNS, *MOVEMENT.names]
+    staying = table.rows().select(F.lit("final").alias("place"), *columns)
+    return staying.union(spark.table(withdrawn).select(F.lit("withdrawn"), *columns))
+
+
 def export_pipe_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the final table as pipe files by cut-off; returns the line written for each row."""
     folder = Workspace.create(spark).path("export")
@@ -110,3 +147,10 @@ def typed_movements_table(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = Workspace.create(spark).final("typed_movements")
     write_typed_movements(read_table(spark, data_dir, "movements"), typed)
     return spark.table(typed)
+
+
+def _first_and_later(landing: Landing) -> tuple[Landing, Landing]:
+    """The first delivery of each name, and all the others."""
+    first = checkpoint(keep_first(landing.files, ["file_name"], ARRIVAL_ORDER))
+    later = landing.files.join(first.select("file_id"), "file_id", "left_anti")
+    return landing.restricted_to(first), landing.restricted_to(later)

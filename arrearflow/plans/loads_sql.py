@@ -113,3 +113,35 @@ TYPED_MOVEMENTS_TABLE = f"""
         CAST(capture_date - movement_date AS INTEGER) AS delay_days
     FROM movements
 """
+
+LOAD_ROLLBACK = f"""
+    SELECT CASE WHEN fec_carga >= '2022-07-06' AND fec_carga < '2022-09-06'
+                THEN 'withdrawn' ELSE 'final' END AS place,
+        fec_carga, anio_corte, mes_corte, {FIELDS}
+    FROM movements
+"""
+
+MONTH_END_CLOSE = f"""
+    WITH {LANDING},
+    adopted AS (SELECT anio_corte, mes_corte, {FIELDS} FROM movements),
+    ends AS (
+        SELECT arg_min(file_id, (arrived_at, file_id)) AS oldest,
+            arg_max(file_id, (arrived_at, file_id)) AS newest
+        FROM record_files GROUP BY file_name),
+    landed AS (
+        FROM adopted UNION ALL
+        SELECT anio_corte, mes_corte, {values()} FROM kept JOIN ends ON file_id = oldest),
+    replaced AS (
+        FROM adopted UNION ALL
+        SELECT anio_corte, mes_corte, {values()} FROM kept JOIN ends ON file_id = newest)
+    SELECT stage, anio_corte, mes_corte, count(*) AS table_rows,
+        count(DISTINCT ({KEY_FIELDS})) AS distinct_keys,
+        count(DISTINCT ({FIELDS})) AS distinct_records
+    FROM (
+        SELECT 'adopted' AS stage, * FROM adopted
+        UNION ALL SELECT 'landed', * FROM landed
+        UNION ALL SELECT 'resumed', * FROM landed
+        UNION ALL SELECT 'replaced', * FROM replaced
+        UNION ALL SELECT DISTINCT 'deduplicated', * FROM replaced)
+    GROUP BY ALL
+"""

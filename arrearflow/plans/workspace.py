@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arrearflow.audit.entries import FINAL_LAYER, STAGING_LAYER
 from arrearflow.audit.trail import AuditTrail
 from arrearflow.file_system import scratch_folder
+from arrearflow.loads.final_table import FinalTable
 from arrearflow.session import new_folder
 from arrearflow.sinks.tables import overwrite_table
 from arrearflow.streaming.live_table import LiveTable
@@ -75,9 +76,16 @@ class Workspace:
         overwrite_table(rows, self.final(table))
         return self.final(table)
 
-    def audit_trail(self) -> AuditTrail:
+    def final_table(self, movements: DataFrame | None = None) -> FinalTable:
+        """The workspace's table of movements, which starts empty or with these rows."""
+        name = self.final("movimientos")
+        if movements is None:
+            return FinalTable.open(self.spark, name)
+        return FinalTable.create(movements, name)
+
+    def audit_trail(self, error_types: DataFrame | None = None) -> AuditTrail:
         """The trail of a run that starts now, written to the workspace's `audit_log`."""
-        return AuditTrail(self.spark, self.final("audit_log"))
+        return AuditTrail(self.spark, self.final("audit_log"), error_types=error_types)
 
     def live_table(self, table: str) -> LiveTable:
         """A table of the final database for a stream to keep up to date."""

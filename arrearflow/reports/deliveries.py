@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arrearflow.functions.dates import cutoff_start
 from arrearflow.functions.file_names import cutoff_columns, cutoff_piece, is_record_file, route
 from arrearflow.functions.text import slug
-from arrearflow.operators.joins import join_lookup
+from arrearflow.operators.joins import KeyCounts, join_lookup
 from arrearflow.operators.ordered import number_in_group, with_previous
 from arrearflow.operators.ranking import keep_first
 from arrearflow.operators.records import split_key
@@ -127,21 +127,24 @@ def _compared_with_oldest(landing: Landing, files: DataFrame) -> DataFrame:
     """
     alike, of_original = ["lines", "checksum"], ["original_file_id", "place"]
     files = files.select(*alike, *ARRIVAL_ORDER, "file_name")
-    oldest = keep_first(files, alike, ARRIVAL_ORDER, F.count("*").alias("files"))
+    oldest = checkpoint(keep_first(files, alike, ARRIVAL_ORDER, F.count("*").alias("files")))
     originals = oldest.where(F.col("files") > 1).select(
         *alike,
         F.col("file_id").alias("original_file_id"),
         F.col("file_name").alias("original_name"),
     )
-    suspects = checkpoint(join_lookup(files, originals, alike))
+    sizes = KeyCounts(oldest, alike, "files")
+    suspects = checkpoint(join_lookup(files, originals, alike, counts=sizes))
 
     lines = landing.restricted_to(suspects).record_file_lines("original_file_id")
     placed = checkpoint(number_in_group(lines, ["file_id"], ["line_no"], "place", line_block()))
     is_original = F.col("file_id") == F.col("original_file_id")
     expected = placed.where(is_original).select(*of_original, F.col("line").alias("expected"))
     agrees = F.col("line") == F.col("expected")
+    # Both sides come straight from a checkpoint, so Spark itself splits a line with many copies.
     verdicts = (
-        join_lookup(placed.where(~is_original), expected, of_original)
+        placed.where(~is_original)
+        .join(expected, of_original)
         .groupBy("file_id")
         .agg(_checksum("place", "line"), F.every(agrees).alias("is_copy"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arrearflow.functions.text import is_digits
 from arrearflow.layout import MOVEMENT, OWNER_OFFICE
 from arrearflow.operators.graphs import connected_groups
-from arrearflow.operators.joins import join_lookup
+from arrearflow.operators.joins import KeyCounts, join_lookup
 from arrearflow.operators.ranking import top_per_group
 from arrearflow.session import checkpoint
 from arrearflow.sources.landing import Landing
@@ -62,7 +62,8 @@ def linked_groups(movements: DataFrame) -> DataFrame:
         )
     )
     passed_on = credits.where(F.col("holders") > 1).drop("holders")
-    links = join_lookup(holdings, passed_on, "credito").select("cve_patron", "least_holder")
+    holders = KeyCounts(credits, ["credito"], "holders")
+    links = join_lookup(holdings, passed_on, "credito", counts=holders).drop("credito")
 
     # A credit is counted with its least holder, and so once in its group.
     facts = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arrearflow.functions.lines import is_blank, record_of
 from arrearflow.layout import MOVEMENT
-from arrearflow.operators.joins import join_lookup
+from arrearflow.operators.joins import KeyCounts, fits_broadcast, join_lookup
 from arrearflow.operators.ranking import keep_last, top_per_group
 from arrearflow.session import checkpoint
 from arrearflow.sources.landing import Landing
@@ -50,12 +50,12 @@ def superseded(landing: Landing) -> DataFrame:
         "file_id", "line_no", MOVEMENT.key().alias("record_key"), MOVEMENT.content().alias("record")
     )
     last = keep_last(records, _FILE_AND_KEY, ["line_no"], F.count("*").alias("versions"))
-    replacements = last.where(F.col("versions") > 1).select(
-        *_FILE_AND_KEY, F.col("line_no").alias("kept_line_no"), F.col("record").alias("kept_record")
-    )
+    as_kept = {"line_no": "kept_line_no", "record": "kept_record"}
+    replacements = checkpoint(last.where(F.col("versions") > 1).withColumnsRenamed(as_kept))
+    versions = KeyCounts(replacements, _FILE_AND_KEY, "versions")
     shown = ("usuario", "hora_captura")
     return (
-        join_lookup(records, checkpoint(replacements), _FILE_AND_KEY)
+        join_lookup(records, replacements, _FILE_AND_KEY, counts=versions)
         .where(F.col("line_no") < F.col("kept_line_no"))
         .select(
             "file_id",
@@ -94,17 +94,24 @@ def review_sample(landing: Landing, per_district: int = 20, seed: int = 0) -> Da
     A kept record stands for one file and key, and its lot is a hash of those and the seed, so the
     draw does not depend on row order. Only keys are shuffled; the drawn lines are fetched after.
     """
-    records = landing.records().select(
-        "file_id", MOVEMENT.key().alias("record_key"), "line_no", "line"
-    )
-    district = MOVEMENT.value("cve_delegacion", "record_key")
-    keys = records.select(*_FILE_AND_KEY).distinct().withColumn("cve_delegacion", district)
-    by_lot = [F.xxhash64(F.lit(seed), *_FILE_AND_KEY), *map(F.col, _FILE_AND_KEY)]
-    sizes = keys.groupBy("cve_delegacion").count().toDF("stratum", "stratum_size")
-    drawn = top_per_group(keys, ["cve_delegacion"], by_lot, per_district, "draw").join(
-        sizes, F.col("cve_delegacion").eqNullSafe(F.col("stratum"))
+    kept = (
+        landing.records()
+        .groupBy("file_id", MOVEMENT.key().alias("record_key"))
+        .agg(F.max("line_no").alias("line_no"))
+        .select(
+            "file_id",
+            "line_no",
+            MOVEMENT.value("cve_delegacion", "record_key").alias("cve_delegacion"),
+            F.xxhash64(F.lit(seed), *_FILE_AND_KEY).alias("lot"),
+        )
     )
-    versions = join_lookup(records, checkpoint(drawn.drop("draw", "stratum")), _FILE_AND_KEY)
-    return keep_last(versions, _FILE_AND_KEY, ["line_no"]).select(
-        "file_id", "line_no", "cve_delegacion", "line", "stratum_size"
+    kept, line = checkpoint(kept), ["file_id", "line_no"]
+    sizes = kept.groupBy("cve_delegacion").count().toDF("stratum", "stratum_size")
+    by_lot = [F.col(name) for name in ("lot", *line)]
+    drawn = checkpoint(
+        top_per_group(kept, ["cve_delegacion"], by_lot, per_district, "draw")
+        .join(sizes, F.col("cve_delegacion").eqNullSafe(F.col("stratum")))
+        .select(*line, "cve_delegacion", "stratum_size")
     )
+    fetched = landing.lines.join(F.broadcast(drawn) if fits_broadcast(drawn) else drawn, line)
+    return fetched.select(*line, "cve_delegacion", "line", "stratum_size")

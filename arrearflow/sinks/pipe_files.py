@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from arrearflow.file_system import create_empty_file, entry_names, exists
-from arrearflow.sources.delimited import PIPE, read_delimited
+from arrearflow.sources.delimited import PIPE
 
 MARKER_FILE = "_PIPE_FILES"
 _UNFINISHED_WRITE = "_temporary"
@@ -46,8 +47,9 @@ def read_pipe_files(spark: SparkSession, folder: str, columns: Sequence[str]) ->
 
     That rules out splitting a file, which costs nothing here: each was written by one task.
     """
-    options = {"multiLine": True, "lineSep": "\n", "recursiveFileLookup": True}
-    return read_delimited(spark, folder, PIPE, header=True, columns=columns, **options)
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    reader = spark.read.options(header=True, multiLine=True, lineSep="\n", recursiveFileLookup=True)
+    return reader.csv(folder, schema, PIPE)
 
 
 def pipe_line(values: Sequence[Column | str]) -> Column:

@@ -10,15 +10,17 @@ import logging
 import re
 import secrets
 import uuid
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrearflow.file_system import entry_names
+from arrearflow.file_system import entry_names, make_folder
 
 _log = logging.getLogger(__name__)
 
 _VERSION_SUFFIX = re.compile(r"(__[0-9a-f]{12})?/?$")
+_ALTER = "ALTER TABLE IDENTIFIER(:table)"
 
 
 def ensure_table(like: DataFrame, table: str, partition_by: str | None = None) -> None:
@@ -45,7 +47,7 @@ def overwrite_table(rows: DataFrame, table: str, partition_by: str | None = None
             rows.limit(0).write.saveAsTable(table, "parquet", "overwrite", partition_by)
     else:
         ensure_table(rows, table, partition_by)
-    _insert(rows, table, "BY NAME", overwrite="static")
+    _insert(rows, table, "BY NAME", overwrite=True)
 
 
 def append_by_position(rows: DataFrame, table: str) -> None:
@@ -60,28 +62,31 @@ def append_by_name(rows: DataFrame, table: str) -> None:
     _insert(rows, table, "BY NAME")
 
 
-def overwrite_partitions(rows: DataFrame, table: str) -> None:
-    """Replace the partitions that `rows` has rows for, and leave all others untouched."""
-    _require_parquet(rows.sparkSession, table)
-    if partition_column(rows.sparkSession, table) is None:
-        raise ValueError(f"{table} has no partitions, so this would replace all of it")
-    _insert(rows, table, "BY NAME", overwrite="dynamic")
+def replace_table(rows: DataFrame, table: str) -> None:
+    """Like `overwrite_table`, for a table that must stay whole if the new rows cannot be made.
 
-
-def empty_partition(spark: SparkSession, table: str, value: str) -> None:
-    """Overwrite one partition with no rows."""
-    column = partition_column(spark, table)
-    no_rows = spark.createDataFrame([], spark.table(table).drop(column).schema).limit(0)
-    _insert(no_rows, table, f"PARTITION (`{column}` = :value)", overwrite="static", value=value)
-
-
-def swap_contents(rows: DataFrame, table: str) -> DataFrame:
+    They are written to a new folder first, and only then is the table pointed at it.
+    """
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(table):
+        append_by_name(rows, table)
+        return
+    details = _details(spark, table)
+    folder = _next_version(details["location"])
+    rows.write.parquet(folder)
+    is_plain_parquet = _is_parquet(details) and not details.get("partition_columns")
+    if spark.table(table).dtypes != rows.dtypes or not is_plain_parquet:
+        spark.createDataFrame([], rows.schema).write.saveAsTable(table, "parquet", "overwrite")
+    _point_at(spark, table, folder)
+
+
+def swap_contents(rows: DataFrame, table: str, partitions: Collection[str] = ()) -> DataFrame:
     """Replace a Parquet table's rows with `rows`, which may be computed from that same table.
 
     The rows are written to a new folder beside the table's, and only then is the catalog pointed
     at it, so a job that stops at any moment loses nothing. A partitioned table is switched one
-    partition at a time, and keeps the partitions that `rows` has no rows for. The earlier files
-    stay where they are, for readers that are still at work and as a way back.
+    partition at a time: those that `rows` has rows for, and `partitions`, which are emptied if it
+    has none. The earlier files stay, for readers that are still at work and as a way back.
 
     Returns the rows as written. Columns that the table lacks stay hidden from its readers.
     """
@@ -89,18 +94,13 @@ def swap_contents(rows: DataFrame, table: str) -> DataFrame:
     _require_parquet(spark, table)
     if missing := set(spark.table(table).columns) - set(rows.columns):
         raise ValueError(f"the new rows of {table} lack the columns {sorted(missing)}")
-    location = _details(spark, table)["location"]
-    folder = _VERSION_SUFFIX.sub(f"__{uuid.uuid4().hex[:12]}", location, count=1)
+    folder = _next_version(_details(spark, table)["location"])
     column = partition_column(spark, table)
     (rows.hint("rebalance", column) if column else rows).write.parquet(folder, partitionBy=column)
     if column:
-        _adopt_partitions(spark, table, column, folder)
+        _point_partitions_at(spark, table, column, folder, partitions)
     else:
-        spark.sql(
-            "ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder",
-            {"table": table, "folder": folder},
-        )
-    spark.catalog.refreshTable(table)
+        _point_at(spark, table, folder)
     _log.info("%s now reads from %s; its earlier files were left in place", table, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -113,37 +113,58 @@ def partition_column(spark: SparkSession, table: str) -> str | None:
     return columns[0] if columns else None
 
 
-def _insert(
-    rows: DataFrame, table: str, clause: str = "", overwrite: str | None = None, **arguments: str
-) -> None:
-    """Append, or `overwrite` in a partition mode. The options hold for this statement alone."""
+def _insert(rows: DataFrame, table: str, clause: str = "", overwrite: bool = False) -> None:
+    """Append, or `overwrite` all partitions. The options hold for this statement alone."""
     # By default all writes to a table share one pending folder, so an append would also commit,
     # and thus double, whatever the finished tasks of a killed append had left there.
     options = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
     if overwrite:
-        options["partitionOverwriteMode"] = overwrite
+        options["partitionOverwriteMode"] = "static"
     listed = ", ".join(f"'{key}' = '{value}'" for key, value in options.items())
     action = "OVERWRITE" if overwrite else "INTO"
     statement = f"INSERT {action} IDENTIFIER(:table) WITH ({listed}) {clause} TABLE {{rows}}"
-    rows.sparkSession.sql(statement, {"table": table, **arguments}, rows=rows)
+    rows.sparkSession.sql(statement, {"table": table}, rows=rows)
 
 
 def _require_parquet(spark: SparkSession, table: str) -> None:
-    if _details(spark, table).get("provider", "").lower() != "parquet":
+    if not _is_parquet(_details(spark, table)):
         raise ValueError(f"{table} was not created USING parquet")
 
 
+def _is_parquet(details: dict) -> bool:
+    return details.get("provider", "").lower() == "parquet"
+
+
 def _details(spark: SparkSession, table: str) -> dict:
     described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
     return json.loads(described.collect()[0][0])
 
 
-def _adopt_partitions(spark: SparkSession, table: str, column: str, folder: str) -> None:
-    """Point the table's partitions at their sub-folders of `folder`."""
-    alter, partition = "ALTER TABLE IDENTIFIER(:table)", f"PARTITION (`{column}` = :value)"
-    for name in entry_names(spark, folder):
-        if name.startswith(f"{column}="):
-            value = unquote(name.partition("=")[2])
-            arguments = {"table": table, "value": value, "folder": f"{folder}/{name}"}
-            spark.sql(f"{alter} ADD IF NOT EXISTS {partition} LOCATION :folder", arguments)
-            spark.sql(f"{alter} {partition} SET LOCATION :folder", arguments)
+def _next_version(location: str) -> str:
+    """A new folder beside a table's."""
+    return _VERSION_SUFFIX.sub(f"__{uuid.uuid4().hex[:12]}", location, count=1)
+
+
+def _point_at(spark: SparkSession, table: str, folder: str) -> None:
+    spark.sql(f"{_ALTER} SET LOCATION :folder", {"table": table, "folder": folder})
+    spark.catalog.refreshTable(table)
+
+
+def _point_partitions_at(
+    spark: SparkSession, table: str, column: str, folder: str, also: Collection[str]
+) -> None:
+    """Point partitions at their sub-folders. Those of `also` that have none get an empty one."""
+    places = {value: f"{folder}/_empty_{number}" for number, value in enumerate(also)} | {
+        unquote(name.partition("=")[2]): f"{folder}/{name}"
+        for name in entry_names(spark, folder)
+        if name.startswith(f"{column}=")
+    }
+    listed = spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": table}).collect()
+    existing = {unquote(name.partition("=")[2]) for (name,) in listed}
+    partition = f"PARTITION (`{column}` = :value)"
+    for value, place in places.items():
+        make_folder(spark, place)
+        change = f"{partition} SET" if value in existing else f"ADD {partition}"
+        arguments = {"table": table, "value": value, "folder": place}
+        spark.sql(f"{_ALTER} {change} LOCATION :folder", arguments)
+    spark.catalog.refreshTable(table)

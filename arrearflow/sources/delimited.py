@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from arrearflow.functions.lines import is_blank, split_values
-from arrearflow.operators.joins import join_lookup
+from arrearflow.operators.joins import KeyCounts, join_lookup
 from arrearflow.session import checkpoint
 from arrearflow.sources.stored_names import StoredName
 
@@ -28,12 +27,12 @@ def read_delimited(
 
     With `columns`, values go into them by position whatever a header says: missing values are
     null and extra ones are dropped. Without, the first line decides what columns there are.
-    `options` go to Spark's CSV reader.
+    A row is one line. `options` are those of Spark's file sources, such as `pathGlobFilter`.
     """
-    reader = spark.read.options(sep=delimiter, header=header, **options)
-    if columns is not None:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in columns]))
-    return reader.csv(path)
+    if columns is None:
+        columns = spark.read.options(sep=delimiter, header=header, **options).csv(path).columns
+    lines = _data_lines(spark.read.options(**options).text(path), header)
+    return _split(lines, columns, delimiter)
 
 
 def read_extracts(
@@ -42,10 +41,12 @@ def read_extracts(
     columns: Sequence[str],
     delimiter: str = ",",
     header: bool = False,
+    tagged: bool = False,
 ) -> DataFrame:
     """The rows of the `.csv` extracts in a landing folder, each with its `file_id`."""
-    rows = read_delimited(spark, landing_folder, delimiter, header, columns, pathGlobFilter="*.csv")
-    return rows.select(StoredName.of_scan().file_id().alias("file_id"), *columns)
+    scan = spark.read.text(landing_folder, pathGlobFilter="*.csv")
+    lines = _data_lines(scan, header, StoredName.of_scan(tagged).file_id().alias("file_id"))
+    return _split(lines, columns, delimiter, "file_id")
 
 
 def staged_rows(staged_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,6 +55,29 @@ def staged_rows(staged_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     Each file's first line that is not blank is its header. Values go into `columns` by position.
     """
     lines = staged_lines.where(~is_blank(F.col("line")))
-    headers = checkpoint(lines.groupBy("stage_id").agg(F.min("line_no").alias("header_no")))
-    data = join_lookup(lines, headers, "stage_id").where(F.col("line_no") > F.col("header_no"))
-    return data.select(split_values(F.col("line"), columns, PIPE).alias("row")).select("row.*")
+    return _split(_after_headers(lines, "stage_id", "line_no"), columns, PIPE)
+
+
+def _data_lines(scan: DataFrame, header: bool, *origin: Column) -> DataFrame:
+    """Lines are picked here, as the CSV reader would also skip those of control characters."""
+    filled, line = scan.where(~is_blank(F.col("value"))), F.col("value").alias("line")
+    if not header:
+        return filled.select(*origin, line)
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    # Splits depend on the size of the cluster, so a second scan might give other positions.
+    placed = checkpoint(filled.select(*origin, line, file, position.alias("position")))
+    return _after_headers(placed, "file", "position")
+
+
+def _after_headers(lines: DataFrame, file: str, position: str) -> DataFrame:
+    files = checkpoint(
+        lines.groupBy(file).agg(F.min(position).alias("header_at"), F.count("*").alias("lines"))
+    )
+    placed = join_lookup(lines, files, file, counts=KeyCounts(files, [file], "lines"))
+    return placed.where(F.col(position) > F.col("header_at"))
+
+
+def _split(lines: DataFrame, columns: Sequence[str], delimiter: str, *keep: str) -> DataFrame:
+    row = split_values(F.col("line"), columns, delimiter).alias("row")
+    return lines.select(*keep, row).select(*keep, "row.*")

@@ -1,4 +1,4 @@
-"""Finding the files of a landing folder that cannot be read."""
+"""Finding the files of a landing folder that cannot be read, and why."""
 
 from __future__ import annotations
 
@@ -7,56 +7,63 @@ from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrearflow.sources.direct_reads import HIDDEN_NAME, opening_faults
 from arrearflow.sources.folder import LandingFolder
-from arrearflow.sources.stored_names import StoredName
 
 # What a Spark job raises in Python when it fails.
 JOB_ERRORS = (PySparkException, Py4JJavaError)
 
+# With more faulty files than this, it is the store that has failed, and the load is stopped.
+MOST_FAULTY_FILES = 100_000
+
+# The cause of each fault, by the id of its delivery.
+Faults = dict[int, str]
+
 _BYTE_ORDER_MARK_SIZE = 3
 
 
-def blamed_id(folder: LandingFolder, error: Exception) -> int | None:
-    """The delivery whose reading made a job fail; None if the job failed for another reason."""
-    blamed = re.search(r"FAILED_READ_FILE.*? file \S*/(\S+)\.\s", str(error))
-    if not blamed:
-        return None
-    listed = folder.listing.where(F.col("stored_name") == blamed[1]).first()
-    return listed.file_id if listed else None
+def unopenable(folder: LandingFolder, name_pattern: str) -> Faults:
+    """The deliveries that are gone or may not be opened, found by trying all side by side."""
+    return _collected(opening_faults(folder.listing_of(name_pattern), folder.path))
 
 
-def unreadable_ids(folder: LandingFolder, name_pattern: str) -> set[int]:
-    """Read the deliveries whose name matches, and tell which are gone or break off."""
-    found: set[int] = set()
-    while True:
-        try:
-            return found | _incomplete_ids(folder.skipping(found), name_pattern)
-        except JOB_ERRORS as error:
-            # Spark will not read past some faults, such as denied access, but it names the file.
-            file_id = blamed_id(folder.skipping(found), error)
-            if file_id is None:
-                raise
-            found.add(file_id)
+def blamed(folder: LandingFolder, error: Exception) -> Faults:
+    """The delivery whose reading made a job fail; none if the job failed for another reason."""
+    named = re.search(r"FAILED_READ_FILE.*? file [^{\n]*?/([^/\s]+)\.\s(.*)", str(error))
+    listed = named and folder.listing.where(F.col("stored_name") == named[1]).first()
+    if not listed:
+        return {}
+    causes = re.findall(r"Caused by: (?:\w+\.)*(.*)", str(error)) or [named[2]]
+    return {listed.file_id: re.sub(r"\w+:/\S*/", "", causes[-1]).strip()}
 
 
-def _incomplete_ids(folder: LandingFolder, name_pattern: str) -> set[int]:
-    """Read past any faults, and compare the bytes that each file gave with its size."""
+def broken_off(folder: LandingFolder, name_pattern: str, known: Faults) -> Faults:
+    """The other deliveries that give too few bytes in a scan that reads past faults."""
     reader = folder.scan.sparkSession.read.options(
         lineSep="\n", ignoreCorruptFiles=True, ignoreMissingFiles=True
     )
-    tolerant = replace(folder, scan=reader.text(folder.path))
-    bytes_read = (
+    tolerant = replace(folder, scan=reader.text(folder.path)).skipping(known)
+    given = (
         tolerant.scan_of(name_pattern)
-        .groupBy(StoredName.of_scan().text.alias("stored_name"))
+        .groupBy(F.col("_metadata.file_name").alias("stored_name"))
         .agg(F.sum(F.octet_length("value") + 1).alias("bytes_read"))
     )
-    cut_short = (
-        folder.file_details()
-        .join(bytes_read, "stored_name", "left")
-        .where(F.zeroifnull("bytes_read") + _BYTE_ORDER_MARK_SIZE < F.col("length"))
+    bytes_read = F.zeroifnull("bytes_read")
+    cause = F.format_string("reading broke off after %d of %d bytes", bytes_read, "length")
+    return _collected(
+        tolerant.listing_of(name_pattern)
+        .where(~F.col("stored_name").rlike(HIDDEN_NAME))
+        .join(given, "stored_name", "left")
+        .where(bytes_read + _BYTE_ORDER_MARK_SIZE < F.col("length"))
+        .select("file_id", cause)
     )
-    intact = tolerant.listing.join(cut_short, "stored_name", "left_anti")
-    expected = folder.listing.where(StoredName(F.col("stored_name")).matches(name_pattern))
-    return {row.file_id for row in expected.join(intact, "stored_name", "left_anti").collect()}
+
+
+def _collected(faults: DataFrame) -> Faults:
+    found = faults.limit(MOST_FAULTY_FILES + 1).toArrow()
+    if len(found) > MOST_FAULTY_FILES:
+        raise OSError(f"more than {MOST_FAULTY_FILES} files cannot be read: {found[1][0]}")
+    return dict(zip(*found.to_pydict().values()))

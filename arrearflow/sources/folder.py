@@ -1,26 +1,27 @@
 """Deliveries that lie in a landing folder as text files, under the names of `stored_names`.
 
-As everywhere in Spark, sub-folders and names that start with `_` or `.` are not seen.
+Every file counts, whatever its name starts with. Sub-folders are not entered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
-from functools import cached_property
-from urllib.parse import unquote
+from functools import reduce
 
-import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arrearflow.file_system import modified_at, scanned_names
+from arrearflow.file_system import file_pages, qualified
 from arrearflow.functions.file_names import ANY_FILE, RECORD_FILE, cutoff_columns
 from arrearflow.functions.lines import is_blank, record_of
 from arrearflow.layout import CUTOFF_COLUMNS
-from arrearflow.operators.joins import join_lookup
+from arrearflow.operators.joins import KeyCounts, join_lookup
+from arrearflow.operators.ranking import top_per_group
 from arrearflow.operators.records import last_per_key
 from arrearflow.session import checkpoint
+from arrearflow.sources.direct_reads import HIDDEN_NAME, read_lines
 from arrearflow.sources.landing import Landing
 from arrearflow.sources.stored_names import StoredName
 
@@ -33,41 +34,66 @@ class LandingFolder:
     """A landing folder as it was when it was opened; files that arrive later are not seen.
 
     All files are read in one scan, large ones in parallel splits. Each line takes its file's id
-    and name from the scan itself, so no join is needed to tell where it came from.
+    and name from the scan itself, so no join is needed to tell where it came from. `listing` has
+    one row per stored file: `stored_name`, `length`, `written_at`, `file_id` and `file_name`.
     """
 
     path: str
+    tagged: bool
+    listing: DataFrame
     scan: DataFrame
-    skipped_ids: frozenset[int] = frozenset()
+    has_hidden_files: bool
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> LandingFolder:
-        """List a folder. A missing folder is an error."""
-        return cls(path, spark.read.text(path))
+    def open(cls, spark: SparkSession, path: str, tagged: bool = False) -> LandingFolder:
+        """List a folder. A missing one is an error, and so is one tag in front of two names."""
+        pages, has_hidden_files = [], False
+        for page in file_pages(spark, path):
+            pages.append(spark.createDataFrame(page))
+            is_hidden = pc.match_substring_regex(page["stored_name"], HIDDEN_NAME)
+            has_hidden_files |= bool(pc.any(is_hidden).as_py())
+        scan, name = spark.read.text(path), StoredName.of_listing(tagged)
+        listing = reduce(DataFrame.union, pages).withColumns(
+            {"file_id": name.file_id(), "file_name": name.file_name()}
+        )
+        folder = cls(qualified(spark, path), tagged, checkpoint(listing), scan, has_hidden_files)
+        if tagged:
+            folder._require_one_name_per_id()
+        return folder
 
     def skipping(self, file_ids: Collection[int]) -> LandingFolder:
         """The same folder without these deliveries, which are then never opened."""
-        return replace(self, skipped_ids=self.skipped_ids | set(file_ids))
+        return self._selecting(file_ids, False) if file_ids else self
+
+    def only(self, file_ids: Collection[int]) -> LandingFolder:
+        """The same folder with just these deliveries."""
+        return self._selecting(file_ids, True)
 
     def files(self) -> DataFrame:
-        """`file_id` and `file_name` of each delivery, empty ones included."""
-        return self.listing.drop("stored_name").distinct()
+        """Each delivery, also if empty. It has `arrived_at` when its last piece was written."""
+        arrived_at = F.max("written_at").cast("timestamp_ntz").alias("arrived_at")
+        return self.listing.groupBy("file_id", "file_name").agg(arrived_at)
 
     def lines(self, name_pattern: str = ANY_FILE) -> DataFrame:
         """The lines of the files whose name matches, each with its `file_id` and `POSITION`.
 
         Other files are not opened. A line may hold bytes that are not UTF-8.
         """
-        return self.scan_of(name_pattern).select(*_origin(), F.col("value").alias("line"))
+        lines = self.scan_of(name_pattern).select(*self._origin(), F.col("value").alias("line"))
+        if not self.has_hidden_files:
+            return lines
+        hidden = self.listing_of(name_pattern).where(F.col("stored_name").rlike(HIDDEN_NAME))
+        whole = dict.fromkeys(["part", "split"], F.lit(0))
+        return lines.unionByName(read_lines(hidden, self.path).withColumns(whole))
 
     def records(self) -> DataFrame:
         """Each `record` of the record files, with its file's id and cut-off and its `POSITION`."""
         # A stray byte must count as one character, or it would shift all later fields.
-        line = F.make_valid_utf8("value").alias("line")
+        line, name = F.make_valid_utf8("value").alias("line"), StoredName.of_scan(self.tagged)
         return (
             self.scan_of(RECORD_FILE)
             .where(~is_blank(F.col("value")))
-            .select(*_origin(), StoredName.of_scan().cutoff_piece().alias("piece"), line)
+            .select(*self._origin(), name.cutoff_piece().alias("piece"), line)
             .withColumns({**cutoff_columns(F.col("piece")), "record": record_of(F.col("line"))})
             .select("file_id", *CUTOFF_COLUMNS, *POSITION, "record")
         )
@@ -76,65 +102,52 @@ class LandingFolder:
         """`records()` with `record_no`, the place in the file, instead of the position."""
         return _numbered(self.records(), "record_no")
 
-    def kept_records(self, record_cap: int | None = None) -> DataFrame:
-        """The last record of each file and key, if need be among a file's first records only."""
-        if record_cap is None:
-            return last_per_key(self.records(), POSITION).drop(*POSITION)
-        capped = self.numbered_records().where(F.col("record_no") <= record_cap)
-        return last_per_key(capped, ["record_no"]).drop("record_no")
+    def first_records(self, n: int) -> DataFrame:
+        """The `numbered_records()` up to number `n`; the others are never shuffled."""
+        position = [F.col(name) for name in POSITION]
+        return top_per_group(self.records(), ["file_id"], position, n, "record_no").drop(*POSITION)
+
+    def kept_records(self) -> DataFrame:
+        """The last record of each file and key."""
+        return last_per_key(self.records(), POSITION).drop(*POSITION)
 
     def as_tables(self) -> Landing:
-        """The folder as landing tables. A file has arrived when its last piece was written."""
+        """The folder as landing tables."""
         lines = self.lines().withColumn("line", F.make_valid_utf8("line"))
         numbered = _numbered(lines, "line_no").select("file_id", "line_no", "line")
-        return Landing(self._arrivals(), numbered)
+        return Landing(self.files(), numbered)
 
-    @cached_property
-    def listing(self) -> DataFrame:
-        """One row per stored file, from the listing that Spark has already made for the scan."""
-        names = pa.array(scanned_names(self.scan), pa.string())
-        name = StoredName(F.col("stored_name"))
-        return (
-            self.scan.sparkSession.createDataFrame(pa.table({"stored_name": names}))
-            .withColumns({"file_id": name.file_id(), "file_name": name.file_name()})
-            .where(~F.col("file_id").isin(*self.skipped_ids))
-        )
+    def listing_of(self, name_pattern: str) -> DataFrame:
+        """The listing of the files whose name matches."""
+        return self.listing.where(StoredName.of_listing(self.tagged).matches(name_pattern))
 
     def scan_of(self, name_pattern: str) -> DataFrame:
         """The scan of the files whose name matches. Spark drops the others before opening any."""
-        name = StoredName.of_scan()
-        return self.scan.where(name.matches(name_pattern) & ~name.file_id().isin(*self.skipped_ids))
-
-    def file_details(self) -> DataFrame:
-        """Size and time of the files that are not empty, without reading them."""
-        files = self.scan.sparkSession.read.format("binaryFile").load(self.path)
-        stored_name = StoredName.of_scan().text.alias("stored_name")
-        return files.select(stored_name, "length", F.col("modificationTime").alias("written_at"))
-
-    def _arrivals(self) -> DataFrame:
-        spark, listing, details = self.scan.sparkSession, self.listing, self.file_details()
-        # Scans pass over empty files, so the file system is asked about those one by one.
-        empty = [row.stored_name for row in listing.join(details, "stored_name", "anti").collect()]
-        times = [modified_at(spark, f"{self.path}/{unquote(name)}") for name in empty]
-        schema = pa.schema({"stored_name": pa.string(), "written_at": pa.timestamp("us", "UTC")})
-        empty_details = spark.createDataFrame(pa.table([empty, times], schema=schema))
-        return (
-            listing.join(details.drop("length").union(empty_details), "stored_name")
-            .groupBy("file_id", "file_name")
-            .agg(F.max("written_at").cast("timestamp_ntz").alias("arrived_at"))
-        )
+        return self.scan.where(StoredName.of_scan(self.tagged).matches(name_pattern))
+
+    def _selecting(self, file_ids: Collection[int], wanted: bool) -> LandingFolder:
+        def of(rows: DataFrame, file_id: Column) -> DataFrame:
+            return rows.where(file_id.isin(*file_ids) == wanted)
+
+        scan = of(self.scan, StoredName.of_scan(self.tagged).file_id())
+        return replace(self, listing=of(self.listing, F.col("file_id")), scan=scan)
 
+    def _origin(self) -> list[Column]:
+        """A scanned line's `file_id` and `POSITION`."""
+        name = StoredName.of_scan(self.tagged)
+        return [
+            name.file_id().alias("file_id"),
+            name.part().alias("part"),
+            F.col("_metadata.file_block_start").alias("split"),
+            # Within a split these ids rise by one per row, and a retried task hands out the same.
+            F.monotonically_increasing_id().alias("row"),
+        ]
 
-def _origin() -> list[Column]:
-    """A scanned line's `file_id` and `POSITION`."""
-    name = StoredName.of_scan()
-    return [
-        name.file_id().alias("file_id"),
-        name.part().alias("part"),
-        F.col("_metadata.file_block_start").alias("split"),
-        # Within a split these ids rise by one per row, and a retried task hands out the same.
-        F.monotonically_increasing_id().alias("row"),
-    ]
+    def _require_one_name_per_id(self) -> None:
+        names = F.min("file_name").alias("one"), F.max("file_name").alias("other")
+        clash = self.listing.groupBy("file_id").agg(*names).where("one <> other").first()
+        if clash:
+            raise ValueError(f"the tag {clash.file_id} is on both {clash.one} and {clash.other}")
 
 
 def _numbered(lines: DataFrame, name: str) -> DataFrame:
@@ -143,10 +156,11 @@ def _numbered(lines: DataFrame, name: str) -> DataFrame:
     placed = checkpoint(lines)
     split = ["file_id", "part", "split"]
     up_to_split = Window.partitionBy("file_id").orderBy("part", "split")
-    shifts = (
+    shifts = checkpoint(
         placed.groupBy(*split)
         .agg(F.count("*").alias("size"), F.max("row").alias("last_row"))
-        .select(*split, (F.sum("size").over(up_to_split) - F.col("last_row")).alias("shift"))
+        .withColumn("shift", F.sum("size").over(up_to_split) - F.col("last_row"))
     )
-    shifted = join_lookup(placed, checkpoint(shifts), split)
+    sizes = KeyCounts(shifts, split, "size")
+    shifted = join_lookup(placed, shifts.select(*split, "shift"), split, counts=sizes)
     return shifted.withColumn(name, F.col("row") + F.col("shift")).drop(*POSITION, "shift")

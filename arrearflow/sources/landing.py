@@ -15,8 +15,9 @@ from arrearflow.functions.file_names import (
     is_record_file,
 )
 from arrearflow.functions.lines import is_blank, record_of
-from arrearflow.operators.joins import join_lookup
+from arrearflow.operators.joins import KeyCounts, join_lookup
 from arrearflow.operators.ordered import number_in_group
+from arrearflow.operators.ranking import top_per_group
 from arrearflow.operators.records import last_per_key
 from arrearflow.sources.tables import read_table, stream_table
 
@@ -36,6 +37,12 @@ class Landing:
 
     files: DataFrame
     lines: DataFrame
+    lines_per_file: KeyCounts | None = None
+
+    def __post_init__(self) -> None:
+        # Long files are looked for at most once, from `file_id` alone, for all selections of files.
+        if self.lines_per_file is None and not self.lines.isStreaming:
+            object.__setattr__(self, "lines_per_file", KeyCounts.estimate(self.lines, ["file_id"]))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Landing:
@@ -69,7 +76,7 @@ class Landing:
     def record_file_lines(self, *file_columns: str) -> DataFrame:
         """Every line of the record files, blank ones included."""
         files = self.record_files().select("file_id", *file_columns)
-        return join_lookup(self.lines, files, "file_id")
+        return join_lookup(self.lines, files, "file_id", counts=self.lines_per_file)
 
     def records(self, *file_columns: str) -> DataFrame:
         """The lines of the record files that are not blank, each with its `record`."""
@@ -85,6 +92,13 @@ class Landing:
         records = self.records().drop("line")
         return number_in_group(records, ["file_id"], ["line_no"], "record_no", line_block())
 
+    def first_records(self, n: int) -> DataFrame:
+        """The `numbered_records()` up to number `n`; the others are never shuffled."""
+        filled = self.lines.where(~is_blank(F.col("line")))
+        first = top_per_group(filled, ["file_id"], [F.col("line_no")], n, "record_no")
+        listed = first.join(self.record_files(), "file_id", "left_semi")
+        return listed.withColumn("record", record_of(F.col("line"))).drop("line")
+
 
 def line_block() -> Column:
     """A stretch of a file that one task can sort, however long the file is."""

@@ -7,6 +7,7 @@ deliveries of the same name apart, or that receives a huge one in pieces, puts a
     <file_id>.<part>@<name>     one piece of a delivery; pieces are read in order of their numbers
 
 Behind a tag, characters other than ASCII letters, digits and `-._~` may be percent-encoded.
+Tags are read only where the caller says that the folder has them: `2024@a.txt` may be just a name.
 """
 
 from __future__ import annotations
@@ -30,21 +31,34 @@ class StoredName:
     """
 
     text: Column
+    length: Column
+    written_at: Column
+    tagged: bool
 
     @classmethod
-    def of_scan(cls) -> StoredName:
+    def of_scan(cls, tagged: bool) -> StoredName:
         """The name of the file that a scanned row comes from."""
-        return cls(F.col("_metadata.file_name"))
+        details = ("file_name", "file_size", "file_modification_time")
+        return cls(*(F.col(f"_metadata.{detail}") for detail in details), tagged)
+
+    @classmethod
+    def of_listing(cls, tagged: bool) -> StoredName:
+        """The name of the file in a row of a folder's listing."""
+        return cls(F.col("stored_name"), F.col("length"), F.col("written_at"), tagged)
 
     def matches(self, name_pattern: str) -> Column:
         """Whether the delivered name matches a pattern that spells out only unencoded text."""
-        return matches(self.text, f"(?:{_TAG})?+{name_pattern}")
+        return matches(self.text, f"(?:{_TAG})?+{name_pattern}" if self.tagged else name_pattern)
 
     def file_id(self) -> Column:
-        """The number in the tag. A file without a tag gets a hash of its name."""
+        """The number in the tag, or else a hash of the file's name, size and time.
+
+        So a file that is sent again under its old name is a new delivery.
+        """
         number = F.substring_index(self._tag(), ".", 1)
         tagged_id = F.coalesce(number.try_cast("bigint"), F.xxhash64(number))
-        return F.when(self._is_tagged(), tagged_id).otherwise(F.xxhash64(self.text))
+        own_id = F.xxhash64(self.text, self.length, self.written_at)
+        return F.when(self._is_tagged(), tagged_id).otherwise(own_id)
 
     def part(self) -> Column:
         """The number of the piece; 0 for a delivery that is stored whole."""
@@ -53,14 +67,15 @@ class StoredName:
 
     def file_name(self) -> Column:
         """The name that the file was delivered with."""
-        return self._decoded(F.regexp_replace(self.text, rf"\A{_TAG}", ""))
+        bare = F.regexp_replace(self.text, rf"\A{_TAG}", "") if self.tagged else self.text
+        return self._decoded(bare)
 
     def cutoff_piece(self) -> Column:
         """The piece of a record file's delivered name that starts with its cut-off."""
         return self._decoded(cutoff_piece(self.text))
 
     def _is_tagged(self) -> Column:
-        return self.text.rlike(rf"\A{_TAG}")
+        return self.text.rlike(rf"\A{_TAG}") if self.tagged else F.lit(False)
 
     def _tag(self) -> Column:
         return F.substring_index(self.text, "@", 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arrearflow.session import settings
-from arrearflow.sinks.tables import append_by_position, ensure_table, swap_contents
+from arrearflow.sinks.tables import append_by_name, ensure_table, partition_column, swap_contents
 
 BATCH_ID = "batch_id"
 _BEFORE_ANY_BATCH = -1
@@ -34,13 +34,13 @@ class LiveTable:
 
     `checkpoint_folder` holds the stream's offsets and state, and belongs with the table. Without
     an `interval` a stream takes in what has arrived and stops; with one, such as `5 minutes`, it
-    keeps running. With `compact_every`, it compacts the table after every so many batches.
+    keeps running. It compacts the table after every `compact_every` batches; 0 is never.
     """
 
     name: str
     checkpoint_folder: str
     interval: str | None = None
-    compact_every: int | None = None
+    compact_every: int = 100
 
     @property
     def changes_table(self) -> str:
@@ -52,10 +52,16 @@ class LiveTable:
         keys: Sequence[str],
         version: str = BATCH_ID,
         changes_of: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        partition_by: str | None = None,
     ) -> StreamingQuery:
-        """Start or resume upserting `changes_of` each batch; a key's greatest `version` counts."""
+        """Start or resume upserting `changes_of` each batch; a key's greatest `version` counts.
+
+        With `partition_by`, one of the keys, a partition can be read and compacted by itself.
+        """
         spark = stream.sparkSession
-        self._create(changes_of(spark.createDataFrame([], stream.schema)), keys, version)
+        like = changes_of(spark.createDataFrame([], stream.schema))
+        ensure_table(_stamped(like, _BEFORE_ANY_BATCH), self.changes_table, partition_by)
+        self._create_view(like, keys, version)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode("update")
@@ -68,7 +74,9 @@ class LiveTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert the rows of new keys, and let the others take the place of their keys' rows."""
-        append_by_position(_stamped(changes, batch_id), self.changes_table)
+        if column := partition_column(changes.sparkSession, self.changes_table):
+            changes = changes.hint("rebalance", column)
+        append_by_name(_stamped(changes, batch_id), self.changes_table)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(changes.sparkSession)
 
@@ -78,11 +86,18 @@ class LiveTable:
         return spark.table(self.name)
 
     def compact(self, spark: SparkSession) -> None:
-        """Drop outdated versions, which speeds up reading. No batch may be written meanwhile."""
-        swap_contents(_stamped(self.read(spark), _BEFORE_ANY_BATCH), self.changes_table)
-
-    def _create(self, like: DataFrame, keys: Sequence[str], version: str) -> None:
-        ensure_table(_stamped(like, _BEFORE_ANY_BATCH), self.changes_table)
+        """Drop outdated versions, which speeds up reading. No batch may be written meanwhile.
+
+        Partitions that no batch has reached since they were last compacted are left alone.
+        """
+        current = self.read(spark)
+        if column := partition_column(spark, self.changes_table):
+            fresh = spark.table(self.changes_table).where(F.col(BATCH_ID) > _BEFORE_ANY_BATCH)
+            reached = [value for (value,) in fresh.select(column).distinct().collect()]
+            current = current.where(F.col(column).isin(reached))
+        swap_contents(_stamped(current, _BEFORE_ANY_BATCH), self.changes_table)
+
+    def _create_view(self, like: DataFrame, keys: Sequence[str], version: str) -> None:
         columns = ", ".join(f"`{name}`" for name in like.columns)
         per_key = f"PARTITION BY {', '.join(keys)} ORDER BY {version} DESC"
         like.sparkSession.sql(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from arrearflow.functions.file_names import stem
 from arrearflow.functions.lines import TOTAL_LINE_NO, declared_total
 from arrearflow.functions.text import is_digits
 from arrearflow.layout import CUTOFF_COLUMNS, MOVEMENT
-from arrearflow.loads.movements import movement_rows
+from arrearflow.loads.movements import CUTOFF_PARTITION, movement_rows, with_cutoff_partition
 from arrearflow.operators.joins import join_lookup
 from arrearflow.operators.ranking import keep_last
 from arrearflow.reports.controls import newest_control_files
@@ -30,15 +29,17 @@ def load_records(landing: Landing, table: LiveTable) -> StreamingQuery:
 
     The line number is a row's version, so a line that arrives late never replaces a later line.
     The table itself is all the memory that this needs; there is no state to grow with it. A row's
-    load time is that of its batch.
+    load time is that of its batch. It is stored by cut-off, so a month is read and compacted alone.
     """
 
     def last_of_batch(lines: DataFrame) -> DataFrame:
-        kept = replace(landing, lines=lines).kept_records(*CUTOFF_COLUMNS)
+        kept = Landing(landing.files, lines).kept_records(*CUTOFF_COLUMNS)
         keyed = kept.withColumn("record_key", MOVEMENT.key())
-        return movement_rows(keyed, datetime.now(), keep=["file_id", "line_no", "record_key"])
+        rows = movement_rows(keyed, datetime.now(), keep=["file_id", "line_no", "record_key"])
+        return with_cutoff_partition(rows)
 
-    return table.start(landing.lines, ["file_id", "record_key"], "line_no", last_of_batch)
+    keys = [CUTOFF_PARTITION, "file_id", "record_key"]
+    return table.start(landing.lines, keys, "line_no", last_of_batch, CUTOFF_PARTITION)
 
 
 def track_credits(landing: Landing, table: LiveTable) -> StreamingQuery:

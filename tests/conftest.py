@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from arrearflow.plans.catalog import all_plans
 from arrearflow.plans.workspace import Workspace, discarding_workspaces
 from arrearflow.session import START_SETTINGS, settings
 from arrearflow.sources.tables import SCHEMAS
@@ -53,6 +54,17 @@ def workspace(spark) -> Iterator[Workspace]:
         yield Workspace.create(spark)
 
 
+@pytest.fixture
+def worked(spark, tmp_path) -> Iterator[Callable[..., DataFrame]]:
+    """Runs a plan on tables that are given as rows; the other tables are empty."""
+
+    def run(plan: str, **tables: list) -> DataFrame:
+        return all_plans()[plan](spark, write_tables(tmp_path, dict.fromkeys(SCHEMAS, []) | tables))
+
+    with discarding_workspaces():
+        yield run
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

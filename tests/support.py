@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from arrearflow.layout import FINAL_COLUMNS, LOAD_TIME_COLUMNS, MOVEMENT
+from arrearflow.sinks import tables as table_sinks
 from arrearflow.sources.landing import Landing
 from arrearflow.sources.tables import SCHEMAS, table_path
 
@@ -93,15 +97,20 @@ def frame(spark: SparkSession, rows: Sequence[dict | tuple], schema: str) -> Dat
     return spark.createDataFrame(arrow_table(rows, schema), SCHEMAS.get(schema, schema))
 
 
-def landing_of(spark: SparkSession, files: dict[int, tuple[str, Sequence[str]]]) -> Landing:
-    """Landing tables from `{file_id: (name, lines)}`, with the files arriving in order of id."""
+def landing_rows(files: dict[int, tuple[str, Sequence[str]]]) -> dict[str, list[tuple]]:
+    """The landing tables of `{file_id: (name, lines)}`, with the files arriving in order of id."""
     listed = [(key, name, datetime(2023, 1, 1)) for key, (name, _) in files.items()]
     lines = [
         (key, number, line)
         for key, (_, texts) in files.items()
         for number, line in enumerate(texts, 1)
     ]
-    return Landing(frame(spark, listed, "landing_files"), frame(spark, lines, "landing_lines"))
+    return {"landing_files": listed, "landing_lines": lines}
+
+
+def landing_of(spark: SparkSession, files: dict[int, tuple[str, Sequence[str]]]) -> Landing:
+    """`landing_rows` as DataFrames."""
+    return Landing(*(frame(spark, rows, name) for name, rows in landing_rows(files).items()))
 
 
 def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Sequence) -> dict:
@@ -120,6 +129,48 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(monkeypatch: pytest.MonkeyPatch, look: Callable[[DataFrame], None]):
+    """Show `look` every DataFrame that the block checkpoints or writes to files or a table."""
+
+    def watched(action: Callable) -> Callable:
+        def look_first(rows: DataFrame, *arguments, **options):
+            look(rows)
+            return action(rows, *arguments, **options)
+
+        return look_first
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", watched(ClassicDataFrame.checkpoint))
+        patch.setattr(ClassicDataFrame, "write", property(watched(ClassicDataFrame.write.fget)))
+        patch.setattr(table_sinks, "_insert", watched(table_sinks._insert))
+        yield
+
+
+@contextmanager
+def shuffled_rows(monkeypatch: pytest.MonkeyPatch) -> Iterator[list[int]]:
+    """The rows of each shuffle behind whatever the block checkpoints or writes."""
+    counts = []
+
+    def visit(node) -> None:
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            visit(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            visit(node.plan())
+        for place in range(node.children().size()):
+            visit(node.children().apply(place))
+
+    def run(rows: DataFrame) -> None:
+        copy = rows.select("*")
+        copy.collect()
+        visit(copy._jdf.queryExecution().executedPlan())
+
+    with watching_writes(monkeypatch, run):
+        yield counts
+
+
 def duck(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from arrearflow.audit.entries import AUDIT_COLUMNS, FILED_AS_FINAL
+from arrearflow.audit.entries import AUDIT_COLUMNS
 from arrearflow.audit.ledger import append_run_ledger
 from arrearflow.audit.step_reports import audit_reported_early_steps, audit_reported_table_steps
 from arrearflow.audit.trail import AuditTrail
@@ -43,8 +43,8 @@ def test_the_returned_entries_are_the_stored_ones(spark, workspace, awkward_dir)
         append_run_ledger(Landing.read(spark, awkward_dir), "lt.m", "te.m", "te.c", trail),
     ]
     returned = [row for result in results for row in rows_of(result, *AUDIT_COLUMNS)]
-    assert set(returned) == set(rows_of(spark.table(trail.table)))
-    assert len(returned) == spark.table(trail.table).count()
+    assert set(returned) == set(rows_of(spark.table(trail.table), *AUDIT_COLUMNS))
+    assert rows_of(spark.table(trail.table), "id") == [(n + 1,) for n in range(len(returned))]
 
 
 def test_nothing_is_written_when_auditing_is_off(spark, workspace, awkward_dir):
@@ -56,22 +56,23 @@ def test_nothing_is_written_when_auditing_is_off(spark, workspace, awkward_dir):
 def test_entries_are_appended_by_name(spark, workspace):
     no_rows = frame(spark, [], "audit_log")
     table = workspace.final_copy(no_rows.select(*reversed(no_rows.columns)), "audit_log")
-    workspace.audit_trail().early_failure("connect", "5.0", "x" * 400)
+    catalog = frame(spark, [("5.0", "No link")], "error_types")
+    workspace.audit_trail(catalog).early_failure("connect", "5.0", "x" * 400)
     entry = spark.table(table).first()
-    assert (entry.id, entry.des_proceso, entry.num_error) == (None, "connect", 5)
-    assert entry.des_error == ("Connection error-" + "x" * 400)[:149]
+    assert (entry.id, entry.des_proceso, entry.num_error) == (1, "connect", 5)
+    assert entry.des_error == ("No link-" + "x" * 400)[:149]
     assert entry.fec_inicio <= entry.fec_proceso_fin <= entry.fec_fin
     assert entry.nom_usuario
 
 
-def test_batch_header_tables_are_filed_under_the_final_process(spark, workspace):
-    trail = replace(workspace.audit_trail(), process_name="load_lt")
-    for table in ("other", FILED_AS_FINAL[0]):
-        with trail.table_step(workspace.staging(table)):
-            pass
-    assert rows_of(spark.table(trail.table), "nom_proceso") == [
-        ("load_lt-other",),
-        (f"load_te-{FILED_AS_FINAL[0]}",),
+def test_ids_go_on_from_the_greatest_unless_the_store_assigns_them(spark, workspace):
+    table = workspace.final_copy(frame(spark, [{"id": 3}, {"id": 41}], "audit_log"), "audit_log")
+    trail = workspace.audit_trail()
+    trail.early_failure("own", "1.0", "an unlisted code")
+    replace(trail, store_assigns_ids=True).early_failure("store's", "1.0", "x")
+    assert rows_of(spark.table(table).where("num_error = 1"), "id", "des_proceso", "des_error") == [
+        (None, "store's", "-x"),
+        (42, "own", "-an unlisted code"),
     ]
 
 

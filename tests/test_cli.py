@@ -5,24 +5,43 @@ import json
 import pytest
 
 from arrearflow.cli import main
+from arrearflow.layout import FINAL_COLUMNS
 from arrearflow.sources.tables import read_table
-from tests.support import control_lines, frame, record, rows_of, write_files
+from tests.support import control_lines, frame, movement, record, rows_of, write_files
 
 FILES = {"EACEMEX_202301.txt": [record(), record(credito="2")], "C_202301.txt": control_lines(2)}
 
 
-def test_land_twice_repair_merge_export_and_load_back(spark, workspace, tmp_path):
-    final, audit = workspace.final("moves"), workspace.final("audit")
-    land = ["land", write_files(tmp_path / "in", FILES), workspace.staging("moves")]
-    main([*land, workspace.final("totals"), "--audit-table", audit, "--process-name", "night"])
-    main([*land, workspace.final("totals"), "--record-cap", "1"])
-    assert spark.table(final).count() == 3
-    assert spark.table(audit).where("nom_proceso LIKE 'night-%'").count() == 3
+def test_all_loads_share_one_final_table(spark, workspace, tmp_path):
+    final = workspace.final_copy(frame(spark, [movement(mes_corte="12")], "movements"), "moves")
+    audit, first = workspace.final("audit"), write_files(tmp_path / "in", FILES)
+
+    def credits_after(*command):
+        main(command)
+        assert spark.table(final).columns == list(FINAL_COLUMNS)
+        return [credit[-1] for (credit,) in rows_of(spark.table(final), "credito")]
 
-    main(["deduplicate", final])
-    corrections = {"EACEMEX_202302.txt": [record(credito="2", usuario="NEW")]}
-    main(["upsert", write_files(tmp_path / "later", corrections), final])
-    assert rows_of(spark.table(final), "usuario") == [("NEW",), ("USER1",)]
+    def delivery(name, lines):
+        files = {f"EACEMEX_{name}.txt": lines, f"C_{name}.txt": control_lines(len(lines))}
+        return write_files(tmp_path / name, files)
+
+    land = ["land", first, workspace.staging("moves"), workspace.final("totals")]
+    assert credits_after("adopt", final) == list("1")
+    assert credits_after(*land, "--audit-table", audit, "--process-name", "night") == list("112")
+    assert spark.table(audit).where("nom_proceso LIKE 'night-%'").count() == 3
+    assert credits_after("resume", first, final) == list("112")
+    assert credits_after(*land, "--time-limit", "0.5") == list("11122")
+    assert credits_after("deduplicate", final) == list("112")
+    gated = delivery("202302", [record(credito="3")])
+    assert credits_after("gate", gated, final, workspace.final("held")) == list("1123")
+    assert credits_after("replace", delivery("202301", [record(credito="4")]), final) == list("134")
+    assert credits_after("reload", delivery("202302b", [record(credito="5")]), final) == list("145")
+    corrections = delivery("202303", [record(credito="4", usuario="NEW"), record(credito="6")])
+    assert credits_after("upsert", corrections, final) == list("1456")
+    assert rows_of(spark.table(final).where("usuario = 'NEW'"), "mes_corte") == [("01",)]
+    undo = ["roll-back", final, workspace.final("withdrawn"), "2023", "2024"]
+    assert credits_after(*undo) == list("456")
+    assert credits_after(*undo, "--restore") == list("1456")
 
     copy = workspace.staging("copy")
     main(["export", final, f"{tmp_path}/out"])
@@ -30,13 +49,27 @@ def test_land_twice_repair_merge_export_and_load_back(spark, workspace, tmp_path
     assert rows_of(spark.table(copy)) == rows_of(spark.table(final))
 
 
-@pytest.mark.parametrize("command", ["reload", "resume", "replace"])
-def test_loads_that_are_safe_to_repeat(spark, workspace, tmp_path, command):
-    bookkeeping = [] if command == "reload" else [workspace.final("files")]
-    folder = write_files(tmp_path, FILES)
+def test_the_main_load_takes_no_cap():
+    with pytest.raises(SystemExit):
+        main(["land", "folder", "lt.moves", "te.totals", "--record-cap", "1"])
+
+
+def test_labels_come_from_the_named_catalog(spark, workspace, tmp_path):
+    catalog = workspace.final_copy(frame(spark, [("3.2", "No intake")], "error_types"), "errors")
+    audit = ["--audit-table", workspace.final("audit"), "--error-types", catalog]
+    main(["land", str(tmp_path), workspace.staging("moves"), workspace.final("totals"), *audit])
+    assert spark.table(workspace.final("audit")).first().des_error.startswith("No intake-")
+
+
+@pytest.mark.parametrize(("command", "rows"), [("reload", 1), ("resume", 3), ("replace", 1)])
+def test_a_repeat_adds_nothing_but_a_correction_loads(spark, workspace, tmp_path, command, rows):
+    folder, final = write_files(tmp_path, FILES), workspace.final("moves")
     for _ in range(2):
-        main([command, folder, workspace.final("moves"), *bookkeeping])
-    assert spark.table(workspace.final("moves")).count() == 2
+        main([command, folder, final])
+    assert spark.table(final).count() == 2
+    main([command, write_files(tmp_path, {"EACEMEX_202301.txt": [record(credito="3")]}), final])
+    assert spark.table(final).count() == rows
+    assert spark.table(final).where("credito = 3").count() == 1
 
 
 def test_gate_and_quarantine(spark, workspace, tmp_path):
@@ -46,6 +79,8 @@ def test_gate_and_quarantine(spark, workspace, tmp_path):
     main(["gate", folder, *tables[:2]])
     main(["quarantine", folder, offices, *tables[2:]])
     assert [spark.table(table).count() for table in tables] == [2, 1, 2, 1]
+    main(["reconcile", folder, tables[0], workspace.final("differences")])
+    assert rows_of(spark.table(workspace.final("differences")), "status") == [("missing",)]
 
 
 def test_a_stream_that_is_run_again_counts_nothing_twice(spark, workspace, sample_dir):

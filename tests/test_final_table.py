@@ -5,83 +5,68 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from arrearflow.layout import CUTOFF_COLUMNS
-from arrearflow.loads import maintenance, redelivery
+from arrearflow.layout import FINAL_COLUMNS
+from arrearflow.loads import maintenance, rollback
+from arrearflow.loads.final_table import FinalTable
 from arrearflow.loads.gated import publish_verified_files
-from arrearflow.loads.movements import append_movements, movement_rows, store_by_cutoff
+from arrearflow.loads.movements import landed_movements, with_cutoff_partition
 from arrearflow.loads.quarantine import quarantine_records
-from arrearflow.loads.redelivery import ReplacingLoad
-from arrearflow.loads.resume import STARTED, ResumableLoad
+from arrearflow.loads.redelivery import load_newest_deliveries
+from arrearflow.loads.resume import load_new_files
 from arrearflow.plans.workspace import LOAD_TIME
-from arrearflow.sinks.tables import ensure_table, overwrite_table, swap_contents
+from arrearflow.sinks.tables import swap_contents
 from arrearflow.sources.landing import Landing
 from arrearflow.sources.tables import read_table
-from tests.support import control_lines, frame, landing_of, movement, record, rows_of
+from tests.support import (
+    control_lines,
+    frame,
+    landing_of,
+    movement,
+    record,
+    rows_of,
+    shuffled_rows,
+)
 
 JANUARY, FEBRUARY = "EACEMEX_202301.txt", "EACEMEX_202302.txt"
 ALSO_JANUARY = "EACEMEX_202301_b.txt"
 
-either_storage = pytest.mark.parametrize("store", [overwrite_table, store_by_cutoff])
-
 
 def credits(*numbers):
     return [record(credito=str(number)) for number in numbers]
 
 
-def data_files(spark, table, cutoff=""):
-    return {path for path in spark.table(table).inputFiles() if f"cutoff={cutoff}" in path}
-
-
-def leave_task_output(rows, table_folder):
-    """What a task leaves behind that finished just before its application was killed."""
-    partitions = [name for name in rows.columns if name == "cutoff"] or None
-    rows.write.parquet(f"{table_folder}/_temporary/0/task_1_0001_m_000000", partitionBy=partitions)
-
-
-def test_a_killed_append_leaves_no_doubled_rows_after_resuming(spark, workspace):
-    landing = landing_of(spark, {1: (JANUARY, credits(1, 2))})
-    load = ResumableLoad(workspace.final("moves"), workspace.final("progress"))
-    rows = movement_rows(landing.kept_records(*CUTOFF_COLUMNS), LOAD_TIME, ["file_id", "line_no"])
-    ensure_table(rows, load.final_table)
-    load.mark(landing.files, STARTED)
-    leave_task_output(rows.where("line_no = 1"), workspace.path("te/moves"))
-
-    load.run(landing, LOAD_TIME)
-    assert rows_of(spark.table(load.final_table), "line_no") == [(1,), (2,)]
+def data_files(table, cutoff=""):
+    return {path for path in table.rows().inputFiles() if f"cutoff={cutoff}" in path}
 
 
-def test_a_killed_append_leaves_no_doubled_rows_after_replacing(spark, workspace):
-    landing = landing_of(spark, {1: (JANUARY, credits(1, 2))})
-    ReplacingLoad(workspace.final("whole"), workspace.final("noted")).run(landing, LOAD_TIME)
-    rows = spark.table(workspace.final("whole"))
-    load = ReplacingLoad(workspace.final("moves"), workspace.final("deliveries"))
-    ensure_table(rows, load.final_table, "cutoff")
-    leave_task_output(rows.where("line_no = 1"), workspace.path("te/moves"))
+@pytest.mark.parametrize("load", [load_new_files, load_newest_deliveries])
+def test_a_killed_append_leaves_no_doubled_rows(spark, workspace, load):
+    landing, table = landing_of(spark, {1: (JANUARY, credits(1, 2))}), workspace.final_table()
+    # What a task leaves behind that finished just before its application was killed.
+    left_behind = with_cutoff_partition(landed_movements(landing, LOAD_TIME)).where("line_no = 1")
+    task_folder = workspace.path("te/movimientos_rows/_temporary/0/task_1_0001_m_000000")
+    left_behind.write.parquet(task_folder, partitionBy="cutoff")
 
-    load.run(landing, LOAD_TIME)
-    assert rows_of(spark.table(load.final_table), "line_no") == [(1,), (2,)]
+    load(landing, table, LOAD_TIME)
+    assert rows_of(table.rows(), "line_no") == [(1,), (2,)]
 
 
 @pytest.mark.parametrize("stored_before_the_stop", ["false", "line_no = 2", "true"])
 def test_a_resumed_load_has_each_row_once(spark, workspace, stored_before_the_stop):
     landing = landing_of(spark, {1: (JANUARY, credits(1, 2, 1)), 2: (JANUARY, credits(1))})
-    load = ResumableLoad(workspace.final("moves"), workspace.final("progress"))
-    first = landing.restricted_to(landing.files.where("file_id = 1"))
-    rows = movement_rows(first.kept_records(*CUTOFF_COLUMNS), LOAD_TIME, ["file_id", "line_no"])
-    load.mark(first.files, STARTED)
-    append_movements(rows.where(stored_before_the_stop), load.final_table)
+    first = landed_movements(landing, LOAD_TIME).where("file_id = 1")
+    table = workspace.final_table(first.where(stored_before_the_stop))
 
-    load.run(landing, LOAD_TIME)
-    assert rows_of(spark.table(load.final_table), "file_id", "line_no") == [(1, 2), (1, 3), (2, 1)]
+    load_new_files(landing, table, LOAD_TIME)
+    assert rows_of(table.rows(), "file_id", "line_no") == [(1, 2), (1, 3), (2, 1)]
 
 
 def test_finished_files_are_skipped(spark, workspace):
-    load = ResumableLoad(workspace.final("moves"), workspace.final("progress"))
-    load.run(landing_of(spark, {1: (JANUARY, credits(1)), 2: (JANUARY, [])}), LOAD_TIME)
+    table, files = workspace.final_table(), {1: (JANUARY, credits(1)), 2: (JANUARY, [])}
+    load_new_files(landing_of(spark, files), table, LOAD_TIME)
     changed = {file_id: (JANUARY, credits(7, 8)) for file_id in (1, 2, 3)}
-    load.run(landing_of(spark, changed), LOAD_TIME)
-    final = spark.table(load.final_table)
-    assert rows_of(final, "file_id", "credito") == [(1, "1"), (3, "7"), (3, "8")]
+    load_new_files(landing_of(spark, changed), table, LOAD_TIME)
+    assert rows_of(table.rows(), "file_id", "credito") == [(1, "1"), (3, "7"), (3, "8")]
 
 
 DELIVERIES = [
@@ -92,110 +77,160 @@ DELIVERIES = [
 
 @pytest.mark.parametrize("runs", [*permutations(DELIVERIES), [*DELIVERIES, DELIVERIES[1]]])
 def test_the_newest_delivery_counts_in_any_order(spark, workspace, runs):
-    load = ReplacingLoad(workspace.final("moves"), workspace.final("deliveries"))
+    table = workspace.final_table()
     for files in runs:
-        load.run(landing_of(spark, files), LOAD_TIME)
-    assert rows_of(spark.table(load.final_table), "file_id", "credito") == [(3, "4"), (4, "5")]
+        load_newest_deliveries(landing_of(spark, files), table, LOAD_TIME)
+    assert rows_of(table.rows(), "file_id", "credito") == [(3, "4"), (4, "5")]
+    assert table.deliveries().where("file_id = 4").count() == 1
+
+
+def test_replacing_clears_away_deliveries_that_were_all_appended(spark, workspace):
+    landing, table = landing_of(spark, DELIVERIES[0] | DELIVERIES[1]), workspace.final_table()
+    load_new_files(landing, table, LOAD_TIME)
+    load_newest_deliveries(landing, table, LOAD_TIME)
+    assert rows_of(table.rows(), "file_id", "credito") == [(3, "4"), (4, "5")]
+
+
+@pytest.mark.parametrize("name", [JANUARY, FEBRUARY], ids=["shared month", "alone in its month"])
+def test_an_unreadable_redelivery_leaves_the_old_rows_and_files(spark, workspace, name):
+    table = workspace.final_table()
+    load_newest_deliveries(landing_of(spark, DELIVERIES[0]), table, LOAD_TIME)
+    before = rows_of(table.rows()), data_files(table)
+    failing = F.when(F.col("id") > 0, F.raise_error("unreadable")).otherwise(record())
+    lines = spark.range(9, 10).select("id", F.lit(1), failing).toDF("file_id", "line_no", "line")
+    again = Landing(landing_of(spark, {9: (name, [])}).files, lines)
+    with pytest.raises(Exception, match="unreadable"):
+        load_newest_deliveries(again, table, LOAD_TIME)
+    table = FinalTable.open(spark, table.name)
+    assert (rows_of(table.rows()), data_files(table)) == before
 
 
 def test_a_stopped_replacement_is_made_whole_and_spares_other_months(spark, workspace, monkeypatch):
-    load = ReplacingLoad(workspace.final("moves"), workspace.final("deliveries"))
-    load.run(landing_of(spark, DELIVERIES[0]), LOAD_TIME)
-    february = data_files(spark, load.final_table, "2023-02")
-    again = landing_of(spark, {9: (JANUARY, credits(9))})
+    table = workspace.final_table()
+
+    def credits_after(files):
+        load_newest_deliveries(landing_of(spark, files), table, LOAD_TIME)
+        return [credit for (credit,) in rows_of(spark.table(table.name), "credito")]
+
+    credits_after(DELIVERIES[0])
+    february = data_files(table, "2023-02")
     with monkeypatch.context() as stopped:
-        stopped.setattr(redelivery, "append_by_position", lambda *_: None)
-        load.run(again, LOAD_TIME)
-    load.run(again, LOAD_TIME)
-    assert rows_of(spark.table(load.final_table), "credito") == [("3",), ("4",), ("9",)]
-    assert data_files(spark, load.final_table, "2023-02") == february
+        stopped.setattr(FinalTable, "note", lambda *_, **__: None)
+        credits_after({9: (JANUARY, credits(9))})
+    assert credits_after({9: (JANUARY, credits(9))}) == ["3", "4", "9"]
+    assert data_files(table, "2023-02") == february
 
-    load.run(landing_of(spark, {10: (JANUARY, []), 11: (ALSO_JANUARY, [])}), LOAD_TIME)
-    assert rows_of(spark.table(load.final_table), "credito") == [("3",)]
-    load.run(landing_of(spark, {12: (JANUARY, credits(12))}), LOAD_TIME)
-    assert rows_of(spark.table(load.final_table), "credito") == [("12",), ("3",)]
+    assert credits_after({10: (JANUARY, []), 11: (ALSO_JANUARY, [])}) == ["3"]
+    assert credits_after({12: (JANUARY, credits(12))}) == ["12", "3"]
 
 
 def test_a_reload_writes_only_the_months_that_landed(spark, workspace):
-    table = workspace.final("moves")
     old = [movement(), movement(mes_corte="02"), movement(anio_corte=None, mes_corte=None)]
-    store_by_cutoff(frame(spark, [*old, movement(anio_corte="", mes_corte="")], "movements"), table)
-    february = data_files(spark, table, "2023-02")
+    old.append(movement(anio_corte="", mes_corte=""))
+    table = workspace.final_table(frame(spark, old, "movements"))
+    february = data_files(table, "2023-02")
     files = {1: (JANUARY, credits(1)), 2: (FEBRUARY, []), 3: ("EACEMEX__.txt", credits(3))}
     for _ in range(2):
         maintenance.reload_cutoffs(landing_of(spark, files), table, LOAD_TIME)
-        assert rows_of(spark.table(table), "mes_corte", "credito") == [
+        assert rows_of(table.rows(), "mes_corte", "credito") == [
             (None, "3"),
             ("", "100000001"),
             ("01", "1"),
             ("02", "100000001"),
         ]
-    assert data_files(spark, table, "2023-02") == february
+    assert data_files(table, "2023-02") == february
 
 
-def test_a_reload_refuses_a_table_that_is_not_stored_by_cutoff(spark, workspace):
-    table = workspace.final_copy(frame(spark, [movement()], "movements"), "moves")
-    with pytest.raises(ValueError, match="no partitions"):
-        maintenance.reload_cutoffs(landing_of(spark, {1: (JANUARY, credits(1))}), table, LOAD_TIME)
+def test_a_plain_table_is_refused_until_it_is_adopted(spark, workspace):
+    rows = frame(spark, [movement(), movement(), movement(mes_corte=None)], "movements")
+    name = workspace.final_copy(rows, "moves")
+    with pytest.raises(ValueError, match="adopt"):
+        FinalTable.open(spark, name)
+    for _ in range(2):
+        FinalTable.adopt(spark, name)
+    assert spark.table(name).columns == list(FINAL_COLUMNS)
+    assert rows_of(spark.table(name)) == rows_of(spark.table(f"{name}_before_adoption"))
+    assert rows_of(spark.table(name)) == rows_of(rows)
 
 
-@either_storage
-def test_merging_again_changes_nothing_but_the_action(spark, workspace, store):
-    table = workspace.final("moves")
+def test_merging_again_changes_nothing_but_the_action(spark, workspace):
     old = [movement(credito="1")] * 2 + [movement(credito="2"), movement(mes_corte="03")]
-    store(frame(spark, old, "movements"), table)
-    columns, march = spark.table(table).columns, data_files(spark, table, "2023-03")
+    table = workspace.final_table(frame(spark, old, "movements"))
+    columns, march = table.rows().columns, data_files(table, "2023-03")
     landing = landing_of(spark, {1: (FEBRUARY, [record(credito="  1", usuario=""), *credits(3)])})
     for action_on_new_key in ("inserted", "updated"):
         merged = maintenance.upsert_records(landing, table, LOAD_TIME)
         assert merged.where("credito = '3'").first().action == action_on_new_key
-        assert rows_of(spark.table(table), "mes_corte", "credito", "usuario") == [
+        assert rows_of(table.rows(), "mes_corte", "credito", "usuario") == [
             ("01", "1", None),
             ("01", "1", None),
             ("01", "2", "USER1"),
             ("02", "3", "USER1"),
             ("03", "100000001", "USER1"),
         ]
-    assert spark.table(table).columns == columns
-    assert data_files(spark, table, "2023-03") == march
+    assert table.rows().columns == columns
+    assert data_files(table, "2023-03") == march
 
 
-@either_storage
-def test_deduplicating_keeps_the_earliest_load_and_a_usable_table(spark, workspace, store):
-    table = workspace.final("moves")
-    early = movement(fec_carga="2022", fecha_proceso="earliest")
-    store(frame(spark, [movement(), early, early, movement(mes_corte="02")], "movements"), table)
-    assert rows_of(maintenance.deduplicate(spark, table), "copies", "loads") == [(1, 1), (3, 2)]
-    assert spark.table(table).where("mes_corte = '01'").first().fecha_proceso == "earliest"
-    append_movements(frame(spark, [movement(), movement(mes_corte="03")], "movements"), table)
-    assert rows_of(spark.table(table), "mes_corte") == [("01",), ("01",), ("02",), ("03",)]
+def test_merging_one_record_does_not_shuffle_the_other_months(spark, workspace, monkeypatch):
+    old = [movement(credito=str(number), mes_corte="03") for number in range(2, 500)]
+    table = workspace.final_table(frame(spark, [movement(credito="1"), *old], "movements"))
+    with shuffled_rows(monkeypatch) as shuffles:
+        maintenance.upsert_records(landing_of(spark, {1: (JANUARY, credits(1))}), table, LOAD_TIME)
+    assert 0 < sum(shuffles) < 20
 
 
-def test_a_month_can_be_reloaded_after_it_was_swapped(spark, workspace):
-    table = workspace.final("moves")
-    store_by_cutoff(frame(spark, [movement(), movement(mes_corte="02")], "movements"), table)
-    maintenance.deduplicate(spark, table)
+def test_deduplicating_keeps_the_earliest_load_and_a_usable_table(spark, workspace):
+    early = movement(fec_carga="2022", fecha_proceso="earliest")
+    rows = [movement(), early, early, movement(mes_corte="02")]
+    table = workspace.final_table(frame(spark, rows, "movements"))
+    assert rows_of(maintenance.deduplicate(table), "copies", "loads") == [(1, 1), (3, 2)]
+    assert table.rows().where("mes_corte = '01'").first().fecha_proceso == "earliest"
+    table.append(frame(spark, [movement(), movement(mes_corte="03")], "movements"))
+    assert rows_of(table.rows(), "mes_corte") == [("01",), ("01",), ("02",), ("03",)]
     maintenance.reload_cutoffs(landing_of(spark, {1: (JANUARY, credits(1))}), table, LOAD_TIME)
-    assert rows_of(spark.table(table), "mes_corte", "credito") == [("01", "1"), ("02", "100000001")]
+    assert rows_of(table.rows(), "credito") == [("1",), ("100000001",), ("100000001",)]
 
 
-@either_storage
-def test_a_rewrite_that_fails_loses_no_rows(spark, workspace, store):
-    table = workspace.final("moves")
-    store(frame(spark, [movement(credito="1"), movement(credito="2")], "movements"), table)
+def test_a_rewrite_that_fails_loses_no_rows(spark, workspace):
+    rows = frame(spark, [movement(credito="1"), movement(credito="2")], "movements")
     failing = F.when(F.col("credito") == "2", F.raise_error("boom")).otherwise("changed")
-    with pytest.raises(Exception, match="boom"):
-        swap_contents(spark.table(table).withColumn("credito", failing), table)
-    assert rows_of(spark.table(table), "credito") == [("1",), ("2",)]
+    for table in (workspace.final_copy(rows, "plain"), workspace.final_table(rows).rows_table):
+        with pytest.raises(Exception, match="boom"):
+            swap_contents(spark.table(table).withColumn("credito", failing), table)
+        assert rows_of(spark.table(table), "credito") == [("1",), ("2",)]
+
+
+def test_a_rollback_can_be_stopped_repeated_and_undone(spark, workspace, monkeypatch):
+    loads = [("1", "01"), ("2", "01"), ("2", "01"), ("3", "02"), ("4", "01")]
+    rows = frame(spark, [movement(fec_carga=at, mes_corte=m) for at, m in loads], "movements")
+    table, withdrawn = workspace.final_table(rows), workspace.final("withdrawn")
+    arguments = table, withdrawn, "2", "4", workspace.audit_trail()
+
+    def copy_only(rows, name, *months):
+        return swap_contents(rows, name) if name == withdrawn else None
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(rollback, "swap_contents", copy_only)
+        rollback.roll_back(*arguments)
+    for _ in range(2):
+        rollback.roll_back(*arguments)
+        assert rows_of(table.rows(), "fec_carga") == [("1",), ("4",)]
+        assert rows_of(spark.table(withdrawn), "fec_carga") == [("2",), ("2",), ("3",)]
+    rollback.restore(*arguments)
+    assert rows_of(spark.table(table.name)) == rows_of(rows)
+    assert spark.table(withdrawn).isEmpty()
+    audited = rows_of(spark.table(workspace.final("audit_log")), "id", "num_registros")
+    assert audited == [(1, 5), (2, 2), (3, 2), (4, 5)]
 
 
 def test_files_are_held_with_their_reason(spark, workspace):
     files = {file_id: (f"EACEMEX_{file_id}.txt", [*credits(1, 1), ""]) for file_id in range(1, 5)}
     totals = {11: ("C_1.txt", 9), 12: ("C_1.TXT", 2), 13: ("C_2.txt", 1), 14: ("C_3.txt", "N/D")}
     controls = {key: (name, control_lines(total)) for key, (name, total) in totals.items()}
-    final, held = workspace.final("moves"), workspace.final("held")
+    final, held = workspace.final_table(), workspace.final("held")
     publish_verified_files(landing_of(spark, files | controls), final, held, LOAD_TIME)
-    assert rows_of(spark.table(final), "file_id", "line_no", "control_file_id") == [(1, 2, 12)]
+    assert rows_of(final.rows(), "file_id", "line_no", "control_file_id") == [(1, 2, 12)]
     assert rows_of(spark.table(held), "file_id", "reason") == [
         (2, "mismatch"),
         (3, "unreadable"),

@@ -6,18 +6,19 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException
 
+from arrearflow import file_system
 from arrearflow.layout import MOVEMENT, Layout
 from arrearflow.loads.movements import movement_rows
 from arrearflow.loads.records import parse_records, trial_load
 from arrearflow.sources.delimited import read_delimited, read_extracts
 from arrearflow.sources.folder import LandingFolder
-from tests.support import physical_plan, record, rows_of, write_files
+from tests.support import physical_plan, record, rows_of, shuffled_rows, write_files
 
 NAME = "EACEMEX_202301.txt"
 
 
 def open_folder(spark, path, files):
-    return LandingFolder.open(spark, write_files(path, files))
+    return LandingFolder.open(spark, write_files(path, files), tagged=True)
 
 
 def test_which_text_of_a_line_is_the_record(spark, tmp_path):
@@ -57,11 +58,37 @@ def test_order_holds_across_splits_and_pieces(spark, tmp_path, as_if_large):
 def test_a_correction_beyond_the_cap_has_no_effect(spark, tmp_path):
     lines = ["", record(usuario="FIRST"), record(credito="2"), record(usuario="LAST")]
     folder = open_folder(spark, tmp_path, {NAME: lines})
-    assert rows_of(folder.kept_records(record_cap=2), "record") == [(lines[1],), (lines[2],)]
+    assert rows_of(trial_load(folder, 2), "usuario") == [("FIRST",), ("USER1",)]
     assert rows_of(trial_load(folder, 2), "record_no") == [(1,), (2,)]
     assert rows_of(trial_load(folder, None), "record_no") == [(2,), (3,)]
 
 
+def test_a_trial_load_cuts_before_it_shuffles(spark, tmp_path, monkeypatch):
+    folder = open_folder(spark, tmp_path, {NAME: [record(credito=str(n)) for n in range(500)]})
+    for deliveries in (folder, folder.as_tables()):
+        with shuffled_rows(monkeypatch) as shuffles:
+            assert trial_load(deliveries, 10).checkpoint().count() == 10
+        assert max(shuffles) == 10
+
+
+def test_one_tag_in_front_of_two_names_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="2024 is on both a.txt and b.txt"):
+        open_folder(spark, tmp_path, {"2024@a.txt": [], "2024@b.txt": []})
+
+
+def test_hidden_files_are_listed_in_pages_and_read_like_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_system, "FILES_PER_PAGE", 2)
+    names = ["._x.txt", "_y.dat", "z.txt"]
+    (tmp_path / "sub-folder").mkdir()
+    for name in names:
+        (tmp_path / name).write_bytes("\N{BYTE ORDER MARK}ñ\r\n\rb\n".encode() + b"\xd1")
+    landing = LandingFolder.open(spark, str(tmp_path)).as_tables()
+    named = landing.lines.join(landing.files, "file_id")
+    assert rows_of(named, "file_name", "line_no", "line") == [
+        (name, *line) for name in names for line in enumerate(["ñ", "", "b", "\ufffd"], 1)
+    ]
+
+
 def test_the_main_load_has_one_scan_one_shuffle_and_no_python(spark, tmp_path):
     folder = open_folder(spark, tmp_path, {NAME: [record()]})
     plan = physical_plan(movement_rows(folder.kept_records(), datetime(2024, 1, 1)))
@@ -88,7 +115,7 @@ def test_a_folder_becomes_landing_tables(spark, tmp_path):
     write_files(tmp_path, {"1.0@a.txt": ["x", ""], "1.1@a.txt": ["y"], "2@b%20c.dat": []})
     for day, path in enumerate(sorted(tmp_path.iterdir()), 1):
         os.utime(path, (0, datetime(2023, 1, day).timestamp()))
-    landing = LandingFolder.open(spark, str(tmp_path)).as_tables()
+    landing = LandingFolder.open(spark, str(tmp_path), tagged=True).as_tables()
     assert rows_of(landing.lines) == [(1, 1, "x"), (1, 2, ""), (1, 3, "y")]
     assert rows_of(landing.files) == [
         (1, "a.txt", datetime(2023, 1, 2)),
@@ -106,7 +133,16 @@ def test_delimiter_and_header_are_parameters(spark, tmp_path):
 
 def test_extracts_are_read_by_position(spark, tmp_path):
     path = write_files(tmp_path, {"1@a.csv": ["x", "x,y,z"], "2@b.CSV": ["no"], "3@c.txt": ["no"]})
-    assert rows_of(read_extracts(spark, path, ["c0", "c1"])) == [(1, "x", None), (1, "x", "y")]
+    extracts = read_extracts(spark, path, ["c0", "c1"], tagged=True)
+    assert rows_of(extracts) == [(1, "x", None), (1, "x", "y")]
+
+
+def test_control_characters_and_very_wide_lines_each_give_a_row(spark, tmp_path):
+    lines = [" \t", "\f", "\x1a", '"a,\\"b",,c' + ",d" * 30_000, "e" * 30_000]
+    path = write_files(tmp_path, {"a.csv": lines})
+    expected = [("\f", None), ("\x1a", None), ('a,"b', None), (lines[-1], None)]
+    assert rows_of(read_delimited(spark, path, columns=["x", "y"])) == expected
+    assert rows_of(read_delimited(spark, path, header=True, columns=["x", "y"])) == expected[1:]
 
 
 @pytest.mark.parametrize("columns", [None, ["c0"]])

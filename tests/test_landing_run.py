@@ -1,6 +1,7 @@
 """A whole run over a folder of files that are made up for the test."""
 
 import time
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -9,10 +10,12 @@ from pyspark.errors import AnalysisException
 
 from arrearflow.audit.entries import AUDIT_COLUMNS
 from arrearflow.deadline import DeadlineReached, deadline
-from arrearflow.functions.file_names import CONTROL_FILE
 from arrearflow.loads.controls import load_control_files
+from arrearflow.loads.final_table import FinalTable
 from arrearflow.loads.landing_run import LandingRun
-from arrearflow.loads.movements import store_by_cutoff
+from arrearflow.loads.resume import load_new_files
+from arrearflow.operators.ranking import newest_rows
+from arrearflow.reports import runs
 from arrearflow.sources import faults
 from arrearflow.sources.folder import LandingFolder
 from tests.support import control_lines, frame, movement, record, rows_of, write_files
@@ -25,11 +28,13 @@ FILES = {
     "CIFRAS_empty.txt": [],
     "notes.csv": ["a,b"],
 }
+TAGGED_FILES = {f"{tag}@{name}": lines for tag, (name, lines) in enumerate(FILES.items(), 1)}
 
 
 @pytest.fixture
-def run(workspace):
-    audit = workspace.audit_trail()
+def run(spark, workspace):
+    labels = [("1.0", "Fault"), ("2.2", "Not loaded"), ("3.2", "No intake")]
+    audit = workspace.audit_trail(frame(spark, labels, "error_types"))
     return LandingRun(workspace.staging("moves"), workspace.final("totals"), audit)
 
 
@@ -62,12 +67,49 @@ def test_a_run_loads_each_file_by_its_route(spark, workspace, run, tmp_path):
         ("CIFRAS_20230131_A.txt", "003", *rest),
         ("CIFRAS_empty.txt", "", *rest),
     ]
-    assert spark.table(run.audit.table).columns == list(AUDIT_COLUMNS)
-    assert audited(run, "des_capa", "nom_proceso", "num_registros", "des_estatus") == [
-        ("lt", "carga-moves", 3, "OK"),
-        ("te", "carga-moves", 3, "OK"),
-        ("te", "carga-totals", 2, "OK"),
+    assert spark.table(run.audit.table).columns == ["id", *AUDIT_COLUMNS]
+
+
+def test_every_file_is_audited_and_the_reports_read_that_trail(spark, run, tmp_path):
+    replace(run, tagged=True).run(write_files(tmp_path, TAGGED_FILES))
+    assert audited(run, "id", "des_capa", "des_proceso", "num_registros") == [
+        (1, "lt", "carga-moves: EACEMEX_20230131_A.txt", 2),
+        (2, "te", "carga-moves: EACEMEX_20230131_A.txt", 2),
+        (3, "lt", "carga-moves: EACEMEX_20230228_B.TXT", 1),
+        (4, "te", "carga-moves: EACEMEX_20230228_B.TXT", 3),
+        (5, "lt", "carga-moves: EACEMEX_20230331_C.txt", 0),
+        (6, "te", "carga-moves: EACEMEX_20230331_C.txt", 3),
+        (7, "te", "carga-totals: CIFRAS_20230131_A.txt", 1),
+        (8, "te", "carga-totals: CIFRAS_empty.txt", 2),
     ]
+    trail = spark.table(run.audit.table)
+    assert rows_of(newest_rows(trail, 2), "id") == [(7,), (8,)]
+    assert rows_of(runs.run_summary(trail), "steps", "errors", "final_tables") == [(8, 0, 2)]
+    growth = rows_of(runs.table_growth(trail), "id", "rows_added")
+    assert growth == [(2, None), (4, 1), (6, 0), (7, None), (8, 1)]
+    assert runs.failure_streaks(trail).isEmpty() and runs.unfinished(trail).isEmpty()
+
+
+def test_no_name_hides_a_file_or_merges_it_with_another(spark, run, tmp_path):
+    totals = {".x.txt": "1", "2024@a.txt": "5", "2024@b.txt": "9", "_a=b.txt": "3", "_x y.txt": "2"}
+    outcome = run.run(write_files(tmp_path, {n: control_lines(t) for n, t in totals.items()}))
+    assert rows_of(outcome, "file_name", "rows_appended") == [(name, 1) for name in totals]
+    assert rows_of(spark.table(run.totals_table), "file_name", "registros") == list(totals.items())
+
+
+def test_a_run_that_dies_while_publishing_shows_and_can_be_resumed(
+    spark, workspace, run, tmp_path, monkeypatch
+):
+    def die(*_):
+        raise SystemExit
+
+    with monkeypatch.context() as killed, pytest.raises(SystemExit):
+        killed.setattr(FinalTable, "note", die)
+        run.run(write_files(tmp_path, FILES))
+    assert rows_of(runs.unfinished(spark.table(run.audit.table)), "reason") == [("stopped",)]
+    table = FinalTable.open(spark, workspace.final("moves"))
+    load_new_files(LandingFolder.open(spark, str(tmp_path)).as_tables(), table, datetime.now())
+    assert table.rows().count() == 3
 
 
 def test_the_published_row(spark, workspace, run, tmp_path):
@@ -88,20 +130,21 @@ def test_the_published_row(spark, workspace, run, tmp_path):
 
 
 def test_a_second_run_replaces_staging_and_appends_to_final(spark, workspace, run, tmp_path):
-    store_by_cutoff(frame(spark, [movement()], "movements"), workspace.final("moves"))
+    FinalTable.create(frame(spark, [movement()], "movements"), workspace.final("moves"))
     first = run.run(write_files(tmp_path / "first", FILES))
     run.run(write_files(tmp_path / "second", {"EACEMEX_202304.txt": [record()]}))
     assert spark.table(run.staging_table).count() == 1
-    by_cutoff = spark.table(workspace.final("moves")).groupBy("cutoff").count()
+    by_cutoff = spark.table(workspace.final("moves_rows")).groupBy("cutoff").count()
     assert rows_of(by_cutoff) == [("2023-01", 3), ("2023-02", 1), ("2023-04", 1)]
     assert sum(row.rows_appended for row in first.collect()) == 5
 
 
-def test_unreadable_files_are_audited_and_do_not_stop_the_others(spark, run, tmp_path):
+def test_unreadable_files_are_audited_with_their_cause_and_retried(spark, workspace, run, tmp_path):
+    run = replace(run, attempts_table=workspace.final("attempts"))
     write_files(tmp_path, FILES | {"CIFRAS bad (1).txt": control_lines(1)})
     spoil(tmp_path / "EACEMEX_20230131_A.txt")
     spoil(tmp_path / "CIFRAS bad (1).txt")
-    (tmp_path / "CIFRAS_binary.txt").write_bytes(b"\xff\xfe\n")
+    (tmp_path / "_binary.txt").write_bytes(b"\xff\xfe\n")
     loaded = run.run(str(tmp_path)).where("rows_appended > 0")
     assert rows_of(loaded, "file_name") == [
         ("CIFRAS_20230131_A.txt",),
@@ -109,15 +152,20 @@ def test_unreadable_files_are_audited_and_do_not_stop_the_others(spark, run, tmp
         ("EACEMEX_20230228_B.TXT",),
     ]
     assert spark.table(run.totals_table).count() == 2
-    assert audited(run, "des_capa", "num_error", "des_error") == [
-        ("la", 1, "Error in the processing of variables-cannot read CIFRAS bad (1).txt"),
-        ("la", 1, "Error in the processing of variables-cannot read CIFRAS_binary.txt"),
-        ("la", 2, "Load process error-cannot read EACEMEX_20230131_A.txt"),
-        ("lt", 0, ""),
-        ("te", 0, ""),
-        ("te", 0, ""),
+    failures = [entry for entry in audited(run, "des_capa", "num_error", "des_error") if entry[1]]
+    assert [(*entry[:2], entry[2].split(": ")[:2]) for entry in failures] == [
+        ("la", 1, ["Fault-CIFRAS bad (1).txt", "ChecksumException"]),
+        ("la", 1, ["Fault-_binary.txt", "not UTF-8 text"]),
+        ("la", 2, ["Not loaded-EACEMEX_20230131_A.txt", "ChecksumException"]),
     ]
 
+    for checksum_file in tmp_path.glob(".*.crc"):
+        checksum_file.unlink()
+    write_files(tmp_path, {"_binary.txt": control_lines(7)})
+    assert rows_of(run.retry(str(tmp_path)), "rows_appended") == [(1,), (1,), (2,)]
+    assert run.retry(str(tmp_path)).isEmpty()
+    assert [spark.table(workspace.final(name)).count() for name in ("moves", "totals")] == [3, 4]
+
 
 def test_a_file_that_vanishes_after_listing_is_audited(spark, run, tmp_path):
     folder = LandingFolder.open(spark, write_files(tmp_path, FILES))
@@ -127,26 +175,43 @@ def test_a_file_that_vanishes_after_listing_is_audited(spark, run, tmp_path):
     assert audited(run, "des_capa", "num_error") == [("la", 1), ("te", 0)]
 
 
-def test_faults_that_spark_will_not_read_past_are_found_one_by_one(spark, tmp_path, monkeypatch):
-    def strict_probe(folder, name_pattern):
-        """Stands in for a file system that denies access, which fails even a tolerant scan."""
-        folder.lines(name_pattern).collect()
-        return set()
+def test_many_faulty_files_cost_no_more_scans_than_one(spark, run, tmp_path, monkeypatch):
+    names = [f"{kind}{n}.txt" for kind in ("good", "gone", "_gone", "spoilt") for n in range(4)]
+    folder = LandingFolder.open(spark, write_files(tmp_path, dict.fromkeys(names, ["text"])))
+    for path in list(tmp_path.iterdir()):
+        if "gone" in path.name:
+            path.unlink()
+        elif "spoilt" in path.name:
+            spoil(path)
+    scans, scan_of = [], LandingFolder.scan_of
+    monkeypatch.setattr(LandingFolder, "scan_of", lambda *args: scans.append(1) or scan_of(*args))
+    outcomes = load_control_files(folder, run.totals_table, run.audit, datetime.now())
+    assert len(scans) == 3
+    causes = dict(rows_of(outcomes, "file_name", "cause"))
+    assert [name for name in names if causes[name] is None] == names[:4]
+    assert all("No such file" in causes[name] for name in names[4:12])
+
+    monkeypatch.setattr(faults, "MOST_FAULTY_FILES", 7)
+    with pytest.raises(OSError, match="more than 7 files cannot be read"):
+        load_control_files(folder, run.totals_table, run.audit, datetime.now())
 
-    write_files(tmp_path, {f"{file_id}@C_x.txt": ["text"] for file_id in (1, 2, 3)})
-    spoil(tmp_path / "1@C_x.txt")
-    spoil(tmp_path / "3@C_x.txt")
-    monkeypatch.setattr(faults, "_incomplete_ids", strict_probe)
-    assert faults.unreadable_ids(LandingFolder.open(spark, str(tmp_path)), CONTROL_FILE) == {1, 3}
+
+def test_a_fault_that_only_the_job_meets_is_traced_to_its_file(spark, run, tmp_path, monkeypatch):
+    folder = LandingFolder.open(spark, write_files(tmp_path, {"_a.txt": ["x"], "b.txt": ["y"]}))
+    (tmp_path / "_a.txt").unlink()
+    monkeypatch.setattr(faults, "unopenable", lambda *_: {})
+    outcomes = load_control_files(folder, run.totals_table, run.audit, datetime.now())
+    assert rows_of(outcomes, "file_name", "rows_appended") == [("_a.txt", 0), ("b.txt", 1)]
 
 
 def test_control_files_are_loaded_even_if_the_record_load_fails(spark, workspace, run, tmp_path):
     workspace.final_copy(spark.range(1), "moves")
     with pytest.raises(AnalysisException):
-        run.run(write_files(tmp_path, FILES))
+        replace(run, tagged=True).run(write_files(tmp_path, TAGGED_FILES))
     assert audited(run, "des_capa", "nom_tabla", "num_registros", "des_estatus") == [
-        ("lt", "moves", 3, "OK"),
+        ("lt", "moves", 2, "OK"),
         ("te", "moves", 1, "ERROR"),
+        ("te", "totals", 1, "OK"),
         ("te", "totals", 2, "OK"),
     ]
 
@@ -157,27 +222,32 @@ def test_a_folder_without_usable_files_gives_one_audit_row(run, tmp_path, files)
     assert rows_of(outcome, "route", "rows_appended") == [("ignored", 0)] * len(files)
     ((layer, code, description),) = audited(run, "des_capa", "num_error", "des_error")
     assert (layer, code) == ("la", 3)
-    assert description.startswith("Ingest process error-no usable file")
+    assert description.startswith("No intake-no usable file")
 
 
 def test_a_missing_folder_is_audited_and_raised(run, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError):
         run.run(str(tmp_path / "missing"))
     assert audited(run, "num_error", "des_estatus") == [(3, "ERROR")]
 
 
-def test_a_run_that_reaches_its_time_limit_is_audited_and_raised(run, tmp_path):
-    with pytest.raises(DeadlineReached):
-        replace(run, time_limit=timedelta(0)).run(write_files(tmp_path, FILES))
+@pytest.mark.parametrize("cancel", [False, True])
+def test_the_time_limit_is_audited_and_stops_a_run_only_on_request(run, tmp_path, cancel):
+    late = replace(run, time_limit=timedelta(0), cancel_at_limit=cancel)
+    with pytest.raises(DeadlineReached) if cancel else nullcontext():
+        outcome = late.run(write_files(tmp_path, FILES))
+        assert sum(row.rows_appended for row in outcome.collect()) == 5
     (overdue,) = run.audit.spark.table(run.audit.table).where("des_capa = 'la'").collect()
     assert overdue.num_error == 1
     assert "time limit" in overdue.des_error
-    assert {("lt", "moves"), ("te", "totals")} <= set(audited(run, "des_capa", "nom_tabla"))
+    assert {"moves", "totals"} <= {name for (name,) in audited(run, "nom_tabla")}
+    assert len(set(audited(run, "id"))) == len(audited(run, "id"))
 
 
 def test_the_deadline_cancels_a_running_job_and_no_later_one(spark):
     started = time.monotonic()
-    with pytest.raises(DeadlineReached), deadline(spark, timedelta(seconds=1)):
+    one_second = deadline(spark, timedelta(seconds=1), on_reached=lambda: None, cancel=True)
+    with pytest.raises(DeadlineReached), one_second:
         spark.range(10**15).selectExpr("bit_xor(hash(id))").collect()
     assert time.monotonic() - started < 60
     assert spark.range(3).count() == 3

@@ -9,7 +9,7 @@ import pytest
 from arrearflow.plans.catalog import all_plans
 from arrearflow.plans.workspace import discarding_workspaces
 from arrearflow.session import settings
-from tests.support import AS_IF_LARGE, assert_same_table, duck, physical_plan
+from tests.support import AS_IF_LARGE, assert_same_table, duck, physical_plan, watching_writes
 
 PLANS = all_plans()
 
@@ -31,6 +31,10 @@ WITHOUT_FIXED_RESULT = {
 }
 
 
+def assert_scalable(rows):
+    assert not UNSCALABLE.search(physical_plan(rows))
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
     """The selected comparisons, started side by side, each in a session of its own."""
@@ -43,11 +47,11 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
         session = spark.newSession()
         with settings(session, AS_IF_LARGE if tables == "awkward" else {}), discarding_workspaces():
             result = PLANS[name](session, folders[tables])
-            assert not UNSCALABLE.search(physical_plan(result))
+            assert_scalable(result)
             assert_same_table(result, expected)
 
     cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
-    with ThreadPoolExecutor(4) as pool:
+    with watching_writes(pytest.MonkeyPatch(), assert_scalable), ThreadPoolExecutor(4) as pool:
         yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 

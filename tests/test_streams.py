@@ -1,6 +1,8 @@
 """Neither batch boundaries nor restarts change what the streaming jobs keep."""
 
 from dataclasses import replace
+from datetime import date, datetime
+from decimal import Decimal
 from random import Random
 
 import pyarrow.parquet as pq
@@ -13,7 +15,15 @@ from arrearflow.streaming import records
 from arrearflow.streaming.alerts import alert_on_failures
 from arrearflow.streaming.live_table import LiveTable
 from arrearflow.streaming.payments import total_daily_fees
-from tests.support import assert_same_table, duck
+from tests.support import (
+    assert_same_table,
+    control_lines,
+    duck,
+    landing_rows,
+    record,
+    rows_of,
+    write_tables,
+)
 
 JOBS = {
     "STREAM_RECORD_LOAD": ("landing_lines", records.load_records),
@@ -83,3 +93,66 @@ def test_a_stream_with_an_interval_keeps_running(spark, workspace, awkward_dir,
             assert counted == deliveries * payments.count()
     finally:
         query.stop()
+
+
+def test_compaction_rewrites_only_the_months_that_changed(spark, workspace, tmp_path):
+    files = {1: ("EACEMEX_202301.txt", [record()]), 2: ("EACEMEX_202302.txt", [record()])}
+    landing = Landing.stream(spark, write_tables(tmp_path, landing_rows(files)))
+    table = workspace.live_table("live")
+    records.load_records(landing, table).awaitTermination()
+    table.compact(spark)
+    before = set(spark.table(table.changes_table).inputFiles())
+
+    table.upsert(table.read(spark).where("file_id = 2").replace(1, 9, "line_no"), batch_id=1)
+    table.compact(spark)
+    (spared,) = before & set(spark.table(table.changes_table).inputFiles())
+    assert "cutoff=2023-01" in spared
+    assert rows_of(spark.table(table.changes_table), "file_id", "line_no") == [(1, 1), (2, 9)]
+
+
+# Made-up records: a correction with an earlier time, a second credit, and one of them sent again.
+LINES = [record(), "", record(usuario="LAST", hora_captura="09:59:59"), record(credito="2")]
+LANDED = landing_rows(
+    {
+        1: ("EACEMEX_a.txt", LINES),
+        2: ("EACEMEX_b.txt", LINES[:1]),
+        3: ("C_a.txt", control_lines(3)),
+    }
+)
+NINE, TEN = datetime(2023, 1, 12, 9), datetime(2023, 1, 12, 10)
+
+
+@pytest.mark.parametrize(
+    ("plan", "columns", "expected"),
+    [
+        ("stream_record_load", "file_id line_no", [(1, 3), (1, 4), (2, 1)]),
+        ("stream_credit_state", "credito file_id records", [("100000001", 2, 3), ("2", 1, 1)]),
+        ("stream_control_reconciliation", "received status", [(1, "waiting"), (3, "complete")]),
+        ("stream_hourly_captures", "hour_start captures", [(NINE, 1), (TEN, 2)]),
+    ],
+)
+def test_streams_of_lines_worked_by_hand(worked, plan, columns, expected):
+    assert rows_of(worked(plan, **LANDED), *columns.split()) == expected
+
+
+def test_alerts_worked_by_hand(worked):
+    reports = [(1, 0, "x"), (1, 0, "x"), (2, 7, "x"), (3, 9, ""), (4, 17, "x")]
+    steps = [
+        {"step_id": key, "step_ended_at": datetime(2023, 1, 2, hour), "error_text": text}
+        for key, hour, text in reports
+    ]
+    assert rows_of(worked("stream_step_alerts", step_results=steps).drop("process_name")) == [
+        (datetime(2023, 1, 1, 18), 3, 4, datetime(2023, 1, 2, 17)),
+        (datetime(2023, 1, 2, 0), 3, 4, datetime(2023, 1, 2, 17)),
+    ]
+
+
+def test_daily_fees_worked_by_hand(worked):
+    payments = [
+        {"received_at": TEN, "cve_delegacion": district, "cuota_b62": fee}
+        for district, fee in [("0", "1Aa"), ("99", "001"), ("99", "1-"), (None, None)]
+    ]
+    assert rows_of(worked("stream_payment_totals", payment_rows=payments)) == [
+        (date(2023, 1, 12), None, 1, 1, 0),
+        (date(2023, 1, 12), "99", 3, 1, Decimal("45.01")),
+    ]

@@ -17,9 +17,9 @@ def test_each_write_has_its_own_overwrite_mode(spark, workspace, session_mode):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": session_mode}):
         tables.overwrite_table(rows(1, "abc"), table, "part")
         assert spark.table(table).count() == 3
-        tables.overwrite_partitions(rows(2, "b"), table)
+        tables.swap_contents(rows(2, "b"), table)
         assert rows_of(spark.table(table)) == [(1, "a"), (1, "c"), (2, "b")]
-        tables.empty_partition(spark, table, "a")
+        tables.swap_contents(rows(2, ""), table, partitions=["a"])
         assert rows_of(spark.table(table)) == [(1, "c"), (2, "b")]
         tables.overwrite_table(rows(3, "d"), table, "part")
         assert rows_of(spark.table(table)) == [(3, "d")]
@@ -31,3 +31,14 @@ def test_a_table_is_not_overwritten_from_itself(spark, workspace, new_type):
     with pytest.raises(Exception, match="UNSUPPORTED_OVERWRITE"):
         tables.overwrite_table(spark.table(table).selectExpr(f"CAST(id AS {new_type})"), table)
     assert spark.table(table).count() == 3
+
+
+@pytest.mark.parametrize("new_type", ["bigint", "string"])
+def test_a_table_is_replaced_only_once_its_new_rows_are_written(spark, workspace, new_type):
+    table = workspace.final_copy(spark.range(3), "t")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        tables.replace_table(spark.range(2).selectExpr(f"CAST(1 / id AS {new_type}) AS id"), table)
+    spark.catalog.refreshTable(table)
+    tables.replace_table(spark.table(table).selectExpr(f"CAST(id + 5 AS {new_type}) AS id"), table)
+    assert spark.table(table).dtypes == [("id", new_type)]
+    assert [int(number) for (number,) in rows_of(spark.table(table))] == [5, 6, 7]

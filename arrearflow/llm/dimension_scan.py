@@ -109,7 +109,9 @@ def _all_distances(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     return distances
 
 
-def _cosines(ours: np.ndarray, rows: np.ndarray, theirs: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _cosines(
+    ours: np.ndarray, rows: np.ndarray, theirs: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     """Summed pair by pair, so that equal vectors get equal scores wherever they lie."""
     scores, step = np.empty(len(rows)), _VALUES_AT_ONCE // ours.shape[1] + 1
     for start in range(0, len(rows), step):

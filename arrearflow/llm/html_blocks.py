@@ -38,7 +38,8 @@ VOID_TAGS = _names("area base br col embed hr img input link meta param source t
 UNSEEN_TAGS = _names("audio button canvas datalist object rt select svg template video")
 HEADING_TAGS = _names("h1 h2 h3 h4 h5 h6")
 
-# A start tag ends these open elements, besides a paragraph or heading.
+# The open elements that the start of a block ends: any block, and blocks of certain tags.
+_ENDED_BY_ANY_BLOCK = HEADING_TAGS | {"p"}
 _IMPLIED_ENDS = {
     "li": _names("li"),
     "dd": _names("dd dt"),
@@ -52,14 +53,15 @@ _IMPLIED_ENDS = {
 # what surrounds it, but also turn up on wrappers of the whole page.
 _EXTRA_WORDS = _names(
     """advert advertisement advertising adverts aside comment commentlist comments consent cookie
-    cookies dialog discussion disqus gdpr modal newsletter popup promo promoted promotion recommended
-    related replies reply respond responses share sharing signup social sponsor sponsored subscribe
-    teaser trending"""
+    cookies dialog discussion disqus gdpr modal newsletter popup promo promoted promotion
+    recommended related replies reply respond responses share sharing signup social sponsor
+    sponsored subscribe teaser trending"""
 )
 _LAYOUT_WORDS = _names(
     """ad ads alert banner breadcrumb breadcrumbs byline complementary contentinfo copyright crumbs
-    disclaimer foot footer form header legal login masthead menu menubar nav navbar navigation notice
-    pager pagination popular rail search side sidebar skip tags toolbar topbar topnav widget widgets"""
+    disclaimer foot footer form header legal login masthead menu menubar nav navbar navigation
+    notice pager pagination popular rail search side sidebar skip tags toolbar topbar topnav widget
+    widgets"""
 )
 _CONTENT_WORDS = _names("article body content entry main post prose story text")
 
@@ -192,7 +194,7 @@ class _PageBuilder:
 
     def _end_implied(self, tag: str) -> None:
         ended = _IMPLIED_ENDS.get(tag, ())
-        while (inner := self._open[-1].element.tag) == "p" or inner in HEADING_TAGS or inner in ended:
+        while (inner := self._open[-1].element.tag) in _ENDED_BY_ANY_BLOCK or inner in ended:
             self.end(inner)
 
     def _close_innermost(self) -> str:
@@ -207,7 +209,7 @@ class _PageBuilder:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            shares = (min(1.0, chars / len(text)) for chars in (self._link_chars, self._extra_chars))
+            shares = (min(1.0, n / len(text)) for n in (self._link_chars, self._extra_chars))
             self._blocks.append(Block(text, *shares, self._open[-1].element))
         self._texts, self._link_chars, self._extra_chars = [], 0, 0
 

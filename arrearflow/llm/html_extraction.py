@@ -69,7 +69,7 @@ class BlockClassifier:
     def log_odds(self, layout: Layout) -> list[float]:
         """For each block, the evidence that it is content."""
         odds = []
-        for block, in_region, set_apart in zip(layout.blocks, layout.in_region, layout.set_apart):
+        for block, in_region, set_apart in layout.placed_blocks():
             reading = sum(weight * value for weight, value in zip(self.weights, _features(block)))
             place = _SET_APART if set_apart else _IN_REGION if in_region else _OUT_OF_REGION
             role = _HEADLINE if block.element.tag == "h1" else _ALL_LINKS * block.link_share**2
@@ -80,7 +80,7 @@ class BlockClassifier:
 def extract_main_text(
     pages: DataFrame, classifier: BlockClassifier, keep: Sequence[str] = ("page_id", "url")
 ) -> DataFrame:
-    """For each row: the columns to `keep`, the main `text` of its `html`, and that text's `n_chars`.
+    """For each row: the columns to `keep`, the main `text` of its `html`, and `n_chars` of that.
 
     Character references are decoded, white space in a block becomes one space, and the blocks are
     joined in page order by an empty line. A page that is null, empty or all boilerplate gives an
@@ -134,7 +134,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = [
             (*_features(block), int(not set_apart))
             for layout in map(Layout.of, batch["html"].to_pylist())
-            for block, in_region, set_apart in zip(layout.blocks, layout.in_region, layout.set_apart)
+            for block, in_region, set_apart in layout.placed_blocks()
             if layout.is_declared and (in_region or set_apart)
         ]
         if examples:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -11,10 +12,10 @@ from arrearflow.llm.html_blocks import HEADING_TAGS, Block, Cue, Element, parse_
 # Elements that are part of a running text rather than containers of one.
 _TEXT_TAGS = HEADING_TAGS | {"blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul"}
 
-# How much more a container's text counts if it has a content cue, or comes right after the headline.
+# How much more a container's text counts if it has a content cue, or follows the headline.
 _CUE_BONUS, _HEADLINE_BONUS = 2, 4
 
-# A headline with this many paragraphs of this length beside it is an article, and not just its head.
+# A headline with this many paragraphs of this length beside it is an article, not just its head.
 _ARTICLE_PARAGRAPHS, _PARAGRAPH_CHARS = 2, 80
 
 
@@ -37,7 +38,7 @@ class Layout:
         apart = _elements_set_apart(blocks, elements)
         set_apart = [block.element in apart or block.extra_share > 0.8 for block in blocks]
         prose = _Tally([0 if gone else _plain_chars(b) for b, gone in zip(blocks, set_apart)])
-        headlines = _Tally([b.element.tag == "h1" and not gone for b, gone in zip(blocks, set_apart)])
+        headlines = _Tally([b.element.tag == "h1" and b.element not in apart for b in blocks])
 
         candidates = [element for element in elements if prose[element]]
         declared = _declared_region(candidates, prose, headlines)
@@ -50,6 +51,10 @@ class Layout:
             in_region[element.start : element.stop] = [True] * (element.stop - element.start)
         return cls(blocks, in_region, set_apart, bool(declared))
 
+    def placed_blocks(self) -> Iterator[tuple[Block, bool, bool]]:
+        """Each block with its `in_region` and `set_apart`."""
+        return zip(self.blocks, self.in_region, self.set_apart)
+
 
 class _Tally:
     """An amount per block, summed over any element in constant time."""
@@ -123,7 +128,7 @@ class _Containers:
             container_of[element] = container_of[element.parent] if passes_on else element
 
         self._candidates, self._prose = candidates, prose
-        self._chars, self._unwrapped_chars, self._paragraphs = Counter(), Counter(), Counter()
+        self._chars, self._unwrapped, self._paragraphs = Counter(), Counter(), Counter()
         self._headed = self._after_headline = None
         for block, chars, is_headline in zip(blocks, prose.amounts, headlines.amounts):
             if not chars:
@@ -133,7 +138,7 @@ class _Containers:
                 self._headed, self._after_headline = container, None
             elif not is_headline:
                 self._chars[container] += chars
-                self._unwrapped_chars[element.parent if element.tag in _TEXT_TAGS else element] += chars
+                self._unwrapped[element.parent if element.tag in _TEXT_TAGS else element] += chars
                 self._paragraphs[container] += chars >= _PARAGRAPH_CHARS
                 if self._headed and not self._after_headline and chars >= _PARAGRAPH_CHARS:
                     self._after_headline = container
@@ -142,8 +147,8 @@ class _Containers:
         """The elements that make up the article, within `main` if the page has one."""
         headed = self._headed
         if main:
-            is_inside = headed and main.start <= headed.start < main.stop and headed.depth > main.depth
-            if not is_inside or not self._is_article(headed):
+            is_inside = headed and main.start <= headed.start < main.stop
+            if not is_inside or headed.depth <= main.depth or not self._is_article(headed):
                 return [main]
             # Beside the article, running text continues it; a list of wrapped items does not.
             inner = (e for e in self._candidates if main.start <= e.start < main.stop)
@@ -169,7 +174,7 @@ class _Containers:
         return self._paragraphs[container] >= _ARTICLE_PARAGRAPHS
 
     def _is_running_text(self, element: Element) -> bool:
-        return element.tag in _TEXT_TAGS or 2 * self._unwrapped_chars[element] >= self._prose[element]
+        return element.tag in _TEXT_TAGS or 2 * self._unwrapped[element] >= self._prose[element]
 
     def _with_its_like(self, element: Element) -> list[Element]:
         """An element and its siblings of the same make, as in an article of several sections."""

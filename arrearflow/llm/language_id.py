@@ -2,10 +2,10 @@
 
     P(language | row)  ~  P(text | language) * P(declared | language) * P(language | host)
 
-The host's prior is what the texts of its other rows say, smoothed towards its domain's, that towards
-its address suffix's, and that towards the whole corpus's. How far declarations can be trusted is
-also measured against the texts. All of these are grouped sums over every row. So a long text
-decides for itself, and a short or mixed one is settled by its surroundings.
+The host's prior is what the texts of its other rows say, smoothed towards its domain's, that
+towards its address suffix's, and that towards the whole corpus's. How far declarations can be
+trusted is also measured against the texts. All of these are grouped sums over every row. So a long
+text decides for itself, and a short or mixed one is settled by its surroundings.
 """
 
 from __future__ import annotations
@@ -66,8 +66,8 @@ def document_evidence(docs: DataFrame, key: Column) -> DataFrame:
 
 
 def page_evidence(pages: DataFrame, key: Column) -> DataFrame:
-    """Web pages as evidence: the prose of the `html`, its declared language and the `url`'s host."""
-    declared = [F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS]
+    """Web pages as evidence: the prose and declared language of `html`, and the host in `url`."""
+    declared = [F.nullif(F.regexp_extract("html", form, 1), F.lit("")) for form in _DECLARATIONS]
     return pages.select(
         key.alias("key"),
         F.regexp_replace("html", _NOT_PROSE, " ").alias("text"),
@@ -102,11 +102,9 @@ class LanguageIdentifier:
         knows no language. A null or unknown declaration or host is no evidence. A tie goes to the
         first code in the alphabet. Repeated rows each count and each get a row.
         """
-        languages = self.model.languages
         with scratch_tables(evidence.sparkSession, "languages") as store:
             scored = store(self._scored(evidence))
-            fused = self._fused(scored, store) if languages else scored.withColumn("odds", scored.belief)
-            return checkpoint(self._decided(fused))
+            return checkpoint(self._decided(self._fused(scored, store)))
 
     def keep_identified(self, docs: DataFrame) -> DataFrame:
         """The documents that are not rejected, with the language found as their `lang`."""
@@ -149,8 +147,9 @@ class LanguageIdentifier:
     def _fused(self, scored: DataFrame, store: Store) -> DataFrame:
         """Add `odds`, the product of all evidence for each language."""
         n_languages = len(self.model.languages)
-        is_readable = (F.col("familiar") > 0) & (F.col("familiar") >= self.min_familiar)
-        votes = F.when(is_readable, F.col("belief")).otherwise(F.lit([0.0] * n_languages))
+        if not n_languages:
+            return scored.withColumn("odds", F.col("belief"))
+        votes = F.when(self._is_readable(), F.col("belief")).otherwise(F.lit([0.0] * n_languages))
         rows = scored.withColumns({"votes": votes, "rows": F.lit(1)})
         summed = F.array(*(F.sum(F.col("votes")[number]) for number in range(n_languages)))
         sums = summed.alias("votes"), F.sum("rows").alias("rows")
@@ -193,13 +192,16 @@ class LanguageIdentifier:
             likelihood = F.when(F.col("declared") == code, F.lit(row)).otherwise(likelihood)
         return likelihood
 
+    def _is_readable(self) -> Column:
+        return (F.col("familiar") > 0) & (F.col("familiar") >= self.min_familiar)
+
     def _decided(self, fused: DataFrame) -> DataFrame:
         codes = F.lit([*self.model.languages, UNDETERMINED])
 
         def likeliest(odds: str) -> Column:
             return F.get(codes, F.array_position(odds, F.array_max(odds)).cast("int") - 1)
 
-        is_readable = (F.col("familiar") > 0) & (F.col("familiar") >= self.min_familiar)
+        is_readable = self._is_readable()
         confidence = F.when(is_readable, F.array_max(_normalised(F.col("odds")))).otherwise(0.0)
         is_accepted = is_readable & (confidence >= self.min_confidence)
         return fused.select(

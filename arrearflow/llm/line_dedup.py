@@ -121,7 +121,7 @@ def _without(text: Column, spans: Column) -> Column:
     def kept_of(lines: Column) -> Column:
         starts = F.array_prepend(F.transform(spans, lambda span: span.last_line + 1), 0)
         stops = F.array_append(spans.first_line, F.size(lines))
-        runs = F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, stop - start))
+        runs = F.zip_with(starts, stops, lambda at, stop: F.slice(lines, at + 1, stop - at))
         return F.array_join(F.flatten(runs), "\n")
 
     return bind(F.split(text, "\n"), kept_of)

@@ -26,6 +26,9 @@ from arrearflow.session import checkpoint
 
 SAMPLE_ROWS = 50_000
 
+# The sample is collected, so that of very long vectors is smaller: at most this many components.
+_SAMPLE_VALUES = 2**23
+
 # The sample has at least this many rows per list, which bounds the centroids that tasks receive.
 _SAMPLE_ROWS_PER_LIST = 16
 
@@ -72,6 +75,7 @@ class VectorIndex:
 
         random = np.random.default_rng(seed)
         rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
+        sample_rows = min(sample_rows, _SAMPLE_VALUES // dimensions + 1)
         sample = _units(bounded_sample(vectors, sample_rows, "vec_id").toArrow())
         n_lists = min(math.isqrt(n_rows), len(sample) // _SAMPLE_ROWS_PER_LIST + 1)
         centroids = fit_centroids(sample, n_lists, random)
@@ -86,7 +90,8 @@ class VectorIndex:
         sizes = np.zeros(len(centroids), np.int64)
         for number, size in assigned.groupBy("list").count().collect():
             sizes[number] = size
-        return cls(checkpoint(_segments(assigned, sizes, rotation)), rotation, centroids, sizes, sample)
+        segments = checkpoint(_segments(assigned, sizes, rotation))
+        return cls(segments, rotation, centroids, sizes, sample)
 
     def search(
         self, queries: DataFrame, k: int, target_recall: float = 0.98, margin: float = 2.1
@@ -194,7 +199,8 @@ def _scan_one(meetings: pa.RecordBatch, row: int, rotation: np.ndarray, k: int,
         np.frombuffer(block.as_buffer(), np.float32).reshape(len(members), -1)
         for block in meetings["blocks"][row].values
     ]
-    segment = Vectors(members.field("vec_id").to_numpy(), _matrix(members.field("embedding")), blocks)
+    ids, originals = members.field("vec_id").to_numpy(), _matrix(members.field("embedding"))
+    segment = Vectors(ids, originals, blocks)
     # Members that share an id take several places here but only one in the end.
     places = k + len(members) - len(np.unique(segment.ids))
     least_scores = asked.field("least_score").to_numpy()
@@ -217,7 +223,8 @@ def _vectors(rows: pa.StructArray, rotation: np.ndarray) -> Vectors:
 
 
 def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return unit_vectors(_matrix(pa.chunked_array(rows["embedding"]).combine_chunks())).astype(np.float32)
+    embeddings = pa.chunked_array(rows["embedding"]).combine_chunks()
+    return unit_vectors(_matrix(embeddings)).astype(np.float32)
 
 
 def _matrix(embeddings: pa.Array) -> np.ndarray:

@@ -112,5 +112,5 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's component and number of links, on 5-word shingles at a similarity of 0.75."""
+    """Every document's component and links, on 5-word shingles at a similarity of 0.75."""
     return JaccardJoin().components(read_corpus_table(spark, data_dir, "documents"))

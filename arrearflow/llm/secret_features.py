@@ -11,7 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The dictionary is a set of runs of this many letters, so it also covers words that are run together.
+# The dictionary is a set of runs of this many letters, so it also covers words written as one.
 RUN_LENGTH = 4
 _RUN = f"(?=([a-z]{{{RUN_LENGTH}}}))"
 
@@ -22,7 +22,7 @@ STOCK_WORDS = """
 
 # Neighbouring words that speak of a credential, of a public identifier, and of an illustration.
 _CREDENTIAL_WORDS = "api.?key|access.?key|auth|bearer|credential|passw|private|pwd|secret|token"
-_IDENTIFIER_WORDS = r"checksum|commit|digest|etag|hash|integrity|md5|revision|sha-?\d|uuid|\b\w*_id\b"
+_IDENTIFIER_WORDS = r"checksum|commit|digest|etag|hash|integrity|md5|revision|sha-?\d|uuid|_id\b"
 _EXAMPLE_WORDS = "dummy|example|fake|placeholder|sample"
 
 # Paths of settings, and of tests, documentation and generated files.
@@ -30,7 +30,7 @@ _SETTINGS_PATHS = r"\.(env|ini|pem|properties|toml|ya?ml)\b|config|credential|de
 _HARMLESS_PATHS = r"(^|[/_.-])(docs?|examples?|fixtures?|lock|md|min|readme|sum|tests?)([/_.-]|$)"
 
 # How the keys of some widely used services, web tokens and PEM blocks begin.
-_ISSUER_PREFIXES = "^(AKIA|ASIA|AIza|eyJ|gh[opsur]_|github_pat_|glpat-|hf_|npm_|[sr]k[-_]|xox.-|-----)"
+_ISSUER_PREFIXES = "AKIA|ASIA|AIza|eyJ|gh[opsur]_|github_pat_|glpat-|hf_|npm_|[sr]k[-_]|xox.-|-----"
 
 
 def features(dictionary: Collection[str]) -> dict[str, Column]:
@@ -41,11 +41,8 @@ def features(dictionary: Collection[str]) -> dict[str, Column]:
     )
     # The two words that lead up to the candidate on its line.
     lead = F.regexp_extract(before, r"((?:[\w.-]++[^\w\n]*+){0,2})\z", 1)
-    shape = F.regexp_replace(
-        F.translate(candidate, string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "9" * 10),
-        "[^aA9]",
-        "_",
-    )
+    classes = string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "9" * 10
+    shape = F.regexp_replace(F.translate(candidate, *classes), "[^aA9]", "_")
 
     def per_character(text: Column, pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern)) / length
@@ -56,7 +53,7 @@ def features(dictionary: Collection[str]) -> dict[str, Column]:
         "capital_share": per_character(shape, "A"),
         "symbol_share": per_character(shape, "_"),
         "is_hexadecimal": candidate.rlike(r"^[0-9a-fA-F]+\z"),
-        "has_issuer_prefix": candidate.rlike(_ISSUER_PREFIXES),
+        "has_issuer_prefix": candidate.rlike(f"^({_ISSUER_PREFIXES})"),
         "class_changes": per_character(shape, r"(.)(?!\1)"),
         "digit_letter_changes": per_character(shape, "9(?=[aA])|[aA](?=9)"),
         "case_changes": per_character(shape, "a(?=A)|A(?=a)"),

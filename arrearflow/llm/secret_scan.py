@@ -22,21 +22,26 @@ TRAINING_FINDINGS = 20_000
 DICTIONARY_RUNS = 2000
 CONTEXT_CHARS = 60
 
-_TOKEN_CHARS = r"[\w+/-]"
-_VALUE_CHARS = r"""[^\s"'`,;<>()]"""
-_CANDIDATE = "|".join(
-    [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w+/=:,\s\\]++|-(?!----))*+-----END [A-Z ]++-----",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s*+[\w+/=]{16,}+)*+",
-        r"(?<![\w-])eyJ[\w-]++\.[\w-]++\.[\w-]++",
-        r"(?<=:)(?<=://[\w.%-]{0,64}:)[^\s/@]{3,}+(?=@)",
-        r"""(?<=["'])(?<=[=:] {0,4}["'])[^\s"']{6,}+(?=["'])""",
-        rf"(?<=[= ])(?<== {{0,4}}|: {{1,4}})(?![\w+]++://)(?=\p{{L}}*+[0-9_!@#$%^&*+])"
-        rf"{_VALUE_CHARS}{{8,}}+",
-        rf"(?<!{_TOKEN_CHARS})(?={_TOKEN_CHARS}{{16}})(?![A-Z]?[a-z]++(?!{_TOKEN_CHARS})|//)"
-        rf"{_TOKEN_CHARS}++(?:={{1,2}}+(?![\w\"']))?",
-    ]
-)
+_TOKEN = r"[\w+/-]"
+_KEY_HEADER = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+
+# Where two of these match at one place, the first counts.
+CANDIDATE_PATTERNS = {
+    "private key": rf"{_KEY_HEADER}[\w+/=:,\s\\-]{{0,20000}}?-----END [A-Z ]++-----",
+    "private key that is cut off": rf"{_KEY_HEADER}[\w+/=\r\n]*+",
+    "web token": r"(?<![\w-])eyJ[\w-]++\.[\w-]++\.[\w-]++",
+    "password in a URL": r"(?<=:)(?<=://[\w.%-]{0,64}:)[^\s/@]{3,}+(?=@)",
+    "quoted value": r"""(?<=["'])(?<=[=:] {0,4}["'])[^\s"']{6,}+(?=["'])""",
+    "bare value that is no word or URL": (
+        r"(?<=[= ])(?<== {0,4}|: {1,4})(?![\w+]++://)(?=\p{L}*+[0-9_!@#$%^&*+])"
+        r"""[^\s"'`,;<>()]{8,}+"""
+    ),
+    "long token that is no word": (
+        rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?![A-Z]?[a-z]++(?!{_TOKEN})|//)"
+        rf"""{_TOKEN}++(?:={{1,2}}+(?![\w"']))?"""
+    ),
+}
+_CANDIDATE = "|".join(CANDIDATE_PATTERNS.values())
 
 _FINDING = ("candidate", "before", "after", "path")
 

@@ -21,10 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrearflow.file_system import exists
+from arrearflow.file_system import arrow_location, exists
 from arrearflow.llm.batches import text_slices
 from arrearflow.llm.frames import shuffle_partitions, whole_text
-from arrearflow.llm.token_format import TokenFile, TokenFileWriter, resolve, token_schema
+from arrearflow.llm.token_format import TokenFile, TokenFileWriter, token_schema
 from arrearflow.llm.tokenizing import Encoder
 from arrearflow.operators.ordered import running_total
 from arrearflow.session import checkpoint
@@ -103,7 +103,7 @@ class TokenDataset:
     """All sequences of a folder by number, for a training loop. It needs no Spark session."""
 
     def __init__(self, folder: str):
-        file_system, path = resolve(f"{folder}/manifest")
+        file_system, path = arrow_location(f"{folder}/manifest")
         manifest = pq.read_table(path, filesystem=file_system).sort_by("first_token")
         self._locations = [f"{folder}/{name}" for name in manifest["file"].to_pylist()]
         self._first_sequences = np.cumsum([0, *manifest["n_sequences"].to_pylist()])

@@ -14,12 +14,12 @@ maps the file into memory finds any sequence by arithmetic, and uses it without
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
+from arrearflow.file_system import arrow_location
 from arrearflow.llm.batches import Ragged
 from arrearflow.llm.tokenizing import ID_TYPE
 
@@ -42,20 +42,11 @@ def token_schema(sequence_length: int, greatest_id: int) -> pa.Schema:
     return pa.schema(fields, {"rows_per_batch": str(rows_per_batch)})
 
 
-def resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a location as Spark writes it."""
-    scheme = urlsplit(location).scheme
-    if scheme in ("", "file"):
-        path = "/" + location.removeprefix("file:").lstrip("/") if scheme else location
-        return fs.LocalFileSystem(use_mmap=True), path
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
 class TokenFileWriter:
     """Appends documents to a new token file, holding back no more than one batch."""
 
     def __init__(self, location: str, schema: pa.Schema):
-        file_system, path = resolve(location)
+        file_system, path = arrow_location(location)
         file_system.create_dir(path.rpartition("/")[0])
         self.n_tokens = 0
         self._sink = file_system.open_output_stream(path)
@@ -103,8 +94,10 @@ class TokenFile:
     """A token file, open for reading. On a local disk it is mapped into memory."""
 
     def __init__(self, location: str):
-        file_system, path = resolve(location)
-        self._reader = pa.ipc.open_file(file_system.open_input_file(path))
+        file_system, path = arrow_location(location)
+        is_local = isinstance(file_system, fs.LocalFileSystem)
+        source = pa.memory_map(path) if is_local else file_system.open_input_file(path)
+        self._reader = pa.ipc.open_file(source)
         self._length, self._rows_per_batch = _shape(self._reader.schema)
 
     def __getitem__(self, index: int) -> tuple[np.ndarray, pa.BooleanArray]:

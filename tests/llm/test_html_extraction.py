@@ -82,7 +82,7 @@ def test_a_lone_link_amid_the_article_stays_through_its_neighbours(classifier):
     assert "a link" not in main_text(f"<article>{BODY}{link * 4}{BODY}</article>", classifier)
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a ", "<p>Some words.", "<b>x", "</p>", "<!--", '<a b="'])
+@pytest.mark.parametrize("piece", ["<div>", "<a ", "<p>words.", "<b>x", "</p>", "<!--", '<a b="'])
 def test_very_long_and_deep_pages_take_one_pass(piece):
     text = main_text(f"<article><p>Kept.</p>{piece * 30_000}", BlockClassifier())
     assert text.startswith("Kept.") and text.count("words") == 30_000 * ("words" in piece)
@@ -118,4 +118,5 @@ def test_odd_rows_and_no_rows(spark, copies):
     pages = with_clashing_columns(frame(spark, rows * copies, PAGES)).selectExpr("*", "1 AS text")
     found = extract_main_text(pages, BlockClassifier.fit(pages))
     expected = [(None, "", 0), (1, "", 0), (2, "", 0), (3, "Just 😀.", 7)]
-    assert rows_of(found, "page_id", "text", "n_chars") == [r for r in expected for _ in range(copies)]
+    repeated = [row for row in expected for _ in range(copies)]
+    assert rows_of(found, "page_id", "text", "n_chars") == repeated

@@ -65,7 +65,7 @@ class Decontaminator:
             return checkpoint(self._judged(join_lookup(found, wanted, ["hash", "is_template"])))
 
     def flag(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Add `contaminated`, `n_items`, the best item's `coverage` and `reparameterised`.
+        """Per row: `doc_id`, `contaminated`, `n_items`, the best `coverage`, `reparameterised`.
 
         A null or empty text is clean, and such an item matches nothing. Null and repeated ids are
         judged by their own text; repeated items count once. With an empty benchmark all documents
@@ -76,15 +76,14 @@ class Decontaminator:
             F.max("coverage").alias("coverage"),
             F.max("reparameterised").alias("reparameterised"),
         )
-        joined, name = attach(docs, checkpoint(per_document), document_key())
-        found = F.col(name)
-        columns = {
-            "contaminated": found.isNotNull(),
-            "n_items": F.zeroifnull(found.n_items),
-            "coverage": F.zeroifnull(found.coverage),
-            "reparameterised": F.coalesce(found.reparameterised, F.lit(False)),
-        }
-        return joined.withColumns(columns).drop(name)
+        keys = docs.select(document_key().alias("key"))
+        return keys.join(checkpoint(per_document), "key", "left").select(
+            "key.doc_id",
+            F.isnotnull("n_items").alias("contaminated"),
+            F.zeroifnull("n_items").alias("n_items"),
+            F.zeroifnull("coverage").alias("coverage"),
+            F.coalesce("reparameterised", F.lit(False)).alias("reparameterised"),
+        )
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows of `docs` that `flag` finds clean, unchanged."""

@@ -78,8 +78,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds a benchmark item as written or with other values."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    flagged = Decontaminator().flag(documents, read_corpus_table(spark, data_dir, "benchmark"))
-    return flagged.select("doc_id", "contaminated", "n_items", "coverage", "reparameterised")
+    return Decontaminator().flag(documents, read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_OVERLONG_REFERENCE = re.compile(r"&#0*+[0-9]{8,};?")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False, slots=True)
@@ -95,6 +95,10 @@ class Element:
     start: int
     stop: int = 0
 
+    def holds(self, other: Element) -> bool:
+        """Whether `other` is this element or lies in it."""
+        return self.start <= other.start < self.stop and self.depth <= other.depth
+
 
 @dataclass(slots=True)
 class Block:
@@ -105,21 +109,37 @@ class Block:
     extra_share: float
     element: Element
 
+    @property
+    def plain_chars(self) -> int:
+        """The characters outside links."""
+        return round(len(self.text) * (1 - self.link_share))
+
 
-def parse_page(html: str) -> tuple[list[Block], list[Element]]:
+@dataclass(frozen=True)
+class Page:
     """The blocks in page order, and the elements that hold any, parents before their children."""
-    page, position = _PageBuilder(), 0
+
+    title: str
+    blocks: list[Block]
+    elements: list[Element]
+
+
+def parse_page(html: str) -> Page:
+    """Read a page."""
+    page, title, position = _PageBuilder(), "", 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             page.add_text(html[position : markup.start()])
         position = markup.end()
-        _, is_end, tag, attributes = markup.groups()
+        unshown, is_end, tag, attributes = markup.groups()
         if is_end:
             page.end(tag.lower())
         elif tag:
             page.start(tag.lower(), attributes)
+        elif unshown and unshown.lower() == "title" and not title:
+            title = " ".join(_decoded(markup[0].partition(">")[2].rpartition("<")[0]).split())
     page.add_text(html[position:])
-    return page.finish()
+    return Page(title, *page.finish())
 
 
 @dataclass(slots=True)
@@ -145,7 +165,7 @@ class _PageBuilder:
         inside = self._open[-1]
         if inside.is_hidden:
             return
-        text = unescape(_OVERLONG_REFERENCE.sub("�", source)) if "&" in source else source
+        text = _decoded(source)
         self._texts.append(text)
         if visible := len(text.strip()):
             self._after_break = False
@@ -214,6 +234,12 @@ class _PageBuilder:
         self._texts, self._link_chars, self._extra_chars = [], 0, 0
 
 
+def _decoded(source: str) -> str:
+    if "&" not in source:
+        return source
+    return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
+
+
 def _read_tag(tag: str, source: str) -> tuple[Cue, str, bool]:
     """An element's cue, its classes, and whether it is hidden."""
     if not source:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from arrearflow.llm.batches import text_slices
 from arrearflow.llm.frames import uniform, whole_text
 from arrearflow.llm.html_blocks import HEADING_TAGS, Block, Element
-from arrearflow.llm.html_layout import Layout
+from arrearflow.llm.html_layout import Layout, Place
 from arrearflow.llm.min_cut import source_side
 
 TRAINING_PAGES = 2000
@@ -32,7 +32,16 @@ PRIOR_WEIGHTS = {"constant": -4.0, "log_length": 0.6, "link_tenths": -0.3, "ends
 
 # Log-odds. Reading is clipped, as the pages that teach it may be unlike those that need it.
 _MOST_FROM_READING = 1.5
-_IN_REGION, _OUT_OF_REGION, _SET_APART, _ALL_LINKS, _HEADLINE = 3.5, -2.0, -10.0, -4.0, 3.0
+_OF_ALL_LINKS = -4.0
+_OF_PLACE = {
+    Place.HEADLINE: 8.0,
+    Place.REGION: 3.5,
+    Place.LEAD: -1.5,
+    Place.INSERT: -2.0,
+    Place.THREAD: -2.5,
+    Place.OUTSIDE: -3.0,
+    Place.SET_APART: -10.0,
+}
 
 # The cost of parting sibling blocks that are one and two places apart. It halves with every
 # further step between them in the tree.
@@ -69,11 +78,10 @@ class BlockClassifier:
     def log_odds(self, layout: Layout) -> list[float]:
         """For each block, the evidence that it is content."""
         odds = []
-        for block, in_region, set_apart in layout.placed_blocks():
+        for block, place in zip(layout.blocks, layout.places):
             reading = sum(weight * value for weight, value in zip(self.weights, _features(block)))
-            place = _SET_APART if set_apart else _IN_REGION if in_region else _OUT_OF_REGION
-            role = _HEADLINE if block.element.tag == "h1" else _ALL_LINKS * block.link_share**2
-            odds.append(max(-_MOST_FROM_READING, min(reading, _MOST_FROM_READING)) + place + role)
+            reading = max(-_MOST_FROM_READING, min(reading, _MOST_FROM_READING))
+            odds.append(reading + _OF_PLACE[place] + _OF_ALL_LINKS * block.link_share**2)
         return odds
 
 
@@ -108,7 +116,7 @@ def main_text(html: str, classifier: BlockClassifier) -> str:
 
 def _smoothness_edges(layout: Layout) -> Iterator[tuple[int, int, int]]:
     """What the markup sets apart, such as an advert amid the article, pulls at no neighbour."""
-    flowing = [number for number, set_apart in enumerate(layout.set_apart) if not set_apart]
+    flowing = [number for number, place in enumerate(layout.places) if place is not Place.SET_APART]
     for gap, cost in _SMOOTHNESS.items():
         for a, b in zip(flowing, flowing[gap:]):
             steps = _tree_distance(layout.blocks[a].element, layout.blocks[b].element)
@@ -132,10 +140,10 @@ def _features(block: Block) -> tuple[int, ...]:
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "html"):
         examples = [
-            (*_features(block), int(not set_apart))
+            (*_features(block), int(place is Place.REGION))
             for layout in map(Layout.of, batch["html"].to_pylist())
-            for block, in_region, set_apart in layout.placed_blocks()
-            if layout.is_declared and (in_region or set_apart)
+            for block, place in zip(layout.blocks, layout.places)
+            if layout.is_declared and place in (Place.REGION, Place.SET_APART)
         ]
         if examples:
             yield pa.record_batch(list(zip(*examples)), [*PRIOR_WEIGHTS, "is_content"])

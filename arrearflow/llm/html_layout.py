@@ -1,184 +1,174 @@
-"""Where a page's markup and the bulk of its text put the article, and what is set apart from it."""
+"""Where each block of a page stands with respect to the article.
+
+Markup that names its parts is believed. Where nothing is named, the article is looked for at the
+headline and in the container with the most prose (`html_region`).
+"""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
 from dataclasses import dataclass
-from itertools import accumulate
+from enum import Enum, auto
+
+from arrearflow.llm.html_blocks import HEADING_TAGS, Block, Cue, Element, Page, parse_page
+from arrearflow.llm.html_region import (
+    PARAGRAPH_CHARS,
+    TEXT_TAGS,
+    Tally,
+    declared_region,
+    main_region,
+)
 
-from arrearflow.llm.html_blocks import HEADING_TAGS, Block, Cue, Element, parse_page
+_MOST_LEAD_BLOCKS = 3
 
-# Elements that are part of a running text rather than containers of one.
-_TEXT_TAGS = HEADING_TAGS | {"blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul"}
 
-# How much more a container's text counts if it has a content cue, or follows the headline.
-_CUE_BONUS, _HEADLINE_BONUS = 2, 4
+class Place(Enum):
+    """A block's standing."""
 
-# A headline with this many paragraphs of this length beside it is an article, not just its head.
-_ARTICLE_PARAGRAPHS, _PARAGRAPH_CHARS = 2, 80
+    HEADLINE = auto()
+    REGION = auto()
+    # Between a headline and the region below it, like a standfirst or a byline.
+    LEAD = auto()
+    # In the region, but in a bare box amid paragraphs.
+    INSERT = auto()
+    # In the region, but in a list of signed items, as comments are.
+    THREAD = auto()
+    OUTSIDE = auto()
+    # Marked as a menu, an advert, a comment or the like.
+    SET_APART = auto()
 
 
 @dataclass(frozen=True)
 class Layout:
-    """For each of a page's `blocks`: whether it is in the main region, and whether set apart.
-
-    `is_declared` tells that the main region is marked as such, and not inferred.
-    """
+    """A page's blocks and their places. `is_declared` tells that the article is marked as such."""
 
     blocks: list[Block]
-    in_region: list[bool]
-    set_apart: list[bool]
+    places: list[Place]
     is_declared: bool
 
     @classmethod
     def of(cls, html: str) -> Layout:
         """Read a page."""
-        blocks, elements = parse_page(html)
-        apart = _elements_set_apart(blocks, elements)
-        set_apart = [block.element in apart or block.extra_share > 0.8 for block in blocks]
-        prose = _Tally([0 if gone else _plain_chars(b) for b, gone in zip(blocks, set_apart)])
-        headlines = _Tally([b.element.tag == "h1" and b.element not in apart for b in blocks])
-
-        candidates = [element for element in elements if prose[element]]
-        declared = _declared_region(candidates, prose, headlines)
-        if declared and declared.cue is Cue.ARTICLE:
-            region = [declared]
-        else:
-            region = _Containers(blocks, candidates, prose, headlines).region(declared)
-        in_region = [False] * len(blocks)
-        for element in region:
-            in_region[element.start : element.stop] = [True] * (element.stop - element.start)
-        return cls(blocks, in_region, set_apart, bool(declared))
-
-    def placed_blocks(self) -> Iterator[tuple[Block, bool, bool]]:
-        """Each block with its `in_region` and `set_apart`."""
-        return zip(self.blocks, self.in_region, self.set_apart)
+        page = parse_page(html)
+        blocks, is_headline = page.blocks, _headlines(page)
+        apart = _elements_set_apart(page, Tally(is_headline))
+        flows = [block.element not in apart and block.extra_share <= 0.8 for block in blocks]
+        prose = Tally([block.plain_chars * counts for block, counts in zip(blocks, flows)])
+        headlines = Tally([is_one and counts for is_one, counts in zip(is_headline, flows)])
 
+        candidates = [element for element in page.elements if prose[element] or headlines[element]]
+        declared = declared_region(candidates, prose, headlines)
+        places = [Place.OUTSIDE] * len(blocks)
+        _mark(places, main_region(blocks, candidates, prose, headlines, declared), Place.REGION)
+        if Place.REGION in places:
+            _mark_threads(places, _signed_items(page, headlines), prose)
+            _mark_inserts(places, blocks, prose)
+            _mark_head(places, headlines)
+        places = [place if counts else Place.SET_APART for place, counts in zip(places, flows)]
+        return cls(blocks, places, declared is not None)
 
-class _Tally:
-    """An amount per block, summed over any element in constant time."""
 
-    def __init__(self, amounts: list[float]):
-        self.amounts, self._before = amounts, [0, *accumulate(amounts)]
-        self.total = self._before[-1]
+def _headlines(page: Page) -> list[bool]:
+    """The top-level headings, and those that make up much of the page's title."""
 
-    def __getitem__(self, element: Element) -> float:
-        return self._before[element.stop] - self._before[element.start]
+    def is_headline(block: Block) -> bool:
+        is_title = 3 * len(block.text) > len(page.title) and block.text in page.title
+        return block.element.tag == "h1" or (block.element.tag in HEADING_TAGS and is_title)
 
+    return [is_headline(block) for block in page.blocks]
 
-def _plain_chars(block: Block) -> int:
-    return round(len(block.text) * (1 - block.link_share))
 
+def _elements_set_apart(page: Page, headlines: Tally) -> set[Element]:
+    """Extras and layout, except an article's own header and wrappers around the article."""
 
-def _within(elements: list[Element], marked: set[Element]) -> set[Element]:
-    """The marked elements and all that they contain."""
-    inside = set()
-    for element in elements:
-        if element in marked or element.parent in inside:
-            inside.add(element)
-    return inside
+    def cued(*cues: Cue) -> set[Element]:
+        return {element for element in page.elements if element.cue in cues}
 
+    def within(marked: set[Element]) -> set[Element]:
+        inside = set()
+        for element in page.elements:
+            if element in marked or element.parent in inside:
+                inside.add(element)
+        return inside
 
-def _elements_set_apart(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """Extras and layout, except an article's own header and wrappers around the article."""
+    plain = Tally([block.plain_chars for block in page.blocks])
 
-    def cued(*cues: Cue) -> set[Element]:
-        return {element for element in elements if element.cue in cues}
+    def holds_the_story(element: Element) -> bool:
+        return headlines[element] == headlines.total > 0 and 2 * plain[element] > plain.total
 
-    extras = _within(elements, cued(Cue.EXTRA))
-    in_article = _within(elements, cued(Cue.ARTICLE, Cue.MAIN)) - extras
-    in_content = in_article or _within(elements, cued(Cue.CONTENT)) - extras
-    headlines = _Tally([block.element.tag == "h1" for block in blocks])
-    likely = in_content or set(elements) - extras
-    prose = _Tally([_plain_chars(block) * (block.element in likely) for block in blocks])
+    extras = within({element for element in cued(Cue.EXTRA) if not holds_the_story(element)})
+    in_article = within(cued(Cue.ARTICLE, Cue.MAIN)) - extras
+    in_content = in_article or within(cued(Cue.CONTENT)) - extras
+    likely = in_content or set(page.elements) - extras
+    prose = Tally([block.plain_chars * (block.element in likely) for block in page.blocks])
 
     def is_exempt(element: Element) -> bool:
-        heads_article = headlines[element] and element.parent in in_content
-        is_wrapper = prose[element] > 0.9 * prose.total and element.tag not in ("nav", "footer")
+        if element.tag in ("nav", "footer"):
+            return False
+        if headlines[element] and element.parent in in_content:
+            return True
         is_substantial = in_content or headlines[element] or element.stop - element.start > 2
-        return heads_article or (is_wrapper and is_substantial and element not in in_article)
-
-    return extras | _within(elements, {e for e in cued(Cue.LAYOUT) if not is_exempt(e)})
-
-
-def _declared_region(candidates: list[Element], prose: _Tally, headlines: _Tally) -> Element | None:
-    """The weightiest article unless it is a mere card, or else the main element."""
-
-    def weightiest(cue: Cue) -> Element | None:
-        marked = (element for element in candidates if element.cue is cue)
-        return max(marked, key=lambda e: (headlines[e] > 0, prose[e]), default=None)
-
-    article, main = weightiest(Cue.ARTICLE), weightiest(Cue.MAIN)
-    around = prose[main] if main else prose.total
-    return article if article and (headlines[article] or 3 * prose[article] >= around) else main
-
-
-class _Containers:
-    """A page's prose by container: the nearest element around a block that groups several."""
-
-    def __init__(
-        self, blocks: list[Block], candidates: list[Element], prose: _Tally, headlines: _Tally
-    ):
-        container_of: dict[Element, Element] = {}
-        for element in candidates:
-            is_text = element.tag in _TEXT_TAGS
-            is_wrapper = element.stop - element.start == 1 and element.cue is Cue.NONE
-            passes_on = element.parent and (is_text or is_wrapper)
-            container_of[element] = container_of[element.parent] if passes_on else element
-
-        self._candidates, self._prose = candidates, prose
-        self._chars, self._unwrapped, self._paragraphs = Counter(), Counter(), Counter()
-        self._headed = self._after_headline = None
-        for block, chars, is_headline in zip(blocks, prose.amounts, headlines.amounts):
-            if not chars:
-                continue
-            element, container = block.element, container_of[block.element]
-            if is_headline and not self._is_article(self._headed):
-                self._headed, self._after_headline = container, None
-            elif not is_headline:
-                self._chars[container] += chars
-                self._unwrapped[element.parent if element.tag in _TEXT_TAGS else element] += chars
-                self._paragraphs[container] += chars >= _PARAGRAPH_CHARS
-                if self._headed and not self._after_headline and chars >= _PARAGRAPH_CHARS:
-                    self._after_headline = container
-
-    def region(self, main: Element | None) -> list[Element]:
-        """The elements that make up the article, within `main` if the page has one."""
-        headed = self._headed
-        if main:
-            is_inside = headed and main.start <= headed.start < main.stop
-            if not is_inside or headed.depth <= main.depth or not self._is_article(headed):
-                return [main]
-            # Beside the article, running text continues it; a list of wrapped items does not.
-            inner = (e for e in self._candidates if main.start <= e.start < main.stop)
-            beside = (e for e in inner if main.depth < e.depth <= headed.depth)
-            return self._with_its_like(headed) + [e for e in beside if self._is_running_text(e)]
-
-        best = max(self._chars, key=self._merit, default=headed)
-        if not best:
-            return []
-        if not headed or headed.start <= best.start < headed.stop:
-            return self._with_its_like(best)
-        goes_on = not self._chars[headed] or self._is_running_text(best)
-        if self._is_article(headed) or not goes_on:
-            return self._with_its_like(headed)
-        return [headed, *self._with_its_like(best)]
-
-    def _merit(self, container: Element) -> int:
-        has_cue = container.cue in (Cue.ARTICLE, Cue.CONTENT)
-        follows = container is self._after_headline
-        return self._chars[container] * _CUE_BONUS**has_cue * _HEADLINE_BONUS**follows
-
-    def _is_article(self, container: Element | None) -> bool:
-        return self._paragraphs[container] >= _ARTICLE_PARAGRAPHS
-
-    def _is_running_text(self, element: Element) -> bool:
-        return element.tag in _TEXT_TAGS or 2 * self._unwrapped[element] >= self._prose[element]
-
-    def _with_its_like(self, element: Element) -> list[Element]:
-        """An element and its siblings of the same make, as in an article of several sections."""
-        if not element.classes and element.tag != "section":
-            return [element]
-        make = element.parent, element.tag, element.classes
-        return [e for e in self._candidates if (e.parent, e.tag, e.classes) == make]
+        has_no_rival = headlines[element] or not headlines.total
+        is_wrapper = prose[element] > 0.9 * prose.total and element not in in_article
+        return bool(is_wrapper and is_substantial and (in_article or has_no_rival))
+
+    return extras | within({element for element in cued(Cue.LAYOUT) if not is_exempt(element)})
+
+
+def _signed_items(page: Page, headlines: Tally) -> list[Element]:
+    """Siblings of one make that all open with a short line that is no heading or sentence."""
+
+    def is_signed(item: Element) -> bool:
+        first = page.blocks[item.start]
+        is_name = len(first.text) < PARAGRAPH_CHARS and first.element.tag not in ("h1", "h2", "h3")
+        is_sentence = first.element.tag == "p" and first.text[-1] in ".!?" and not first.link_share
+        return item.stop - item.start > 1 and is_name and not is_sentence and not headlines[item]
+
+    makes = defaultdict(list)
+    for element in page.elements:
+        if element.tag in ("article", "div"):
+            makes[element.parent, element.tag, element.classes].append(element)
+    threads = (items for items in makes.values() if len(items) > 1 and all(map(is_signed, items)))
+    return [item for items in threads for item in items]
+
+
+def _chars_in_region(prose: Tally, places: list[Place]) -> int:
+    return sum(chars for chars, place in zip(prose.amounts, places) if place is Place.REGION)
+
+
+def _mark(places: list[Place], elements: list[Element], place: Place) -> None:
+    for element in elements:
+        places[element.start : element.stop] = [place] * (element.stop - element.start)
+
+
+def _mark_threads(places: list[Place], items: list[Element], prose: Tally) -> None:
+    """Signed items are a thread if they come after the last other paragraph of the region."""
+    unsigned = places.copy()
+    _mark(unsigned, items, Place.THREAD)
+    paragraphs = [
+        number
+        for number, (place, chars) in enumerate(zip(unsigned, prose.amounts))
+        if place is Place.REGION and chars >= PARAGRAPH_CHARS
+    ]
+    last = max(paragraphs, default=len(places))
+    after = [item for item in items if item.start > last and places[item.start] is Place.REGION]
+    _mark(places, after, Place.THREAD)
+
+
+def _mark_inserts(places: list[Place], blocks: list[Block], prose: Tally) -> None:
+    in_paragraphs = [n * (b.element.tag in TEXT_TAGS) for b, n in zip(blocks, prose.amounts)]
+    if 3 * _chars_in_region(Tally(in_paragraphs), places) > 2 * _chars_in_region(prose, places):
+        for number, block in enumerate(blocks):
+            is_box = block.element.tag == "div" and block.element.stop - block.element.start == 1
+            if is_box and places[number] is Place.REGION:
+                places[number] = Place.INSERT
+
+
+def _mark_head(places: list[Place], headlines: Tally) -> None:
+    """The headline is the region's own, or else the nearest one above it."""
+    numbers = [number for number, is_headline in enumerate(headlines.amounts) if is_headline]
+    top = next(number for number, place in enumerate(places) if place is not Place.OUTSIDE)
+    if own := [number for number in numbers if places[number] is Place.REGION]:
+        places[own[0]] = Place.HEADLINE
+    elif above := [number for number in numbers if top - _MOST_LEAD_BLOCKS <= number + 1 <= top]:
+        places[above[-1] : top] = [Place.HEADLINE] + [Place.LEAD] * (top - above[-1] - 1)

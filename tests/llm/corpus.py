@@ -39,7 +39,7 @@ ODD_ROWS = [
     (5, prose(2, 30), "en", "b"),
     (5, prose(2, 30), "en", "b"),
     (5, prose(3, 30), "de", "b"),
-    (-7, "é😀   <|endoftext|> x\x00", "xx", ""),
+    (-7, "é😀\u00a0\u2028 <|endoftext|> x\x00", "xx", ""),
     (2**62, "\n".join(prose(seed, 10) for seed in range(100, 6100)), "en", "a"),
 ]
 

@@ -20,6 +20,7 @@ BLOCKS = ["The title", f"{prose(1, 40)}.", "Short.", f"{prose(2, 25)}."]
 TITLE, BODY = "<h1>The title</h1>", "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(5)) + "</ul>"
 TALK = "".join(f"<div><p>{prose(n, 60)}.</p></div>" for n in range(10, 16))
+SIGNED = TALK.replace("<p>", "<b>A reader</b><p>")
 NOTICE = f"<p>We use cookies. {prose(3, 20)}.</p>"
 
 LAYOUTS = {
@@ -44,6 +45,16 @@ LAYOUTS = {
     "among cards": f"<article>{NOTICE}</article><article>{TITLE}{BODY}</article><article>{NOTICE}",
     "in sections": f"""<div>{LINKS}</div><main><section>{TITLE}<p>{BLOCKS[1]}</section>
         <section><p>Short.<p>{BLOCKS[3]}</section></main>""",
+    "nameless notices next door": f"""<nav>{LINKS}</nav><div>{prose(4, 30)}.</div>
+        <article>{TITLE}{BODY}</article><div>{prose(5, 30)}.</div>""",
+    "headline known by the title": f"""<title>The title | Site</title><div><h1>Site</h1>{LINKS}
+        </div><div><h2><a href="/">The title</a></h2>{BODY}</div><div>{NOTICE * 9}</div>""",
+    "headline above the body": f"<div>{LINKS}</div><div>{TITLE}</div><div>{BODY}</div>{LINKS}",
+    "signed comments inside": f"<div>{LINKS}</div><div>{TITLE}{BODY}<div>{SIGNED}</div></div>",
+    "nameless advert inside": f"""<div>{TITLE}<p>{BLOCKS[1]}</p><div><a href="/">Buy</a> now</div>
+        <p>Short.</p><p>{BLOCKS[3]}</p></div>""",
+    "misleading class": f"""{LINKS}<div class="post comments-open">{TITLE}{BODY}</div>""",
+    "paragraphs as boxes": f"<div>{LINKS}</div><div>{TITLE}{BODY.replace('p>', 'div>')}</div>",
     "bare": f"<title>Tab</title>{LINKS}{TITLE}{BODY}{LINKS}",
 }
 
@@ -69,7 +80,7 @@ def test_the_article_of_each_layout(classifier, layout):
         ("""<p title="a>b" x='<p>'>1 < 2 <a href=/x/>and</a> 3 > 2""", "1 < 2 and 3 > 2"),
         ("<p><b>a<br><p>b</i></span><li>c<li>d<hr>e", "a\n\nb\n\nc\n\nd\n\ne"),
         ("<p>a<svg><title>t</title><path/><text>x</text></svg>b<!-- never closed", "ab"),
-        (f"<p>a&#{'9' * 5000};", "a�"),
+        (f"<p>a&#{'9' * 5000};", "a\ufffd"),
     ],
 )
 def test_markup_and_character_references(classifier, source, text):

@@ -13,7 +13,7 @@ from tests.llm.corpus import library_ids, prose
 
 NAMES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85   　﻿̸́.,!?'\"$<=×÷éßΣİ中😀aZs19",
+    *" \n\t\r\x0b\x1c\x85\u00a0\u2003\u2028\u3000\ufeff\u0301\u0338.,!?'\"$<=×÷éßΣİ中😀aZs19",
     *["  ", "\n\n", "'s", "'ll", "the", "<|endoftext|>", "<|startoftext|>"],
 ]
 

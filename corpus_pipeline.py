@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrearflow.file_system import scratch_folder
 from arrearflow.llm.decontamination import Decontaminator
 from arrearflow.llm.jaccard_join import JaccardJoin
 from arrearflow.llm.line_dedup import drop_repeated_lines
@@ -57,9 +58,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each written to shared storage and read again."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    """Apply the stages to the folder's documents, each written to shared storage and read again.
+
+    Only the last stage's table stays there.
+    """
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    with scratch_folder(spark, "corpus") as between:
+        paths = [f"{between}/{name}" for name, _ in STAGES[:-1]] + [new_folder(spark, "packed")]
+        for (_, stage), path in zip(STAGES, paths):
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrearflow.llm.batches import Ragged, text_slices
-from arrearflow.llm.frames import attach, document_key, scratch_tables, whole_text
+from arrearflow.llm.frames import KEY_TYPE, attach, document_key, scratch_tables, whole_text
 from arrearflow.llm.templates import KIND_BITS, Kind, as_template, as_written, token_hashes
 from arrearflow.llm.words import window_hashes
 from arrearflow.operators.joins import join_lookup
@@ -28,9 +28,9 @@ from arrearflow.session import checkpoint
 # The bit array has this many bits per benchmark window, but never more than 16 MB in all.
 _BITS_PER_WINDOW, _MOST_BITS = 1024, 2**27
 
-_WINDOWS = """
-    key struct<doc_id: bigint, content: bigint>, n_tokens bigint, position bigint, hash bigint,
-    is_template boolean, tokens array<bigint>"""
+_WINDOWS = f"""
+    key {KEY_TYPE}, n_tokens bigint, position bigint, hash bigint, is_template boolean,
+    tokens array<bigint>"""
 
 
 @dataclass(frozen=True)
@@ -127,11 +127,11 @@ class Decontaminator:
         split = F.size("fillings") - F.size(F.array_distinct("fillings.theirs"))
         merged = F.size(names) - F.size(F.array_distinct(names.ours))
         covered = F.array_distinct(F.flatten(F.collect_set(F.sort_array("covered"))))
-        is_changed = F.exists("fillings", lambda f: f.theirs != f.ours)
+        changed = F.exists("fillings", lambda f: f.theirs != f.ours)
         return (
             alignments.where(split + merged <= self.max_conflicts * F.size("fillings"))
             .groupBy("key", "item", "item_length")
-            .agg(F.size(covered).alias("matched_tokens"), F.max(is_changed).alias("reparameterised"))
+            .agg(F.size(covered).alias("matched_tokens"), F.max(changed).alias("reparameterised"))
             .withColumn("coverage", F.col("matched_tokens") / F.col("item_length"))
             .where(
                 (F.col("matched_tokens") >= self.min_tokens)

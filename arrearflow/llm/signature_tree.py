@@ -23,7 +23,7 @@ CHILDREN_PER_NODE = 4
 
 @dataclass(frozen=True, eq=False)
 class Node:
-    """The sets from `start` up to `stop`. `most_bits` is the most that any one has in its bitmap."""
+    """The sets from `start` up to `stop`. `most_bits` is the most bits that any one has."""
 
     start: int
     stop: int

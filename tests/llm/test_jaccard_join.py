@@ -8,12 +8,12 @@ from random import Random
 import numpy as np
 import pytest
 
-from arrearflow.llm import plans
+from arrearflow.llm import plans, plans_sql
 from arrearflow.llm.batches import Ragged
 from arrearflow.llm.jaccard_join import JaccardJoin
 from arrearflow.llm.signature_tree import SETS_PER_LEAF, build_tree, leaf_pairs, similar_pairs
 from tests.llm.corpus import documents, prose
-from tests.support import rows_of
+from tests.support import assert_same_table, duck, rows_of
 
 THREE_QUARTERS = Fraction(3, 4)
 
@@ -44,9 +44,9 @@ def edited(text, random, n_edits):
     return " ".join(words)
 
 
-def test_the_sample(spark, sample_dir, sample_documents):
-    expected = compare_all_pairs((row["doc_id"], row["text"]) for row in sample_documents)
-    assert rows_of(plans.similar_documents(spark, sample_dir)) == expected
+def test_the_sample_matches_its_sql(spark, sample_dir):
+    expected = duck(sample_dir, plans_sql.SIMILAR_DOCUMENTS)
+    assert_same_table(plans.similar_documents(spark, sample_dir), expected)
 
 
 @pytest.mark.parametrize(("n", "threshold"), [(5, THREE_QUARTERS), (2, Fraction(1, 2))])

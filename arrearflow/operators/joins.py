@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from arrearflow.session import checkpoint
+from arrearflow.session import checkpoint, settings
 
 _KEY_HASH, _ROWS, _SALT, _SALTS = "_key_hash", "_rows", "_salt", "_salts"
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -115,7 +115,8 @@ def fits_broadcast(lookup: DataFrame) -> bool:
         if not isinstance(field.dataType, NumericType)
     ]
     row_bytes = lookup.select(F.octet_length(F.concat_ws("", *texts)) + fixed_bytes)
-    return sum(size for (size,) in row_bytes.take(limit // fixed_bytes + 1)) <= limit
+    with settings(lookup.sparkSession, {"spark.sql.limit.initialNumPartitions": "16"}):
+        return sum(size for (size,) in row_bytes.take(limit // fixed_bytes + 1)) <= limit
 
 
 def _bytes(size: str) -> int:

@@ -18,6 +18,8 @@ START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line behind every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A table's monthly folders are listed sooner than a job could be started to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 

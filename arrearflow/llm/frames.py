@@ -14,22 +14,21 @@ from arrearflow.file_system import scratch_folder
 from arrearflow.operators.joins import fits_broadcast
 from arrearflow.session import settings
 
+KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
+
 Store = Callable[[DataFrame], DataFrame]
 
 # Once a table is written, nothing reads the shuffle files that led to it.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def document_key(*content: str) -> Column:
-    """What identifies a document even if its id is null or taken: the id, and a content hash.
+def document_key() -> Column:
+    """What identifies a document even if its id is null or taken: the id, and a hash of the text.
 
-    The content is the text unless other columns are named. Keys sort by id, nulls first, and
-    repeated rows share one key.
+    Keys sort by id, nulls first, and repeated rows share one key.
     """
-    return F.struct(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64(*content or ["text"]).alias("content"),
-    )
+    # With the very type of a stored key, grouping by it and joining on it share one shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def whole_text(name: str = "text") -> Column:

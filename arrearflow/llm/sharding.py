@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrearflow.llm.frames import scratch_tables, uniform
+from arrearflow.llm.frames import KEY_TYPE, scratch_tables, uniform
 from arrearflow.operators.joins import KeyCounts, join_lookup
 from arrearflow.operators.ordered import number_in_group, number_rows
 from arrearflow.session import checkpoint
@@ -22,14 +22,14 @@ def assign_shards(
     """Add each row's `shard`, and its `slot` there, gapless from 0.
 
     The row counts of the shards are at most one apart. Only keys are sorted, in ranges, so a source
-    of any size is spread over many tasks; the rows themselves are shuffled once, to meet their keys.
+    of any size is spread over many tasks; the rows themselves are shuffled only once.
 
     A null stratum is a stratum of its own. Null ids, null texts and repeated rows each get a slot
     like any other row, and ties in rank are broken by the seed. No rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    key = F.struct(F.col("doc_id"), _row_hash(docs).alias("content")).alias("key")
+    key = F.struct("doc_id", _row_hash(docs)).cast(KEY_TYPE).alias("key")
     with scratch_tables(docs.sparkSession, "shards") as store:
         keys = store(
             docs.select(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -101,6 +101,13 @@ def create_empty_file(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def _resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

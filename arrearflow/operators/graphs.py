@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from arrearflow.operators.joins import join_lookup
 from arrearflow.session import checkpoint
+from arrearflow.tasks import map_batches
 
 # How many links a task merges in memory at a time.
 LINKS_PER_MERGE = 1_000_000
@@ -145,4 +146,4 @@ def _merge_within_tasks(links: DataFrame, links_per_merge: int) -> DataFrame:
 
     links = checkpoint(links)
     runs = links.count() // links_per_merge + 1
-    return checkpoint(links.coalesce(runs).mapInArrow(merge_runs, links.schema))
+    return checkpoint(links.coalesce(runs).transform(map_batches, merge_runs, links.schema))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrearflow.file_system import arrow_location
+from arrearflow.tasks import map_batches
 
 # The names that Spark takes for those of hidden files.
 HIDDEN_NAME = r"^(\.|_[^=]*$)"
@@ -36,7 +37,7 @@ def read_lines(listing: DataFrame, folder: str) -> DataFrame:
             except (OSError, pa.ArrowException) as error:
                 raise OSError(f"[FAILED_READ_FILE] in file {folder}/{name}. {error}") from error
 
-    lines = listing.mapInArrow(read, "file_id bigint, row bigint, line binary")
+    lines = map_batches(listing, read, "file_id bigint, row bigint, line binary")
     return lines.withColumn("line", F.col("line").cast("string"))
 
 
@@ -60,7 +61,7 @@ def opening_faults(listing: DataFrame, folder: str) -> DataFrame:
                 cause = f"{type(error).__name__}: {str(error).rpartition('Detail: ')[2]}"
                 yield pa.record_batch({"file_id": [file_id], "cause": [cause]})
 
-    return listing.mapInArrow(probe, "file_id bigint, cause string")
+    return map_batches(listing, probe, "file_id bigint, cause string")
 
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str]]:

@@ -1,12 +1,16 @@
 """Shared storage and temporary settings."""
 
+import sys
+import zipfile
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
 from arrearflow.file_system import scratch_folder
 from arrearflow.session import CHECKPOINT_SETTING, settings, shared_folder
+from arrearflow.tasks import map_batches
 
 
 def session_stub(master, configured, current=None):
@@ -45,3 +49,13 @@ def test_settings_are_restored_after_a_failure(spark):
         assert {key: spark.conf.get(key) for key in values} == values
         raise KeyError
     assert {key: spark.conf.get(key, None) for key in values} == before
+
+
+def test_tasks_are_sent_the_library(spark):
+    def archives(batches):
+        paths = [path for path in sys.path if path.endswith("arrearflow.zip")]
+        yield pa.record_batch({"name": zipfile.ZipFile(paths[0]).namelist()})
+
+    for _ in range(2):
+        shipped = map_batches(spark.range(1, numPartitions=1), archives, "name string")
+        assert shipped.where("name = 'arrearflow/tasks.py'").count() == 1

@@ -75,3 +75,10 @@ def text_slices(
         starts = np.flatnonzero(np.diff(ends // TEXT_BYTES_PER_SLICE, prepend=-1))
         for start, stop in pairwise([*starts.tolist(), len(batch)]):
             yield batch.slice(start, stop - start)
+
+
+def row_slices(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches of up to `n_rows`."""
+    for batch in batches:
+        for start in range(0, len(batch), n_rows):
+            yield batch.slice(start, n_rows)

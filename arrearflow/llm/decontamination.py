@@ -24,6 +24,7 @@ from arrearflow.llm.templates import KIND_BITS, Kind, as_template, as_written, t
 from arrearflow.llm.words import window_hashes
 from arrearflow.operators.joins import join_lookup
 from arrearflow.session import checkpoint
+from arrearflow.tasks import map_batches
 
 # The bit array has this many bits per benchmark window, but never more than 16 MB in all.
 _BITS_PER_WINDOW, _MOST_BITS = 1024, 2**27
@@ -201,4 +202,4 @@ def _windows(
         for batch in text_slices(batches):
             yield from windows_of(batch)
 
-    return docs.select(document_key().alias("key"), whole_text()).mapInArrow(scan, _WINDOWS)
+    return map_batches(docs.select(document_key().alias("key"), whole_text()), scan, _WINDOWS)

@@ -24,6 +24,7 @@ from arrearflow.llm.frames import uniform, whole_text
 from arrearflow.llm.html_blocks import HEADING_TAGS, Block, Element
 from arrearflow.llm.html_layout import Layout, Place
 from arrearflow.llm.min_cut import source_side
+from arrearflow.tasks import map_batches
 
 TRAINING_PAGES = 2000
 
@@ -69,7 +70,7 @@ class BlockClassifier:
         examples = (
             pages.where(uniform("html") < share)
             .select(whole_text("html"))
-            .mapInArrow(_examples, ", ".join(f"{name} bigint" for name in columns))
+            .transform(map_batches, _examples, ", ".join(f"{name} bigint" for name in columns))
         )
         counted = np.array(sorted(examples.groupBy(*columns).count().collect()), np.float64)
         counted = counted.reshape(-1, len(columns) + 1)
@@ -102,7 +103,7 @@ def extract_main_text(
             yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
     rows = pages.select(*keep, whole_text("html"))
-    texts = rows.mapInArrow(extract, rows.withColumnRenamed("html", "text").schema)
+    texts = map_batches(rows, extract, rows.withColumnRenamed("html", "text").schema)
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

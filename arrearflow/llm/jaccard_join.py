@@ -29,6 +29,7 @@ from arrearflow.llm.signature_tree import similar_pairs
 from arrearflow.operators.graphs import connected_groups, merged_roots
 from arrearflow.operators.joins import KeyCounts, join_lookup
 from arrearflow.session import checkpoint
+from arrearflow.tasks import map_batches
 
 _KEY = "key struct<doc_id: bigint, content: bigint>"
 
@@ -78,12 +79,12 @@ class JaccardJoin:
         texts = docs.select(document_key().alias("key"), whole_text())
         with scratch_tables(docs.sparkSession, "jaccard") as store:
             schema = f"{_KEY}, node bigint, size bigint, probe array<bigint>"
-            profiles = store(texts.mapInArrow(self._profiles, schema))
+            profiles = store(map_batches(texts, self._profiles, schema))
             nodes = store(self._nodes(profiles))
             suspects = nodes.where("may_link").select("key", "node", "size", "copies")
             schema = "node bigint, size bigint, copies bigint, shingles array<bigint>"
             sets = store(
-                texts.dropDuplicates(["key"]).join(suspects, "key").mapInArrow(self._sets, schema)
+                texts.dropDuplicates(["key"]).join(suspects, "key").transform(map_batches, self._sets, schema)
             )
             linked = store(self._linked(sets, store))
             return checkpoint(_per_row(profiles, nodes, _per_linked_node(nodes, linked, store)))

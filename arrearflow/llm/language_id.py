@@ -23,6 +23,7 @@ from arrearflow.llm.frames import Store, attach, bind, document_key, scratch_tab
 from arrearflow.llm.language_model import LanguageModel, language_code
 from arrearflow.operators.joins import KeyCounts, join_lookup
 from arrearflow.session import checkpoint
+from arrearflow.tasks import map_batches
 
 UNDETERMINED = "und"
 
@@ -142,7 +143,7 @@ class LanguageIdentifier:
             F.regexp_extract(host, r"\.([^.]++)$", 1).alias("suffix"),
         )
         kept = rows.drop("text").schema.toNullable().toDDL()
-        return rows.mapInArrow(score, f"{kept}, belief array<double>, familiar double")
+        return map_batches(rows, score, f"{kept}, belief array<double>, familiar double")
 
     def _fused(self, scored: DataFrame, store: Store) -> DataFrame:
         """Add `odds`, the product of all evidence for each language."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from arrearflow.llm.batches import Ragged, text_slices
 from arrearflow.llm.frames import uniform, whole_text
+from arrearflow.tasks import map_batches
 
 ROWS_PER_LANGUAGE = 1000
 
@@ -62,7 +63,7 @@ class LanguageModel:
             found = (
                 rows.where(uniform("text") < shares[number])
                 .select(number.alias("number"), whole_text())
-                .mapInArrow(_count_trigrams, "cell bigint, count bigint")
+                .transform(map_batches, _count_trigrams, "cell bigint, count bigint")
                 .groupBy("cell")
                 .agg(F.sum("count").alias("count"))
                 .toArrow()

@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrearflow.llm.batches import Ragged
+from arrearflow.llm.batches import Ragged, row_slices
 from arrearflow.llm.dimension_scan import Vectors, nearest_in_segment, unit_vectors
 from arrearflow.llm.frames import bounded_sample
 from arrearflow.llm.vector_lists import fit_centroids, nearest_first, probes_for_recall
 from arrearflow.operators.ranking import top_per_group
 from arrearflow.session import checkpoint
+from arrearflow.tasks import map_batches
 
 SAMPLE_ROWS = 50_000
 
@@ -86,7 +87,7 @@ class VectorIndex:
                 yield batch.append_column("list", pa.array(lists))
 
         schema = f"{vectors.schema.toDDL()}, list int"
-        assigned = checkpoint(vectors.distinct().mapInArrow(assign, schema))
+        assigned = checkpoint(vectors.distinct().transform(map_batches, assign, schema))
         sizes = np.zeros(len(centroids), np.int64)
         for number, size in assigned.groupBy("list").count().collect():
             sizes[number] = size
@@ -131,7 +132,7 @@ class VectorIndex:
         centroids, sizes = self.centroids[filled], self.list_sizes[filled]
 
         def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in row_slices(batches, _QUERIES_PER_BATCH):
                 nearest = nearest_first(_units(batch), centroids, max(n_probes, k + 1))
                 turn = np.arange(nearest.shape[1])
                 rows_before = sizes[nearest].cumsum(axis=1) - sizes[nearest]
@@ -143,7 +144,7 @@ class VectorIndex:
 
         vectors = usable_vectors(queries).where(F.size("embedding") == len(self.rotation))
         schema = f"{vectors.schema.toDDL()}, first_lists array<int>, later_lists array<int>"
-        return vectors.distinct().mapInArrow(plan, schema)
+        return vectors.distinct().transform(map_batches, plan, schema)
 
     def _scan(self, queries: DataFrame, lists: str, k: int, margin: float) -> DataFrame:
         """Bring each batch of a list's queries together with each of its segments."""
@@ -170,7 +171,7 @@ class VectorIndex:
         wanted = self.segments.where(n_batches > 0)
         wanted = wanted.withColumn("batch", F.explode(F.sequence(F.lit(0), n_batches - 1)))
         meetings = batched.join(wanted, ["list", "segment", "batch"])
-        return meetings.mapInArrow(scan, "query_id bigint, vec_id bigint, score double")
+        return map_batches(meetings, scan, "query_id bigint, vec_id bigint, score double")
 
 
 def _segments(assigned: DataFrame, list_sizes: np.ndarray, rotation: np.ndarray) -> DataFrame:
@@ -186,7 +187,7 @@ def _segments(assigned: DataFrame, list_sizes: np.ndarray, rotation: np.ndarray)
     grouped = assigned.groupBy("list", segment.alias("segment")).agg(
         F.collect_list(F.struct("vec_id", "embedding")).alias("members")
     )
-    return grouped.mapInArrow(add_blocks, f"{grouped.schema.toDDL()}, blocks array<binary>")
+    return map_batches(grouped, add_blocks, f"{grouped.schema.toDDL()}, blocks array<binary>")
 
 
 def _segment_counts(list_sizes: np.ndarray) -> np.ndarray:

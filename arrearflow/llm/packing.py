@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from arrearflow.llm.batches import Ragged, text_slices
 from arrearflow.llm.frames import whole_text
 from arrearflow.llm.tokenizing import Encoder
+from arrearflow.tasks import map_batches
 
-# Documents are dealt at random into pools of this size, and each pool is packed by one task.
+# Pieces are dealt at random into pools of up to this size, and each pool is packed by one task.
 # A pool wastes about one sequence, and is small enough to weigh all its sequences for each piece.
-DOCUMENTS_PER_POOL = 8192
+DOCUMENTS_PER_POOL, TEXT_BYTES_PER_POOL = 8192, 128 * 1024**2
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -125,15 +126,16 @@ def pack_documents(
             batch = batch.append_column("sequence_id", pa.array(first_id + numbers))
             yield batch.append_column("offset", pa.array(offsets))
 
-    pools = max(1, math.ceil(docs.count() / documents_per_pool))
+    n_docs, n_bytes = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    pools = math.ceil(max(1, n_docs / documents_per_pool, n_bytes / TEXT_BYTES_PER_POOL))
     # Both the pool and the order depend on the pieces alone, so a retried task packs alike.
     identity = ["doc_id", "piece", "start", F.xxhash64("ids")]
     return (
         docs.select(F.col("doc_id").cast("bigint"), whole_text())
-        .mapInArrow(cut, _PIECES)
+        .transform(map_batches, cut, _PIECES)
         .repartition(pools, *identity)
         .sortWithinPartitions(F.desc("length"), *identity)
-        .mapInArrow(pack, f"{_PIECES}, sequence_id bigint, offset bigint")
+        .transform(map_batches, pack, f"{_PIECES}, sequence_id bigint, offset bigint")
     )
 
 

@@ -28,6 +28,7 @@ from arrearflow.llm.token_format import TokenFile, TokenFileWriter, token_schema
 from arrearflow.llm.tokenizing import Encoder
 from arrearflow.operators.ordered import running_total
 from arrearflow.session import checkpoint
+from arrearflow.tasks import map_batches
 
 SEQUENCE_LENGTH = 2048
 TOKENS_PER_FILE = 2**27
@@ -72,7 +73,7 @@ def write_token_files(
         docs.select(F.col("doc_id").cast("bigint"), whole_text())
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(write, "task bigint, part bigint, file string, n_tokens bigint")
+        .transform(map_batches, write, "task bigint, part bigint, file string, n_tokens bigint")
     )
     n_tokens = F.col("n_tokens")
     running_total(files, [], ["part"], n_tokens, "end", block=F.col("task")).select(
@@ -96,7 +97,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": ids.to_bytes()})
 
     files = spark.read.parquet(f"{folder}/manifest").repartition(shuffle_partitions(spark))
-    return files.mapInArrow(read, "doc_id bigint, start bigint, ids binary")
+    return map_batches(files, read, "doc_id bigint, start bigint, ids binary")
 
 
 class TokenDataset:

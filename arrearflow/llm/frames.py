@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrearflow.file_system import scratch_folder
-from arrearflow.operators.joins import fits_broadcast
 from arrearflow.session import settings
 
 KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
@@ -21,6 +20,9 @@ Store = Callable[[DataFrame], DataFrame]
 # Once a table is written, nothing reads the shuffle files that led to it.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The most rows, of one 64-bit word each, that `sift` broadcasts.
+_BITMAP_WORDS = 2**20
+
 
 def document_key() -> Column:
     """What identifies a document even if its id is null or taken: the id, and a hash of the text.
@@ -40,13 +42,34 @@ def attach(docs: DataFrame, results: DataFrame, key: Column) -> tuple[DataFrame,
     """Give each row of `docs` the row of `results` that has its `key`, or null.
 
     That row is a struct column under a name that clashes with nothing, which is returned as well.
-    `results` is measured first: if it is small, no text is shuffled.
+    `results` should be a checkpoint. Most rows without a result pass by the shuffle.
     """
     name = f"_result_{uuid.uuid4().hex}"
+    possible, others = sift(docs, results, key)
     packed = results.select(F.struct("*").alias(name))
-    if fits_broadcast(results):
-        packed = F.broadcast(packed)
-    return docs.join(packed, key == F.col(name)["key"], "left"), name
+    joined = possible.join(packed, key == F.col(name).key, "left")
+    return joined.union(others.withColumn(name, F.lit(None))), name
+
+
+def sift(docs: DataFrame, wanted: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a `key` of `wanted`, and those that surely have none.
+
+    A bitmap of bounded size is sent to the scan. If the keys would fill it, any row may have one.
+    """
+
+    def word_and_bit(of_key: Column) -> tuple[Column, Column]:
+        shift = F.pmod(F.hash(of_key), F.lit(64))
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), shift)
+        return F.pmod(F.xxhash64(of_key), F.lit(_BITMAP_WORDS)), bit
+
+    if wanted.count() > 32 * _BITMAP_WORDS:
+        return docs, docs.where(F.lit(False))
+    (their_word, their_bit), (word, bit) = word_and_bit(F.col("key")), word_and_bit(key)
+    at, bits = (f"_{name}_{uuid.uuid4().hex}" for name in ("word", "bits"))
+    bitmap = wanted.groupBy(their_word.alias(at)).agg(F.bit_or(their_bit).alias(bits))
+    marked = docs.join(F.broadcast(bitmap), word == F.col(at), "left")
+    is_marked = F.zeroifnull(bits).bitwiseAND(bit) != 0
+    return marked.where(is_marked).drop(at, bits), marked.where(~is_marked).drop(at, bits)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

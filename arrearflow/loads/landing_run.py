@@ -15,11 +15,14 @@ from arrearflow.functions.file_names import CONTROL, IGNORED, RECORDS, route
 from arrearflow.loads.controls import load_control_files
 from arrearflow.loads.records import load_record_files
 from arrearflow.operators.ranking import keep_last
-from arrearflow.sinks.tables import append_by_name
+from arrearflow.sinks.tables import append_by_name, ensure_table
 from arrearflow.sources.faults import JOB_ERRORS, MOST_FAULTY_FILES
 from arrearflow.sources.folder import LandingFolder
 
 _LISTING_STEP = "list the landing folder"
+_ATTEMPTS = """
+    file_id bigint, stored_name string, file_name string, arrived_at timestamp_ntz,
+    rows_appended bigint, cause string, tried_at timestamp_ntz"""
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,9 @@ class LandingRun:
         """Load only those files of the folder that could not be read when they were last tried."""
         if self.attempts_table is None:
             raise ValueError("a retry needs the table of earlier attempts")
-        folder, attempts = self._open(path), self.audit.spark.table(self.attempts_table)
+        folder, spark = self._open(path), self.audit.spark
+        ensure_table(spark.createDataFrame([], _ATTEMPTS), self.attempts_table)
+        attempts = spark.table(self.attempts_table)
         failed = keep_last(attempts, ["stored_name"], ["tried_at"]).where("cause IS NOT NULL")
         due = folder.listing.join(failed, "stored_name", "left_semi").select("file_id").distinct()
         file_ids = [file_id for (file_id,) in due.take(MOST_FAULTY_FILES + 1)]

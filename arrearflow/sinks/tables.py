@@ -75,9 +75,11 @@ def replace_table(rows: DataFrame, table: str) -> None:
     folder = _next_version(details["location"])
     rows.write.parquet(folder)
     is_plain_parquet = _is_parquet(details) and not details.get("partition_columns")
-    if spark.table(table).dtypes != rows.dtypes or not is_plain_parquet:
-        spark.createDataFrame([], rows.schema).write.saveAsTable(table, "parquet", "overwrite")
-    _point_at(spark, table, folder)
+    if spark.table(table).dtypes == rows.dtypes and is_plain_parquet:
+        _point_at(spark, table, folder)
+    else:
+        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
+        spark.catalog.createTable(table, folder, "parquet", rows.schema.toNullable())
 
 
 def swap_contents(rows: DataFrame, table: str, partitions: Collection[str] = ()) -> DataFrame:

@@ -29,9 +29,9 @@ _ATTEMPTS = """
 class LandingRun:
     """Loads record files through `staging_table`, and control files into `totals_table`.
 
-    Loads append, so a folder that is run twice is loaded twice; `load_new_files` is the way to
-    finish a run that stopped. A run that reaches `time_limit` is audited at that moment and goes
-    on, unless `cancel_at_limit` is set. `tagged` tells that stored names may carry tags.
+    Loads append, so a folder that is run twice is loaded twice; `load_new_files` finishes the
+    record files of a run that stopped. A run that reaches `time_limit` is audited at that moment
+    and goes on, unless `cancel_at_limit` is set. `tagged` tells that stored names may carry tags.
     `attempts_table` keeps the fate of every file, which `retry` needs.
     """
 

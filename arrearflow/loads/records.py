@@ -73,10 +73,11 @@ def trial_load(deliveries: LandingFolder | Landing, record_cap: int | None) -> D
 
 def _publish(staged: DataFrame, files: DataFrame, final_table: str) -> None:
     """A plain final table that has not been adopted gets the 24 columns by position."""
-    if is_plain_table(staged.sparkSession, final_table):
-        append_by_position(staged.select(*FINAL_COLUMNS), final_table)
-        return
-    table = FinalTable.open(staged.sparkSession, final_table)
     sizes = KeyCounts(files, ["file_id"], "rows_appended")
-    table.append(join_lookup(staged, files.select("file_id", "file_name"), "file_id", counts=sizes))
-    table.note(files)
+    named = join_lookup(staged, files.select("file_id", "file_name"), "file_id", counts=sizes)
+    if is_plain_table(staged.sparkSession, final_table):
+        append_by_position(named.select(*FINAL_COLUMNS), final_table)
+    else:
+        table = FinalTable.open(staged.sparkSession, final_table)
+        table.append(named)
+        table.note(files)

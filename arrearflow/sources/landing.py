@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,7 @@ class Landing:
     files: DataFrame
     lines: DataFrame
     lines_per_file: KeyCounts | None = None
+    list_files: Callable[[], DataFrame] | None = None
 
     def __post_init__(self) -> None:
         # Long files are looked for at most once, from `file_id` alone, for all selections of files.
@@ -54,14 +57,19 @@ class Landing:
     def stream(cls, spark: SparkSession, data_dir: str) -> Landing:
         """The landing tables of a data folder, with the lines as a stream.
 
-        The files are a fixed lookup: a file must be listed by now for its lines to count.
+        `files` are those listed by now. Only `of_batch` sees the ones that are listed later.
         """
-        files = read_table(spark, data_dir, "landing_files")
-        return cls(files, stream_table(spark, data_dir, "landing_lines"))
+        list_files = partial(read_table, spark, data_dir, "landing_files")
+        lines = stream_table(spark, data_dir, "landing_lines")
+        return cls(list_files(), lines, list_files=list_files)
+
+    def of_batch(self, lines: DataFrame) -> Landing:
+        """One batch of the stream's lines, under the files that are listed at this moment."""
+        return Landing(self.list_files() if self.list_files else self.files, lines)
 
     def restricted_to(self, files: DataFrame) -> Landing:
         """The same lines under a selection of the files."""
-        return replace(self, files=files)
+        return replace(self, files=files, list_files=None)
 
     def record_files(self) -> DataFrame:
         """The record files, with the cut-off that each name gives."""

@@ -33,7 +33,7 @@ def load_records(landing: Landing, table: LiveTable) -> StreamingQuery:
     """
 
     def last_of_batch(lines: DataFrame) -> DataFrame:
-        kept = Landing(landing.files, lines).kept_records(*CUTOFF_COLUMNS)
+        kept = landing.of_batch(lines).kept_records(*CUTOFF_COLUMNS)
         keyed = kept.withColumn("record_key", MOVEMENT.key())
         rows = movement_rows(keyed, datetime.now(), keep=["file_id", "line_no", "record_key"])
         return with_cutoff_partition(rows)

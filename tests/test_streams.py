@@ -19,6 +19,7 @@ from tests.support import (
     assert_same_table,
     control_lines,
     duck,
+    frame,
     landing_rows,
     record,
     rows_of,
@@ -95,6 +96,23 @@ def test_a_stream_with_an_interval_keeps_running(spark, workspace, awkward_dir,
         query.stop()
 
 
+def test_a_running_record_stream_loads_files_that_are_listed_later(spark, workspace, tmp_path):
+    def deliver(file_id):
+        for name, rows in landing_rows({file_id: ("EACEMEX_202301.txt", [record()])}).items():
+            frame(spark, rows, name).write.parquet(table_path(str(tmp_path), name), mode="append")
+
+    deliver(1)
+    table = replace(workspace.live_table("live"), interval="100 milliseconds")
+    query = records.load_records(Landing.stream(spark, str(tmp_path)), table)
+    try:
+        deliver(2)
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(table.read(spark), "file_id") == [(1,), (2,)]
+
+
 def test_compaction_rewrites_only_the_months_that_changed(spark, workspace, tmp_path):
     files = {1: ("EACEMEX_202301.txt", [record()]), 2: ("EACEMEX_202302.txt", [record()])}
     landing = Landing.stream(spark, write_tables(tmp_path, landing_rows(files)))

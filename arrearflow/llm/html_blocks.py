@@ -52,16 +52,16 @@ _IMPLIED_ENDS = {
 # Words in tags, roles, classes and ids. Extras are never the article. Layout words mostly mark
 # what surrounds it, but also turn up on wrappers of the whole page.
 _EXTRA_WORDS = _names(
-    """advert advertisement advertising adverts aside comment commentlist comments consent cookie
-    cookies dialog discussion disqus gdpr modal newsletter popup promo promoted promotion
-    recommended related replies reply respond responses share sharing signup social sponsor
-    sponsored subscribe teaser trending"""
+    """adbox adsbygoogle adslot adunit advert advertisement advertising adverts aside comment
+    commentlist comments consent cookie cookies dialog discussion disqus gdpr modal newsletter popup
+    promo promoted promotion recommended related replies reply respond responses share sharing
+    signup social sponsor sponsored subscribe teaser trending"""
 )
 _LAYOUT_WORDS = _names(
-    """ad ads alert banner breadcrumb breadcrumbs byline complementary contentinfo copyright crumbs
-    disclaimer foot footer form header legal login masthead menu menubar nav navbar navigation
-    notice pager pagination popular rail search side sidebar skip tags toolbar topbar topnav widget
-    widgets"""
+    """ad ads alert announcement banner breadcrumb breadcrumbs byline complementary contentinfo
+    copyright crumbs cta disclaimer feedback foot footer form header legal login masthead menu
+    menubar nav navbar navigation notice notification overlay pager pagination popular rail search
+    side sidebar skip tags toolbar topbar topnav widget widgets"""
 )
 _CONTENT_WORDS = _names("article body content entry main post prose story text")
 

@@ -107,10 +107,10 @@ def _elements_set_apart(page: Page, headlines: Tally) -> set[Element]:
             return False
         if headlines[element] and element.parent in in_content:
             return True
-        is_substantial = in_content or headlines[element] or element.stop - element.start > 2
-        has_no_rival = headlines[element] or not headlines.total
+        is_page_form = element.tag == "form" and element.stop - element.start > 2
+        has_story = headlines[element] or ((in_content or is_page_form) and not headlines.total)
         is_wrapper = prose[element] > 0.9 * prose.total and element not in in_article
-        return bool(is_wrapper and is_substantial and (in_article or has_no_rival))
+        return is_wrapper and element.tag != "header" and bool(in_article or has_story)
 
     return extras | within({element for element in cued(Cue.LAYOUT) if not is_exempt(element)})
 

@@ -8,6 +8,9 @@ _LLOYD_STEPS = 12
 _TRIAL_QUERIES = 1000
 _SCORES_AT_ONCE = 2**22
 
+# Probing fewer lists than this saves little, and leaves single queries too much to chance.
+_LEAST_PROBES = 16
+
 
 def fit_centroids(units: np.ndarray, n_lists: int, random: np.random.Generator) -> np.ndarray:
     """Spherical k-means on unit vectors. There are no more centroids than distinct vectors."""
@@ -48,4 +51,4 @@ def probes_for_recall(units: np.ndarray, centroids: np.ndarray, k: int, recall:
     their_lists = nearest_first(units, centroids, 1)[neighbours, 0]
     turns = nearest_first(trials, centroids, len(centroids)).argsort(axis=1)
     needed = np.take_along_axis(turns, their_lists, axis=1) + 1
-    return int(np.quantile(needed, recall, method="higher"))
+    return max(int(np.quantile(needed, recall, method="higher")), _LEAST_PROBES)

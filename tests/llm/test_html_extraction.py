@@ -87,6 +87,18 @@ def test_markup_and_character_references(classifier, source, text):
     assert main_text(f"<article>{source}", classifier) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<header><h1>Site</h1>{NOTICE}</header><nav>{LINKS}</nav>",
+        f'{LINKS}<div class="sidebar">{TALK}</div><footer>Site</footer>',
+        f'<article></article><div id="comments">{TALK}</div>',
+    ],
+)
+def test_a_page_of_boilerplate_has_no_text(page):
+    assert main_text(page, BlockClassifier()) == ""
+
+
 def test_a_lone_link_amid_the_article_stays_through_its_neighbours(classifier):
     link = '<p><a href="/x">a link</a></p>'
     assert "a link" in main_text(f"<article>{BODY}{link}{BODY}</article>", classifier)

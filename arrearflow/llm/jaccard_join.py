@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrearflow.llm.batches import Ragged, text_slices
-from arrearflow.llm.frames import Store, document_key, scratch_tables, whole_text
+from arrearflow.llm.frames import KEY_TYPE, Store, document_key, scratch_tables, sift, whole_text
 from arrearflow.llm.jaccard_routing import reaches, routes
 from arrearflow.llm.shingles import set_hashes, shingle_sets
 from arrearflow.llm.signature_tree import similar_pairs
@@ -31,8 +31,6 @@ from arrearflow.operators.joins import KeyCounts, join_lookup
 from arrearflow.session import checkpoint
 from arrearflow.tasks import map_batches
 
-_KEY = "key struct<doc_id: bigint, content: bigint>"
-
 # Step 2 looks at this many times the share of shingles that a linked set could have to itself.
 _PROBE_MARGIN = Fraction(4, 3)
 
@@ -78,14 +76,14 @@ class JaccardJoin:
     def _classes(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(document_key().alias("key"), whole_text())
         with scratch_tables(docs.sparkSession, "jaccard") as store:
-            schema = f"{_KEY}, node bigint, size bigint, probe array<bigint>"
+            schema = f"key {KEY_TYPE}, node bigint, size bigint, probe array<bigint>"
             profiles = store(map_batches(texts, self._profiles, schema))
             nodes = store(self._nodes(profiles))
             suspects = nodes.where("may_link").select("key", "node", "size", "copies")
             schema = "node bigint, size bigint, copies bigint, shingles array<bigint>"
-            sets = store(
-                texts.dropDuplicates(["key"]).join(suspects, "key").transform(map_batches, self._sets, schema)
-            )
+            possible, _ = sift(texts, suspects, F.col("key"))
+            fetched = possible.dropDuplicates(["key"]).join(suspects, "key")
+            sets = store(map_batches(fetched, self._sets, schema))
             linked = store(self._linked(sets, store))
             return checkpoint(_per_row(profiles, nodes, _per_linked_node(nodes, linked, store)))
 
@@ -149,7 +147,8 @@ class JaccardJoin:
 
 
 def _compare_tiles(meeting: pa.Table, threshold: Fraction) -> pa.Table:
-    sets, tiles = Ragged.from_lists(meeting["shingles"].combine_chunks()), meeting["tile"].to_numpy()
+    sets = Ragged.from_lists(meeting["shingles"].combine_chunks())
+    tiles = meeting["tile"].to_numpy()
     # Similar sets mostly have the same least hash, so this order makes neighbours of them.
     meeting = meeting.take(np.lexsort([sets.lengths(), sets.values[sets.offsets[:-1]], tiles]))
     sets = Ragged.from_lists(meeting["shingles"].combine_chunks())
@@ -180,7 +179,8 @@ def _per_linked_node(nodes: DataFrame, linked: DataFrame, store: Store) -> DataF
             F.count("*").alias("nodes"),
         )
     )
-    named = join_lookup(members, components, "root", counts=KeyCounts(components, ["root"], "nodes"))
+    sizes = KeyCounts(components, ["root"], "nodes")
+    named = join_lookup(members, components, "root", counts=sizes)
     return store(named.select("node", "n_links", "first", "component_id"))
 
 

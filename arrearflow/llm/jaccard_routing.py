@@ -54,7 +54,7 @@ def _prefixes(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     A passage stands for all shingles that have exactly the same holders; they are next to each
     other in the order. The home is the least holder of the prefix's weightiest passage.
     """
-    postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    postings = sets.select("node", F.explode("shingles").alias("shingle"))
     shared = store(
         postings.groupBy("shingle")
         .agg(
@@ -68,9 +68,10 @@ def _prefixes(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     weightiest = F.struct(F.col("holders") * F.col("length"), "passage")
     return (
         join_lookup(postings, shared, "shingle", counts=KeyCounts(shared, ["shingle"], "holders"))
-        .groupBy("node", "size", "holders", "passage", "least_holder")
+        .groupBy("node", "holders", "passage", "least_holder")
         .agg(F.count("*").alias("length"))
         .withColumn("from_here_on", F.sum("length").over(commonest_first))
+        .join(sets.select("node", "size"), "node")
         .where(reaches(F.col("from_here_on"), F.col("size"), threshold))
         .groupBy("node")
         .agg(

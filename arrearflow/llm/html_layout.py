@@ -108,9 +108,9 @@ def _elements_set_apart(page: Page, headlines: Tally) -> set[Element]:
         if headlines[element] and element.parent in in_content:
             return True
         is_page_form = element.tag == "form" and element.stop - element.start > 2
-        has_story = headlines[element] or ((in_content or is_page_form) and not headlines.total)
+        has_the_bulk = (in_content or is_page_form) and 2 * plain[element] > plain.total
         is_wrapper = prose[element] > 0.9 * prose.total and element not in in_article
-        return is_wrapper and element.tag != "header" and bool(in_article or has_story)
+        return is_wrapper and element.tag != "header" and bool(headlines[element] or has_the_bulk)
 
     return extras | within({element for element in cued(Cue.LAYOUT) if not is_exempt(element)})
 

@@ -48,10 +48,13 @@ def main_region(
     declared: Element | None,
 ) -> list[Element]:
     """The declared article, or else what looks like one, within any main element."""
-    if declared and declared.cue is Cue.ARTICLE:
+    is_article = declared is not None and declared.cue is Cue.ARTICLE
+    if is_article and headlines[declared]:
         return [declared]
     containers = _Containers(blocks, candidates, prose, headlines)
-    return containers.article_within(declared) if declared else containers.article()
+    if declared is None or containers.has_story_outside(declared):
+        return containers.article()
+    return [declared] if is_article else containers.article_within(declared)
 
 
 class _Containers:
@@ -80,6 +83,10 @@ class _Containers:
                 if self._headed and not self._after_headline and chars >= PARAGRAPH_CHARS:
                     self._after_headline = container
 
+    def has_story_outside(self, element: Element) -> bool:
+        """Whether a headline with paragraphs of its own stands outside the element."""
+        return self._is_article(self._headed) and not element.holds(self._headed)
+
     def article(self) -> list[Element]:
         """The container of the headline, that with the most merit, or both."""
         headed, best = self._headed, max(self._chars, key=self._merit, default=self._headed)
@@ -87,9 +94,8 @@ class _Containers:
             return []
         if not headed or headed.holds(best) or not self._chars[headed]:
             return self._with_its_like(best)
-        if self._is_article(headed) or best is not self._after_headline:
-            return self._with_its_like(headed) + [best] * self._continues(headed, best)
-        return [headed, *self._with_its_like(best)]
+        body = self._with_its_like(best) if self._continues(headed, best) else []
+        return self._with_its_like(headed) + body
 
     def article_within(self, main: Element) -> list[Element]:
         """All of `main`, less any lists of wrapped items beside an article that is whole."""
@@ -112,9 +118,10 @@ class _Containers:
         return element.tag in TEXT_TAGS or 2 * self._unwrapped[element] >= self._prose[element]
 
     def _continues(self, head: Element, body: Element) -> bool:
-        """Whether running text follows right on a head that is no article by itself."""
-        is_next = 0 <= body.start - head.stop <= 2
-        return is_next and not self._is_article(head) and self._is_running_text(body)
+        """Whether `body` has the text that goes with a head that is no article by itself."""
+        is_next = body is self._after_headline or 0 <= body.start - head.stop <= 2
+        belongs = body.parent is head.parent or body is head.parent or self._is_article(body)
+        return is_next and belongs and not self._is_article(head) and self._is_running_text(body)
 
     def _with_its_like(self, element: Element) -> list[Element]:
         """An element and its siblings of the same make, as in an article of several sections."""

@@ -55,6 +55,8 @@ LAYOUTS = {
         <p>Short.</p><p>{BLOCKS[3]}</p></div>""",
     "misleading class": f"""{LINKS}<div class="post comments-open">{TITLE}{BODY}</div>""",
     "paragraphs as boxes": f"<div>{LINKS}</div><div>{TITLE}{BODY.replace('p>', 'div>')}</div>",
+    "only the teasers are articles": f"""<div>{TITLE}{BODY}</div>
+        <div class="sidebar"><article>{NOTICE * 4}</article></div>""",
     "bare": f"<title>Tab</title>{LINKS}{TITLE}{BODY}{LINKS}",
 }
 
@@ -99,6 +101,13 @@ def test_a_page_of_boilerplate_has_no_text(page):
     assert main_text(page, BlockClassifier()) == ""
 
 
+@pytest.mark.parametrize("body", [BODY, f"<div>{BODY}</div>", f"<div><div>{BODY}</div></div>"])
+def test_a_head_with_a_standfirst_is_joined_to_its_body(body):
+    standfirst = f"{prose(6, 20)}."
+    page = f"{LINKS}<div><div>{TITLE}<p>{standfirst}</p></div>{body}</div><div>{NOTICE}</div>"
+    assert main_text(page, BlockClassifier()).split("\n\n") == [BLOCKS[0], standfirst, *BLOCKS[1:]]
+
+
 def test_a_lone_link_amid_the_article_stays_through_its_neighbours(classifier):
     link = '<p><a href="/x">a link</a></p>'
     assert "a link" in main_text(f"<article>{BODY}{link}{BODY}</article>", classifier)

@@ -89,13 +89,14 @@ class _Containers:
 
     def article(self) -> list[Element]:
         """The container of the headline, that with the most merit, or both."""
-        headed, best = self._headed, max(self._chars, key=self._merit, default=self._headed)
-        if not best:
-            return []
-        if not headed or headed.holds(best) or not self._chars[headed]:
+        headed = self._headed
+        best = max((e for e in self._chars if e is not headed), key=self._merit, default=None)
+        if best and not self._chars[headed]:
+            return self._with_its_like(best)
+        if best and headed.holds(best) and self._merit(best) > self._merit(headed):
             return self._with_its_like(best)
-        body = self._with_its_like(best) if self._continues(headed, best) else []
-        return self._with_its_like(headed) + body
+        body = self._with_its_like(best) if best and self._continues(headed, best) else []
+        return self._with_its_like(headed) + body if headed else []
 
     def article_within(self, main: Element) -> list[Element]:
         """All of `main`, less any lists of wrapped items beside an article that is whole."""
@@ -119,8 +120,9 @@ class _Containers:
 
     def _continues(self, head: Element, body: Element) -> bool:
         """Whether `body` has the text that goes with a head that is no article by itself."""
-        is_next = body is self._after_headline or 0 <= body.start - head.stop <= 2
-        belongs = body.parent is head.parent or body is head.parent or self._is_article(body)
+        gap = body.start - head.stop
+        is_next = body is self._after_headline or body is head.parent or 0 <= gap <= 2
+        belongs = body.parent is head.parent or self._is_article(body)
         return is_next and belongs and not self._is_article(head) and self._is_running_text(body)
 
     def _with_its_like(self, element: Element) -> list[Element]:

@@ -85,5 +85,5 @@ def _tokenizer(encoder: Encoder) -> Tokenizer:
 @lru_cache(maxsize=1)
 def _stays_within_words(encoder: Encoder) -> bool:
     specials = [token.content for token in _tokenizer(encoder).get_added_tokens_decoder().values()]
-    gaps = pa.array([_GAPS, *(f"a  {special}  b{special}." for special in specials)])
+    gaps = pa.array([_GAPS, *(f"a\n\n{special}  b{special}." for special in specials)])
     return np.array_equal(encoder._word_by_word(gaps).values, encoder._at_once(gaps).values)

@@ -20,8 +20,8 @@ Converter = Callable[[list[bytes]], list[bytes]]
 # A Python worker remembers this many words, of up to this many bytes: about 100 MB at most.
 CACHED_WORDS, LONGEST_CACHED_WORD = 600_000, 48
 
-# The bytes with which a control or white-space character can begin in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# The bytes with which a control character, white space or a special token can begin in UTF-8.
+_MAY_START_NO_WORD = np.isin(np.arange(256), [*range(0x21), *b"<[", 0xC2, 0xE1, 0xE2, 0xE3])
 
 # Punctuation that is in no special token and belongs to no contraction.
 _IS_MARK = bytes(chr(byte) in '!"#$%&)*,.:;?' for byte in range(256))
@@ -35,14 +35,14 @@ def convert_words(
 ) -> Ragged:
     """For each text, the values that `convert` makes of its words, one after the other.
 
-    A text is cut before every space or line feed that is directly followed by something other
-    than white space. So a "word" starts with that separator, and no byte is lost. With `cut_marks`,
+    A text is cut before every space or line feed that is directly followed by an ordinary
+    character. So a "word" starts with that separator, and no byte is lost. With `cut_marks`,
     punctuation is also cut from a Latin letter before it, which leaves far fewer distinct words.
     """
     data, text_offsets = Ragged.from_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     separators = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
-    is_cut[separators[~_MAY_START_SPACE[data[separators + 1]]]] = True
+    is_cut[separators[~_MAY_START_NO_WORD[data[separators + 1]]]] = True
     # What follows the last byte of a text belongs to another.
     is_cut[text_offsets - 1] = False
     is_cut[text_offsets] = True

@@ -1,9 +1,9 @@
 """Encoding word by word gives exactly the ids that the library gives for whole texts."""
 
+from random import Random
+
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from arrearflow.llm import words
@@ -24,15 +24,12 @@ def rows(ids: Ragged) -> list[list[int]]:
 
 @pytest.mark.parametrize("name", NAMES)
 def test_any_mix_of_gaps_and_marks(name):
-    encoder = Encoder.from_file(name, end_id=1)
-
-    @settings(max_examples=400, deadline=None, database=None)
-    @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), max_size=6))
-    def agrees(texts):
-        encoded = encoder.encode(pa.array(texts, pa.string()))
-        assert rows(encoded) == [library_ids(name, text, 1) for text in texts]
-
-    agrees()
+    encoder, random = Encoder.from_file(name, end_id=1), Random(0)
+    for n_texts in (0, 1, 5000, 5000, 10_000):
+        texts = ["".join(random.choices(FRAGMENTS, k=random.randrange(12))) for _ in range(n_texts)]
+        encoded = rows(encoder.encode(pa.array(texts, pa.string())))
+        assert len(encoded) == n_texts
+        assert not [text for text, ids in zip(texts, encoded) if ids != library_ids(name, text, 1)]
 
 
 def test_a_full_cache_changes_nothing(monkeypatch):

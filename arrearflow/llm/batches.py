@@ -71,10 +71,13 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of about `TEXT_BYTES_PER_SLICE`. No text is cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // TEXT_BYTES_PER_SLICE, prepend=-1))
+        sizes = pc.binary_length(batch[column]).to_numpy()
+        bytes_before = np.cumsum(sizes, dtype=np.int64) - sizes
+        starts = np.flatnonzero(np.diff(bytes_before // TEXT_BYTES_PER_SLICE, prepend=-1))
         for start, stop in pairwise([*starts.tolist(), len(batch)]):
             yield batch.slice(start, stop - start)
+    # The worker outlives the task, and Arrow would keep what the task has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def row_slices(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:

@@ -11,14 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrearflow.file_system import scratch_folder
+from arrearflow.llm.batches import TEXT_BYTES_PER_SLICE
 from arrearflow.session import settings
 
 KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Once a table is written, nothing reads the shuffle files that led to it.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Once a table is written, nothing reads the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, outside the heap, and is sliced on arrival anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(TEXT_BYTES_PER_SLICE),
+}
 
 # The most rows, of one 64-bit word each, that `sift` broadcasts.
 _BITMAP_WORDS = 2**20
@@ -102,7 +107,7 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     Such a table survives the loss of any executor and, unlike a checkpoint, can be read by column.
     Whatever must outlive the block has to be checkpointed inside it.
     """
-    with scratch_folder(spark, purpose) as folder, settings(spark, _FREE_SHUFFLE_FILES):
+    with scratch_folder(spark, purpose) as folder, settings(spark, _WHILE_STORING):
         numbers = count()
 
         def store(rows: DataFrame) -> DataFrame:

@@ -11,14 +11,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from arrearflow.llm.batches import Ragged
 
 # Turns words into the bytes of their values. Equal converters share one cache.
 Converter = Callable[[list[bytes]], list[bytes]]
 
-# A Python worker remembers this many words, of up to this many bytes: about 100 MB at most.
-CACHED_WORDS, LONGEST_CACHED_WORD = 600_000, 48
+# A Python worker remembers this many words, of up to this many bytes. For prose that is some 25 MB.
+CACHED_WORDS, LONGEST_CACHED_WORD = 800_000, 48
 
 # The bytes with which a control character, white space or a special token can begin in UTF-8.
 _MAY_START_NO_WORD = np.isin(np.arange(256), [*range(0x21), *b"<[", 0xC2, 0xE1, 0xE2, 0xE3])
@@ -51,8 +52,7 @@ def convert_words(
     cuts = np.flatnonzero(is_cut)
 
     words = Ragged(data, cuts).to_bytes().dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    converted = pa.array(_through_cache(distinct, convert), pa.large_binary())
+    converted = _cache_of(convert).values_of(words.dictionary)
     values, word_offsets = Ragged.from_bytes(converted.take(words.indices), dtype)
     return Ragged(values, word_offsets[np.searchsorted(cuts, text_offsets)])
 
@@ -85,21 +85,33 @@ def _marks_after_letters(data: np.ndarray) -> np.ndarray:
     return marks[is_accented | ((folded >= ord("a")) & (folded <= ord("z")))]
 
 
-@lru_cache(maxsize=1)
-def _cache_of(convert: Converter) -> dict[bytes, bytes]:
-    return {}
-
-
-def _through_cache(words: list[bytes], convert: Converter) -> list[bytes]:
-    cache = _cache_of(convert)
-    values = list(map(cache.get, words))
-    missing = [place for place, value in enumerate(values) if value is None]
-    if len(cache) + len(missing) > CACHED_WORDS:
-        # The later a word first appeared, the rarer it is likely to be.
-        for _ in range(min(len(cache), max(len(missing), CACHED_WORDS // 4))):
-            cache.popitem()
-    for place, value in zip(missing, convert([words[place] for place in missing])):
-        values[place] = value
-        if len(words[place]) <= LONGEST_CACHED_WORD:
-            cache[words[place]] = value
-    return values
+class _WordCache:
+    """Words and their values in two Arrow arrays, which take a fifth of a dictionary's memory."""
+
+    def __init__(self, convert: Converter):
+        self._convert = convert
+        self._words = self._values = pa.array([], pa.binary())
+
+    def values_of(self, distinct: pa.Array) -> pa.Array:
+        asked_at = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked_at.drop_null().to_numpy()] = pc.indices_nonzero(asked_at.is_valid())
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._words) + np.arange(len(missing))
+
+        words = distinct.take(missing)
+        values = pa.array(self._convert(words.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        found = pa.concat_arrays([self._values, values]).take(places)
+        self._remember(words, values)
+        return found
+
+    def _remember(self, words: pa.Array, values: pa.Array) -> None:
+        # The later a word first appeared, the rarer it is likely to be, so the latest go first.
+        is_full = len(self._words) + len(words) > CACHED_WORDS
+        staying = slice(3 * CACHED_WORDS // 4 if is_full else None)
+        is_short = pc.less_equal(pc.binary_length(words), LONGEST_CACHED_WORD)
+        self._words = pa.concat_arrays([self._words[staying], words.filter(is_short)])
+        self._values = pa.concat_arrays([self._values[staying], values.filter(is_short)])
+
+
+_cache_of = lru_cache(maxsize=1)(_WordCache)

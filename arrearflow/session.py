@@ -20,6 +20,8 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A table's monthly folders are listed sooner than a job could be started to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A load is many small jobs, whose generated code would not fit the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 

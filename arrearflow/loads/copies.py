@@ -8,19 +8,27 @@ from pyspark.sql import functions as F
 from arrearflow.functions import dates
 from arrearflow.functions.text import trimmed
 from arrearflow.layout import CUTOFF_COLUMNS, FINAL_COLUMNS
-from arrearflow.loads.movements import CUTOFF_PARTITION, clustered_by_cutoff
+from arrearflow.loads.movements import (
+    CUTOFF_PARTITION,
+    UNSORTED_WRITES,
+    clustered_by_cutoff,
+    with_cutoff_partition,
+)
+from arrearflow.session import settings
 from arrearflow.sinks.pipe_files import pipe_line, write_pipe_files
 from arrearflow.sinks.tables import overwrite_table
 
 
-def export_movements(movements: DataFrame, folder: str) -> DataFrame:
+def export_movements(movements: DataFrame, folder: str, grouped: bool = False) -> DataFrame:
     """Write the trimmed final table as pipe files, one folder per cut-off, over an earlier export.
 
+    Rows that are stored `grouped` by cut-off, as a `FinalTable`'s are, need no shuffle.
     Returns each row's cut-off and the `line` written for it.
     """
     values = [trimmed(F.col(name)).alias(name) for name in FINAL_COLUMNS]
-    by_cutoff = clustered_by_cutoff(movements).select(*values, CUTOFF_PARTITION)
-    write_pipe_files(by_cutoff, folder, partition_by=CUTOFF_PARTITION)
+    by_cutoff = with_cutoff_partition(movements) if grouped else clustered_by_cutoff(movements)
+    with settings(movements.sparkSession, UNSORTED_WRITES):
+        write_pipe_files(by_cutoff.select(*values, CUTOFF_PARTITION), folder, CUTOFF_PARTITION)
     return movements.select(*CUTOFF_COLUMNS, pipe_line(values).alias("line"))
 
 

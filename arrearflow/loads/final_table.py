@@ -6,6 +6,9 @@
 
 Rows are only ever appended, or replaced by whole months that are written first and switched to
 afterwards. So a load that fails leaves the earlier rows and their files as they were.
+
+Rows are shuffled by cut-off before a write, so that a month gets few files. Rows that come
+`grouped` are spared that: those read from the table itself, or brought together by month earlier.
 """
 
 from __future__ import annotations
@@ -19,9 +22,9 @@ from pyspark.sql import functions as F
 
 from arrearflow.functions.dates import wall_clock
 from arrearflow.layout import FINAL_COLUMNS
-from arrearflow.loads.movements import CUTOFF_PARTITION, with_cutoff_partition
-from arrearflow.operators.joins import KeyCounts, join_lookup
-from arrearflow.session import checkpoint
+from arrearflow.loads.movements import CUTOFF_PARTITION, UNSORTED_WRITES, with_cutoff_partition
+from arrearflow.operators.joins import KeyCounts, fits_broadcast, join_lookup
+from arrearflow.session import checkpoint, settings
 from arrearflow.sinks.tables import (
     append_by_name,
     append_by_position,
@@ -41,6 +44,9 @@ _DELIVERIES = """
     file_id bigint, file_name string, arrived_at timestamp_ntz, replaced_earlier boolean,
     noted_at timestamp_ntz"""
 
+# Every rewrite of a month leaves the earlier files in place, so they are packed tightly.
+_WRITING = UNSORTED_WRITES | {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 @dataclass(frozen=True)
 class FinalTable:
@@ -73,8 +79,9 @@ class FinalTable:
     def adopt(cls, spark: SparkSession, name: str) -> FinalTable:
         """Convert a plain table that has the 24 columns. It is kept as `<name>_before_adoption`."""
         if is_plain_table(spark, name):
-            rows = _stored(spark.table(name)).hint("rebalance", CUTOFF_PARTITION)
-            overwrite_table(rows, cls(spark, name).rows_table, CUTOFF_PARTITION)
+            rows = _stored(spark.table(name))
+            with settings(spark, _WRITING):
+                overwrite_table(rows, cls(spark, name).rows_table, CUTOFF_PARTITION)
             names = {"name": name, "kept": f"{name}_before_adoption"}
             spark.sql("ALTER TABLE IDENTIFIER(:name) RENAME TO IDENTIFIER(:kept)", names)
         return cls.open(spark, name)
@@ -92,15 +99,23 @@ class FinalTable:
         rows = self.spark.table(self.rows_table)
         return rows if months is None else rows.where(F.col(CUTOFF_PARTITION).isin(*months))
 
-    def append(self, movements: DataFrame) -> None:
+    def append(self, movements: DataFrame, grouped: bool = False) -> None:
         """Add rows that have the 24 columns, and any of the origin columns."""
-        append_by_name(_stored(movements).hint("rebalance", CUTOFF_PARTITION), self.rows_table)
-
-    def rewrite(self, movements: DataFrame, months: Collection[str] = ()) -> DataFrame:
+        rows = _stored(movements)
+        arranged = rows if grouped else rows.hint("rebalance", CUTOFF_PARTITION)
+        with settings(self.spark, _WRITING):
+            append_by_name(arranged, self.rows_table)
+
+    def rewrite(
+        self, movements: DataFrame, months: Collection[str] = (), grouped: bool = False
+    ) -> DataFrame:
         """Make `movements` all rows of their months and of `months`. Returns them as written."""
-        return swap_contents(_completed(movements), self.rows_table, months)
+        with settings(self.spark, _WRITING):
+            return swap_contents(_completed(movements), self.rows_table, months, grouped)
 
-    def replace(self, files: DataFrame, origin: str, movements: DataFrame) -> None:
+    def replace(
+        self, files: DataFrame, origin: str, movements: DataFrame, grouped: bool = False
+    ) -> None:
         """Put `movements` in place of the rows whose `origin` column is that of one of `files`.
 
         A file's name fixes its cut-off, so only those months are read. If they hold no such row,
@@ -110,11 +125,12 @@ class FinalTable:
         stored, leaving = self.rows(months), files.select(origin)
         sizes = checkpoint(stored.groupBy(origin).count())
         if sizes.join(leaving, origin, "left_semi").isEmpty():
-            self.append(movements)
+            self.append(movements, grouped)
         else:
             counts = KeyCounts(sizes, [origin], "count")
             staying = join_lookup(stored, leaving, origin, "left_anti", counts)
-            self.rewrite(staying.unionByName(_stored(movements)), months)
+            still_grouped = grouped and fits_broadcast(leaving)
+            self.rewrite(staying.unionByName(_stored(movements)), months, still_grouped)
 
     def deliveries(self) -> DataFrame:
         """One row for each time that a file was loaded."""

@@ -26,5 +26,5 @@ def publish_verified_files(
     passed = F.col("status") == MATCH
     overwrite_table(verdicts.where(~passed).withColumnRenamed("status", "reason"), held_table)
     verified = landing.restricted_to(verdicts.where(passed))
-    table.append(landed_movements(verified, load_time, "control_file_id"))
+    table.append(landed_movements(verified, load_time, "control_file_id"), grouped=True)
     table.note(verified.files)

@@ -18,6 +18,7 @@ from arrearflow.loads.movements import (
     with_cutoff_partition,
 )
 from arrearflow.operators.joins import join_lookup
+from arrearflow.operators.key_filters import KeyFilter
 from arrearflow.operators.ranking import keep_first, keep_last
 from arrearflow.session import checkpoint
 from arrearflow.sources.landing import ARRIVAL_ORDER, Landing
@@ -31,7 +32,7 @@ _ORIGIN = ["file_name", "file_id", "line_no"]
 
 def reload_cutoffs(landing: Landing, table: FinalTable, load_time: datetime) -> None:
     """Replace each month that has landed records. The other months are neither read nor written."""
-    table.rewrite(landed_movements(landing, load_time))
+    table.rewrite(landed_movements(landing, load_time), grouped=True)
     table.note(landing.record_files())
 
 
@@ -41,7 +42,12 @@ def deduplicate(table: FinalTable) -> DataFrame:
     Returns the rows that stay, with how many `copies` each had and from how many `loads`.
     """
     tallies = F.count("*").alias("copies"), F.count_distinct("fec_carga").alias("loads")
-    return table.rewrite(keep_first(table.rows(), COPY_KEY, ["fec_carga"], *tallies))
+    rows = table.rows()
+    contested, alone = KeyFilter.of_repeated(rows, COPY_KEY).computed().split(rows)
+    earliest = keep_first(contested, COPY_KEY, ["fec_carga"], *tallies)
+    once = {"copies": F.lit(1), "loads": F.col("fec_carga").isNotNull().cast("bigint")}
+    staying = earliest.hint("rebalance", CUTOFF_PARTITION).unionByName(alone.withColumns(once))
+    return table.rewrite(staying, grouped=True)
 
 
 def upsert_records(landing: Landing, table: FinalTable, load_time: datetime) -> DataFrame:

@@ -22,6 +22,9 @@ from arrearflow.sources.landing import Landing
 
 CUTOFF_PARTITION = "cutoff"
 
+# A task keeps a file open for each of its months. It would otherwise sort, and spill, all its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "24"}
+
 
 def movement_rows(records: DataFrame, load_time: datetime, keep: Sequence[str] = ()) -> DataFrame:
     """The 24 published columns of rows that have a `record` and a cut-off, followed by `keep`."""
@@ -41,8 +44,12 @@ def movement_rows(records: DataFrame, load_time: datetime, keep: Sequence[str] =
 
 
 def landed_movements(landing: Landing, load_time: datetime, *file_columns: str) -> DataFrame:
-    """The published form of the last record of each file and key, with its origin."""
-    records = landing.kept_records("file_name", *file_columns, *CUTOFF_COLUMNS)
+    """The published form of the last record of each file and key, with its origin.
+
+    The rows come grouped by cut-off. They are moved as records, which are smaller than rows.
+    """
+    kept = landing.kept_records("file_name", *file_columns, *CUTOFF_COLUMNS, sifted=True)
+    records = kept.hint("rebalance", *CUTOFF_COLUMNS)
     return movement_rows(records, load_time, ["file_name", "file_id", "line_no", *file_columns])
 
 

@@ -24,7 +24,8 @@ def load_newest_deliveries(landing: Landing, table: FinalTable, load_time: datet
     """
     due = landing.restricted_to(checkpoint(_due(landing.record_files(), table.deliveries())))
     if not due.files.isEmpty():
-        table.replace(due.record_files(), "file_name", landed_movements(due, load_time))
+        rows = landed_movements(due, load_time)
+        table.replace(due.record_files(), "file_name", rows, grouped=True)
         table.note(due.files, replaced_earlier=True)
 
 

@@ -19,5 +19,5 @@ def load_new_files(landing: Landing, table: FinalTable, load_time: datetime) ->
     pending = checkpoint(landing.record_files().join(table.deliveries(), "file_id", "left_anti"))
     if not pending.isEmpty():
         rows = landed_movements(landing.restricted_to(pending), load_time)
-        table.replace(pending, "file_id", rows)
+        table.replace(pending, "file_id", rows, grouped=True)
         table.note(pending)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrearflow.layout import MOVEMENT, Layout
+from arrearflow.operators.key_filters import KeyFilter
 from arrearflow.operators.ranking import keep_last
 
 
@@ -17,13 +18,26 @@ def split_key(records: DataFrame, layout: Layout = MOVEMENT) -> DataFrame:
     return records.withColumns(halves).drop("record")
 
 
+def repeated_keys(records: DataFrame, layout: Layout = MOVEMENT) -> KeyFilter:
+    """A filter for the keys that occur more than once in their file. It is computed at once."""
+    return KeyFilter.of_repeated(records, ["file_id", layout.key()]).computed()
+
+
 def last_per_key(
-    records: DataFrame, order_by: Sequence[str] = ("line_no",), layout: Layout = MOVEMENT
+    records: DataFrame,
+    order_by: Sequence[str] = ("line_no",),
+    layout: Layout = MOVEMENT,
+    repeated: KeyFilter | None = None,
 ) -> DataFrame:
     """The last record of each file and key: a sender corrects a record by repeating its key.
 
     Keys are compared with their padding. Records are cut into fields only afterwards, so the one
-    shuffle moves two strings per record and nothing that follows the last field.
+    shuffle moves two strings per record and nothing that follows the last field. Given the
+    records' `repeated_keys`, it moves only those that pass, at the price of a second scan.
     """
+    if repeated:
+        contested, alone = repeated.split(records)
+        cut = alone.withColumn("record", layout.content())
+        return last_per_key(contested, order_by, layout).unionByName(cut)
     kept = keep_last(split_key(records, layout), ["file_id", "record_key"], order_by)
     return kept.withColumn("record", F.concat("record_key", "detail")).select(*records.columns)

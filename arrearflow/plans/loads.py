@@ -45,7 +45,7 @@ def record_load_resume(
     """
     table, landing = Workspace.create(spark).final_table(), Landing.read(spark, data_dir)
     early = landing.restricted_to(landing.files.where(F.col("arrived_at") < wall_clock(stopped_at)))
-    table.append(landed_movements(early, LOAD_TIME))
+    table.append(landed_movements(early, LOAD_TIME), grouped=True)
     load_new_files(landing, table, LOAD_TIME)
     load_new_files(landing, table, LOAD_TIME)
     return table.rows().select("file_id", "line_no", *CUTOFF_COLUMNS, *MOVEMENT.names)
@@ -82,7 +82,7 @@ def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
             run()
         measured = control_figures(spark.table(name))
         figures.append(checkpoint(measured.select(F.lit(stage).alias("stage"), "*")))
-    export_movements(spark.table(name), workspace.path("export"))
+    export_movements(spark.table(name), workspace.path("export"), grouped=True)
     return reduce(DataFrame.union, figures)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrearflow.layout import CUTOFF_COLUMNS, MOVEMENT
+from arrearflow.operators.key_filters import KeyFilter
 from arrearflow.session import checkpoint
 from arrearflow.sinks.tables import replace_table
 from arrearflow.sources.landing import Landing
@@ -48,16 +49,24 @@ def reconcile(landing: Landing, movements: DataFrame, differences_table: str) ->
 
 
 def control_figures(movements: DataFrame) -> DataFrame:
-    """Per cut-off, the rows of the final table and how many distinct keys and records they are."""
+    """Per cut-off, the rows of the final table and how many distinct keys and records they are.
+
+    A row that is alone with its key is one key and one record, and is counted where it lies.
+    """
+    repeated = KeyFilter.of_repeated(movements, [*CUTOFF_COLUMNS, *MOVEMENT.key_names])
+    key = F.when(F.col("may_repeat"), F.struct(*MOVEMENT.key_names)).alias("key")
+    details = F.when(F.col("may_repeat"), F.struct(*MOVEMENT.detail_names)).alias("details")
+    are_alone, rows, records = F.col("key").isNull(), F.col("rows"), F.col("records")
     return (
-        movements.groupBy(*CUTOFF_COLUMNS, *MOVEMENT.names)
+        repeated.flag(movements, "may_repeat")
+        .groupBy(*CUTOFF_COLUMNS, key, details)
         .count()
-        .groupBy(*CUTOFF_COLUMNS, *MOVEMENT.key_names)
+        .groupBy(*CUTOFF_COLUMNS, "key")
         .agg(F.sum("count").alias("rows"), F.count("*").alias("records"))
         .groupBy(*CUTOFF_COLUMNS)
         .agg(
             F.sum("rows").alias("table_rows"),
-            F.count("*").alias("distinct_keys"),
-            F.sum("records").alias("distinct_records"),
+            F.sum(F.when(are_alone, rows).otherwise(1)).alias("distinct_keys"),
+            F.sum(F.when(are_alone, rows).otherwise(records)).alias("distinct_records"),
         )
     )

@@ -82,13 +82,16 @@ def replace_table(rows: DataFrame, table: str) -> None:
         spark.catalog.createTable(table, folder, "parquet", rows.schema.toNullable())
 
 
-def swap_contents(rows: DataFrame, table: str, partitions: Collection[str] = ()) -> DataFrame:
+def swap_contents(
+    rows: DataFrame, table: str, partitions: Collection[str] = (), grouped: bool = False
+) -> DataFrame:
     """Replace a Parquet table's rows with `rows`, which may be computed from that same table.
 
     The rows are written to a new folder beside the table's, and only then is the catalog pointed
     at it, so a job that stops at any moment loses nothing. A partitioned table is switched one
     partition at a time: those that `rows` has rows for, and `partitions`, which are emptied if it
     has none. The earlier files stay, for readers that are still at work and as a way back.
+    Rows are shuffled by partition, unless they come `grouped` so that a task holds few partitions.
 
     Returns the rows as written. Columns that the table lacks stay hidden from its readers.
     """
@@ -98,7 +101,8 @@ def swap_contents(rows: DataFrame, table: str, partitions: Collection[str] = ())
         raise ValueError(f"the new rows of {table} lack the columns {sorted(missing)}")
     folder = _next_version(_details(spark, table)["location"])
     column = partition_column(spark, table)
-    (rows.hint("rebalance", column) if column else rows).write.parquet(folder, partitionBy=column)
+    arranged = rows.hint("rebalance", column) if column and not grouped else rows
+    arranged.write.parquet(folder, partitionBy=column)
     if column:
         _point_partitions_at(spark, table, column, folder, partitions)
     else:

@@ -20,7 +20,7 @@ from arrearflow.functions.lines import is_blank, record_of
 from arrearflow.operators.joins import KeyCounts, join_lookup
 from arrearflow.operators.ordered import number_in_group
 from arrearflow.operators.ranking import top_per_group
-from arrearflow.operators.records import last_per_key
+from arrearflow.operators.records import last_per_key, repeated_keys
 from arrearflow.sources.tables import read_table, stream_table
 
 # Of two deliveries, the newer one is the greater by these columns.
@@ -91,9 +91,13 @@ class Landing:
         lines = self.record_file_lines(*file_columns).where(~is_blank(F.col("line")))
         return lines.withColumn("record", computed_once(record_of(F.col("line"))))
 
-    def kept_records(self, *file_columns: str) -> DataFrame:
-        """The last `record` of each file and key, with its `line_no`."""
-        return last_per_key(self.records(*file_columns).drop("line"))
+    def kept_records(self, *file_columns: str, sifted: bool = False) -> DataFrame:
+        """The last `record` of each file and key, with its `line_no`.
+
+        If `sifted`, the lines are scanned three times, and only keys that may repeat are shuffled.
+        """
+        repeated = repeated_keys(self.records()) if sifted else None
+        return last_per_key(self.records(*file_columns).drop("line"), repeated=repeated)
 
     def numbered_records(self) -> DataFrame:
         """Every `record` with `record_no`, its place among the records of its file."""

@@ -148,13 +148,15 @@ def watching_writes(monkeypatch: pytest.MonkeyPatch, look: Callable[[DataFrame],
 
 
 @contextmanager
-def shuffled_rows(monkeypatch: pytest.MonkeyPatch) -> Iterator[list[int]]:
-    """The rows of each shuffle behind whatever the block checkpoints or writes."""
+def shuffled_rows(
+    monkeypatch: pytest.MonkeyPatch, metric: str = "shuffleRecordsWritten"
+) -> Iterator[list[int]]:
+    """The rows, or another `metric`, of each shuffle behind the block's checkpoints and writes."""
     counts = []
 
     def visit(node) -> None:
         if node.nodeName() == "Exchange":
-            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+            counts.append(node.metrics().apply(metric).value())
         if node.nodeName() == "AdaptiveSparkPlan":
             visit(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from arrearflow.audit.ledger import file_steps
 from arrearflow.audit.trail import LOAD_ERROR, AuditTrail
 from arrearflow.functions.file_names import RECORD_FILE, is_record_file
-from arrearflow.layout import FINAL_COLUMNS, MOVEMENT, Layout
+from arrearflow.layout import CUTOFF_COLUMNS, FINAL_COLUMNS, MOVEMENT, Layout
 from arrearflow.loads.final_table import FinalTable, is_plain_table
 from arrearflow.loads.movements import movement_rows
 from arrearflow.loads.publish import final_table_of
 from arrearflow.loads.unreadable import audit_unreadable, over_readable_files
-from arrearflow.operators.joins import KeyCounts, join_lookup
+from arrearflow.operators.joins import KeyCounts, fits_broadcast, join_lookup
 from arrearflow.operators.records import last_per_key
 from arrearflow.session import checkpoint
 from arrearflow.sinks.tables import append_by_position, overwrite_table
@@ -28,16 +28,17 @@ def load_record_files(
 ) -> DataFrame:
     """Publish the last record of each file and key by way of the staging table.
 
-    All files are staged in one scan and one shuffle, as the 24 published columns and the `file_id`
-    that each row came from. Every file is audited by itself.
+    All files are staged in one scan, as the 24 published columns and the `file_id` that each row
+    came from. Records are grouped by cut-off while they are still short, so that the wide rows
+    need no shuffle. Every file is audited by itself.
 
     Returns each record file with its `rows_appended`, and the `cause` if it could not be read.
     """
     final_table = final_table_of(staging_table)
 
     def stage(readable: LandingFolder) -> DataFrame:
-        rows = movement_rows(readable.kept_records(), load_time, keep=["file_id"])
-        overwrite_table(rows, staging_table)
+        records = readable.kept_records().hint("rebalance", *CUTOFF_COLUMNS)
+        overwrite_table(movement_rows(records, load_time, keep=["file_id"]), staging_table)
         return audit.spark.table(staging_table)
 
     with audit.on_failure(staging_table):
@@ -74,10 +75,11 @@ def trial_load(deliveries: LandingFolder | Landing, record_cap: int | None) -> D
 def _publish(staged: DataFrame, files: DataFrame, final_table: str) -> None:
     """A plain final table that has not been adopted gets the 24 columns by position."""
     sizes = KeyCounts(files, ["file_id"], "rows_appended")
-    named = join_lookup(staged, files.select("file_id", "file_name"), "file_id", counts=sizes)
+    names = files.select("file_id", "file_name")
+    named = join_lookup(staged, names, "file_id", counts=sizes)
     if is_plain_table(staged.sparkSession, final_table):
         append_by_position(named.select(*FINAL_COLUMNS), final_table)
     else:
         table = FinalTable.open(staged.sparkSession, final_table)
-        table.append(named)
+        table.append(named, grouped=fits_broadcast(names))
         table.note(files)

@@ -9,11 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from arrearflow.audit.trail import AuditTrail
+from arrearflow.session import settings
 from arrearflow.sources import faults
 from arrearflow.sources.folder import LandingFolder
 
 Result = TypeVar("Result")
 
+# Most deliveries are a few kilobytes. At Spark's 4 MB for opening a file, a task would get only 32
+# of them, and starting tasks and their shuffle files would take longer than the reading.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 def over_readable_files(
     job: Callable[[LandingFolder], Result], folder: LandingFolder, name_pattern: str
@@ -26,12 +31,14 @@ def over_readable_files(
 
     Returns the job's result, and the `file_id` and `cause` of each file that was left out.
     """
+    spark = folder.scan.sparkSession
     found, must_search = faults.unopenable(folder, name_pattern), False
     while True:
         try:
-            if must_search:
-                found |= faults.broken_off(folder, name_pattern, found)
-            result = job(folder.skipping(found))
+            with settings(spark, _SMALL_FILES):
+                if must_search:
+                    found |= faults.broken_off(folder, name_pattern, found)
+                result = job(folder.skipping(found))
         except faults.JOB_ERRORS as error:
             if not (culprit := faults.blamed(folder.skipping(found), error)):
                 raise
@@ -39,7 +46,7 @@ def over_readable_files(
         else:
             schema = pa.schema({"file_id": pa.int64(), "cause": pa.string()})
             left_out = pa.table([list(found), list(found.values())], schema=schema)
-            return result, folder.scan.sparkSession.createDataFrame(left_out)
+            return result, spark.createDataFrame(left_out)
 
 
 def audit_unreadable(outcomes: DataFrame, audit: AuditTrail, error_code: str) -> None:

@@ -28,6 +28,8 @@ from arrearflow.sources.stored_names import StoredName
 # These columns order the lines of a delivery: its piece, the split of it, the row of the split.
 POSITION = ("part", "split", "row")
 
+_SELECTED_ID = "_selected_id"
+
 
 @dataclass(frozen=True)
 class LandingFolder:
@@ -126,8 +128,13 @@ class LandingFolder:
         return self.scan.where(StoredName.of_scan(self.tagged).matches(name_pattern))
 
     def _selecting(self, file_ids: Collection[int], wanted: bool) -> LandingFolder:
+        # The ids cross into the JVM as one text; `isin` would make several calls for each.
+        listed = ", ".join(f"{file_id:d}L" for file_id in file_ids)
+        is_listed = F.expr(f"{_SELECTED_ID} IN ({listed})" if listed else "false")
+
         def of(rows: DataFrame, file_id: Column) -> DataFrame:
-            return rows.where(file_id.isin(*file_ids) == wanted)
+            with_id = rows.withColumn(_SELECTED_ID, file_id)
+            return with_id.where(is_listed if wanted else ~is_listed).select(*rows.columns)
 
         scan = of(self.scan, StoredName.of_scan(self.tagged).file_id())
         return replace(self, listing=of(self.listing, F.col("file_id")), scan=scan)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrearflow.functions.dates import load_time_text
-from arrearflow.layout import CUTOFF_COLUMNS, LOAD_TIME_COLUMNS, MOVEMENT
+from arrearflow.functions.evaluation import computed_once
+from arrearflow.functions.text import trimmed
+from arrearflow.layout import CUTOFF_COLUMNS, LOAD_TIME_COLUMNS, MOVEMENT, Layout
 from arrearflow.loads.final_table import FinalTable, months_of
 from arrearflow.loads.movements import (
     CUTOFF_PARTITION,
@@ -26,7 +30,8 @@ from arrearflow.sources.landing import ARRIVAL_ORDER, Landing
 # Rows that agree in these columns are the same record, loaded more than once.
 COPY_KEY = (*MOVEMENT.names, *CUTOFF_COLUMNS)
 
-_KEY, _KEY_DIGEST = "_key", "_key_digest"
+_KEY = "_key"
+_DETAILS = Layout(MOVEMENT.detail_widths, {})
 _ORIGIN = ["file_name", "file_id", "line_no"]
 
 
@@ -59,59 +64,83 @@ def upsert_records(landing: Landing, table: FinalTable, load_time: datetime) ->
 
     Returns every row of the table, each with its `action`: updated, inserted or unchanged.
     """
-    landed = checkpoint(_newest_per_key(landing))
-    known = checkpoint(_stored_keys_among(table, landed))
-    new = movement_rows(landed.join(known, _KEY, "left_anti"), load_time, _ORIGIN)
-    inserted = with_cutoff_partition(new).withColumn("action", F.lit("inserted"))
-    months = months_of(known.select(CUTOFF_PARTITION).union(inserted.select(CUTOFF_PARTITION)))
-
-    details = landed.select(_KEY, _published(MOVEMENT.detail_names).alias("landed"))
-    details = checkpoint(details.join(known, _KEY, "left_semi"))
-    is_updated = F.col("landed").isNotNull()
+    landed, stored = checkpoint(_newest_per_key(landing)), _keyed(table.rows())
+    shared = KeyFilter.of_shared(stored, landed, [_KEY]).computed()
+    candidates, surely_new = shared.split(landed)
+    stored_keys = shared.split(stored)[0].select(_KEY, CUTOFF_PARTITION).distinct()
+    known = checkpoint(stored_keys.join(candidates, _KEY, "left_semi"))
+    new = surely_new.unionByName(checkpoint(candidates.join(known, _KEY, "left_anti")))
+    new_months = with_cutoff_partition(new).select(CUTOFF_PARTITION)
+    months = months_of(known.select(CUTOFF_PARTITION).union(new_months))
+
+    reached, spared = shared.split(_keyed(table.rows(months)))
+    merged = (
+        _updated(reached, candidates, load_time)
+        .unionByName(spared.drop(_KEY).withColumn("action", F.lit("unchanged")))
+        .unionByName(_inserted(new, load_time), allowMissingColumns=True)
+    )
+    rewritten = table.rewrite(merged, grouped=True)
+    table.note(landing.record_files())
+    untouched = table.rows().where(~F.col(CUTOFF_PARTITION).isin(months))
+    return rewritten.unionByName(untouched.withColumn("action", F.lit("unchanged")))
+
+
+def _updated(stored: DataFrame, landed: DataFrame, load_time: datetime) -> DataFrame:
+    """Stored rows, by cut-off, with the capture details of their landed key if there is one."""
+    details = checkpoint(landed.select(_KEY, "detail"))
+    is_updated = F.col("detail").isNotNull()
     updates = {
-        **{name: F.col("landed")[name] for name in MOVEMENT.detail_names},
+        **{name: _DETAILS.value(name, "detail") for name in _DETAILS.names},
         **dict.fromkeys(LOAD_TIME_COLUMNS, load_time_text(load_time)),
     }
-    existing = join_lookup(_keyed(table.rows(months)), details, _KEY, "left").withColumns(
+    existing = join_lookup(stored, details, _KEY, "left").withColumns(
         {
             **{name: F.when(is_updated, to).otherwise(F.col(name)) for name, to in updates.items()},
             "action": F.when(is_updated, "updated").otherwise("unchanged"),
         }
     )
-    merged = existing.drop(_KEY, "landed").unionByName(inserted, allowMissingColumns=True)
-    rewritten = table.rewrite(merged)
-    table.note(landing.record_files())
-    untouched = table.rows().where(~F.col(CUTOFF_PARTITION).isin(months))
-    return rewritten.unionByName(untouched.withColumn("action", F.lit("unchanged")))
+    return existing.drop(_KEY, "detail").hint("rebalance", CUTOFF_PARTITION)
 
 
-def _published(names: Sequence[str]) -> Column:
-    """Trimmed fields of `record` as one struct. In a struct, null equals null."""
-    return F.struct(*[MOVEMENT.value(name).alias(name) for name in names])
+def _inserted(landed: DataFrame, load_time: datetime) -> DataFrame:
+    """The rows for new keys, by cut-off. They are moved while they are still short records."""
+    record = F.concat(F.coalesce("key_as_sent", _KEY), "detail")
+    records = landed.select(*_ORIGIN, *CUTOFF_COLUMNS, record.alias("record"))
+    rows = movement_rows(records.hint("rebalance", *CUTOFF_COLUMNS), load_time, _ORIGIN)
+    return with_cutoff_partition(rows).withColumn("action", F.lit("inserted"))
+
+
+def _padded(values: Sequence[Column]) -> Column:
+    """Published key values as one text, each padded to its width. A null is all padding."""
+    widths = MOVEMENT.key_widths.values()
+    filled = (F.coalesce(value, F.lit("")) for value in values)
+    return F.concat(*(F.rpad(value, width, " ") for value, width in zip(filled, widths)))
 
 
 def _keyed(movements: DataFrame) -> DataFrame:
-    return movements.withColumn(_KEY, F.struct(*MOVEMENT.key_names))
+    """Add the padded key. It is empty if a value is one that no record can give."""
+    fitting = [
+        F.col(name).eqNullSafe(trimmed(F.substring(name, 1, width)))
+        for name, width in MOVEMENT.key_widths.items()
+    ]
+    key = _padded([F.col(name) for name in MOVEMENT.key_names])
+    usable = F.when(reduce(and_, fitting), key).otherwise("")
+    return movements.withColumn(_KEY, computed_once(usable))
 
 
 def _newest_per_key(landing: Landing) -> DataFrame:
-    """Across all files, the newest `record` of each published key."""
-    records = landing.records("file_name", "arrived_at", *CUTOFF_COLUMNS).select(
-        _published(MOVEMENT.key_names).alias(_KEY),
+    """Across all files, the newest record of each published key.
+
+    A record is its padded key and its `detail`; `key_as_sent` is there if it was padded otherwise.
+    """
+    key = _padded([MOVEMENT.value(name) for name in MOVEMENT.key_names])
+    records = landing.records("file_name", "arrived_at", *CUTOFF_COLUMNS)
+    halves = records.withColumn(_KEY, computed_once(key)).select(
+        _KEY,
         *_ORIGIN,
         "arrived_at",
         *CUTOFF_COLUMNS,
-        MOVEMENT.content().alias("record"),
+        F.nullif(MOVEMENT.key(), F.col(_KEY)).alias("key_as_sent"),
+        MOVEMENT.detail().alias("detail"),
     )
-    return keep_last(records, [_KEY], [*ARRIVAL_ORDER, "line_no"])
-
-
-def _stored_keys_among(table: FinalTable, landed: DataFrame) -> DataFrame:
-    """The stored keys, with their months, that have the digest of a landed key.
-
-    Digests are so small that even a sizeable batch is sent to the scan, and the table stays put.
-    """
-    digest = F.xxhash64(_KEY).alias(_KEY_DIGEST)
-    stored = _keyed(table.rows()).select(_KEY, CUTOFF_PARTITION, digest)
-    matching = join_lookup(stored, landed.select(digest), _KEY_DIGEST, "left_semi")
-    return matching.drop(_KEY_DIGEST).distinct()
+    return keep_last(halves, [_KEY], [*ARRIVAL_ORDER, "line_no"]).drop("arrived_at")

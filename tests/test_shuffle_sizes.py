@@ -78,3 +78,24 @@ def test_adopting_and_exporting_shuffle_nothing(spark, workspace, monkeypatch, t
     assert shuffles == []
     exported = spark.read.csv(str(tmp_path), sep="|", header=True)
     assert rows_of(exported, "mes_corte") == [("01",), ("01",), ("02",)]
+
+
+def test_a_large_merge_moves_only_matching_and_new_rows(spark, table, as_if_large, monkeypatch):
+    landed = records([2, *range(ROWS, 2 * ROWS)], usuario="NEW")
+    with shuffled_rows(monkeypatch, BYTES) as shuffles:
+        landing = landing_of(spark, {1: (JANUARY, landed)})
+        merged = maintenance.upsert_records(landing, table, LOAD_TIME)
+    actions = rows_of(merged.groupBy("action").count())
+    assert actions == [("inserted", ROWS), ("unchanged", ROWS + 3), ("updated", 1)]
+    assert sum(shuffles) < 700 * ROWS
+
+
+def test_a_merge_compares_stored_keys_exactly_and_keeps_a_record_as_sent(spark, workspace):
+    stored = ["1", "1 ", " 1", "", None, "123456789", "1234567890"]
+    table = workspace.final_table(frame(spark, [movement(credito=c) for c in stored], "movements"))
+    landed = [*records(["\t1", "", "123456789"]), record(credito="5", periodo="\t20221")]
+    landing = landing_of(spark, {1: (JANUARY, landed)})
+    merged = maintenance.upsert_records(landing, table, LOAD_TIME)
+    updated, inserted = (merged.where(merged.action == to) for to in ("updated", "inserted"))
+    assert rows_of(updated, "credito") == [(None,), ("1",), ("123456789",)]
+    assert rows_of(inserted, "periodo", "anio_periodo") == [("20221", "202")]
